@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.history import returns_of
+from quotemill.operators.parsing import with_computed_once
 from quotemill.operators.vectors import BLOCK_CELLS, day_axis, dense_blocks, pack_vectors, sum_over_blocks, to_dense
 from quotemill.session import shuffle_partitions
 from quotemill.sources.datasets import read_table
@@ -68,8 +69,7 @@ def nearest_peers(quotes: DataFrame, cell_size: int = SYMBOLS_PER_CELL) -> DataF
     """Five peers for every symbol with at least 40 returns that are not all zero, the most similar first."""
     length = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight))
     vectors = materialize(
-        pack_vectors(returns_of(quotes))
-        .withColumn("length", length)
+        with_computed_once(pack_vectors(returns_of(quotes)), length=length)
         .where((F.size("days") >= MIN_RETURNS) & (F.col("length") > 0))
         .withColumn("weights", F.transform("weights", lambda weight: weight / F.col("length")))
         .select("symbol", "days", "weights", F.xxhash64("symbol").alias("ticket")),

@@ -15,8 +15,12 @@ def parse_json(text: Column, schema: DataType | str) -> Column:
     return F.from_json(text, schema, STRICT)
 
 
+def is_single_value(text: Column) -> Column:
+    """Whether the text is exactly one complete JSON value; false or null if not."""
+    # Inside brackets the parser has to read past the value, so text that trails it becomes an error.
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit(",null]"))) == 2
+
+
 def top_level_fields(text: Column) -> Column:
     """A map from key to raw value if the text is exactly one complete JSON object, else null."""
-    # Inside brackets the parser has to read past the object, so text that trails it becomes an error.
-    items = parse_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<map<string, string>>")
-    return F.get(F.get(F.filter(F.array(items), lambda parsed: F.size(parsed) == 2), 0), 0)
+    return parse_json(F.when(is_single_value(text), text), "map<string, string>")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotemill.functions.json_text import parse_json, top_level_fields
+from quotemill.functions.json_text import is_single_value, parse_json
 from quotemill.functions.times import iso_text
 from quotemill.schemas import DOUBLE, STRING, schema_of
 
@@ -11,6 +11,11 @@ from quotemill.schemas import DOUBLE, STRING, schema_of
 TICK_FIELDS = schema_of(symbol=STRING, price=DOUBLE, timestamp=STRING)
 TICKER_LINE = "[%s] %s: price=%.2f rolling_avg(%d ticks)=%.2f"
 
+# Just the three keys in their order, with strings of printable ASCII that need no escapes.
+PLAIN_STRING = r'"[ !#-\[\]-~]*+"'
+PLAIN_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?"
+USUAL_LAYOUT = rf'\A\{{"symbol": ?{PLAIN_STRING}, ?"price": ?{PLAIN_NUMBER}, ?"timestamp": ?{PLAIN_STRING}\}}\z'
+
 ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
 ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
@@ -21,11 +26,20 @@ def encode_tick(symbol: Column, price: Column, time: Column) -> Column:
 
 
 def message_fields(value: Column) -> Column:
-    """The three fields of a message's bytes. All are null unless the bytes are one JSON object in UTF-8."""
+    """The three fields of a message's bytes. All are null unless the bytes are one JSON object in UTF-8.
+
+    Nearly all messages have the usual layout, and cutting those at their quotes is several times faster than
+    starting a JSON parser for each.
+    """
     text = value.cast("string")
-    # When the first closing brace ends the text nothing can trail the object, which spares most a second parse.
-    stands_alone = (F.instr(text, "}") == F.length(text)) | top_level_fields(text).isNotNull()
-    return parse_json(F.when(F.is_valid_utf8(text) & stands_alone, text), TICK_FIELDS)
+
+    def after_quote(count: int) -> Column:
+        return F.substring_index(F.substring_index(text, '"', count + 1), '"', -1)
+
+    price = F.btrim(after_quote(6), F.lit(":, ")).try_cast("double")
+    cut = F.struct(after_quote(3).alias("symbol"), price.alias("price"), after_quote(9).alias("timestamp"))
+    parsed = parse_json(F.when(F.is_valid_utf8(text) & is_single_value(text), text), TICK_FIELDS)
+    return F.when(text.rlike(USUAL_LAYOUT), cut).otherwise(parsed)
 
 
 def parse_time(text: Column) -> Column:

@@ -30,13 +30,10 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND
 
 
-def format_utc(time: Column | str, pattern: str) -> Column:
-    """The UTC clock reading of a time, written with a Spark datetime pattern."""
-    clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), F.lit("1970-01-01").cast("timestamp_ntz"))
-    # date_format would pass through the session's zone and shift readings that fall into its daylight-saving gap.
-    return F.to_csv(F.struct(clock), {"timestampNTZFormat": pattern})
-
-
 def iso_text(time: Column | str) -> Column:
     """The time in UTC as yyyy-MM-ddTHH:mm:ss, followed by a point and six digits unless the fraction is zero."""
-    return F.replace(format_utc(time, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit(".000000"))
+    # date_format would pass through the session's zone; a time without a zone is cast to text as it reads.
+    clock = F.timestamp_add("SECOND", F.unix_seconds(time), F.lit("1970-01-01").cast("timestamp_ntz"))
+    micros = F.pmod(F.unix_micros(time), F.lit(MICROS_PER_SECOND))
+    fraction = F.when(micros > 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise("")
+    return F.concat(F.replace(clock.cast("string"), F.lit(" "), F.lit("T")), fraction)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from quotemill.session import shuffle_partitions
 
-SEGMENTS_PER_PARTITION = 4
+SEGMENTS_PER_PARTITION = 16
 MAX_SEGMENTS = 10_000
 SAMPLE_PER_SEGMENT = 200
 
@@ -29,7 +29,7 @@ PORTABLE_FORMS = {"timestamp": F.unix_micros, "date": F.unix_date, "string": lam
 
 def with_segment(rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 1) -> DataFrame:
     """Add the column SEGMENT, which never decreases in sort order. Segments have about `min_rows` rows or more."""
-    return rows.withColumn(SEGMENT, _cuts_passed(rows, [*keys, *order], min_rows=min_rows))
+    return _with_cuts_passed(rows, [*keys, *order], min_rows=min_rows).withColumnRenamed("_passed", SEGMENT)
 
 
 def with_trailing(
@@ -44,14 +44,14 @@ def with_trailing(
     `columns` receives the window, ordered by `order`, which must be unique within a key. Rows near the end of
     a segment are also sent to the next one, where they only fill frames. It takes one shuffle.
     """
-    passed = F.col("_cuts_passed")
+    passed = F.col("_passed")
     own_segment, last_segment = F.shiftright(passed, 1), F.shiftright(passed + 1, 1)
     return (
-        rows.withColumn("_cuts_passed", _cuts_passed(rows, [*keys, *order], lookback))
+        _with_cuts_passed(rows, [*keys, *order], lookback)
         .withColumn(SEGMENT, F.explode(F.sequence(own_segment, last_segment)))
         .withColumns(columns(Window.partitionBy(*keys, SEGMENT).orderBy(*order)))
         .where(F.col(SEGMENT) == own_segment)
-        .drop("_cuts_passed", SEGMENT)
+        .drop("_passed", SEGMENT)
     )
 
 
@@ -92,8 +92,8 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
 
-def _cuts_passed(rows: DataFrame, sort_columns: Sequence[str], lookback: int = 0, min_rows: int = 1) -> Column:
-    """An expression for the number of cuts at or before a row in sort order.
+def _with_cuts_passed(rows: DataFrame, sort_columns: Sequence[str], lookback: int = 0, min_rows: int = 1) -> DataFrame:
+    """Add `_passed`, the number of cuts at or before a row in sort order.
 
     With a lookback, each cut that starts a segment is preceded by one that starts the overlap with it. That
     one lies `lookback` sampled rows earlier, so at least `lookback` real rows lie between the two.
@@ -115,8 +115,11 @@ def _cuts_passed(rows: DataFrame, sort_columns: Sequence[str], lookback: int = 0
     n_cuts, text = sort_keys.sample(sample_size / n_rows, seed=0).agg(F.size(chosen), F.to_json(chosen)).first()
     cuts = F.from_json(F.lit(text), T.ArrayType(sort_keys.schema["key"].dataType))
 
-    def bisect(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= sort_key, passed + stride).otherwise(passed)
-
-    strides = [1 << bit for bit in reversed(range(max(n_cuts, 1).bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), bisect)
+    # A binary search with one projection per step, which Spark compiles; a lambda would be interpreted.
+    searched = rows.withColumns({"_key": sort_key, "_cuts": cuts, "_passed": F.lit(0)})
+    for bit in reversed(range(n_cuts.bit_length())):
+        stride = 1 << bit
+        searched = searched.withColumn(
+            "_passed", F.expr(f"_passed + if(get(_cuts, _passed + {stride - 1}) <= _key, {stride}, 0)")
+        )
+    return searched.drop("_key", "_cuts")

@@ -17,7 +17,7 @@ def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst pushes a filter through a projection by copying the projected expression into it, which would
     parse the same text once per condition. It does not push filters through a generator.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+    return rows.withColumns(columns).select(*rows.columns, F.inline(F.array(F.struct(*columns))))
 
 
 def flatten_payloads(rows: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     An unreadable field is null and the others survive. `ok` is true when all three are there.
     """
     typed = with_computed_once(
-        with_computed_once(messages, _fields=message_fields(F.col("value"))),
+        messages.withColumn("_fields", message_fields(F.col("value"))),
         symbol=F.col("_fields.symbol"),
         price=finite_or_null("_fields.price"),
         tick_timestamp=parse_time(F.col("_fields.timestamp")),

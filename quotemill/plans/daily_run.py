@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.errors import BadInputError
 from quotemill.plans.bronze import build_bronze
 from quotemill.plans.gold import build_gold
-from quotemill.plans.models import MART, check_models, publish_models
+from quotemill.plans.models import MART, failed_tests, publish_models
 from quotemill.plans.silver import build_silver
 from quotemill.plans.warehouse import load_newer, open_warehouse
 from quotemill.schemas import GOLD, QUOTES
 from quotemill.sources import files
-from quotemill.sources.datasets import read_dataset, read_table
+from quotemill.sources.datasets import LayerReport, read_dataset, read_table
 from quotemill.sources.tables import Table
 from quotemill.workspace import new_folder
 
@@ -25,6 +25,31 @@ log = logging.getLogger(__name__)
 RETRIES = 2
 
 
+@dataclass(frozen=True)
+class Lake:
+    """The folder that holds the bronze, silver and gold datasets and their quarantines, and the jobs that fill it."""
+
+    spark: SparkSession
+    root: str
+
+    def build_bronze(self, landed: DataFrame, strict: bool = False) -> LayerReport:
+        """Replace bronze from rows of `file_name` and `body`."""
+        return build_bronze(landed, f"{self.root}/bronze", f"{self.root}/quarantine/bronze", strict)
+
+    def build_silver(self) -> LayerReport:
+        """Replace silver from bronze."""
+        bronze = read_dataset(self.spark, f"{self.root}/bronze", QUOTES)
+        return build_silver(bronze, f"{self.root}/silver", f"{self.root}/quarantine/silver")
+
+    def build_gold(self) -> LayerReport:
+        """Replace gold from silver."""
+        return build_gold(self.spark, f"{self.root}/silver", f"{self.root}/gold")
+
+    def read_gold(self) -> DataFrame:
+        """The whole gold dataset."""
+        return read_dataset(self.spark, f"{self.root}/gold", GOLD)
+
+
 @dataclass(frozen=True)
 class RunResult:
     """Each stage's row counts, the tests that failed, and the mart after the load."""
@@ -41,12 +66,12 @@ class RunResult:
 
 @dataclass(frozen=True)
 class DailyRun:
-    """One run over the layers below `lake`.
+    """One run of all stages, in order, which stops at the first that keeps failing.
 
     A finished stage is noted under `run_id`, so executing the same run again resumes after the last one.
     """
 
-    lake: str
+    lake: Lake
     warehouse: Table
     run_id: str
     strict: bool = False
@@ -54,30 +79,24 @@ class DailyRun:
 
     def execute(self, landed: DataFrame) -> RunResult:
         """Take rows of `file_name` and `body` through all stages. Raises the error of a stage that keeps failing."""
-        spark = landed.sparkSession
-        bronze, silver, gold, quarantine = (f"{self.lake}/{name}" for name in ("bronze", "silver", "gold", "quarantine"))
+        spark = self.lake.spark
         writing_stages = {
-            "bronze": lambda: build_bronze(landed, bronze, f"{quarantine}/bronze", self.strict),
-            "silver": lambda: build_silver(read_dataset(spark, bronze, QUOTES), silver, f"{quarantine}/silver"),
-            "gold": lambda: build_gold(spark, silver, gold),
-            "load": lambda: load_newer(self.warehouse, read_dataset(spark, gold, GOLD)),
+            "bronze": lambda: self.lake.build_bronze(landed, self.strict),
+            "silver": self.lake.build_silver,
+            "gold": self.lake.build_gold,
+            "load": lambda: load_newer(self.warehouse, self.lake.read_gold()),
         }
-        counts = {name: self._run_once(spark, name, stage) for name, stage in writing_stages.items()}
+        counts = {name: self._run_once(name, stage) for name, stage in writing_stages.items()}
 
         # Views live in the session and tests judge the table as it is now, so a resumed run repeats these two.
         self._with_retries("models", lambda: publish_models(spark, self.warehouse.view_name()))
         log.info("Stage models finished: each shows %d rows", counts["load"]["table_rows"])
-        report = self._with_retries("tests", lambda: check_models(spark).collect())
-        failed = [f"{row.model}: {row.test}({row.column_name})" for row in report if not row.passed]
-        log.info("Stage tests finished: %d of %d passed", len(report) - len(failed), len(report))
-        if failed:
-            log.error("Run %s failed its tests: %s", self.run_id, "; ".join(failed))
-        else:
-            log.info("Run %s succeeded", self.run_id)
+        failed = self._with_retries("tests", lambda: failed_tests(spark))
+        log.info("Stage tests finished with %d failed; run %s %s", len(failed), self.run_id, "failed" if failed else "passed")
         return RunResult(counts, failed, spark.table(MART.view))
 
-    def _run_once(self, spark: SparkSession, name: str, stage: Callable[[], Any]) -> dict[str, int]:
-        note = f"{self.lake}/runs/{self.run_id}/{name}.json"
+    def _run_once(self, name: str, stage: Callable[[], Any]) -> dict[str, int]:
+        spark, note = self.lake.spark, f"{self.lake.root}/runs/{self.run_id}/{name}.json"
         if files.exists(spark, note):
             counts = files.read_json(spark, note)
             log.info("Stage %s had finished before: %s", name, counts)
@@ -102,5 +121,5 @@ class DailyRun:
 
 def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on the landed files against the stored history and return the mart."""
-    run = DailyRun(new_folder(spark, "lake"), open_warehouse(spark, data_dir), run_id="daily")
+    run = DailyRun(Lake(spark, new_folder(spark, "lake")), open_warehouse(spark, data_dir), run_id="daily")
     return run.execute(read_table(spark, data_dir, "landed_files")).mart

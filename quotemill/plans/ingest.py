@@ -12,7 +12,7 @@ from quotemill.operators.parsing import flatten_payloads, with_computed_once
 from quotemill.operators.skew import greatest_per_key
 from quotemill.sources.datasets import read_table, replace_dataset
 from quotemill.sources.landing import write_landing_folder
-from quotemill.workspace import cached, new_folder
+from quotemill.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -57,13 +57,13 @@ def land_responses(responses: DataFrame, landing_folder: str, audit_folder: str,
     Rejected responses and the receipts are kept below `audit_folder`. A rejected response never replaces a
     file. In strict mode it fails the job before anything is landed.
     """
-    with cached(with_verdict(responses)) as judged:
-        rejected_path = f"{audit_folder}/rejected_responses"
-        n_rejected = replace_dataset(judged.where(F.col("verdict") != "accepted"), rejected_path)
-        log.info("Rejected %d responses", n_rejected)
-        if strict and n_rejected:
-            raise BadInputError(f"{n_rejected} responses were rejected; see {rejected_path}.")
-        return write_landing_folder(newest_payloads(judged), landing_folder, f"{audit_folder}/receipts")
+    # Bodies are judged twice, which costs less than caching them.
+    judged, rejected_path = with_verdict(responses), f"{audit_folder}/rejected_responses"
+    n_rejected = replace_dataset(judged.where(F.col("verdict") != "accepted"), rejected_path)
+    log.info("Rejected %d responses", n_rejected)
+    if strict and n_rejected:
+        raise BadInputError(f"{n_rejected} responses were rejected; see {rejected_path}.")
+    return write_landing_folder(newest_payloads(judged), landing_folder, f"{audit_folder}/receipts")
 
 
 def summarize_fetches(responses: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The staging, fact and mart views over the warehouse, and the tests that they must pass."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -12,6 +13,8 @@ from quotemill.plans.silver import stored_quotes
 from quotemill.plans.warehouse import open_warehouse
 from quotemill.schemas import GOLD, QUOTE_KEY
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Model:
@@ -80,6 +83,17 @@ def check_models(spark: SparkSession, models: Sequence[Model] = MODELS) -> DataF
     return reduce(DataFrame.unionByName, [check_model(spark.table(model.view), model) for model in tested])
 
 
+def failed_tests(spark: SparkSession) -> list[str]:
+    """Run the tests, log each result and name those that failed. The report has one row per declared test."""
+    failed = []
+    for model, test, column, failures, passed in check_models(spark).collect():
+        name = f"{test}({column}) on {model}"
+        log.log(logging.INFO if passed else logging.WARNING, "Test %s: %d failures", name, failures)
+        if not passed:
+            failed.append(name)
+    return failed
+
+
 def _publish_over_history(spark: SparkSession, data_dir: str) -> None:
     """Publish the models over the stored history in place. Indicators that a reader does not use are never computed."""
     with_indicators(stored_quotes(spark, data_dir)).createOrReplaceTempView("stored_daily_prices")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import HOUR, floor_time, format_utc
+from quotemill.functions.times import HOUR, floor_time, iso_text, utc_day
 from quotemill.sources.datasets import read_table, saved
 from quotemill.ticks.selection import SYMBOL_DAY, complete_ticks
 from quotemill.workspace import new_folder
@@ -36,7 +36,8 @@ def hourly_summaries(ticks: DataFrame) -> DataFrame:
 
 def distinct_counts(summaries: DataFrame) -> DataFrame:
     """Counts per hour, per day and for period "all", from hourly summaries alone."""
-    periods = F.array(format_utc("hour_start", "yyyy-MM-dd'T'HH"), format_utc("hour_start", "yyyy-MM-dd"), F.lit("all"))
+    hour, day = F.substring_index(iso_text("hour_start"), ":", 1), utc_day("hour_start").cast("string")
+    periods = F.array(hour, day, F.lit("all"))
     return summaries.withColumn("period", F.explode(periods)).groupBy("period").agg(
         F.sum("n_ticks").alias("n_ticks"),
         _merged_estimate("symbols").alias("n_symbols"),

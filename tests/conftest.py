@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quotemill.session import build_session
+from tests.builders import dirty_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +41,19 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def sample_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def dirty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("dirty"), dirty_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample_dir", "dirty_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Runs a test on the sample tables and again on the odd rows."""
+    return request.getfixturevalue(request.param)
