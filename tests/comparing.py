@@ -77,7 +77,9 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     assert n_halves <= MAX_SHARE_OF_HALVES * len(got), f"{n_halves} of {len(got)} rows differ in their last digit"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
+    """Assert that the frame has the columns and rows that the SQL gives, and return their number."""
     expected = run_sql(sql, data_dir)
     assert frame.columns == expected.column_names
     assert_rows(frame, tuples_of(expected))
+    return expected.num_rows

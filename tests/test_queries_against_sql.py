@@ -85,11 +85,14 @@ SQL = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "dirty_dir", "empty_dir"])
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+def test_query_matches_sql(spark, data_dir, name):
+    assert assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir) > 0
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_query_matches_sql_for_no_input(spark, empty_dir, name):
+    assert_matches_sql(QUERIES[name](spark, empty_dir), SQL[name], empty_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])
