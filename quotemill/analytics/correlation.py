@@ -31,6 +31,8 @@ SYMBOLS_PER_BLOCK = 3_000
 SYMBOLS_PER_SLAB = 256
 # The screen works on vectors of length 1, whose sums are exact to far better than this.
 SCREEN_SLACK = 1e-12
+# Where the shared days hold less than this of a symbol's variance, sums cancel too much to give the correlation.
+RELIABLE_VARIANCE = 1e-2
 
 
 class Slab(NamedTuple):
@@ -72,6 +74,7 @@ def _tiles(quotes: DataFrame, block_size: int) -> GroupedData:
     packed = pack_vectors(returns_of(quotes).withColumn("quarter", F.trunc("date", "quarter")), "quarter")
     can_qualify = (F.size("days") >= MIN_SHARED_DAYS) & (F.array_min("weights") < F.array_max("weights"))
     vectors = materialize(packed.where(can_qualify), "quarter-vectors")
+    # One row per calendar quarter, so it is safe to broadcast.
     blocks_per_quarter = vectors.groupBy("quarter").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
     tile = ["quarter", "low_block", "high_block"]
     return (
@@ -127,12 +130,7 @@ def _links(tile: pa.Table) -> list[np.ndarray]:
     meetings = combinations_with_replacement(low_slabs, 2) if low == high else product(low_slabs, high_slabs)
 
     no_rows = np.empty(0, np.int64)
-    found = [_measure(returns, no_rows, no_rows)]
-    for a, b in meetings:
-        candidates = _screen(a, b)
-        i, j = np.nonzero(np.triu(candidates, 1) if a is b else candidates)
-        if len(i):
-            found.append(_measure(returns, np.minimum(a.rows[i], b.rows[j]), np.maximum(a.rows[i], b.rows[j])))
+    found = [(no_rows, no_rows, no_rows, np.empty(0)), *(_links_between(a, b, returns) for a, b in meetings)]
     return [np.concatenate(column) for column in zip(*found, strict=True)]
 
 
@@ -155,25 +153,35 @@ def _standardized(returns: np.ndarray) -> np.ndarray:
     return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
 
-def _screen(a: Slab, b: Slab) -> np.ndarray:
-    """Which pairs may qualify, from sums over their shared days. The slack makes it err only towards yes."""
+def _links_between(a: Slab, b: Slab, returns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The qualifying pairs of two slabs, from sums over their shared days. The screen errs only towards yes."""
     shared = np.maximum(a.present @ b.present.T, 1)
     sum_a, sum_b = a.values @ b.present.T, a.present @ b.values.T
-    spread_a = np.sqrt(np.maximum(a.values**2 @ b.present.T - sum_a**2 / shared - SCREEN_SLACK, 0))
-    spread_b = np.sqrt(np.maximum(a.present @ (b.values**2).T - sum_b**2 / shared - SCREEN_SLACK, 0))
+    variance_a = a.values**2 @ b.present.T - sum_a**2 / shared
+    variance_b = a.present @ (b.values**2).T - sum_b**2 / shared
     covariance = a.values @ b.values.T - sum_a / shared * sum_b
-    return (covariance + SCREEN_SLACK >= MIN_CORRELATION * spread_a * spread_b) & (shared >= MIN_SHARED_DAYS)
-
-
-def _measure(returns: np.ndarray, first: np.ndarray, second: np.ndarray) -> list[np.ndarray]:
-    """Compute candidates' correlations from their raw returns and keep those that qualify."""
-    shared = ~np.isnan(returns[first] + returns[second])
-    a, b = np.where(shared, returns[first], np.nan), np.where(shared, returns[second], np.nan)
+    spread_a, spread_b = (np.sqrt(np.maximum(variance - SCREEN_SLACK, 0)) for variance in (variance_a, variance_b))
+    screened = (covariance + SCREEN_SLACK >= MIN_CORRELATION * spread_a * spread_b) & (shared >= MIN_SHARED_DAYS)
+    i, j = np.nonzero(np.triu(screened, 1) if a is b else screened)
+
+    first, second = np.minimum(a.rows[i], b.rows[j]), np.maximum(a.rows[i], b.rows[j])
+    n_days, own_a, own_b = (np.broadcast_to(sums, screened.shape)[i, j] for sums in (shared, variance_a, variance_b))
+    doubtful = np.minimum(own_a, own_b) < RELIABLE_VARIANCE
+    correlation = covariance[i, j] / np.sqrt(np.where(doubtful, 1, own_a * own_b))
+    if doubtful.any():
+        correlation[doubtful] = _exact_correlations(returns[first[doubtful]], returns[second[doubtful]])
+    columns = (first, second, n_days.astype(np.int64), np.minimum(correlation, 1))
+    return tuple(column[correlation >= MIN_CORRELATION] for column in columns)
+
+
+def _exact_correlations(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Row by row, from raw returns that are centred on the shared days alone; 0 if one side is constant there."""
+    shared = ~np.isnan(first + second)
+    a, b = np.where(shared, first, np.nan), np.where(shared, second, np.nan)
     varies = (np.nanmin(a, axis=1) < np.nanmax(a, axis=1)) & (np.nanmin(b, axis=1) < np.nanmax(b, axis=1))
     correlation = np.zeros(len(first))
-    correlation[varies] = np.minimum((_standardized(a[varies]) * _standardized(b[varies])).sum(axis=1), 1)
-    qualifies = correlation >= MIN_CORRELATION
-    return [column[qualifies] for column in (first, second, shared.sum(axis=1), correlation)]
+    correlation[varies] = (_standardized(a[varies]) * _standardized(b[varies])).sum(axis=1)
+    return correlation
 
 
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,7 +170,8 @@ WITH RECURSIVE pairs AS MATERIALIZED ({CORRELATED_PAIRS_SQL}),
 links AS (SELECT quarter, unnest([symbol_a, symbol_b]) AS symbol, unnest([symbol_b, symbol_a]) AS other FROM pairs),
 reached(quarter, symbol, other) AS (
     FROM links
-    UNION SELECT r.quarter, r.symbol, l.other FROM reached r JOIN links l ON l.quarter = r.quarter AND l.symbol = r.other)
+    UNION SELECT r.quarter, r.symbol, l.other
+    FROM reached r JOIN links l ON l.quarter = r.quarter AND l.symbol = r.other)
 SELECT quarter, symbol, min(other) AS cluster, count(*) AS cluster_size,
     (SELECT count(*) FROM links l WHERE l.quarter = r.quarter AND l.symbol = r.symbol) AS n_links
 FROM reached r GROUP BY quarter, symbol"""

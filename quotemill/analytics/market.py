@@ -6,7 +6,7 @@ A date or a month has one row per symbol, which has no bound, so nothing here so
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import percent_change
+from quotemill.functions.numbers import percent_change, round_half_up
 from quotemill.operators.history import returns_of, with_returns
 from quotemill.operators.ordered import with_position, with_preceding
 from quotemill.operators.skew import salted_join
@@ -31,7 +31,7 @@ def summarize_symbols(quotes: DataFrame) -> DataFrame:
         F.min("return_pct").alias("worst_return"),
         F.median("volume").alias("median_volume"),
     )
-    summary = materialize(statistics, "summary").withColumn("loss", -F.round("total_return_pct", RANK_DECIMALS))
+    summary = materialize(statistics, "summary").withColumn("loss", -round_half_up("total_return_pct", RANK_DECIMALS))
     ahead = with_preceding(summary.groupBy("loss").count(), [], ["loss"], "n_ahead", F.sum, F.col("count"))
     ranked = salted_join(summary, ahead, ["loss"], spread_by="symbol")
     return ranked.select(*statistics.columns, (F.coalesce("n_ahead", F.lit(0)) + 1).alias("return_rank"))
@@ -45,7 +45,7 @@ def top_movers(quotes: DataFrame, count: int = TOP_MOVERS) -> DataFrame:
         returns_of(quotes)
         .where(change != 0)
         .withColumn("side", F.when(change > 0, "gainer").otherwise("loser"))
-        .withColumn("magnitude", F.round(F.abs(change), RANK_DECIMALS))
+        .withColumn("magnitude", round_half_up(F.abs(change), RANK_DECIMALS))
         .select("date", "side", F.row_number().over(most_extreme).alias("position"), "symbol", "close", "return_pct")
         .where(F.col("position") <= count)
     )
@@ -89,10 +89,11 @@ def decile_returns(quotes: DataFrame) -> DataFrame:
             F.stddev_samp("return_pct").alias("volatility"),
             F.max_by("close", "date").alias("last_close"),
         )
-        .withColumns({"next_return": next_return, "rounded": F.round("volatility", RANK_DECIMALS)})
+        .withColumns({"next_return": next_return, "rounded": round_half_up("volatility", RANK_DECIMALS)})
         .where(F.col("n_returns") >= MIN_MONTHLY_RETURNS),
         "monthly",
     )
+    # One row per calendar month, so it is safe to broadcast.
     month_sizes = F.broadcast(members.groupBy("month").agg(F.count("*").alias("n_members")))
     return (
         with_position(members, ["month"], ["rounded", "symbol"])

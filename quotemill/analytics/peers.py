@@ -126,7 +126,9 @@ def _needed_depth(vectors: DataFrame, index: CellIndex, n_symbols: int, cell_siz
 
     position = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("similarity")))
     trials = vectors.mapInArrow(best_per_depth, "trial long, similarity double").withColumn("position", position)
-    results = trials.where(F.col("position") <= N_PEERS).toArrow().sort_by([("trial", "ascending"), ("position", "ascending")])
+    # Five rows per pilot and depth, however many symbols there are.
+    results = trials.where(F.col("position") <= N_PEERS).toArrow()
+    results = results.sort_by([("trial", "ascending"), ("position", "ascending")])
     found = results["similarity"].to_numpy().reshape(len(depths), -1)
     return depths[((found >= found[-1] - NEAR_MISS).mean(axis=1) >= WANTED_SHARE).argmax()]
 
@@ -150,7 +152,8 @@ def _route(vectors: DataFrame, index: CellIndex, depth: float) -> DataFrame:
 def _search(routed: DataFrame) -> DataFrame:
     """Each symbol's best peers in every shard that it searches. A popular shard is copied to several tiles."""
     queries = routed.select("symbol", "days", "weights", F.explode("searched").alias("shard"))
-    demand = materialize(queries.groupBy("shard").agg(F.ceil(F.count("*") / QUERIES_PER_TILE).alias("n_copies")), "demand")
+    n_copies = F.ceil(F.count("*") / QUERIES_PER_TILE).alias("n_copies")
+    demand = materialize(queries.groupBy("shard").agg(n_copies), "demand")
     asking = queries.join(demand, "shard").withColumn("copy", F.pmod(F.xxhash64("symbol", "shard"), "n_copies"))
     members = routed.join(demand, "shard").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
     columns = [F.concat_ws("/", "shard", "copy").alias("tile"), "symbol", "days", "weights"]

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from quotemill.functions.numbers import TOLERANCE, percent_change
 from quotemill.operators.history import by_date, last_rows, map_histories, priced, rows_so_far, with_returns
 from quotemill.operators.indicators import LONG_FRAME, SHORT_FRAME
+from quotemill.schemas import DATE, DOUBLE, STRING, schema_of
 from quotemill.sources.datasets import read_table
 
 FAST_LENGTHS = (3, 7, 10)
 SLOW_LENGTHS = (20, 50, 100)
 
-SMOOTHED_SCHEMA = "symbol string, date date, ema_12 double, ema_26 double, macd double, macd_signal double, rsi_14 double"
+SMOOTHED = schema_of(
+    symbol=STRING, date=DATE, ema_12=DOUBLE, ema_26=DOUBLE, macd=DOUBLE, macd_signal=DOUBLE, rsi_14=DOUBLE
+)
 
 
 def find_drawdowns(quotes: DataFrame) -> DataFrame:
@@ -84,7 +87,7 @@ def backtest(quotes: DataFrame, fast: Sequence[int] = FAST_LENGTHS, slow: Sequen
 
 def smooth(quotes: DataFrame) -> DataFrame:
     """Exponential means, MACD with its signal line, and relative strength, each recursive over the whole history."""
-    return map_histories(priced(quotes).select("symbol", "date", "close"), _smooth_histories, SMOOTHED_SCHEMA)
+    return map_histories(priced(quotes).select("symbol", "date", "close"), _smooth_histories, SMOOTHED)
 
 
 def _smooth_histories(histories: pd.DataFrame) -> pd.DataFrame:

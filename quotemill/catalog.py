@@ -47,6 +47,8 @@ QUERIES: dict[str, Query] = {
         stored.bar_sanity_violations,
         stored.symbol_freshness,
         stored.missing_day_gaps,
+        stored.frozen_price_runs,
+        stored.refetch_plan,
         reconciliation.warehouse_reconciliation,
         series.forward_filled_closes,
         series.period_bars,
@@ -72,6 +74,8 @@ QUERIES: dict[str, Query] = {
         backfill.tick_sliding_avg_backfill,
         backfill.tick_last10_backfill,
         feed.late_tick_audit,
+        feed.watermark_options,
+        feed.dead_letter_reasons,
         daily.ticks_to_daily_gold,
         daily.tick_daily_reconciliation,
         daily.ticks_with_daily_context,

@@ -14,19 +14,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.catalog import QUERIES
 from quotemill.errors import QuotemillError
-from quotemill.plans import catch_up, ingest, models, warehouse
+from quotemill.plans import catch_up, models, warehouse
 from quotemill.plans.daily_run import DailyRun, Lake
 from quotemill.plans.gold import GOLD_TABLE, restate_gold
 from quotemill.schemas import GOLD, INPUT_TABLES
 from quotemill.session import build_session
-from quotemill.sources.datasets import read_dataset, stream_dataset
+from quotemill.sources.datasets import read_dataset, stream_dataset, superseded_snapshots
+from quotemill.sources.folder_table import FolderTable
 from quotemill.sources.jdbc import Database, JdbcTable
 from quotemill.sources.landing import read_landing_folder
-from quotemill.sources.tables import FolderTable, Table, TableSpec
+from quotemill.sources.tables import Table, TableSpec
 from quotemill.sources.topics import FolderTopic, KafkaTopic, Topic
 from quotemill.streaming import archive, boards, busiest, matching, per_tick, quotes, sessions, sliding
 from quotemill.streaming.runtime import DEAD_LETTERS, StreamRun, start_dead_letters, wait_for
 from quotemill.ticks import backfill, feed
+from quotemill.workspace import temporary_folders
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +67,7 @@ REQUIRED_OPTIONS = {
 
 def land(spark: SparkSession, args: Arguments) -> None:
     """Land the newest good response per symbol as a raw JSON file."""
-    ingest.land_responses(_input(spark, args, "quote_responses"), args.landing, f"{args.lake}/ingest", args.strict)
+    Lake(spark, args.lake).land(_input(spark, args, "quote_responses"), args.landing, args.strict)
 
 
 def bronze(spark: SparkSession, args: Arguments) -> None:
@@ -92,14 +94,18 @@ def load(spark: SparkSession, args: Arguments) -> None:
 
 def check(spark: SparkSession, args: Arguments) -> None:
     """Publish the models over the warehouse and run their tests."""
-    models.publish_models(spark, _warehouse(spark, args).view_name())
+    models.publish_models(spark, _warehouse(spark, args))
     _require_passed(models.failed_tests(spark))
 
 
 def daily(spark: SparkSession, args: Arguments) -> None:
-    """Run bronze, silver, gold, the load, the models and their tests."""
+    """Run the whole daily job: landing if there are responses, bronze, silver, gold, the load, models and tests."""
     run = DailyRun(Lake(spark, args.lake), _warehouse(spark, args), args.run_id, args.strict, args.retry_delay)
-    _require_passed(run.execute(_landed(spark, args)).failed_tests)
+    if args.input:
+        result = run.execute_from_responses(_input(spark, args, "quote_responses"), args.landing)
+    else:
+        result = run.execute(_landed(spark, args))
+    _require_passed(result.failed_tests)
 
 
 def replay(spark: SparkSession, args: Arguments) -> None:
@@ -147,9 +153,15 @@ def query(spark: SparkSession, args: Arguments) -> None:
         result.show(truncate=False)
 
 
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Fold the upserts of a warehouse folder into its partitions, so that reading it is a plain scan again."""
+    FolderTable(spark, args.path, GOLD_TABLE).compact()
+
+
 def unused(spark: SparkSession, args: Arguments) -> None:
-    """Print the data folders of a folder table that its current version no longer needs."""
-    print(*FolderTable(spark, args.table, GOLD_TABLE).unused_folders(), sep="\n")
+    """Print the folders of a table or dataset that its current version no longer needs."""
+    for folder in FolderTable(spark, args.path, GOLD_TABLE).unused_folders() + superseded_snapshots(spark, args.path):
+        print(folder)
 
 
 def _start_tick_stream(messages: DataFrame, run: StreamRun, args: Arguments) -> StreamingQuery:
@@ -242,6 +254,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(check, "warehouse")
 
     options = add(daily, "landing", "lake", "warehouse")
+    options.add_argument("--input", help="responses to land first; without them the landed files are taken as they are")
     today = datetime.now(timezone.utc).date().isoformat()
     options.add_argument("--run-id", default=today, help="the same id resumes a run (default: today's UTC date)")
     options.add_argument("--retry-delay", type=float, default=120, help="seconds before a failed stage is tried again")
@@ -260,10 +273,13 @@ def build_parser() -> argparse.ArgumentParser:
     add(follow, "input", "output", "checkpoint", "rejects").add_argument("kind", choices=QUOTE_STREAMS)
 
     options = add(query, "data")
-    options.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    options.formatter_class = argparse.RawDescriptionHelpFormatter
+    options.epilog = "\n".join(f"{name:31}{function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
+    options.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     options.add_argument("--save", help="new folder to which the result is written as Parquet")
 
-    add(unused).add_argument("table", help="folder of the table")
+    add(compact).add_argument("path", help="folder of the warehouse table")
+    add(unused).add_argument("path", help="folder of the table or dataset")
     return parser
 
 
@@ -272,8 +288,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("quotemill").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        args.command(SparkSession.getActiveSession() or build_session(), args)
+        with temporary_folders(spark):
+            args.command(spark, args)
     except QuotemillError as error:
         log.error("%s", error)
         return 1

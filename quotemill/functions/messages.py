@@ -28,8 +28,8 @@ def encode_tick(symbol: Column, price: Column, time: Column) -> Column:
 def message_fields(value: Column) -> Column:
     """The three fields of a message's bytes. All are null unless the bytes are one JSON object in UTF-8.
 
-    Nearly all messages have the usual layout, and cutting those at their quotes is several times faster than
-    starting a JSON parser for each.
+    Nearly all messages have the usual layout, and cutting those at their quotes costs less than the two runs
+    of a JSON parser that a strict reading takes.
     """
     text = value.cast("string")
 

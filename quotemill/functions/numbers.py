@@ -38,3 +38,14 @@ def nan_to_null(value: Column | str) -> Column:
 def percent_change(old: Column | str, new: Column | str) -> Column:
     """The change from `old` to `new` in percent; null if either is null or `old` is zero."""
     return F.try_divide(as_column(new) - as_column(old), old) * 100
+
+
+def round_half_up(value: Column | str, decimals: int) -> Column:
+    """The result of `F.round`, which goes through decimal text; here only values close to a half take that way."""
+    scale = 10.0**decimals
+    scaled = as_column(value) * scale
+    nearest = F.rint(scaled)
+    # The second term covers the error of scaling, and sends huge values, infinities and NaN the slow way.
+    is_clear = F.abs(scaled - nearest) + F.abs(scaled) * 1e-12 < 0.499
+    # Adding zero turns a negative zero into a plain one.
+    return F.when(is_clear, nearest / scale + 0.0).otherwise(F.round(value, decimals))

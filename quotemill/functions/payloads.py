@@ -21,6 +21,8 @@ PAYLOAD_WITH_TEXT_QUOTES = schema_of(**{SERIES_KEY: T.MapType(STRING, STRING)})
 DECIMAL_NUMBER = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
+BARE_NUMBER_FIELD = r'("\d\. [a-z]+"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
+
 
 def file_name_of(symbol: Column) -> Column:
     """The name under which a symbol's payload is landed."""
@@ -38,6 +40,11 @@ def has_series_key(body: Column) -> Column:
     return F.map_contains_key(top_level_fields(body), SERIES_KEY)
 
 
+def with_numbers_quoted(body: Column) -> Column:
+    """The payload with a quote's bare numbers as strings. The parser would otherwise respell 1.50 as 1.5."""
+    return F.regexp_replace(body, BARE_NUMBER_FIELD, '$1"$2"')
+
+
 def daily_series(body: Column) -> Column:
     """The payload's map from date text to raw quote; null if the series is missing or no object.
 

@@ -65,7 +65,8 @@ def fit_normal_bars(features: DataFrame, model_folder: str) -> None:
         columns[f"{name}_spread"] = trust * spread + (1 - trust) * max(market or 0.0, LEAST_SPREAD)
     norms = saved(own.withColumns(columns).select(*NORMS.names), f"{model_folder}/norms")
 
-    ordinary = _deviations(features, norms).where(F.col("is_valid") & (F.greatest(*map(F.abs, FEATURES)) < ORDINARY_DEVIATIONS))
+    is_ordinary = F.col("is_valid") & (F.greatest(*map(F.abs, FEATURES)) < ORDINARY_DEVIATIONS)
+    ordinary = _deviations(features, norms).where(is_ordinary)
     pairs = [F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)) for a, b in combinations(FEATURES, 2)]
     upper = np.zeros((len(FEATURES), len(FEATURES)))
     upper[np.triu_indices_from(upper, 1)] = [value or 0.0 for value in ordinary.agg(*pairs).first()]
@@ -81,6 +82,7 @@ def score_bars(features: DataFrame, model_folder: str) -> DataFrame:
     ratio that the next day does not undo. Other high scores are an "outlier"; the rest is "normal".
     """
     spark = features.sparkSession
+    norms = read_dataset(spark, f"{model_folder}/norms", NORMS)
     precision = files.read_json(spark, f"{model_folder}/precision.json")
     terms = [f"{precision[i][j]!r}D * `{a}` * `{b}`" for i, a in enumerate(FEATURES) for j, b in enumerate(FEATURES)]
     distance = F.sqrt(F.expr(" + ".join(terms)))
@@ -92,7 +94,7 @@ def score_bars(features: DataFrame, model_folder: str) -> DataFrame:
         .otherwise("outlier")
     )
     return (
-        _deviations(features.withColumn("looks_like_split", _looks_like_split()), read_dataset(spark, f"{model_folder}/norms", NORMS))
+        _deviations(features.withColumn("looks_like_split", _looks_like_split()), norms)
         .withColumn("score", distance + F.when(F.col("is_valid"), 0.0).otherwise(INVALID_SCORE))
         .select("symbol", "date", "score", strongest["name"].alias("main_feature"), verdict.alias("verdict"))
     )

@@ -32,7 +32,11 @@ def fit_volume_models(quotes: DataFrame) -> DataFrame:
         # Errors are taken row by row, because sums of squares would cancel for a nearly perfect fit.
         .withColumns({"slope": slope.over(history), "intercept": intercept.over(history)})
         .groupBy("symbol", "intercept", "slope")
-        .agg(F.count("*").alias("n_pairs"), F.sqrt(F.avg(error**2)).alias("rmse"), F.max_by("y", "date").alias("last_y"))
+        .agg(
+            F.count("*").alias("n_pairs"),
+            F.sqrt(F.avg(error**2)).alias("rmse"),
+            F.max_by("y", "date").alias("last_y"),
+        )
         .where((F.col("n_pairs") >= MIN_VOLUME_PAIRS) & F.isnotnull("slope"))
         .withColumn("next_volume", F.exp(F.col("intercept") + F.col("slope") * F.col("last_y")))
         .select("symbol", "n_pairs", "intercept", "slope", "rmse", "next_volume")

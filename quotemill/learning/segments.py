@@ -37,7 +37,11 @@ def risk_features(quotes: DataFrame) -> DataFrame:
     return (
         with_returns(quotes)
         .groupBy("symbol")
-        .agg(F.count("return_pct").alias("n"), F.stddev_samp("return_pct").alias("risk"), F.avg("volume").alias("volume"))
+        .agg(
+            F.count("return_pct").alias("n"),
+            F.stddev_samp("return_pct").alias("risk"),
+            F.avg("volume").alias("volume"),
+        )
         .where((F.col("n") >= MIN_RETURNS) & (F.col("risk") > 0) & (F.col("volume") > 0))
         .select("symbol", F.log("risk").alias("log_volatility"), F.log("volume").alias("log_volume"))
     )
@@ -71,7 +75,8 @@ def _nearest(means: np.ndarray) -> Column:
 
 def _best_start(points: DataFrame) -> np.ndarray:
     """The best of many k-means++ runs on the grid, each cell weighted by its symbols."""
-    cell = [F.floor(F.least(F.greatest(axis, F.lit(-GRID_REACH)), F.lit(GRID_REACH)) * CELLS_PER_DEVIATION) for axis in "xy"]
+    on_grid = [F.least(F.greatest(axis, F.lit(-GRID_REACH)), F.lit(GRID_REACH)) for axis in "xy"]
+    cell = [F.floor(coordinate * CELLS_PER_DEVIATION) for coordinate in on_grid]
     summary = points.groupBy(*cell).agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("n"))
     grid = np.array(sorted(summary.select("x", "y", "n").collect()))
     random = np.random.default_rng(0)

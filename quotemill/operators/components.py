@@ -32,7 +32,8 @@ def _both_ways(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _are_stars(edges: DataFrame, keys: Sequence[str]) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    neighbours = _both_ways(edges, keys).groupBy(*keys, "node").agg(F.min("parent").alias("least"), F.count("*").alias("n"))
+    by_node = _both_ways(edges, keys).groupBy(*keys, "node")
+    neighbours = by_node.agg(F.min("parent").alias("least"), F.count("*").alias("n"))
     return neighbours.where((F.col("least") < F.col("node")) & (F.col("n") > 1)).isEmpty()
 
 

@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotemill.functions.numbers import is_positive_price, percent_change
 from quotemill.session import shuffle_partitions
@@ -56,7 +57,9 @@ def trading_days(quotes: DataFrame) -> DataFrame:
     return quotes.select("date").distinct().withColumn("day_number", F.row_number().over(Window.orderBy("date")))
 
 
-def map_histories(quotes: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+def map_histories(
+    quotes: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str
+) -> DataFrame:
     """Apply a pandas function to whole histories, for recursions that no window function can express.
 
     `function` receives many symbols at a time, sorted by symbol and date, and never part of one. That saves

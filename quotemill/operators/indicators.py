@@ -1,36 +1,66 @@
-"""The seven daily indicators of the gold layer."""
+"""The seven daily indicators of the gold layer.
 
-from pyspark.sql import DataFrame
+Frames are shorter at the start of a history; nulls take up a place in them but are ignored. Rounding comes
+last, so volatility is that of the unrounded returns. All windows share one shuffle and one sort.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import percent_change
-from quotemill.operators.history import by_date, last_rows
+from quotemill.functions.numbers import percent_change, round_half_up
+from quotemill.operators.history import by_date
+from quotemill.operators.ordered import with_trailing, with_window_columns
 
-# Frame lengths in rows, and the decimals to which price and volume indicators are rounded.
+# Frame lengths in rows, and the decimals to which each indicator is rounded.
 SHORT_FRAME = 7
 LONG_FRAME = 20
-PRICE_DECIMALS = 4
-VOLUME_DECIMALS = 2
+DECIMALS = {
+    "price_change": 4,
+    "daily_return_pct": 4,
+    "moving_avg_7": 4,
+    "moving_avg_20": 4,
+    "rolling_volatility_20": 4,
+    "volume_avg_20": 2,
+}
 
 # How many earlier rows can influence a row: the oldest of its 20 returns needs one close more than the frame holds.
 REACH = LONG_FRAME
 
 
+def to_gold(quotes: DataFrame) -> DataFrame:
+    """Append the indicators to a stored table of quotes that is unique by symbol and date.
+
+    The table is measured first. A symbol with too large a share of it is split over many tasks, each of which
+    also gets the REACH rows before its own.
+    """
+    return _rounded(with_trailing(quotes, ["symbol"], ["date"], REACH, _previous_close, _unrounded_indicators))
+
+
 def with_indicators(quotes: DataFrame, *keys: str) -> DataFrame:
-    """Append the indicator columns to quotes that are unique by symbol, `keys` and date.
+    """As `to_gold`, without measuring, for quotes that are costly to compute twice.
 
-    Frames are shorter at the start of a history; nulls take up a place in them but are ignored. Rounding comes
-    last, so volatility is that of the unrounded returns. All windows share one shuffle and one sort.
+    It relies on the calendar's bound on a history; see `operators.history`. Further `keys` separate several
+    histories of one symbol.
     """
-    short, long = last_rows(SHORT_FRAME, *keys), last_rows(LONG_FRAME, *keys)
+    return _rounded(with_window_columns(quotes, by_date(*keys), _previous_close, _unrounded_indicators))
+
+
+def _previous_close(history: WindowSpec) -> dict[str, Column]:
+    return {"previous_close": F.lag("close").over(history)}
+
+
+def _unrounded_indicators(history: WindowSpec) -> dict[str, Column]:
+    short, long = (history.rowsBetween(1 - length, Window.currentRow) for length in (SHORT_FRAME, LONG_FRAME))
     daily_return = percent_change("previous_close", "close")
-    return quotes.withColumn("previous_close", F.lag("close").over(by_date(*keys))).withColumns(
-        {
-            "price_change": F.round(F.col("close") - F.col("previous_close"), PRICE_DECIMALS),
-            "daily_return_pct": F.round(daily_return, PRICE_DECIMALS),
-            "moving_avg_7": F.round(F.avg("close").over(short), PRICE_DECIMALS),
-            "moving_avg_20": F.round(F.avg("close").over(long), PRICE_DECIMALS),
-            "rolling_volatility_20": F.round(F.stddev_samp(daily_return).over(long), PRICE_DECIMALS),
-            "volume_avg_20": F.round(F.avg("volume").over(long), VOLUME_DECIMALS),
-        }
-    )
+    return {
+        "price_change": F.col("close") - F.col("previous_close"),
+        "daily_return_pct": daily_return,
+        "moving_avg_7": F.avg("close").over(short),
+        "moving_avg_20": F.avg("close").over(long),
+        "rolling_volatility_20": F.stddev_samp(daily_return).over(long),
+        "volume_avg_20": F.avg("volume").over(long),
+    }
+
+
+def _rounded(indicators: DataFrame) -> DataFrame:
+    return indicators.withColumns({name: round_half_up(name, decimals) for name, decimals in DECIMALS.items()})

@@ -1,12 +1,12 @@
-"""Order-dependent work on groups that are too big for one task.
+"""Order-dependent work on groups that may be too big for one task.
 
 A plain window sends all rows of a key to one task, which fails when one symbol has a third of the ticks or
-when there is no key at all. Here the rows' sort order is cut into segments of about equal size, and windows
-are partitioned by key and segment. Each segment is handed what it needs from the rows before it, so results
-equal those of the plain window.
+when there is no key at all. These operators first measure the largest key. If it is hot, the rows' sort order
+is cut into segments of about equal size, and windows are partitioned by key and segment. Each segment is handed
+what it needs from the rows before it, so results equal those of the plain window.
 
-The cuts are chosen from a sample, as for a sort; the sample decides only how work is spread. Choosing them
-scans the sort columns twice, so pass a table scan or a cached frame rather than a costly plan.
+The cuts are chosen from a sample, as for a sort; the sample decides only how work is spread. Measuring and
+sampling each scan the sort columns, so pass a table scan or a cached frame rather than a costly plan.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,42 +17,54 @@ from pyspark.sql import types as T
 
 from quotemill.session import shuffle_partitions
 
-SEGMENTS_PER_PARTITION = 16
+SEGMENTS_PER_PARTITION = 8
 MAX_SEGMENTS = 10_000
 SAMPLE_PER_SEGMENT = 200
+# A key is hot if it has more rows than a segment would have, and more than this many.
+MIN_HOT_ROWS = 2_000
 
 SEGMENT = "_segment"
 
 # Forms that sort like the original type and pass through JSON without loss.
 PORTABLE_FORMS = {"timestamp": F.unix_micros, "date": F.unix_date, "string": lambda name: F.col(name).cast("binary")}
 
+WindowColumns = Callable[[WindowSpec], dict[str, Column]]
+
+
+def key_sizes(rows: DataFrame, keys: Sequence[Column | str]) -> tuple[int, int]:
+    """The number of rows, and how many of them the most frequent key has."""
+    total, largest = rows.groupBy(*keys).agg(F.count("*").alias("_n")).agg(F.sum("_n"), F.max("_n")).first()
+    return total or 0, largest or 0
+
 
 def with_segment(rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 1) -> DataFrame:
     """Add the column SEGMENT, which never decreases in sort order. Segments have about `min_rows` rows or more."""
-    return _with_cuts_passed(rows, [*keys, *order], min_rows=min_rows).withColumnRenamed("_passed", SEGMENT)
+    cut = _cut_if_hot(rows, keys, order, min_rows=min_rows)
+    return rows.withColumn(SEGMENT, F.lit(0)) if cut is None else cut.withColumnRenamed("_passed", SEGMENT)
+
+
+def with_window_columns(rows: DataFrame, window: WindowSpec, *steps: WindowColumns) -> DataFrame:
+    """Add the columns that each step makes of the window. A step may use the columns of those before it."""
+    for step in steps:
+        rows = rows.withColumns(step(window))
+    return rows
 
 
 def with_trailing(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    lookback: int,
-    columns: Callable[[WindowSpec], dict[str, Column]],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int, *steps: WindowColumns
 ) -> DataFrame:
-    """Add window columns that reach at most `lookback` rows back within a key.
+    """`with_window_columns` for steps that together reach at most `lookback` rows back within a key.
 
-    `columns` receives the window, ordered by `order`, which must be unique within a key. Rows near the end of
-    a segment are also sent to the next one, where they only fill frames. It takes one shuffle.
+    `order` must be unique within a key. Rows near the end of a segment are also sent to the next one, where they
+    only fill frames. It takes one shuffle.
     """
-    passed = F.col("_passed")
-    own_segment, last_segment = F.shiftright(passed, 1), F.shiftright(passed + 1, 1)
-    return (
-        _with_cuts_passed(rows, [*keys, *order], lookback)
-        .withColumn(SEGMENT, F.explode(F.sequence(own_segment, last_segment)))
-        .withColumns(columns(Window.partitionBy(*keys, SEGMENT).orderBy(*order)))
-        .where(F.col(SEGMENT) == own_segment)
-        .drop("_passed", SEGMENT)
-    )
+    cut = _cut_if_hot(rows, keys, order, lookback)
+    if cut is None:
+        return with_window_columns(rows, Window.partitionBy(*keys).orderBy(*order), *steps)
+    own_segment, last_segment = F.shiftright("_passed", 1), F.shiftright(F.col("_passed") + 1, 1)
+    overlapping = cut.withColumn(SEGMENT, F.explode(F.sequence(own_segment, last_segment)))
+    computed = with_window_columns(overlapping, Window.partitionBy(*keys, SEGMENT).orderBy(*order), *steps)
+    return computed.where(F.col(SEGMENT) == own_segment).drop("_passed", SEGMENT)
 
 
 def with_preceding(
@@ -60,7 +72,7 @@ def with_preceding(
     keys: Sequence[str],
     order: Sequence[str],
     name: str,
-    aggregate: Callable[[str], Column],
+    aggregate: Callable[[Column | str], Column],
     value: Column,
 ) -> DataFrame:
     """Add column `name`: the aggregate of `value` over all earlier rows of the key, null for the first row.
@@ -68,19 +80,20 @@ def with_preceding(
     `aggregate` must be able to combine its own results, as `F.sum`, `F.min` and `F.max` do. Each segment gets
     one extra leading row that stands for all segments before it.
     """
-    segmented = with_segment(rows, keys, order).withColumns({"_value": value, "_own": F.lit(True)})
-    # At most MAX_SEGMENTS rows per key go through this window.
-    earlier_segments = Window.partitionBy(*keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    cut = _cut_if_hot(rows, keys, order)
+    if cut is None:
+        return rows.withColumn(name, aggregate(value).over(_earlier(keys, order)))
+    segmented = cut.withColumnRenamed("_passed", SEGMENT).withColumns({"_value": value, "_own": F.lit(True)})
     leading = (
         segmented.groupBy(*keys, SEGMENT)
         .agg(aggregate("_value").alias("_value"))
-        .withColumns({"_value": aggregate("_value").over(earlier_segments), "_own": F.lit(False)})
+        # At most MAX_SEGMENTS rows per key go through this window.
+        .withColumns({"_value": aggregate("_value").over(_earlier(keys, [SEGMENT])), "_own": F.lit(False)})
         .where(F.col("_value").isNotNull())
     )
-    earlier_rows = Window.partitionBy(*keys, SEGMENT).orderBy("_own", *order).rowsBetween(Window.unboundedPreceding, -1)
     return (
         segmented.unionByName(leading, allowMissingColumns=True)
-        .withColumn(name, aggregate("_value").over(earlier_rows))
+        .withColumn(name, aggregate("_value").over(_earlier([*keys, SEGMENT], ["_own", *order])))
         .where("_own")
         .drop(SEGMENT, "_value", "_own")
     )
@@ -92,28 +105,36 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
 
-def _with_cuts_passed(rows: DataFrame, sort_columns: Sequence[str], lookback: int = 0, min_rows: int = 1) -> DataFrame:
-    """Add `_passed`, the number of cuts at or before a row in sort order.
+def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _cut_if_hot(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0, min_rows: int = 1
+) -> DataFrame | None:
+    """Add `_passed`, the number of cuts at or before a row in sort order. None if no key needs to be cut.
 
     With a lookback, each cut that starts a segment is preceded by one that starts the overlap with it. That
     one lies `lookback` sampled rows earlier, so at least `lookback` real rows lie between the two.
     """
-    kinds = dict(rows.dtypes)
-    sort_key = F.struct(*[PORTABLE_FORMS.get(kinds[name], F.col)(name).alias(name) for name in sort_columns])
-    sort_keys = rows.select(sort_key.alias("key"))
-
-    n_rows = max(rows.count(), 1)
+    n_rows, largest = key_sizes(rows, keys)
     wanted = SEGMENTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     n_segments = max(min(wanted, MAX_SEGMENTS, n_rows // min_rows), 1)
+    if not n_rows or (keys and largest <= max(n_rows // n_segments, MIN_HOT_ROWS)):
+        return None
+
+    kinds = dict(rows.dtypes)
+    sort_key = F.struct(*[PORTABLE_FORMS.get(kinds[name], F.col)(name).alias(name) for name in [*keys, *order]])
     sample_size = min(n_rows, n_segments * SAMPLE_PER_SEGMENT)
+    sample = rows.select(sort_key.alias("key")).sample(sample_size / n_rows, seed=0)
     step = max(sample_size // n_segments + 1, 10 * lookback)
 
     def is_cut(_: Column, index: Column) -> Column:
         return (index > 0) & (index % step).isin(0, step - lookback)
 
     chosen = F.filter(F.sort_array(F.collect_list("key")), is_cut)
-    n_cuts, text = sort_keys.sample(sample_size / n_rows, seed=0).agg(F.size(chosen), F.to_json(chosen)).first()
-    cuts = F.from_json(F.lit(text), T.ArrayType(sort_keys.schema["key"].dataType))
+    n_cuts, text = sample.agg(F.size(chosen), F.to_json(chosen)).first()
+    cuts = F.from_json(F.lit(text), T.ArrayType(sample.schema["key"].dataType))
 
     # A binary search with one projection per step, which Spark compiles; a lambda would be interpreted.
     searched = rows.withColumns({"_key": sort_key, "_cuts": cuts, "_passed": F.lit(0)})

@@ -43,8 +43,9 @@ def flatten_payloads(rows: DataFrame) -> DataFrame:
         volume=payloads.parse_volume(raw["volume"]),
     )
     first_untyped = F.coalesce(*[F.when(F.col(name).isNull(), name) for name in raw])
+    bad_field = F.when(raw["date"].isNotNull(), first_untyped)
     return (
-        typed.withColumns({"is_good": first_untyped.isNull(), "bad_field": F.when(raw["date"].isNotNull(), first_untyped)})
+        typed.withColumns({"is_good": first_untyped.isNull(), "bad_field": bad_field})
         .withColumn("raw_text", F.coalesce(*[F.when(F.col("bad_field") == name, text) for name, text in raw.items()]))
         .drop("_quote")
     )

@@ -21,26 +21,21 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    how: str = "left",
-    rows_per_salt: int = ROWS_PER_SALT,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
     """A left or inner equi-join in which the facts of a hot key are spread over many tasks.
 
-    A key's facts are split by a hash of the column `spread_by` into parts of about `rows_per_salt` rows, and
+    A key's facts are split by a hash of the column `spread_by` into parts of about ROWS_PER_SALT rows, and
     its lookup rows are repeated once per part. Other keys are joined as usual. The only broadcast is the list
     of the MAX_HOT_KEYS hottest keys; a key beyond it holds too small a share of the rows to need salt.
     """
     hot_keys = F.broadcast(
         facts.groupBy(*keys)
         .count()
-        .where(F.col("count") > rows_per_salt)
+        .where(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
+        .select(*keys, F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
     )
     n_salts = F.coalesce("_salts", F.lit(1))
     left = facts.join(hot_keys, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts))

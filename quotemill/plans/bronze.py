@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.errors import BadInputError
-from quotemill.functions.payloads import FILE_ENDING, symbol_of
+from quotemill.functions.payloads import FILE_ENDING, symbol_of, with_numbers_quoted
 from quotemill.operators.parsing import flatten_payloads
 from quotemill.schemas import QUOTES
 from quotemill.sources.datasets import LayerReport, log_preview, read_dataset, read_table, replace_dataset, saved
@@ -14,8 +14,8 @@ from quotemill.workspace import cached, new_folder
 
 log = logging.getLogger(__name__)
 
-# Spark skips names with a leading underscore, so the list of symbols can lie inside the dataset it describes.
-SYMBOL_LIST = "_about/symbols"
+# The sorted symbols are too many for a log, so they are kept as a dataset of this name beside the snapshots.
+SYMBOL_LIST = "symbols"
 
 
 def flatten_files(landed: DataFrame) -> DataFrame:
@@ -74,7 +74,9 @@ def audit_files(landed: DataFrame) -> DataFrame:
 
 def bad_quotes(landed: DataFrame) -> DataFrame:
     """The quotes that cannot be typed, with the first offending field and its raw text."""
-    return flatten_files(landed).where(F.isnotnull("bad_field")).select("file_name", "date_key", "bad_field", "raw_text")
+    verbatim = landed.withColumn("body", with_numbers_quoted(F.col("body")))
+    rejected = flatten_files(verbatim).where(F.isnotnull("bad_field"))
+    return rejected.select("file_name", "date_key", "bad_field", "raw_text")
 
 
 def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,13 +17,14 @@ from quotemill.plans.silver import to_silver
 from quotemill.plans.warehouse import is_after_mark, open_warehouse, write_checked
 from quotemill.schemas import DATE, GOLD, QUOTE_KEY, schema_of
 from quotemill.sources.datasets import read_table
-from quotemill.sources.tables import FolderTable, Table, TableSpec, by_quarter
+from quotemill.sources.folder_table import FolderTable
+from quotemill.sources.tables import Table, TableSpec, by_year
 from quotemill.workspace import cached, materialize, new_folder
 
 log = logging.getLogger(__name__)
 
-LOADED_ROWS = TableSpec(schema_of(GOLD, run_date=DATE), QUOTE_KEY, by_quarter("date"))
-FINISHED_RUNS = TableSpec(schema_of(run_date=DATE), ["run_date"], by_quarter("run_date"))
+LOADED_ROWS = TableSpec(schema_of(GOLD, run_date=DATE), QUOTE_KEY, by_year("date"))
+FINISHED_RUNS = TableSpec(schema_of(run_date=DATE), ["run_date"])
 
 
 def silver_per_run(responses: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def catch_up(responses: DataFrame, warehouse: Table, journal_folder: str) -> Dat
     with cached(silver_per_run(pending)) as silver:
         new_rows = materialize(rows_to_load(silver, warehouse.maximum("date", per="symbol")), "catch-up")
     journal.upsert(new_rows)
-    n_rows = write_checked(warehouse, new_rows)
+    n_rows = write_checked(warehouse, new_rows, all_new=True)
     n_runs = finished.append(pending.select("run_date").distinct())
     log.info("Caught up on %d runs and loaded %d rows", n_runs, n_rows)
     return journal.read()

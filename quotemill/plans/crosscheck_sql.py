@@ -48,7 +48,8 @@ def quotes_of(source: str, identity: str) -> str:
     fields = ("open", "high", "low", "close", "volume")
     raw = ", ".join(f"""entry.value ->> '$."{i}. {name}"' AS raw_{name}""" for i, name in enumerate(fields, 1))
     prices = ", ".join(
-        f"CASE WHEN regexp_full_match(raw_{name}, {number}) THEN {finite(f'TRY_CAST(raw_{name} AS DOUBLE)')} END AS {name}"
+        f"CASE WHEN regexp_full_match(raw_{name}, {number})"
+        f" THEN {finite(f'TRY_CAST(raw_{name} AS DOUBLE)')} END AS {name}"
         for name in fields[:4]
     )
     first_bad = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in ("date", *fields))

@@ -3,7 +3,7 @@
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.errors import BadInputError
 from quotemill.plans.bronze import build_bronze
 from quotemill.plans.gold import build_gold
+from quotemill.plans.ingest import IngestReport, land_responses
 from quotemill.plans.models import MART, failed_tests, publish_models
 from quotemill.plans.silver import build_silver
 from quotemill.plans.warehouse import load_newer, open_warehouse
 from quotemill.schemas import GOLD, QUOTES
 from quotemill.sources import files
 from quotemill.sources.datasets import LayerReport, read_dataset, read_table
+from quotemill.sources.landing import read_landing_folder
 from quotemill.sources.tables import Table
 from quotemill.workspace import new_folder
 
@@ -32,6 +34,10 @@ class Lake:
     spark: SparkSession
     root: str
 
+    def land(self, responses: DataFrame, landing_folder: str, strict: bool = False) -> IngestReport:
+        """Land the newest good response per symbol. Receipts and rejected responses are kept in the lake."""
+        return land_responses(responses, landing_folder, f"{self.root}/ingest", strict)
+
     def build_bronze(self, landed: DataFrame, strict: bool = False) -> LayerReport:
         """Replace bronze from rows of `file_name` and `body`."""
         return build_bronze(landed, f"{self.root}/bronze", f"{self.root}/quarantine/bronze", strict)
@@ -89,12 +95,19 @@ class DailyRun:
         counts = {name: self._run_once(name, stage) for name, stage in writing_stages.items()}
 
         # Views live in the session and tests judge the table as it is now, so a resumed run repeats these two.
-        self._with_retries("models", lambda: publish_models(spark, self.warehouse.view_name()))
+        self._with_retries("models", lambda: publish_models(spark, self.warehouse))
         log.info("Stage models finished: each shows %d rows", counts["load"]["table_rows"])
         failed = self._with_retries("tests", lambda: failed_tests(spark))
-        log.info("Stage tests finished with %d failed; run %s %s", len(failed), self.run_id, "failed" if failed else "passed")
+        log.info("Stage tests finished: %d failed", len(failed))
+        log.info("Run %s %s", self.run_id, "failed" if failed else "passed")
         return RunResult(counts, failed, spark.table(MART.view))
 
+    def execute_from_responses(self, responses: DataFrame, landing_folder: str) -> RunResult:
+        """Land the service's responses as a first stage, then take the whole landing folder through the others."""
+        counts = self._run_once("ingest", lambda: self.lake.land(responses, landing_folder, self.strict))
+        result = self.execute(read_landing_folder(self.lake.spark, landing_folder))
+        return replace(result, stages={"ingest": counts, **result.stages})
+
     def _run_once(self, name: str, stage: Callable[[], Any]) -> dict[str, int]:
         spark, note = self.lake.spark, f"{self.lake.root}/runs/{self.run_id}/{name}.json"
         if files.exists(spark, note):

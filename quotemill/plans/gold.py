@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.history import last_rows
-from quotemill.operators.indicators import REACH, with_indicators
+from quotemill.operators.indicators import REACH, to_gold, with_indicators
 from quotemill.operators.skew import greatest_per_key
-from quotemill.plans.silver import conform, keyed, keyless, silver_quotes, stored_quotes
+from quotemill.plans.silver import conform, has_key, silver_quotes, stored_quotes
 from quotemill.schemas import GOLD, QUOTE_KEY, QUOTES
 from quotemill.sources.datasets import PREVIEW_ROWS, LayerReport, log_preview, read_dataset, read_table, replace_dataset
-from quotemill.sources.tables import FolderTable, Table, TableSpec, by_quarter
+from quotemill.sources.folder_table import FolderTable
+from quotemill.sources.tables import Table, TableSpec, by_year
 from quotemill.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
-GOLD_TABLE = TableSpec(GOLD, QUOTE_KEY, by_quarter("date"))
+GOLD_TABLE = TableSpec(GOLD, QUOTE_KEY, by_year("date"))
 
 
 def build_gold(spark: SparkSession, silver_path: str, gold_path: str) -> LayerReport:
     """Replace the gold dataset with the indicators of the whole silver dataset."""
     silver = read_dataset(spark, silver_path, QUOTES)
-    report = LayerReport(silver.count(), replace_dataset(with_indicators(silver), gold_path))
+    report = LayerReport(silver.count(), replace_dataset(to_gold(silver), gold_path))
     log.info("Gold read %d rows and wrote %d", report.rows_read, report.rows_written)
     log_preview("Gold", read_dataset(spark, gold_path, GOLD))
     return report
@@ -31,7 +32,7 @@ def build_gold(spark: SparkSession, silver_path: str, gold_path: str) -> LayerRe
 def create_gold_table(quotes: DataFrame, path: str) -> FolderTable:
     """The initial load of a keyed gold table, from a history that is unique by symbol and date."""
     table = FolderTable(quotes.sparkSession, path, GOLD_TABLE)
-    table.upsert(with_indicators(quotes))
+    table.upsert(to_gold(quotes))
     return table
 
 
@@ -58,33 +59,41 @@ def continue_history(stored: DataFrame, silver: DataFrame) -> DataFrame:
 def extend_gold(table: Table, silver: DataFrame) -> DataFrame:
     """Add the new days of `silver` to a gold table and return them. A second run finds none."""
     new_rows = materialize(continue_history(table.read(), silver), "new-gold")
-    log.info("Added %d gold rows", table.append(new_rows))
+    n_added = table.upsert(new_rows, all_new=True)
+    log.info("Added %d gold rows", n_added)
     return new_rows
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
     """For each symbol and date the correction that was issued last, whenever it was received."""
-    return greatest_per_key(keyed(corrections).select(*QUOTES.names, "correction_id"), QUOTE_KEY, ["correction_id"])
+    usable = corrections.where(has_key()).select(*QUOTES.names, "correction_id")
+    return greatest_per_key(usable, QUOTE_KEY, ["correction_id"])
 
 
 def restated_rows(stored: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The gold rows within reach of a correction, recomputed. `corrected` marks those that had one themselves."""
-    winners = conform(latest_corrections(corrections)).select(*QUOTES.names)
-    untouched = stored.select(*QUOTES.names).join(winners, "symbol", "left_semi").join(winners, QUOTE_KEY, "left_anti")
-    history = untouched.withColumn("corrected", F.lit(False)).unionByName(winners.withColumn("corrected", F.lit(True)))
-    return (
-        with_indicators(history)
+    """The gold rows within reach of a correction, recomputed. `corrected` marks those that had one themselves.
+
+    Corrections are sorted in behind the stored rows that they replace, so one sort serves both steps.
+    """
+    winners = conform(latest_corrections(corrections)).select(*QUOTES.names, F.lit(True).alias("corrected"))
+    touched = stored.join(corrections.select("symbol").distinct(), "symbol", "left_semi")
+    next_date = F.lead("date").over(Window.partitionBy("symbol").orderBy("date", "corrected"))
+    history = (
+        touched.select(*QUOTES.names, F.lit(False).alias("corrected"))
+        .unionByName(winners)
+        .withColumn("is_replaced", next_date.eqNullSafe(F.col("date")))
+        .where(~F.col("is_replaced"))
         .withColumn("affected", F.max("corrected").over(last_rows(REACH + 1)))
-        .where("affected")
-        .select(*GOLD.names, "corrected")
     )
+    return with_indicators(history).where("affected").select(*GOLD.names, "corrected")
 
 
 def restate_gold(table: Table, corrections: DataFrame, quarantine_path: str) -> DataFrame:
     """Apply corrections to a gold table and return the restated rows. Corrections without a key are quarantined."""
-    n_quarantined = replace_dataset(keyless(corrections), quarantine_path)
+    n_quarantined = replace_dataset(corrections.where(~has_key()), quarantine_path)
     restated = materialize(restated_rows(table.read(), corrections), "restated-gold")
-    log.info("Restated %d gold rows; quarantined %d corrections", table.upsert(restated), n_quarantined)
+    n_restated = table.upsert(restated)
+    log.info("Restated %d gold rows; quarantined %d corrections", n_restated, n_quarantined)
     return restated
 
 

@@ -1,6 +1,7 @@
 """Ingest: judge the quote service's responses and land the newest good one per symbol."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from quotemill.functions.payloads import file_name_of, has_series_key
 from quotemill.functions.times import utc_day
 from quotemill.operators.parsing import flatten_payloads, with_computed_once
 from quotemill.operators.skew import greatest_per_key
-from quotemill.sources.datasets import read_table, replace_dataset
+from quotemill.schemas import LONG, STRING, TIMESTAMP, schema_of
+from quotemill.sources.datasets import read_dataset, read_table, replace_dataset
 from quotemill.sources.landing import write_landing_folder
 from quotemill.workspace import new_folder
 
@@ -18,6 +20,16 @@ log = logging.getLogger(__name__)
 
 FIRST_ERROR_STATUS = 400
 
+RECEIPTS = schema_of(file_name=STRING, response_id=LONG, fetched_at=TIMESTAMP, size_bytes=LONG)
+
+
+@dataclass(frozen=True)
+class IngestReport:
+    """How many files a run landed and how many responses it rejected."""
+
+    files_landed: int
+    responses_rejected: int
+
 
 def _was_delivered() -> Column:
     return F.coalesce(F.col("http_status") < FIRST_ERROR_STATUS, F.lit(False))
@@ -35,9 +47,9 @@ def with_verdict(responses: DataFrame) -> DataFrame:
 
 def newest_payloads(judged: DataFrame, *keys: str) -> DataFrame:
     """The accepted response with the highest id for each `file_name` and each value of `keys`."""
-    accepted = judged.where(F.col("verdict") == "accepted")
-    named = accepted.select(*keys, file_name_of(F.col("symbol")).alias("file_name"), "response_id", "fetched_at", "body")
-    return greatest_per_key(named, [*keys, "file_name"], ["response_id"])
+    accepted = judged.where(F.col("verdict") == "accepted").withColumn("file_name", file_name_of(F.col("symbol")))
+    payloads = accepted.select(*keys, "file_name", "response_id", "fetched_at", "body")
+    return greatest_per_key(payloads, [*keys, "file_name"], ["response_id"])
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
@@ -51,19 +63,20 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     return flattened.withColumn("status", F.when(_was_delivered(), F.col("status")).otherwise("http_error"))
 
 
-def land_responses(responses: DataFrame, landing_folder: str, audit_folder: str, strict: bool = False) -> DataFrame:
-    """Write one file per symbol to the landing folder and return a receipt for each.
+def land_responses(responses: DataFrame, landing_folder: str, audit_folder: str, strict: bool = False) -> IngestReport:
+    """Write one file per symbol to the landing folder.
 
-    Rejected responses and the receipts are kept below `audit_folder`. A rejected response never replaces a
-    file. In strict mode it fails the job before anything is landed.
+    The datasets `rejected_responses` and `receipts`, one per file, are kept below `audit_folder`. A rejected
+    response never replaces a file. In strict mode it fails the job before anything is landed.
     """
     # Bodies are judged twice, which costs less than caching them.
     judged, rejected_path = with_verdict(responses), f"{audit_folder}/rejected_responses"
     n_rejected = replace_dataset(judged.where(F.col("verdict") != "accepted"), rejected_path)
-    log.info("Rejected %d responses", n_rejected)
     if strict and n_rejected:
         raise BadInputError(f"{n_rejected} responses were rejected; see {rejected_path}.")
-    return write_landing_folder(newest_payloads(judged), landing_folder, f"{audit_folder}/receipts")
+    n_files = write_landing_folder(newest_payloads(judged), landing_folder, f"{audit_folder}/receipts")
+    log.info("Landed %d files and rejected %d responses", n_files, n_rejected)
+    return IngestReport(n_files, n_rejected)
 
 
 def summarize_fetches(responses: DataFrame) -> DataFrame:
@@ -90,7 +103,8 @@ def summarize_fetches(responses: DataFrame) -> DataFrame:
 def land_quote_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the saved responses in a new folder and list the files."""
     folder = new_folder(spark, "ingest")
-    return land_responses(read_table(spark, data_dir, "quote_responses"), f"{folder}/landing", f"{folder}/audit")
+    land_responses(read_table(spark, data_dir, "quote_responses"), f"{folder}/landing", f"{folder}/audit")
+    return read_dataset(spark, f"{folder}/audit/receipts", RECEIPTS)
 
 
 def fetch_run_report(spark: SparkSession, data_dir: str) -> DataFrame:

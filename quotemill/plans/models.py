@@ -12,6 +12,8 @@ from quotemill.operators.indicators import with_indicators
 from quotemill.plans.silver import stored_quotes
 from quotemill.plans.warehouse import open_warehouse
 from quotemill.schemas import GOLD, QUOTE_KEY
+from quotemill.sources.jdbc import JdbcTable
+from quotemill.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +53,14 @@ MART = Model("mart", MART_COLUMNS)
 MODELS = (STAGING, FACT, MART)
 
 
-def publish_models(spark: SparkSession, warehouse_view: str, models: Sequence[Model] = MODELS) -> None:
+def publish_models(spark: SparkSession, warehouse: Table, models: Sequence[Model] = MODELS) -> None:
+    """Create or replace the models as views of the session, and also of the database if the warehouse is in one."""
+    create_session_views(spark, warehouse.view_name(), models)
+    if isinstance(warehouse, JdbcTable):
+        warehouse.replace_views({model.view: model.columns for model in models})
+
+
+def create_session_views(spark: SparkSession, warehouse_view: str, models: Sequence[Model] = MODELS) -> None:
     """Create or replace the views in order, each over the one before it and the first over the warehouse.
 
     They are kept as SQL text and resolved when read, so they follow the warehouse without being rebuilt.
@@ -73,7 +82,8 @@ def check_model(rows: DataFrame, model: Model) -> DataFrame:
         F.struct(F.lit(test).alias("test"), F.lit(column).alias("column_name"), failures.alias("failures"))
         for test, column, failures in tests
     ]
-    report = per_key.agg(F.array(*results).alias("results")).select(F.lit(model.name).alias("model"), F.inline("results"))
+    totals = per_key.agg(F.array(*results).alias("results"))
+    report = totals.select(F.lit(model.name).alias("model"), F.inline("results"))
     return report.withColumn("passed", F.col("failures") == 0)
 
 
@@ -95,14 +105,14 @@ def failed_tests(spark: SparkSession) -> list[str]:
 
 
 def _publish_over_history(spark: SparkSession, data_dir: str) -> None:
-    """Publish the models over the stored history in place. Indicators that a reader does not use are never computed."""
+    """Publish the models over the stored history in place. Indicators that no reader uses are never computed."""
     with_indicators(stored_quotes(spark, data_dir)).createOrReplaceTempView("stored_daily_prices")
-    publish_models(spark, "stored_daily_prices")
+    create_session_views(spark, "stored_daily_prices")
 
 
 def warehouse_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three views over the warehouse table and return the mart."""
-    publish_models(spark, open_warehouse(spark, data_dir).view_name())
+    publish_models(spark, open_warehouse(spark, data_dir))
     return spark.table(MART.view)
 
 

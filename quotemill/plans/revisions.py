@@ -1,9 +1,9 @@
 """The history of every version of a daily quote that the service has sent."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.operators.ordered import with_position, with_trailing
+from quotemill.operators import ordered
 from quotemill.plans.bronze import good_quotes
 from quotemill.plans.ingest import flatten_responses
 from quotemill.schemas import QUOTE_KEY, QUOTE_VALUES, QUOTES
@@ -14,22 +14,36 @@ from quotemill.workspace import materialize, new_folder
 def quote_versions(responses: DataFrame) -> DataFrame:
     """One row per version of each symbol and date, with the period in which it was current.
 
-    A version starts when a value differs from the preceding answer. A symbol that is polled without pause has
-    no bound on its answers for one date, so they are ordered in segments.
+    A version starts when a value differs from the preceding answer. A quote has at most as many answers as its
+    symbol has responses, so counting those tells, without parsing, whether one task can take them.
     """
-    answers = materialize(good_quotes(flatten_responses(responses), "response_id", "fetched_at"), "answers")
-    values = F.struct(*QUOTE_VALUES)
-    compared = with_trailing(
-        answers, QUOTE_KEY, ["response_id"], 1, lambda window: {"repeats": F.lag(values).over(window).eqNullSafe(values)}
-    )
-    changes = materialize(compared.where(~F.col("repeats")).drop("repeats"), "changes")
-    versions = with_position(changes, QUOTE_KEY, ["response_id"], "version")
-    ends = versions.select(*QUOTE_KEY, (F.col("version") - 1).alias("version"), F.col("fetched_at").alias("valid_to"))
-    return versions.join(ends.where(F.col("version") > 0), [*QUOTE_KEY, "version"], "left").select(
+    answers = good_quotes(flatten_responses(responses), "response_id", "fetched_at")
+    _, most_answers = ordered.key_sizes(responses, [F.upper("symbol")])
+    versions = _versions_in_segments(answers) if most_answers > ordered.MIN_HOT_ROWS else _versions(answers)
+    return versions.select(
         *QUOTES.names, F.col("version").cast("int"), F.col("fetched_at").alias("valid_from"), "valid_to"
     )
 
 
+def _is_change(in_order: WindowSpec) -> dict[str, Column]:
+    values = F.struct(*QUOTE_VALUES)
+    return {"is_change": ~F.lag(values).over(in_order).eqNullSafe(values)}
+
+
+def _versions(answers: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*QUOTE_KEY).orderBy("response_id")
+    numbering = {"version": F.row_number().over(in_order), "valid_to": F.lead("fetched_at").over(in_order)}
+    return answers.withColumns(_is_change(in_order)).where("is_change").withColumns(numbering)
+
+
+def _versions_in_segments(answers: DataFrame) -> DataFrame:
+    compared = ordered.with_trailing(materialize(answers, "answers"), QUOTE_KEY, ["response_id"], 1, _is_change)
+    changes = materialize(compared.where("is_change"), "changes")
+    versions = ordered.with_position(changes, QUOTE_KEY, ["response_id"], "version")
+    ends = versions.select(*QUOTE_KEY, (F.col("version") - 1).alias("version"), F.col("fetched_at").alias("valid_to"))
+    return versions.join(ends.where(F.col("version") > 0), [*QUOTE_KEY, "version"], "left")
+
+
 def quote_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the version history of the saved responses' quotes and return it."""
     return saved(quote_versions(read_table(spark, data_dir, "quote_responses")), new_folder(spark, "revisions"))

@@ -35,50 +35,39 @@ def conform(quotes: DataFrame) -> DataFrame:
     )
 
 
-def keyed(quotes: DataFrame) -> DataFrame:
-    """The rows that have both a symbol and a date."""
-    return quotes.where(F.isnotnull("symbol") & F.isnotnull("date"))
-
-
-def keyless(quotes: DataFrame) -> DataFrame:
-    """The rows that lack a symbol or a date."""
-    return quotes.where(F.isnull("symbol") | F.isnull("date"))
+def has_key() -> Column:
+    """Whether a row has both a symbol and a date."""
+    return F.isnotnull("symbol") & F.isnotnull("date")
 
 
 def to_silver(bronze: DataFrame, *keys: str) -> DataFrame:
     """The conformed rows that win their symbol and date. Further `keys` keep separate loads apart."""
-    return greatest_per_key(keyed(conform(bronze)), [*keys, *QUOTE_KEY], PRECEDENCE)
-
-
-def refused_rows(bronze: DataFrame) -> DataFrame:
-    """What `to_silver` leaves out, with a `reason`. Equal rows come once, with their number in `copies`."""
-    quotes = conform(bronze)
-    values = F.struct(*PRECEDENCE)
-    contested = (
-        keyed(quotes)
-        .groupBy(*QUOTE_KEY)
-        .agg(F.max(values).alias("winner"), F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") > 1)
-    )
-    # Copies are counted before the join, so a row that is repeated without end reaches it only once.
-    versions = quotes.groupBy(*QUOTES.names).agg(F.count("*").alias("copies"))
-    surplus = (
-        keyed(versions)
-        .join(contested, QUOTE_KEY)
-        .withColumn("copies", F.col("copies") - (values == F.col("winner")).cast("int"))
+    return greatest_per_key(conform(bronze).where(has_key()), [*keys, *QUOTE_KEY], PRECEDENCE)
+
+
+def refused_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """The bronze rows that are not in its `silver`, with a `reason`. Equal rows come once, counted in `copies`.
+
+    The difference is a sum and not a join, so even a key with countless copies or rivals is spread evenly.
+    """
+    arrived = conform(bronze).select(*QUOTES.names, F.lit(1).alias("copies"))
+    return (
+        arrived.unionByName(silver.withColumn("copies", F.lit(-1)))
+        .groupBy(*QUOTES.names)
+        .agg(F.sum("copies").alias("copies"))
         .where(F.col("copies") > 0)
-        .select(*versions.columns, F.lit("surplus").alias("reason"))
+        .withColumn("reason", F.when(has_key(), "surplus").otherwise("no_key"))
     )
-    return surplus.unionByName(keyless(versions).withColumn("reason", F.lit("no_key")))
 
 
 def build_silver(bronze: DataFrame, silver_path: str, quarantine_path: str) -> LayerReport:
     """Replace the silver dataset and its quarantine. Kept rows and quarantined copies add up to the input."""
-    n_read = bronze.count()
-    n_kept = replace_dataset(to_silver(bronze), silver_path)
-    replace_dataset(refused_rows(bronze).where(F.lit(n_kept < n_read)), quarantine_path)
+    n_read, n_kept = bronze.count(), replace_dataset(to_silver(bronze), silver_path)
+    silver = read_dataset(bronze.sparkSession, silver_path, QUOTES)
+    # When every row was kept, the constant filter spares the comparison.
+    replace_dataset(refused_rows(bronze, silver).where(F.lit(n_kept < n_read)), quarantine_path)
     log.info("Silver keeps %d of %d rows", n_kept, n_read)
-    log_preview("Silver", read_dataset(bronze.sparkSession, silver_path, QUOTES))
+    log_preview("Silver", silver)
     return LayerReport(n_read, n_kept, n_read - n_kept)
 
 
@@ -101,4 +90,5 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the bronze rows that silver refuses, and why."""
-    return refused_rows(read_table(spark, data_dir, "bronze_prices"))
+    bronze = read_table(spark, data_dir, "bronze_prices")
+    return refused_rows(bronze, to_silver(bronze))

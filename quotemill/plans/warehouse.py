@@ -7,22 +7,23 @@ takes corrections and backfills, and `merge_all` writes every incoming row.
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.errors import BadInputError
 from quotemill.functions.numbers import nan_to_null
 from quotemill.operators.indicators import with_indicators
 from quotemill.plans.gold import create_gold_table
-from quotemill.plans.silver import conform, keyed, silver_quotes, stored_quotes
+from quotemill.plans.silver import conform, has_key, silver_quotes, stored_quotes
 from quotemill.schemas import GOLD, QUOTE_KEY, QUOTES
-from quotemill.sources.datasets import read_dataset, read_table, replace_dataset
-from quotemill.sources.tables import FolderTable, Table, TableSpec, by_quarter
+from quotemill.sources.datasets import read_table, read_tables, saved
+from quotemill.sources.folder_table import FolderTable
+from quotemill.sources.tables import Table, TableSpec, by_year
 from quotemill.workspace import cached, materialize, new_folder
 
 log = logging.getLogger(__name__)
 
-QUOTE_TABLE = TableSpec(QUOTES, QUOTE_KEY, by_quarter("date"))
+QUOTE_TABLE = TableSpec(QUOTES, QUOTE_KEY, by_year("date"))
 
 
 @dataclass(frozen=True)
@@ -52,21 +53,24 @@ def newer_rows(incoming: DataFrame, marks: DataFrame) -> DataFrame:
     return incoming.join(marks, "symbol", "left").where(is_after_mark()).drop("max_date")
 
 
-def write_checked(table: Table, delta: DataFrame) -> int:
-    """Upsert `delta` with NaN as null, after making sure that no key is null or repeated. Returns its size."""
+def write_checked(table: Table, delta: DataFrame, all_new: bool = False) -> int:
+    """Upsert `delta` with NaN as null, after making sure that no key is null or repeated. Returns its size.
+
+    `delta` is read twice, so it should be stored or cached. If it is empty, nothing is written.
+    """
+    is_bad = (F.col("count") > 1) | ~has_key()
+    n_keys, n_bad = delta.groupBy(*QUOTE_KEY).count().agg(F.count("*"), F.count_if(is_bad)).first()
+    if n_bad:
+        raise BadInputError(f"{n_bad} keys are null or repeated; nothing was written.")
     doubles = {name: nan_to_null(name) for name, kind in delta.dtypes if kind == "double"}
-    with cached(delta.withColumns(doubles)) as rows:
-        is_bad = (F.col("count") > 1) | F.isnull("symbol") | F.isnull("date")
-        n_keys, n_bad = rows.groupBy(*QUOTE_KEY).count().agg(F.count("*"), F.count_if(is_bad)).first()
-        if n_bad:
-            raise BadInputError(f"{n_bad} keys are null or repeated; nothing was written.")
-        return table.upsert(rows) if n_keys else 0
+    return table.upsert(delta.withColumns(doubles), all_new=all_new) if n_keys else 0
 
 
 def load_newer(table: Table, gold: DataFrame) -> LoadReport:
     """Load the gold rows that are newer than their symbol's mark. Stored rows never change."""
     marks = table.maximum("date", per="symbol").withColumnRenamed("date", "max_date")
-    loaded = write_checked(table, newer_rows(gold, marks))
+    with cached(newer_rows(gold, marks)) as new_rows:
+        loaded = write_checked(table, new_rows, all_new=True)
     return _report(table, loaded, gold.count() - loaded)
 
 
@@ -75,32 +79,29 @@ def merge_all(table: Table, gold: DataFrame) -> LoadReport:
     return _report(table, write_checked(table, gold), 0)
 
 
-def changed_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming rows that are absent ("insert") or differ in any value ("update"), with the stored close."""
+def with_action(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add `action` and the stored `old_close`: "insert" if absent, "update" if any value differs, else "none"."""
     values = [name for name in incoming.columns if name not in QUOTE_KEY]
     old = F.col("old")
-    return (
-        incoming.join(conform(stored).select(*QUOTE_KEY, F.struct(*values).alias("old")), QUOTE_KEY, "left")
-        .where(~old.eqNullSafe(F.struct(*values)))
-        .withColumns({"action": F.when(old.isNull(), "insert").otherwise("update"), "old_close": old["close"]})
-        .drop("old")
-    )
+    action = F.when(old.isNull(), "insert").when(old != F.struct(*values), "update").otherwise("none")
+    matched = incoming.join(conform(stored).select(*QUOTE_KEY, F.struct(*values).alias("old")), QUOTE_KEY, "left")
+    return matched.withColumns({"action": action, "old_close": old["close"]}).drop("old")
 
 
 def load_changed(table: Table, incoming: DataFrame) -> DataFrame:
     """Merge the incoming rows that the table lacks or holds differently, however old, and return them."""
-    with cached(incoming):
-        changes = materialize(changed_rows(incoming, table.read()), "changes")
-        n_incoming = incoming.count()
-    n_changed = write_checked(table, changes)
-    n_inserted = changes.where(F.col("action") == "insert").count()
-    log.info("Inserted %d rows, updated %d, left %d unchanged", n_inserted, n_changed - n_inserted, n_incoming - n_changed)
+    action, counts = F.col("action"), Observation()
+    tallies = [F.count_if(action == name).alias(name) for name in ("insert", "update", "none")]
+    compared = with_action(incoming, table.read()).observe(counts, *tallies)
+    changes = materialize(compared.where(action != "none"), "changes")
+    write_checked(table, changes)
+    log.info("Inserted %(insert)d rows, updated %(update)d, left %(none)d unchanged", counts.get)
     return changes
 
 
 def plan_load(bronze: DataFrame, stored: DataFrame) -> DataFrame:
     """What `load_newer` would do per symbol, without writing anything."""
-    incoming = keyed(conform(bronze)).select(*QUOTE_KEY).distinct()
+    incoming = conform(bronze).where(has_key()).select(*QUOTE_KEY).distinct()
     is_incoming = F.isnotnull("date")
     return (
         incoming.join(high_water_marks(stored), "symbol", "full")
@@ -114,7 +115,7 @@ def plan_load(bronze: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _report(table: Table, loaded: int, skipped: int) -> LoadReport:
-    report = LoadReport(loaded, skipped, table.read().count())
+    report = LoadReport(loaded, skipped, table.count())
     log.info("Loaded %d rows and skipped %d; the table has %d", report.loaded, report.skipped, report.table_rows)
     return report
 
@@ -125,9 +126,7 @@ def open_warehouse(spark: SparkSession, data_dir: str) -> FolderTable:
 
 
 def _incoming_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = new_folder(spark, "gold")
-    replace_dataset(with_indicators(silver_quotes(spark, data_dir)), path)
-    return read_dataset(spark, path, GOLD)
+    return saved(with_indicators(silver_quotes(spark, data_dir)), new_folder(spark, "gold"))
 
 
 def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +159,7 @@ def warehouse_load_changed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the next load: each symbol's mark and how many rows would be loaded or skipped."""
-    return plan_load(read_table(spark, data_dir, "bronze_prices"), read_table(spark, data_dir, "stored_prices"))
+    return plan_load(*read_tables(spark, data_dir, "bronze_prices", "stored_prices"))
 
 
 def warehouse_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,26 @@ missing AS (
     FROM spans JOIN days ON date BETWEEN first_date AND last_date ANTI JOIN stored_prices USING (symbol, date))
 SELECT symbol, min(date) AS gap_start, max(date) AS gap_end, count(*) AS n_days FROM missing GROUP BY symbol, run"""
 
+FROZEN_RUNS_SQL = """
+SELECT symbol, min(date) AS first_date, max(date) AS last_date, count(*) AS n_days, close
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date)
+        - row_number() OVER (PARTITION BY symbol, close, volume ORDER BY date) AS run
+    FROM stored_prices WHERE isfinite(close) AND close > 0)
+WHERE volume = 0 GROUP BY symbol, close, run HAVING count(*) >= 5"""
+
+FETCH_SIZES_SQL = """
+WITH days AS (SELECT date, rank() OVER (ORDER BY date DESC) AS age FROM (SELECT DISTINCT date FROM stored_prices)),
+expected AS (
+    FROM (SELECT symbol, min(date) AS first_date FROM stored_prices GROUP BY symbol) JOIN days ON date >= first_date),
+lacking AS (
+    SELECT symbol, count(*) FILTER (close IS NULL) AS missing_days,
+        count(*) FILTER (close IS NULL AND age > 100) AS beyond_compact
+    FROM expected LEFT JOIN (FROM stored_prices WHERE isfinite(close) AND close > 0) USING (symbol, date)
+    GROUP BY symbol)
+SELECT *, CASE WHEN beyond_compact = 0 THEN 'compact' ELSE 'full' END AS fetch_size
+FROM (SELECT DISTINCT upper(symbol) AS symbol FROM watch_symbols) LEFT JOIN lacking USING (symbol)"""
+
 LAYER_COUNTS_SQL = f"""
 WITH bronze AS MATERIALIZED {LANDED_BRONZE}, silver AS {silver_of("bronze")}, gold AS {gold_of("silver")},
 loaded AS {newer_than_stored("gold")},

@@ -1,13 +1,18 @@
-"""Audits of the quotes in the warehouse: impossible values, stale symbols and holes in a history."""
+"""Audits of the quotes in the warehouse: impossible values, frozen prices, stale symbols and holes."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import finite_or_null, is_positive_price
 from quotemill.functions.payloads import symbol_of
-from quotemill.operators.history import by_date, trading_days
+from quotemill.operators.history import by_date, priced, rows_so_far, trading_days
 from quotemill.schemas import PRICES, QUOTE_KEY
-from quotemill.sources.datasets import read_table
+from quotemill.sources.datasets import read_table, read_tables
+
+MIN_FROZEN_DAYS = 5
+
+# The number of trading days in the quote service's compact answer. Its full answer has the whole history.
+COMPACT_DAYS = 100
 
 
 def impossible_bars(quotes: DataFrame) -> DataFrame:
@@ -63,6 +68,40 @@ def gaps(stored: DataFrame) -> DataFrame:
     )
 
 
+def frozen_runs(quotes: DataFrame, min_days: int = MIN_FROZEN_DAYS) -> DataFrame:
+    """Runs of rows with one close and no volume. Halts and stuck feeds look like this, and understate volatility."""
+    is_idle = F.col("volume").eqNullSafe(0)
+    continues = F.lag(F.when(is_idle, F.col("close"))).over(by_date()).eqNullSafe(F.col("close"))
+    return (
+        priced(quotes)
+        .withColumn("start", F.when(~continues, F.col("date")))
+        .where(is_idle)
+        .withColumn("first_date", F.max("start").over(rows_so_far()))
+        .groupBy("symbol", "first_date")
+        .agg(F.max("date").alias("last_date"), F.count("*").alias("n_days"), F.max("close").alias("close"))
+        .where(F.col("n_days") >= min_days)
+    )
+
+
+def fetch_sizes(watched: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each watched symbol, whether a "compact" fetch covers every trading day that it lacks or it needs "full".
+
+    A symbol lacks the trading days since its first stored one on which it has no usable close. One that is not
+    stored at all needs the full history.
+    """
+    # Numbering from the latest day makes the compact answer days 1 to COMPACT_DAYS.
+    age = F.row_number().over(Window.orderBy(F.desc("date")))
+    calendar = F.broadcast(trading_days(stored).select("date", age.alias("age")))
+    is_usable, is_old = is_positive_price("close"), F.col("age") > COMPACT_DAYS
+    lacking = stored.join(calendar, "date").groupBy("symbol").agg(
+        (F.max("age") - F.count_if(is_usable)).alias("missing_days"),
+        (F.greatest(F.max("age") - COMPACT_DAYS, F.lit(0)) - F.count_if(is_usable & is_old)).alias("beyond_compact"),
+    )
+    symbols = watched.select(F.upper("symbol").alias("symbol")).distinct()
+    size = F.when(F.col("beyond_compact") == 0, "compact").otherwise("full")
+    return symbols.join(lacking, "symbol", "left").withColumn("fetch_size", size)
+
+
 def bar_sanity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored quotes whose values cannot be true."""
     return impossible_bars(read_table(spark, data_dir, "stored_prices"))
@@ -70,9 +109,19 @@ def bar_sanity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each watched symbol's data lags and whether it has a landed file."""
-    return freshness(*(read_table(spark, data_dir, name) for name in ("watch_symbols", "stored_prices", "landed_files")))
+    return freshness(*read_tables(spark, data_dir, "watch_symbols", "stored_prices", "landed_files"))
 
 
 def missing_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the trading days that are missing inside the stored histories."""
     return gaps(read_table(spark, data_dir, "stored_prices"))
+
+
+def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the weeks in which a stored symbol shows one price and no trading."""
+    return frozen_runs(read_table(spark, data_dir, "stored_prices"))
+
+
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each watched symbol how much history its next fetch must ask for."""
+    return fetch_sizes(*read_tables(spark, data_dir, "watch_symbols", "stored_prices"))

@@ -1,6 +1,12 @@
-"""Plain Parquet datasets: the input tables and the layers that a run replaces as a whole."""
+"""Plain Parquet datasets: the input tables and the layers that a run replaces as a whole.
+
+Replacing a dataset writes a new folder `snapshot-N` below its path, and readers take the highest one that has
+Spark's `_SUCCESS` marker. Unlike overwriting in place, that never leaves readers with half a dataset, and a
+mistyped path destroys nothing.
+"""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -9,12 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.errors import MissingDataError
-from quotemill.schemas import INPUT_TABLES
+from quotemill.functions.times import utc_day
+from quotemill.schemas import DATE, INPUT_TABLES, TIMESTAMP, schema_of
 from quotemill.sources import files
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 10
+SNAPSHOT = "snapshot-"
+GROUPS_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
@@ -36,24 +45,37 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several of the input tables."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
+def current_snapshot(spark: SparkSession, path: str) -> str | None:
+    """The folder of a dataset's newest complete snapshot, if it has one."""
+    complete = (folder for folder in reversed(_snapshots(spark, path)) if files.exists(spark, f"{folder}/_SUCCESS"))
+    return next(complete, None)
+
+
+def superseded_snapshots(spark: SparkSession, path: str) -> list[str]:
+    """The snapshots before the current one. They may be expired once no job reads them."""
+    folders, current = _snapshots(spark, path), current_snapshot(spark, path)
+    return folders[: folders.index(current)] if current in folders else []
+
+
 def read_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All files of a dataset. Raises MissingDataError if there are none."""
-    try:
-        rows = spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise MissingDataError(f"There is no dataset at {path}.") from None
-    if not rows.inputFiles():
-        raise MissingDataError(f"The dataset at {path} has no files.")
-    return rows
+    """A dataset's current snapshot, or else the Parquet file or folder at `path`.
+
+    Raises MissingDataError if there is neither.
+    """
+    snapshot = current_snapshot(spark, path)
+    return spark.read.schema(schema).parquet(snapshot) if snapshot else _read_plain_files(spark, path, schema)
 
 
 def stream_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stream of the rows in a Parquet file, or of all files that appear anywhere below a folder."""
     if files.is_file(spark, path):
         # The file source insists on a folder unless it is given a pattern.
-        folder, _, name = path.rpartition("/")
+        folder, _, name = files.qualified(spark, path).rpartition("/")
         path = f"{folder}/{{{name}}}"
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
@@ -64,17 +86,29 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, F.count("*").alias("rows")), observation
 
 
+def regrouped(rows: DataFrame, partition: str, spread_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows for a write that is partitioned by a column, so that tasks write few files of a good size.
+
+    Each partition's rows are dealt into a few groups. Spark merges the small groups and splits the large ones.
+    """
+    group = F.pmod(F.xxhash64(*spread_by), F.lit(GROUPS_PER_PARTITION))
+    return rows.withColumn("_group", group).hint("rebalance", partition, "_group").drop("_group")
+
+
 def replace_dataset(rows: DataFrame, path: str) -> int:
-    """Write `rows` in place of the dataset at `path` and return their number."""
+    """Make `rows` the current snapshot of the dataset at `path` and return their number."""
+    number = max(files.numbered(rows.sparkSession, path, SNAPSHOT), default=0) + 1
     rows, observation = counted(rows)
-    rows.write.mode("overwrite").parquet(path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(f"{path}/{SNAPSHOT}{number}")
     return observation.get["rows"]
 
 
 def saved(rows: DataFrame, path: str) -> DataFrame:
     """Replace the dataset at `path` with `rows` and return it as written."""
-    log.info("Wrote %d rows to %s", replace_dataset(rows, path), path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    n_rows = replace_dataset(rows, path)
+    log.info("Wrote %d rows to %s", n_rows, path)
+    return read_dataset(rows.sparkSession, path, rows.schema)
 
 
 def log_preview(name: str, rows: DataFrame) -> list[Row]:
@@ -82,3 +116,21 @@ def log_preview(name: str, rows: DataFrame) -> list[Row]:
     preview = rows.take(PREVIEW_ROWS)
     log.info("%s: %s\n%s", name, rows.schema.simpleString(), "\n".join(" | ".join(map(str, row)) for row in preview))
     return preview
+
+
+def _snapshots(spark: SparkSession, path: str) -> list[str]:
+    return [f"{path}/{SNAPSHOT}{number}" for number in files.numbered(spark, path, SNAPSHOT)]
+
+
+def _read_plain_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Files from other tools. Those that pandas wrote hold dates as timestamps, which are cut to their day."""
+    try:
+        stored = dict(spark.read.parquet(path).dtypes)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        raise MissingDataError(f"There is no dataset at {path}.") from None
+    declared = {field.name: field.dataType for field in schema}
+    timed = [name for name, kind in declared.items() if kind == DATE and stored.get(name, "").startswith("timestamp")]
+    rows = spark.read.schema(schema_of(**declared | dict.fromkeys(timed, TIMESTAMP))).parquet(path)
+    return rows.withColumns({name: utc_day(name) for name in timed})

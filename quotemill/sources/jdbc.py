@@ -6,7 +6,7 @@ standard SQL, so readers see all of it or none, and no row passes through the su
 
 import hashlib
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.sources.tables import TableSpec
-from quotemill.workspace import cached
 
 SQL_TYPES = {
     "string": "VARCHAR(4000)",
@@ -27,7 +26,7 @@ SQL_TYPES = {
     "timestamp": "TIMESTAMP",
 }
 SPLITTABLE_TYPES = ("date", "timestamp", "bigint")
-ROWS_PER_INSERT = 10_000
+ROWS_PER_TRIP = 10_000
 
 
 @dataclass(frozen=True)
@@ -61,80 +60,101 @@ class JdbcTable:
         rows = self._load(dbtable=self.name, **ranges)
         return rows.select(*[F.col(f.name).cast(f.dataType) for f in self.spec.schema])
 
+    def count(self) -> int:
+        """See `Table`."""
+        return self._count(self.name)
+
     def maximum(self, column: str, per: str) -> DataFrame:
         """See `Table`."""
         return self._load(query=f'SELECT "{per}", MAX("{column}") AS "{column}" FROM {self.name} GROUP BY "{per}"')
 
     def view_name(self) -> str:
         """See `Table`."""
-        name = f"table_{hashlib.sha256(f'{self.database.url} {self.name}'.encode()).hexdigest()[:16]}"
+        identity = f"{self.database.url} {self.name}"
+        name = f"table_{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
         self.read().createOrReplaceTempView(name)
         return name
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """See `Table`."""
-        with self._staged(rows) as (staging, n_rows):
-            return n_rows if n_rows and self._apply([self._insert_from(staging)], batch_id) else 0
-
-    def upsert(self, rows: DataFrame, batch_id: int | None = None, newest_by: str | None = None) -> int:
-        """See `Table`."""
-        same_key = " AND ".join(f'incoming."{name}" = stored."{name}"' for name in self.spec.key)
-        gives_way = same_key
-        if newest_by:
-            gives_way += f' AND (stored."{newest_by}" IS NULL OR stored."{newest_by}" < incoming."{newest_by}")'
-        with self._staged(rows) as (staging, n_rows):
-            statements = [
-                f"DELETE FROM {self.name} stored WHERE EXISTS (SELECT 1 FROM {staging} incoming WHERE {gives_way})",
-                f"{self._insert_from(staging)} WHERE NOT EXISTS (SELECT 1 FROM {self.name} stored WHERE {same_key})",
+        return self._apply(rows, batch_id, lambda staging: [self._insert_from(staging)])
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, all_new: bool = False) -> int:
+        """See `Table`. The database finds stored keys through its index, so `all_new` makes no difference."""
+        gives_way = same_key = " AND ".join(f'incoming."{name}" = kept."{name}"' for name in self.spec.key)
+        if newest_by := self.spec.newest_by:
+            gives_way += f' AND (kept."{newest_by}" IS NULL OR kept."{newest_by}" < incoming."{newest_by}")'
+
+        def statements(staging: str) -> list[str]:
+            return [
+                f"DELETE FROM {self.name} kept WHERE EXISTS (SELECT 1 FROM {staging} incoming WHERE {gives_way})",
+                f"{self._insert_from(staging)} WHERE NOT EXISTS (SELECT 1 FROM {self.name} kept WHERE {same_key})",
             ]
-            return n_rows if n_rows and self._apply(statements, batch_id) else 0
+
+        return self._apply(rows, batch_id, statements)
+
+    def replace_views(self, views: Mapping[str, Sequence[str]]) -> None:
+        """Create or replace a chain of views beside the table, each showing some columns of the one before it."""
+        schema, dot, _ = self.name.rpartition(".")
+        names = [f"{schema}{dot}{view}" for view in views]
+        drops = [f"DROP VIEW {name}" for name in reversed(names) if self._exists(name)]
+        creations = [
+            f"CREATE VIEW {name} AS SELECT {_column_list(columns)} FROM {source}"
+            for name, columns, source in zip(names, views.values(), [self.name, *names[:-1]], strict=True)
+        ]
+        self._execute(*drops, *creations)
 
     def _options(self, **options: str) -> dict[str, Any]:
-        return {"url": self.database.url, "numPartitions": self.database.connections, **self.database.properties, **options}
+        database = self.database
+        return {"url": database.url, "numPartitions": database.connections, **database.properties, **options}
 
     def _load(self, **options: str) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._options(**options), fetchsize=ROWS_PER_INSERT).load()
+        return self.spark.read.format("jdbc").options(**self._options(**options), fetchsize=ROWS_PER_TRIP).load()
 
     def _insert_from(self, staging: str) -> str:
         # A task that is lost just after its commit runs again and stages its rows twice.
         return f"INSERT INTO {self.name} ({self._columns}) SELECT DISTINCT {self._columns} FROM {staging} incoming"
 
-    @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[tuple[str, int]]:
-        staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
-        with self._transaction() as statement:
-            statement.execute(f"CREATE TABLE {staging} ({self._definition})")
+    def _apply(self, rows: DataFrame, batch_id: int | None, statements: Callable[[str], list[str]]) -> int:
+        """Stage the rows, then run the statements and note the batch in one transaction."""
+        staging, ledger = f"{self.name}_{uuid.uuid4().hex[:12]}", f"{self.name}_batches"
+        self._execute(f"CREATE TABLE {staging} ({self._definition})")
         try:
-            with cached(rows):
-                writer = rows.select(*self.spec.schema.names).write.format("jdbc").mode("append")
-                writer.options(**self._options(dbtable=staging), batchsize=ROWS_PER_INSERT).save()
-                n_rows = rows.count()
-            yield staging, n_rows
-        finally:
-            with self._transaction() as statement:
-                statement.execute(f"DROP TABLE {staging}")
-
-    def _apply(self, statements: Sequence[str], batch_id: int | None) -> bool:
-        """Run the statements and note the batch in one transaction; do nothing if the batch is noted already."""
-        ledger = f"{self.name}_batches"
-        if batch_id is not None:
-            self._create_if_missing(ledger, "batch_id BIGINT PRIMARY KEY")
-        with self._transaction() as statement:
+            writer = rows.select(*self.spec.schema.names).write.format("jdbc").mode("append")
+            writer.options(**self._options(dbtable=staging), batchsize=ROWS_PER_TRIP).save()
+            n_rows, note = self._count(staging), []
             if batch_id is not None:
-                if statement.executeQuery(f"SELECT 1 FROM {ledger} WHERE batch_id >= {batch_id}").next():
-                    return False
-                statement.execute(f"INSERT INTO {ledger} VALUES ({batch_id})")
-            for sql in statements:
-                statement.execute(sql)
-        return True
+                self._create_if_missing(ledger, "batch_id BIGINT PRIMARY KEY")
+                if self._count(f"{ledger} WHERE batch_id >= {batch_id}"):
+                    return 0
+                note = [f"INSERT INTO {ledger} VALUES ({batch_id})"]
+            if n_rows:
+                self._execute(*note, *statements(staging))
+            return n_rows
+        finally:
+            self._execute(f"DROP TABLE {staging}")
 
-    def _create_if_missing(self, name: str, definition: str) -> None:
+    def _exists(self, name: str) -> bool:
         try:
-            with self._transaction() as statement:
-                statement.execute(f"SELECT 1 FROM {name} WHERE 1 = 0")
+            self._execute(f"SELECT 1 FROM {name} WHERE 1 = 0")
         except Py4JJavaError:
-            with self._transaction() as statement:
-                statement.execute(f"CREATE TABLE {name} ({definition})")
+            return False
+        return True
+
+    def _create_if_missing(self, name: str, definition: str) -> None:
+        if not self._exists(name):
+            self._execute(f"CREATE TABLE {name} ({definition})")
+
+    def _count(self, source: str) -> int:
+        with self._transaction() as statement:
+            result = statement.executeQuery(f"SELECT COUNT(*) FROM {source}")
+            result.next()
+            return result.getLong(1)
+
+    def _execute(self, *statements: str) -> None:
+        with self._transaction() as statement:
+            for sql in statements:
+                statement.execute(sql)
 
     @contextmanager
     def _transaction(self) -> Iterator[Any]:

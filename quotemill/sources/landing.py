@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quotemill.errors import MissingDataError
 from quotemill.schemas import LONG, schema_of
 from quotemill.sources import files
-from quotemill.sources.datasets import saved
+from quotemill.sources.datasets import replace_dataset
 
 # Percent-encoded: what could leave the folder or confuse Hadoop, and first characters that make Spark skip a file.
 UNSAFE = re.compile(r"[\x00-\x1f%/\\:*?\[\]{}]|^[._]")
@@ -48,18 +48,18 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def write_landing_folder(payloads: DataFrame, folder: str, receipts_path: str) -> DataFrame:
-    """Write each row's `body` as the file `file_name`, replacing an older one, and return the receipts.
+def write_landing_folder(payloads: DataFrame, folder: str, receipts_path: str) -> int:
+    """Write each row's `body` as the file `file_name`, replacing an older one, and return the number of files.
 
-    The receipts are the other columns and `size_bytes`; they are saved at `receipts_path`. Spark's writers
-    cannot choose file names, so tasks write through Arrow's file systems. A file appears whole, and a repeated
-    task writes the same bytes again.
+    The other columns and `size_bytes` replace the dataset at `receipts_path`. Spark's writers cannot choose
+    file names, so tasks write through Arrow's file systems. A file appears whole, and a repeated task writes
+    the same bytes again.
     """
     root = files.qualified(payloads.sparkSession, folder)
     files.make_folder(payloads.sparkSession, root)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = fs.FileSystem.from_uri(root.removeprefix("file:"))
+        file_system, base = fs.FileSystem.from_uri(_arrow_uri(root))
         for batch in batches:
             sizes = [
                 _put(file_system, f"{base}/{stored_path(name.as_py())}", body.as_buffer())
@@ -68,7 +68,11 @@ def write_landing_folder(payloads: DataFrame, folder: str, receipts_path: str) -
             yield batch.drop_columns("body").append_column("size_bytes", pa.array(sizes, pa.int64()))
 
     schema = schema_of(payloads.drop("body").schema, size_bytes=LONG)
-    return saved(payloads.mapInArrow(write_files, schema), receipts_path)
+    return replace_dataset(payloads.mapInArrow(write_files, schema), receipts_path)
+
+
+def _arrow_uri(hadoop_uri: str) -> str:
+    return re.sub(r"\As3[an]:", "s3:", hadoop_uri.removeprefix("file:"))
 
 
 def _put(file_system: fs.FileSystem, path: str, content: pa.Buffer) -> int:

@@ -1,61 +1,59 @@
 """Tables that change over time: the warehouse and the outputs of streams.
 
-Jobs write to a `Table` and do not care whether it is a folder (`FolderTable`, below) or lives in a database
-(`sources.jdbc.JdbcTable`).
+Jobs write to a `Table` and do not care whether it is a folder (`sources.folder_table`) or lives in a database
+(`sources.jdbc`).
 """
 
-import hashlib
-import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.errors import ConcurrentWriteError
 from quotemill.functions.times import period_number
-from quotemill.operators.skew import greatest_per_key
-from quotemill.sources import files
-from quotemill.sources.datasets import counted
-from quotemill.workspace import cached
 
-PARTITION = "part"
 
+@dataclass(frozen=True)
+class Partitioning:
+    """The whole number by which a folder groups a table's rows.
+
+    With fine partitions, rows are regrouped before a write, or else every task would open a file for each.
+    """
+
+    number: Callable[[], Column] = lambda: F.lit(0)
+    is_fine: bool = False
 
-def unpartitioned() -> Column:
-    """One partition, of as many files as it takes, for a table that every write changes throughout."""
-    return F.lit(0)
+
+def by_year(date: str) -> Partitioning:
+    """Partition by the calendar year of a date column."""
+    return Partitioning(lambda: F.year(date))
+
+
+def by_period(time: str, seconds: int) -> Partitioning:
+    """Partition by periods of `seconds` of a time column, numbered from the epoch."""
+    return Partitioning(lambda: period_number(time, seconds), is_fine=True)
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns, its key (empty for a log) and the whole number by which a folder partitions it.
+    """A table's columns, its key (empty for a log) and its partitioning, which must be the same for equal keys.
 
-    Upserts rely on the partition being a function of the key.
+    With `newest_by`, a stored row gives way only to one with a greater value in that column, null being least.
     """
 
     schema: StructType
     key: Sequence[str] = ()
-    partition: Callable[[], Column] = unpartitioned
-
-
-def by_quarter(date: str) -> Callable[[], Column]:
-    """Partition by calendar quarter, numbered like 20261."""
-    return lambda: F.year(date) * 10 + F.quarter(date)
-
-
-def by_period(time: str, seconds: int) -> Callable[[], Column]:
-    """Partition by periods of `seconds`, numbered from the epoch."""
-    return lambda: period_number(time, seconds)
+    partitioning: Partitioning = Partitioning()
+    newest_by: str | None = None
 
 
 class Table(Protocol):
-    """Every write is all or nothing and returns the number of rows that it was given.
+    """Every write is all or nothing, computes its rows once and returns their number.
 
-    A stream passes its `batch_id`; a batch that the table has taken before is then ignored. A table therefore
-    belongs to one stream checkpoint.
+    A stream passes its `batch_id`; a batch that the table has taken before then changes nothing and counts as
+    no rows. A table therefore belongs to one stream checkpoint.
     """
 
     spec: TableSpec
@@ -63,6 +61,9 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """The table's rows."""
 
+    def count(self) -> int:
+        """The number of rows, counted where the table lives."""
+
     def maximum(self, column: str, per: str) -> DataFrame:
         """One row of `per` and the greatest `column` for each value of `per`, computed where the table lives."""
 
@@ -72,147 +73,8 @@ class Table(Protocol):
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Add rows without looking at keys."""
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None, newest_by: str | None = None) -> int:
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, all_new: bool = False) -> int:
         """Add rows, unique by key, replacing stored rows of the same key.
 
-        With `newest_by`, a stored row gives way only to one with a greater value in that column, null being least.
+        `all_new` promises that no key is stored yet, so that the table need not look for rows to replace.
         """
-
-
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    batch_id: int = -1
-    writes: dict[int, list[str]] = field(default_factory=dict)
-
-    def has_taken(self, batch_id: int | None) -> bool:
-        return batch_id is not None and batch_id <= self.batch_id
-
-
-class FolderTable:
-    """A `Table` of partitioned Parquet files.
-
-    Each write goes to a new folder below `data/` and becomes visible when a numbered file in `versions/` lists
-    it, so a failed write leaves the old rows readable and a DataFrame keeps showing the version it was made
-    from. Only partitions in which a stored row changes are rewritten. Nothing is ever deleted; see
-    `unused_folders`. Use one writer at a time.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
-        self.spark = spark
-        self.path = files.qualified(spark, path)
-        self.spec = spec
-        self._view = f"table_{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
-        names = files.list_names(spark, f"{self.path}/versions")
-        self._number = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
-
-    def partitions(self) -> list[int]:
-        """The partitions that hold rows."""
-        return sorted(self._latest().writes)
-
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that `rows` fall into. Their number depends on the time span, not on the row count."""
-        return {row[0] for row in rows.select(self.spec.partition()).distinct().collect()}
-
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The table's current rows, or only those of some partitions."""
-        return self._scan(self._latest(), partitions)
-
-    def maximum(self, column: str, per: str) -> DataFrame:
-        """See `Table`."""
-        return self.read().groupBy(per).agg(F.max(column).alias(column))
-
-    def view_name(self) -> str:
-        """See `Table`. Writes of this session refresh the view; call again to pick up those of other applications."""
-        self.read().createOrReplaceTempView(self._view)
-        return self._view
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
-        """See `Table`."""
-        return self.replace_partitions(rows, (), batch_id)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[int], batch_id: int | None = None) -> int:
-        """Drop the stored rows of `partitions` and add `rows`, in one step."""
-        base = self._latest()
-        return 0 if base.has_taken(batch_id) else self._commit(base, rows, partitions, batch_id)
-
-    def upsert(self, rows: DataFrame, batch_id: int | None = None, newest_by: str | None = None) -> int:
-        """See `Table`."""
-        base, key, columns = self._latest(), list(self.spec.key), self.spec.schema.names
-        if base.has_taken(batch_id):
-            return 0
-        if not base.writes:
-            return self._commit(base, rows, (), batch_id)
-        with cached(rows):
-            sizes = dict(rows.groupBy(self.spec.partition().alias(PARTITION)).count().collect())
-            if not sizes:
-                return 0
-            conflicts = self.partitions_of(self._scan(base, sizes).join(rows, key, "left_semi"))
-            stored, delta = self._scan(base, conflicts), rows.select(*columns)
-            if newest_by:
-                merged = greatest_per_key(stored.unionByName(delta), key, [newest_by])
-            else:
-                merged = stored.join(delta, key, "left_anti").unionByName(delta)
-            self._commit(base, merged, conflicts, batch_id)
-            return sum(sizes.values())
-
-    def unused_folders(self) -> list[str]:
-        """Data folders that the current version does not list. They may be expired once no job reads or writes them."""
-        data, version = f"{self.path}/data", self._latest()
-        present = {
-            f"{data}/{write}/{PARTITION}={partition}"
-            for write in files.list_names(self.spark, data)
-            for partition in self._written_partitions(write)
-        }
-        return sorted(present.difference(self._folders(version, version.writes)))
-
-    def _version_path(self, number: int) -> str:
-        return f"{self.path}/versions/{number:012d}.json"
-
-    def _latest(self) -> _Version:
-        while files.exists(self.spark, self._version_path(self._number + 1)):
-            self._number += 1
-        if not self._number:
-            return _Version()
-        content = files.read_json(self.spark, self._version_path(self._number))
-        writes = {int(partition): names for partition, names in content["writes"].items()}
-        return _Version(self._number, content["batch_id"], writes)
-
-    def _folders(self, version: _Version, partitions: Iterable[int]) -> list[str]:
-        return [
-            f"{self.path}/data/{write}/{PARTITION}={partition}"
-            for partition in partitions
-            for write in version.writes.get(partition, ())
-        ]
-
-    def _written_partitions(self, write: str) -> list[int]:
-        names = files.list_names(self.spark, f"{self.path}/data/{write}")
-        return [int(name.partition("=")[2]) for name in names if name.startswith(f"{PARTITION}=")]
-
-    def _scan(self, version: _Version, partitions: Iterable[int] | None) -> DataFrame:
-        folders = self._folders(version, version.writes if partitions is None else partitions)
-        if not folders:
-            return self.spark.createDataFrame([], self.spec.schema).where(F.lit(False))
-        return self.spark.read.schema(self.spec.schema).option("recursiveFileLookup", "true").parquet(*folders)
-
-    def _commit(self, base: _Version, rows: DataFrame, replaced: Collection[int], batch_id: int | None) -> int:
-        write = uuid.uuid4().hex
-        # Rebalancing gives files of a good size: it merges small partitions and splits large ones over many tasks.
-        placed = rows.select(*self.spec.schema.names, self.spec.partition().alias(PARTITION))
-        spread_by = [] if self.spec.partition is unpartitioned else [PARTITION]
-        placed, observation = counted(placed.hint("rebalance", *spread_by))
-        placed.write.partitionBy(PARTITION).parquet(f"{self.path}/data/{write}")
-
-        writes = {partition: names for partition, names in base.writes.items() if partition not in replaced}
-        for partition in self._written_partitions(write):
-            writes[partition] = [*writes.get(partition, ()), write]
-        if writes == base.writes:
-            return 0
-        content = {"batch_id": base.batch_id if batch_id is None else batch_id, "writes": writes}
-        try:
-            files.create_json(self.spark, self._version_path(base.number + 1), content)
-        except FileExistsError:
-            raise ConcurrentWriteError(f"Another writer changed {self.path} first.") from None
-        if self.spark.catalog.tableExists(self._view):
-            self.view_name()
-        return observation.get["rows"]

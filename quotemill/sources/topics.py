@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.schemas import MESSAGES
+from quotemill.session import shuffle_partitions
 from quotemill.sources import files
 from quotemill.sources.datasets import stream_dataset
 from quotemill.workspace import new_folder
@@ -44,8 +45,14 @@ class KafkaTopic:
 
     def subscribe(self, spark: SparkSession, checkpoint: str, start: Position = "latest") -> DataFrame:
         """See `Topic`. The connector keeps its offsets in the stream's own checkpoint."""
-        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return messages_of_records(reader.option("subscribe", self.name).option("startingOffsets", start).load())
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": start,
+            # Lets several tasks share the partition of a busy symbol.
+            "minPartitions": shuffle_partitions(spark),
+        }
+        return messages_of_records(spark.readStream.format("kafka").options(**options).load())
 
 
 def messages_of_records(records: DataFrame) -> DataFrame:
@@ -89,8 +96,7 @@ def replay(recorded: DataFrame, delivery: Column, inbox: str) -> Iterator[int]:
     spark = recorded.sparkSession
     waiting = new_folder(spark, "deliveries")
     recorded.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
-    names = [name for name in files.list_names(spark, waiting) if name.startswith("delivery=")]
     files.make_folder(spark, inbox)
-    for number in sorted(int(name.partition("=")[2]) for name in names):
+    for number in files.numbered(spark, waiting, "delivery="):
         files.move(spark, f"{waiting}/delivery={number}", f"{inbox}/delivery-{number}")
         yield number

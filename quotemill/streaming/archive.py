@@ -8,7 +8,8 @@ from quotemill.functions.times import utc_day
 from quotemill.operators.parsing import ticks_of
 from quotemill.schemas import DATE, DOUBLE, STRING, TIMESTAMP, schema_of
 from quotemill.sources import files
-from quotemill.streaming.runtime import Recording, StreamRun, wait_for
+from quotemill.sources.datasets import counted, regrouped
+from quotemill.streaming.runtime import Recording, StreamRun, wait_for, with_cached_batch
 
 ARCHIVE = schema_of(symbol=STRING, tick_timestamp=TIMESTAMP, price=DOUBLE, tick_date=DATE)
 
@@ -18,30 +19,33 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARCHIVE).parquet(path)
 
 
-def archive_ticks(ticks: DataFrame, path: str) -> None:
-    """Append the ticks that the archive lacks. Only the days and the span of time that they cover are read.
+def archive_ticks(ticks: DataFrame, path: str) -> int:
+    """Append the ticks that the archive lacks and return their number. Only the times that they span are read.
 
     The archive is its own memory. Unlike state behind a watermark, it recognizes a resend of any age, drops no
     late tick, and makes a batch safe to repeat even after half of it was written.
     """
-    spark = ticks.sparkSession
+    spark, micros = ticks.sparkSession, F.unix_micros("tick_timestamp")
     incoming = ticks.withColumn("tick_date", utc_day("tick_timestamp")).select(*ARCHIVE.names)
-    micros = F.unix_micros("tick_timestamp")
-    days, first, last = incoming.agg(F.collect_set(F.col("tick_date").cast("string")), F.min(micros), F.max(micros)).first()
+    # One row per calendar day.
+    spans = incoming.groupBy(F.col("tick_date").cast("string")).agg(F.min(micros), F.max(micros)).collect()
+    known = {folder: span for day, *span in spans if files.exists(spark, folder := f"{path}/tick_date={day}")}
 
     fresh = incoming.distinct()
-    folders = [folder for day in days if files.exists(spark, folder := f"{path}/tick_date={day}")]
-    if folders:
+    if known:
+        first, last = min(span[0] for span in known.values()), max(span[1] for span in known.values())
         in_span = F.col("tick_timestamp").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        archived = spark.read.schema(ARCHIVE).option("basePath", path).parquet(*folders).where(in_span)
+        archived = spark.read.schema(ARCHIVE).option("basePath", path).parquet(*known).where(in_span)
         fresh = fresh.join(archived, ARCHIVE.names, "left_anti")
-    fresh.hint("rebalance", "tick_date").write.mode("append").partitionBy("tick_date").parquet(path)
+    fresh, observation = counted(regrouped(fresh, "tick_date", ["symbol", "tick_timestamp"]))
+    fresh.write.mode("append").partitionBy("tick_date").parquet(path)
+    return observation.get["rows"]
 
 
 def start_archive(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Archive the tick stream at `path`."""
     files.make_folder(messages.sparkSession, path)
-    return run.start("archive", ticks_of(messages), lambda ticks, _: archive_ticks(ticks, path))
+    return run.start("archive", ticks_of(messages), with_cached_batch(lambda ticks, _: archive_ticks(ticks, path)))
 
 
 def stream_tick_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,16 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.times import DAY, HOUR, MINUTE, floor_time, seconds_between
 from quotemill.operators.parsing import parse_messages, ticks_of
-from quotemill.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, schema_of
+from quotemill.schemas import DOUBLE, INT, LONG, PRICES, STRING, TIMESTAMP, schema_of
 from quotemill.sources.tables import Table, TableSpec, by_period
 from quotemill.streaming.runtime import WATERMARK, Recording, StreamRun, wait_for
 
 BAR_MINUTES = [1, 5]
 
 BARS = TableSpec(
-    schema_of(
-        symbol=STRING, minutes=INT, bar_start=TIMESTAMP, open=DOUBLE, high=DOUBLE, low=DOUBLE, close=DOUBLE, n_ticks=LONG
-    ),
+    schema_of(symbol=STRING, minutes=INT, bar_start=TIMESTAMP, **dict.fromkeys(PRICES, DOUBLE), n_ticks=LONG),
     ["symbol", "minutes", "bar_start"],
     by_period("bar_start", HOUR),
 )
@@ -23,7 +21,9 @@ QUOTE_BOARD = TableSpec(
     schema_of(symbol=STRING, message_id=LONG, tick_timestamp=TIMESTAMP, price=DOUBLE, n_ticks=LONG), ["symbol"]
 )
 FEED_HEALTH = TableSpec(
-    schema_of(minute_start=TIMESTAMP, n_messages=LONG, n_bytes=LONG, n_bad=LONG, n_delayed=LONG, max_delay_seconds=DOUBLE),
+    schema_of(
+        minute_start=TIMESTAMP, n_messages=LONG, n_bytes=LONG, n_bad=LONG, n_delayed=LONG, max_delay_seconds=DOUBLE
+    ),
     ["minute_start"],
     by_period("minute_start", DAY),
 )

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.operators.parsing import ticks_of
 from quotemill.schemas import LONG, STRING, schema_of
-from quotemill.sources.tables import FolderTable, TableSpec
+from quotemill.sources.folder_table import FolderTable
+from quotemill.sources.tables import TableSpec
 from quotemill.streaming.runtime import Recording, StreamRun, wait_for
 from quotemill.workspace import cached
 
@@ -21,25 +22,33 @@ BUSY_SHARE = 0.005
 SUMMARY = TableSpec(schema_of(symbol=STRING, est_ticks=LONG, total_ticks=LONG, max_undercount=LONG))
 
 
-def start_busiest(messages: DataFrame, summary: FolderTable, run: StreamRun, counters: int = COUNTERS) -> StreamingQuery:
+def start_busiest(
+    messages: DataFrame, summary: FolderTable, run: StreamRun, counters: int = COUNTERS
+) -> StreamingQuery:
     """Keep the summary: add each batch's exact counts and, once all counters are taken, lower them by the least."""
 
-    def handle(ticks: DataFrame, batch_id: int) -> None:
+    def write(ticks: DataFrame, batch_id: int) -> int:
         before = summary.read()
         total, undercount = before.select("total_ticks", "max_undercount").first() or (0, 0)
-        counts = ticks.select("symbol", F.lit(1).alias("est_ticks")).unionByName(before.select("symbol", "est_ticks"))
-        merged = counts.groupBy("symbol").agg(F.sum("est_ticks").alias("est_ticks"))
-        with cached(merged.orderBy(F.desc("est_ticks"), "symbol").limit(counters)) as leaders:
+        with cached(ticks.groupBy("symbol").agg(F.count("*").alias("est_ticks"))) as counts:
+            total += counts.agg(F.sum("est_ticks")).first()[0] or 0
+            leaders = (
+                counts.unionByName(before.select("symbol", "est_ticks"))
+                .groupBy("symbol")
+                .agg(F.sum("est_ticks").alias("est_ticks"))
+                .orderBy(F.desc("est_ticks"), "symbol")
+                .limit(counters)
+            )
             n_leaders, least = leaders.agg(F.count("*"), F.min("est_ticks")).first()
             decrement = least if n_leaders == counters else 0
             columns = {
                 "est_ticks": F.col("est_ticks") - decrement,
-                "total_ticks": F.lit(total + ticks.count()).cast("long"),
+                "total_ticks": F.lit(total).cast("long"),
                 "max_undercount": F.lit(undercount + decrement).cast("long"),
             }
-            summary.replace_partitions(leaders.withColumns(columns), summary.partitions(), batch_id)
+            return summary.replace(leaders.withColumns(columns), batch_id)
 
-    return run.start("busiest", ticks_of(messages).select("symbol"), handle)
+    return run.start("busiest", ticks_of(messages).select("symbol"), write)
 
 
 def busy_symbols(summary: DataFrame, share: float = BUSY_SHARE) -> DataFrame:

@@ -43,7 +43,8 @@ FROM (SELECT *, unnest([1, 5]) AS minutes FROM {MESSAGE_TICKS}) GROUP BY 1, 2, 3
 
 QUOTE_BOARD_SQL = f"""
 SELECT symbol, message_id, tick_timestamp, price, count(*) OVER (PARTITION BY symbol) AS n_ticks
-FROM {MESSAGE_TICKS} QUALIFY 1 = row_number() OVER (PARTITION BY symbol ORDER BY tick_timestamp DESC, message_id DESC)"""
+FROM {MESSAGE_TICKS}
+QUALIFY 1 = row_number() OVER (PARTITION BY symbol ORDER BY tick_timestamp DESC, message_id DESC)"""
 
 TICKS_WITH_MEANS_SQL = f"""
 SELECT message_id, t.symbol, price, m.tick_timestamp AS window_end, rolling_avg

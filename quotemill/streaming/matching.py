@@ -14,7 +14,7 @@ from quotemill.operators.skew import salted_join
 from quotemill.operators.tick_means import SLIDE_SECONDS, WINDOW_SECONDS, sliding_means
 from quotemill.schemas import DOUBLE, LONG, STRING, TICKS, TIMESTAMP, schema_of
 from quotemill.sources.tables import Table, TableSpec, by_period
-from quotemill.streaming.runtime import Recording, StreamRun, wait_for
+from quotemill.streaming.runtime import Recording, StreamRun, wait_for, with_cached_batch
 
 SLOT = ["symbol", "window_end"]
 SLOTS_PER_WINDOW = WINDOW_SECONDS // SLIDE_SECONDS
@@ -24,7 +24,7 @@ MATCHES = TableSpec(
     ["message_id"],
     by_period("window_end", HOUR),
 )
-SEEN_TICKS = TableSpec(schema_of(TICKS, window_end=TIMESTAMP), partition=by_period("window_end", HOUR))
+SEEN_TICKS = TableSpec(schema_of(TICKS, window_end=TIMESTAMP), partitioning=by_period("window_end", HOUR))
 
 
 def match_with_means(ticks: DataFrame, context: DataFrame) -> DataFrame:
@@ -44,19 +44,23 @@ def start_matching(messages: DataFrame, matches: Table, run: StreamRun) -> Strea
     """Keep one row per tick that has a mean to be compared with."""
     seen = run.state_table(messages.sparkSession, "seen-ticks", SEEN_TICKS)
 
-    def handle(ticks: DataFrame, batch_id: int) -> None:
+    @with_cached_batch
+    def write(ticks: DataFrame, batch_id: int) -> int:
+        if seen.has_taken(batch_id):
+            return 0
         # New ticks change the means of the three slots after theirs, and those means reach three slots back.
         changed_slots = _slots_around(ticks, -1, SLOTS_PER_WINDOW)
         needed_slots = _slots_around(ticks, SLOTS_PER_WINDOW, SLOTS_PER_WINDOW)
         earlier = seen.read(seen.partitions_of(needed_slots) if seen.partitions() else ())
         to_match = ticks.unionByName(earlier.join(changed_slots, SLOT, "left_semi"))
         context = ticks.unionByName(earlier.join(needed_slots, SLOT, "left_semi"))
-        # In this order, a replayed batch is either matched against the same earlier ticks or ignored.
-        matches.upsert(match_with_means(to_match, context), batch_id)
+        # In this order, a replayed batch is either matched against the same earlier ticks or skipped.
+        n_rows = matches.upsert(match_with_means(to_match, context), batch_id)
         seen.append(ticks, batch_id)
+        return n_rows
 
     slotted = ticks_of(messages).withColumn("window_end", floor_time("tick_timestamp", SLIDE_SECONDS))
-    return run.start("matching", slotted, handle)
+    return run.start("matching", slotted, write)
 
 
 def stream_tick_vs_average(spark: SparkSession, data_dir: str) -> DataFrame:

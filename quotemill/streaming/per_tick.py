@@ -5,8 +5,6 @@ Here each symbol's last few rows are kept in a table beside the checkpoint inste
 batch, so a batch is an ordinary segmented window that stays in the JVM, however busy one symbol is.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,53 +13,50 @@ from quotemill.functions.messages import ticker_line
 from quotemill.functions.numbers import TOLERANCE, percent_change
 from quotemill.functions.times import DAY
 from quotemill.operators.history import priced
-from quotemill.operators.ordered import with_trailing
+from quotemill.operators.ordered import WindowColumns, with_trailing
 from quotemill.operators.parsing import ticks_of
 from quotemill.operators.skew import salted_join
 from quotemill.operators.tick_means import RECENT_TICKS, recent_mean_columns
 from quotemill.schemas import DOUBLE, INT, LONG, STRING, TICKS, schema_of
 from quotemill.sources.datasets import read_table
-from quotemill.sources.tables import FolderTable, Table, TableSpec, by_period
-from quotemill.streaming.runtime import Recording, StreamRun, wait_for
-from quotemill.workspace import cached, materialize
+from quotemill.sources.folder_table import FolderTable
+from quotemill.sources.tables import Table, TableSpec, by_period
+from quotemill.streaming.runtime import BatchWriter, Recording, StreamRun, wait_for, with_cached_batch
+from quotemill.workspace import materialize
 
 ALERT_PERCENT = 2.0
 
-RECENT_MEANS = TableSpec(
-    schema_of(TICKS, n_ticks=INT, rolling_avg=DOUBLE), ["message_id"], by_period("tick_timestamp", DAY)
-)
-ALERTS = TableSpec(
-    schema_of(TICKS, base_close=DOUBLE, change_pct=DOUBLE, side=STRING), ["message_id"], by_period("tick_timestamp", DAY)
-)
-LAST_PRICES = TableSpec(schema_of(symbol=STRING, message_id=LONG, price=DOUBLE))
-LAST_SIDES = TableSpec(schema_of(symbol=STRING, message_id=LONG, side=STRING))
+BY_DAY = by_period("tick_timestamp", DAY)
+RECENT_MEANS = TableSpec(schema_of(TICKS, n_ticks=INT, rolling_avg=DOUBLE), ["message_id"], BY_DAY)
+ALERTS = TableSpec(schema_of(TICKS, base_close=DOUBLE, change_pct=DOUBLE, side=STRING), ["message_id"], BY_DAY)
 
+ARRIVAL_ORDER = ["batch_id", "message_id"]
+LAST_PRICES = TableSpec(schema_of(symbol=STRING, batch_id=LONG, message_id=LONG, price=DOUBLE))
+LAST_SIDES = TableSpec(schema_of(symbol=STRING, batch_id=LONG, message_id=LONG, side=STRING))
 
-class RecentRows:
-    """Each symbol's last `lookback` rows, carried from batch to batch.
 
-    Write a batch's output before calling `advance`. Both tables ignore a batch that they have taken, so a batch
-    that is replayed after a stop at any point either sees the old rows again or writes nothing.
-    """
+def carrying_last_rows(carried: FolderTable, lookback: int, columns: WindowColumns, write: BatchWriter) -> BatchWriter:
+    """Give `write` each batch with window columns in arrival order, whose frames reach back into earlier batches.
 
-    def __init__(self, table: FolderTable, lookback: int):
-        self.table = table
-        self.lookback = lookback
+    `carried` holds each symbol's last `lookback` rows. It is advanced after the output is written, so a batch
+    that is replayed after a stop at any point either sees the same earlier rows again or is skipped.
+    """
 
-    def with_trailing(self, batch: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
-        """The batch with window columns in message order, whose frames reach back into earlier batches."""
-        rows = with_trailing(self._followed_by(batch), ["symbol"], ["message_id"], self.lookback, columns)
-        return rows.where("is_new")
+    @with_cached_batch
+    def write_and_carry(ticks: DataFrame, batch_id: int) -> int:
+        if carried.has_taken(batch_id):
+            return 0
+        numbered = ticks.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        rows = numbered.unionByName(carried.read(), allowMissingColumns=True)
+        framed = with_trailing(rows, ["symbol"], ARRIVAL_ORDER, lookback, columns)
+        n_rows = write(framed.where(F.col("batch_id") == batch_id), batch_id)
 
-    def advance(self, batch: DataFrame, batch_id: int) -> None:
-        """Remember the last rows as of this batch. Tasks drop all but their own last rows before the shuffle."""
-        age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("message_id")))
-        latest = self._followed_by(batch).withColumn("age", age).where(F.col("age") <= self.lookback)
-        self.table.replace_partitions(latest, self.table.partitions(), batch_id)
+        # Tasks drop all but their own last rows of a symbol before the shuffle.
+        age = F.row_number().over(Window.partitionBy("symbol").orderBy(*map(F.desc, ARRIVAL_ORDER)))
+        carried.replace(rows.withColumn("age", age).where(F.col("age") <= lookback), batch_id)
+        return n_rows
 
-    def _followed_by(self, batch: DataFrame) -> DataFrame:
-        earlier = self.table.read().withColumn("is_new", F.lit(False))
-        return batch.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+    return write_and_carry
 
 
 def start_recent_means(messages: DataFrame, output: Table, run: StreamRun, console_lines: int = 0) -> StreamingQuery:
@@ -69,17 +64,16 @@ def start_recent_means(messages: DataFrame, output: Table, run: StreamRun, conso
 
     With `console_lines`, that many of each batch's latest ticks are also printed as ticker lines.
     """
-    recent = RecentRows(run.state_table(messages.sparkSession, "last-prices", LAST_PRICES), RECENT_TICKS - 1)
 
-    def handle(ticks: DataFrame, batch_id: int) -> None:
-        means = recent.with_trailing(ticks, recent_mean_columns)
-        output.append(means, batch_id)
+    def write_means(means: DataFrame, batch_id: int) -> int:
         if console_lines:
             line = ticker_line("tick_timestamp", "symbol", "price", "n_ticks", "rolling_avg").alias("ticker")
             means.orderBy(F.desc("message_id")).select(line).show(console_lines, truncate=False)
-        recent.advance(ticks, batch_id)
+        return output.append(means, batch_id)
 
-    return run.start("recent-means", ticks_of(messages), handle)
+    last_prices = run.state_table(messages.sparkSession, "last-prices", LAST_PRICES)
+    write = carrying_last_rows(last_prices, RECENT_TICKS - 1, recent_mean_columns, write_means)
+    return run.start("recent-means", ticks_of(messages), write)
 
 
 def start_price_alerts(messages: DataFrame, quotes: DataFrame, alerts: Table, run: StreamRun) -> StreamingQuery:
@@ -88,18 +82,25 @@ def start_price_alerts(messages: DataFrame, quotes: DataFrame, alerts: Table, ru
     The closes are read once, when the stream starts.
     """
     closes = materialize(priced(quotes).groupBy("symbol").agg(F.max_by("close", "date").alias("base_close")), "closes")
-    recent = RecentRows(run.state_table(messages.sparkSession, "last-sides", LAST_SIDES), 1)
-    change, limit = F.col("change_pct"), ALERT_PERCENT + TOLERANCE
+
+    def write_alerts(sided: DataFrame, batch_id: int) -> int:
+        return alerts.append(sided.where(~F.col("side").isin("inside", F.col("side_before"))), batch_id)
+
+    last_sides = run.state_table(messages.sparkSession, "last-sides", LAST_SIDES)
+    write_sided = carrying_last_rows(last_sides, 1, _side_before, write_alerts)
+    write = with_cached_batch(lambda ticks, batch_id: write_sided(_with_side(ticks, closes), batch_id))
+    return run.start("price-alerts", ticks_of(messages), write)
+
+
+def _with_side(ticks: DataFrame, closes: DataFrame) -> DataFrame:
+    change, limit = percent_change("base_close", "price"), ALERT_PERCENT + TOLERANCE
     side = F.when(change > limit, "above").when(change < -limit, "below").otherwise("inside")
+    based = salted_join(ticks, closes, ["symbol"], spread_by="message_id", how="inner")
+    return based.withColumns({"change_pct": change, "side": side})
 
-    def handle(ticks: DataFrame, batch_id: int) -> None:
-        based = salted_join(ticks, closes, ["symbol"], spread_by="message_id", how="inner")
-        with cached(based.withColumn("change_pct", percent_change("base_close", "price")).withColumn("side", side)) as sided:
-            compared = recent.with_trailing(sided, lambda order: {"side_before": F.lag("side", 1, "inside").over(order)})
-            alerts.append(compared.where(~F.col("side").isin("inside", F.col("side_before"))), batch_id)
-            recent.advance(sided, batch_id)
 
-    return run.start("price-alerts", ticks_of(messages), handle)
+def _side_before(in_arrival_order: WindowSpec) -> dict[str, Column]:
+    return {"side_before": F.lag("side", 1, "inside").over(in_arrival_order)}
 
 
 def stream_last10_avg(spark: SparkSession, data_dir: str) -> DataFrame:

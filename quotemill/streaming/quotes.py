@@ -12,40 +12,41 @@ from quotemill.operators.skew import greatest_per_key
 from quotemill.plans.bronze import good_quotes, problems
 from quotemill.plans.gold import latest_corrections
 from quotemill.plans.ingest import flatten_responses
-from quotemill.plans.silver import keyless
+from quotemill.plans.silver import has_key
 from quotemill.schemas import INPUT_TABLES, LONG, QUOTE_KEY, QUOTES, STRING, schema_of
 from quotemill.sources.datasets import read_table, stream_dataset, table_path
-from quotemill.sources.tables import Table, TableSpec, by_quarter
+from quotemill.sources.tables import Table, TableSpec, by_year
 from quotemill.sources.topics import replay
-from quotemill.streaming.runtime import Recording, StreamRun, wait_for
+from quotemill.streaming.runtime import Recording, StreamRun, wait_for, with_cached_batch
 
-INGESTED_QUOTES = TableSpec(schema_of(QUOTES, response_id=LONG), QUOTE_KEY, by_quarter("date"))
+INGESTED_QUOTES = TableSpec(schema_of(QUOTES, response_id=LONG), QUOTE_KEY, by_year("date"), "response_id")
 RESPONSE_QUARANTINE = TableSpec(
     schema_of(response_id=LONG, symbol=STRING, date_key=STRING, reason=STRING, raw_text=STRING)
 )
-CORRECTED_QUOTES = TableSpec(schema_of(QUOTES, correction_id=LONG), QUOTE_KEY, by_quarter("date"))
+CORRECTED_QUOTES = TableSpec(schema_of(QUOTES, correction_id=LONG), QUOTE_KEY, by_year("date"), "correction_id")
 CORRECTION_QUARANTINE = TableSpec(INPUT_TABLES["price_corrections"])
 
 
 def start_quote_ingest(responses: DataFrame, quotes: Table, quarantine: Table, run: StreamRun) -> StreamingQuery:
     """Keep the newest good version of every daily quote. Unusable responses and bad quotes are quarantined."""
 
-    def handle(flattened: DataFrame, batch_id: int) -> None:
+    @with_cached_batch
+    def write(flattened: DataFrame, batch_id: int) -> int:
         quarantine.append(problems(flattened, "response_id"), batch_id)
         newest = greatest_per_key(good_quotes(flattened, "response_id"), QUOTE_KEY, ["response_id"])
-        quotes.upsert(newest, batch_id, newest_by="response_id")
+        return quotes.upsert(newest, batch_id)
 
-    return run.start("quote-ingest", flatten_responses(responses), handle)
+    return run.start("quote-ingest", flatten_responses(responses), write)
 
 
 def start_corrections(corrections: DataFrame, quotes: Table, quarantine: Table, run: StreamRun) -> StreamingQuery:
     """Merge corrections into the quotes, their values as they are. Those without symbol or date are quarantined."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        quarantine.append(keyless(batch), batch_id)
-        quotes.upsert(latest_corrections(batch), batch_id, newest_by="correction_id")
+    def write(batch: DataFrame, batch_id: int) -> int:
+        quarantine.append(batch.where(~has_key()), batch_id)
+        return quotes.upsert(latest_corrections(batch), batch_id)
 
-    return run.start("corrections", corrections, handle)
+    return run.start("corrections", corrections, write)
 
 
 def stream_quote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def stream_quote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the corrections week by week, restart the stream for each week, and return the corrected quotes."""
     recording = Recording(spark, data_dir)
-    quotes, quarantine = recording.table("quotes", CORRECTED_QUOTES), recording.table("quarantine", CORRECTION_QUARANTINE)
+    quotes = recording.table("quotes", CORRECTED_QUOTES)
+    quarantine = recording.table("quarantine", CORRECTION_QUARANTINE)
     quotes.append(read_table(spark, data_dir, "stored_prices").withColumn("correction_id", F.lit(None).cast("long")))
     week = F.unix_date(F.trunc(utc_day("received_at"), "week"))
     for _ in replay(read_table(spark, data_dir, "price_corrections"), week, recording.inbox):

@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.times import DAY
 from quotemill.operators.parsing import dead_letters_of
 from quotemill.schemas import MESSAGES
 from quotemill.session import using_settings
 from quotemill.sources.datasets import table_path
-from quotemill.sources.tables import FolderTable, TableSpec, by_period
+from quotemill.sources.folder_table import FolderTable
+from quotemill.sources.tables import Table, TableSpec
 from quotemill.sources.topics import FolderTopic
 from quotemill.workspace import cached, new_folder
 
@@ -23,6 +23,7 @@ TRIGGER_INTERVAL = "10 seconds"
 WATERMARK = "1 minute"
 
 # State lives on the executors' disks and not on their heaps, and a checkpoint holds only a batch's changes.
+# A session that sets these itself keeps its own values.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,9 +31,27 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-DEAD_LETTERS = TableSpec(MESSAGES, [], by_period("arrived_at", DAY))
+# A batch is judged by the watermark of all batches before it. By default Spark lags one batch behind, for the sake
+# of chained stateful steps, and catches up in empty batches; no stream here needs either.
+LATENESS_RULE = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+DEAD_LETTERS = TableSpec(MESSAGES)
+
+# Takes a batch and its id, reads all of the batch, and returns the number of rows that it wrote.
+BatchWriter = Callable[[DataFrame, int], int]
+
+
+def with_cached_batch(write: BatchWriter) -> BatchWriter:
+    """Decorate a writer that reads its batch several times, so that the batch is fetched and parsed only once."""
+
+    def write_cached(batch: DataFrame, batch_id: int) -> int:
+        with cached(batch):
+            return write(batch, batch_id)
 
-BatchHandler = Callable[[DataFrame, int], object]
+    return write_cached
 
 
 @dataclass(frozen=True)
@@ -42,22 +61,21 @@ class StreamRun:
     checkpoint: str
     live: bool = True
 
-    def start(self, name: str, rows: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
-        """Start a query that passes each batch that has rows, with its id, to `handle`."""
+    def start(self, name: str, rows: DataFrame, write: BatchWriter, output_mode: str = "append") -> StreamingQuery:
+        """Start a query that passes each batch to `write`. Tables skip batches that are empty or replayed."""
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             # Spark turns adaptive execution off for a stateful query, but the batch's writes are plain jobs.
-            with using_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), cached(batch):
-                # Counting also makes sure that state advances when a table ignores a replayed batch.
-                n_rows = batch.count()
-                if n_rows:
-                    handle(batch, batch_id)
-                    log.info("Stream %s: batch %d had %d rows", name, batch_id, n_rows)
+            with using_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                n_rows = write(batch, batch_id)
+            if n_rows:
+                log.info("Stream %s: batch %d wrote %d rows", name, batch_id, n_rows)
 
         trigger = {"processingTime": TRIGGER_INTERVAL} if self.live else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)
         spark = rows.sparkSession
-        with using_settings(spark, {key: spark.conf.get(key, value) for key, value in STATE_STORE.items()}):
+        state_store = {key: spark.conf.get(key, value) for key, value in STATE_STORE.items()}
+        with using_settings(spark, state_store | LATENESS_RULE):
             return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
 
     def state_table(self, spark: SparkSession, name: str, spec: TableSpec) -> FolderTable:
@@ -65,7 +83,7 @@ class StreamRun:
         return FolderTable(spark, f"{self.checkpoint}/{name}", spec)
 
 
-def start_dead_letters(messages: DataFrame, dead_letters: FolderTable, run: StreamRun) -> StreamingQuery:
+def start_dead_letters(messages: DataFrame, dead_letters: Table, run: StreamRun) -> StreamingQuery:
     """Keep the raw bytes of every message that the tick streams cannot use."""
     return run.start("dead-letters", dead_letters_of(messages), dead_letters.append)
 

@@ -11,25 +11,26 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemill.functions.times import HOUR, period_number, seconds_between
 from quotemill.operators.parsing import ticks_of
 from quotemill.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema_of
-from quotemill.sources.tables import FolderTable, TableSpec, by_period
+from quotemill.sources.folder_table import FolderTable
+from quotemill.sources.tables import TableSpec, by_period
 from quotemill.streaming.runtime import Recording, StreamRun, wait_for
+from quotemill.workspace import cached
 
 MAX_PAUSE_SECONDS = 60
 
-SESSIONS = TableSpec(
-    schema_of(symbol=STRING, first_tick=TIMESTAMP, last_tick=TIMESTAMP, n_ticks=LONG, mean_price=DOUBLE, price_sum=DOUBLE),
-    partition=by_period("last_tick", HOUR),
-)
+SPELLS = schema_of(symbol=STRING, first_tick=TIMESTAMP, last_tick=TIMESTAMP, n_ticks=LONG, price_sum=DOUBLE)
+SESSIONS = TableSpec(schema_of(SPELLS, mean_price=DOUBLE), partitioning=by_period("last_tick", HOUR))
 
 
 def short_spells(ticks: DataFrame) -> DataFrame:
     """Reduce ticks to one spell per symbol and clock minute, within which no pause can be long enough to split."""
-    return ticks.groupBy("symbol", period_number("tick_timestamp", MAX_PAUSE_SECONDS).alias("slot")).agg(
+    spells = ticks.groupBy("symbol", period_number("tick_timestamp", MAX_PAUSE_SECONDS)).agg(
         F.min("tick_timestamp").alias("first_tick"),
         F.max("tick_timestamp").alias("last_tick"),
         F.count("*").alias("n_ticks"),
         F.sum("price").alias("price_sum"),
-    ).drop("slot")
+    )
+    return spells.select(*SPELLS.names)
 
 
 def merge_spells(spells: DataFrame) -> DataFrame:
@@ -56,13 +57,16 @@ def merge_spells(spells: DataFrame) -> DataFrame:
 def start_sessions(messages: DataFrame, sessions: FolderTable, run: StreamRun) -> StreamingQuery:
     """Keep the table of sessions. A batch rewrites only the hours in which the sessions that it can reach end."""
 
-    def handle(ticks: DataFrame, batch_id: int) -> None:
-        earliest = ticks.agg(F.min(F.unix_seconds("tick_timestamp"))).first()[0]
-        hours = [hour for hour in sessions.partitions() if hour >= (earliest - MAX_PAUSE_SECONDS) // HOUR]
-        spells = short_spells(ticks).unionByName(sessions.read(hours).drop("mean_price"))
-        sessions.replace_partitions(merge_spells(spells), hours, batch_id)
+    def write(ticks: DataFrame, batch_id: int) -> int:
+        with cached(short_spells(ticks)) as spells:
+            earliest = spells.agg(F.min(F.unix_seconds("first_tick"))).first()[0]
+            if earliest is None:
+                return 0
+            hours = [hour for hour in sessions.partitions() if hour >= (earliest - MAX_PAUSE_SECONDS) // HOUR]
+            within_reach = sessions.read(hours).select(*SPELLS.names)
+            return sessions.replace(merge_spells(spells.unionByName(within_reach)), batch_id, hours)
 
-    return run.start("sessions", ticks_of(messages), handle)
+    return run.start("sessions", ticks_of(messages), write)
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

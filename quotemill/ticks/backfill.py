@@ -8,7 +8,8 @@ from quotemill.functions.messages import ticker_line
 from quotemill.operators.ordered import with_trailing
 from quotemill.operators.tick_means import RECENT_TICKS, recent_mean_columns, sliding_means
 from quotemill.sources.datasets import read_table
-from quotemill.sources.tables import FolderTable, Table
+from quotemill.sources.folder_table import FolderTable
+from quotemill.sources.tables import Table
 from quotemill.streaming.sliding import LIVE_MEANS
 from quotemill.ticks.selection import is_complete
 from quotemill.workspace import new_folder
@@ -18,7 +19,8 @@ log = logging.getLogger(__name__)
 
 def backfill_live_table(ticks: DataFrame, live_table: Table) -> None:
     """Upsert the sliding means of stored ticks into the live table. A second run writes the same values."""
-    log.info("Backfilled %d windows", live_table.upsert(sliding_means(ticks.where(is_complete()))))
+    n_windows = live_table.upsert(sliding_means(ticks.where(is_complete())))
+    log.info("Backfilled %d windows", n_windows)
 
 
 def replay_ticker(ticks: DataFrame) -> DataFrame:

@@ -32,13 +32,31 @@ def in_windows(ticks: str) -> str:
 
 PARSED_MESSAGES_SQL = f"SELECT message_id, symbol, price, tick_timestamp, ok FROM {PARSED_MESSAGES}"
 
+LATE_TICKS = f"""(
+    SELECT *, (max(epoch_us(tick_timestamp)) OVER (ORDER BY message_id) - epoch_us(tick_timestamp)) / 1e6 AS lateness
+    FROM {MESSAGE_TICKS})"""
+
 LATENESS_SQL = f"""
 SELECT symbol, count(*) AS n_ticks, count(*) FILTER (lateness > 0) AS n_behind,
     count(*) FILTER (lateness > 60) AS n_over_minute, max(lateness) AS max_lateness_seconds
-FROM (
-    SELECT symbol, (max(epoch_us(tick_timestamp)) OVER (ORDER BY message_id) - epoch_us(tick_timestamp)) / 1e6 AS lateness
-    FROM {MESSAGE_TICKS})
-GROUP BY symbol"""
+FROM {LATE_TICKS} GROUP BY symbol"""
+
+WATERMARK_OPTIONS_SQL = f"""
+SELECT watermark_seconds, count(*) AS n_ticks, count(*) FILTER (lateness > watermark_seconds) AS n_at_risk,
+    100 * n_at_risk / n_ticks AS at_risk_pct
+FROM (SELECT lateness, unnest([0, 10, 30, 60, 120, 300, 900, 1800, 3600]) AS watermark_seconds FROM {LATE_TICKS})
+GROUP BY watermark_seconds"""
+
+DEAD_LETTER_REASONS_SQL = f"""
+SELECT date_trunc('hour', arrived_at) AS hour_start,
+    CASE WHEN coalesce(octet_length(value), 0) = 0 THEN 'empty'
+         WHEN TRY(decode(value)) IS NULL THEN 'not_utf8'
+         WHEN json_type(TRY_CAST(TRY(decode(value)) AS JSON)) IS DISTINCT FROM 'OBJECT' THEN 'not_json'
+         WHEN symbol IS NULL THEN 'bad_symbol'
+         WHEN price IS NULL THEN 'bad_price'
+         ELSE 'bad_timestamp' END AS reason,
+    count(*) AS n_messages, min(message_id) AS first_message_id
+FROM {PARSED_MESSAGES} WHERE NOT ok GROUP BY 1, 2"""
 
 SLIDING_MEANS_SQL = f"""
 SELECT symbol, window_end AS tick_timestamp, count(*) AS n_ticks, avg(price) AS rolling_avg
@@ -58,7 +76,8 @@ REALIZED_VOLATILITY_SQL = f"""
 WITH ticks AS {POSITIVE_TICKS},
 closes AS (
     FROM ticks QUALIFY 1 = row_number() OVER (
-        PARTITION BY symbol, time_bucket(INTERVAL 5 MINUTES, tick_timestamp) ORDER BY tick_timestamp DESC, tick_id DESC))
+        PARTITION BY symbol, time_bucket(INTERVAL 5 MINUTES, tick_timestamp)
+        ORDER BY tick_timestamp DESC, tick_id DESC))
 SELECT symbol, date, n_ticks, n_buckets, tick_volatility, bucket_volatility
 FROM (
     SELECT symbol, date, count(*) AS n_ticks, 100 * sqrt(sum(move * move)) AS tick_volatility

@@ -7,7 +7,7 @@ from quotemill.functions.numbers import is_finite, is_positive_price, percent_ch
 from quotemill.operators.history import last_rows, priced
 from quotemill.operators.indicators import LONG_FRAME, with_indicators
 from quotemill.operators.skew import salted_join
-from quotemill.sources.datasets import read_table, saved
+from quotemill.sources.datasets import read_table, read_tables, saved
 from quotemill.ticks.selection import SYMBOL_DAY, complete_ticks, first_price, last_price, positive_ticks
 from quotemill.workspace import new_folder
 
@@ -79,9 +79,9 @@ def ticks_to_daily_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the stored ticks against the stored daily quotes."""
-    return check_against_quotes(read_table(spark, data_dir, "price_ticks"), read_table(spark, data_dir, "stored_prices"))
+    return check_against_quotes(*read_tables(spark, data_dir, "price_ticks", "stored_prices"))
 
 
 def ticks_with_daily_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each stored tick what the daily quotes said before its day."""
-    return with_daily_context(read_table(spark, data_dir, "price_ticks"), read_table(spark, data_dir, "stored_prices"))
+    return with_daily_context(*read_tables(spark, data_dir, "price_ticks", "stored_prices"))

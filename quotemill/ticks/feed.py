@@ -1,12 +1,14 @@
 """Both ends of the tick topic in batch form: publishing ticks, decoding messages and measuring their lateness."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.functions.json_text import top_level_fields
 from quotemill.functions.messages import encode_tick, message_fields
-from quotemill.functions.times import MINUTE, seconds_between
+from quotemill.functions.times import HOUR, MINUTE, floor_time, seconds_between
 from quotemill.operators.ordered import with_preceding
 from quotemill.operators.parsing import TICK_COLUMNS, parse_messages, ticks_of, with_computed_once
 from quotemill.sources.datasets import counted, read_table, replace_dataset
@@ -16,6 +18,8 @@ from quotemill.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
+WATERMARK_CHOICES = (0, 10, 30, MINUTE, 2 * MINUTE, 5 * MINUTE, 15 * MINUTE, 30 * MINUTE, HOUR)
+
 
 def publish(ticks: DataFrame, topic: Topic) -> tuple[int, int]:
     """Send every complete tick as a JSON message. Returns the numbers of ticks sent and held back."""
@@ -41,15 +45,36 @@ def decode(messages: DataFrame, dead_letter_path: str) -> DataFrame:
     return parsed.select(*TICK_COLUMNS, "ok")
 
 
-def lateness_by_symbol(messages: DataFrame) -> DataFrame:
-    """How far each symbol's ticks lie behind the latest time that the whole feed had shown before them.
+def count_unusable(messages: DataFrame) -> DataFrame:
+    """The unusable messages per hour of arrival and first reason, each group with a message to look at."""
+    text = F.col("value").cast("string")
+    reason = (
+        F.when(F.isnull("value") | (F.length("value") == 0), "empty")
+        .when(~F.is_valid_utf8(text), "not_utf8")
+        .when(top_level_fields(text).isNull(), "not_json")
+        .when(F.isnull("symbol"), "bad_symbol")
+        .when(F.isnull("price"), "bad_price")
+        .otherwise("bad_timestamp")
+    )
+    return (
+        parse_messages(messages)
+        .where(~F.col("ok"))
+        .groupBy(floor_time("arrived_at", HOUR).alias("hour_start"), reason.alias("reason"))
+        .agg(F.count("*").alias("n_messages"), F.min("message_id").alias("first_message_id"))
+    )
 
-    A tick more than a minute behind is one that the streams' watermark may drop.
-    """
+
+def with_lateness(messages: DataFrame) -> DataFrame:
+    """The ticks with `lateness`: the seconds that each lies behind the latest time that the feed had shown before."""
     ticks = materialize(ticks_of(messages).drop("price"), "ticks")
     clocked = with_preceding(ticks, [], ["message_id"], "feed_time", F.max, F.col("tick_timestamp"))
-    lateness = F.greatest(seconds_between("tick_timestamp", "feed_time"), F.lit(0.0))
-    return clocked.groupBy("symbol").agg(
+    return clocked.withColumn("lateness", F.greatest(seconds_between("tick_timestamp", "feed_time"), F.lit(0.0)))
+
+
+def lateness_by_symbol(messages: DataFrame) -> DataFrame:
+    """How many of each symbol's ticks are late. Those over a minute are ones that the streams' watermark may drop."""
+    lateness = F.col("lateness")
+    return with_lateness(messages).groupBy("symbol").agg(
         F.count("*").alias("n_ticks"),
         F.count_if(lateness > 0).alias("n_behind"),
         F.count_if(lateness > MINUTE).alias("n_over_minute"),
@@ -57,6 +82,18 @@ def lateness_by_symbol(messages: DataFrame) -> DataFrame:
     )
 
 
+def ticks_at_risk(messages: DataFrame, watermarks: Sequence[int] = WATERMARK_CHOICES) -> DataFrame:
+    """For each watermark, in seconds, the ticks that are later than it allows. A longer one holds more state."""
+    n_at_risk = F.count_if(F.col("lateness") > F.col("watermark_seconds"))
+    return (
+        with_lateness(messages)
+        .withColumn("watermark_seconds", F.explode(F.lit(list(watermarks))))
+        .groupBy("watermark_seconds")
+        .agg(F.count("*").alias("n_ticks"), n_at_risk.alias("n_at_risk"))
+        .withColumn("at_risk_pct", 100 * F.col("n_at_risk") / F.col("n_ticks"))
+    )
+
+
 def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored ticks to a new folder topic and return the messages with their fields as read back."""
     topic = FolderTopic(new_folder(spark, "topic"))
@@ -78,3 +115,13 @@ def tick_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_tick_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per symbol what a one-minute watermark puts at risk in the recorded messages."""
     return lateness_by_symbol(read_table(spark, data_dir, "tick_messages"))
+
+
+def watermark_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many recorded ticks each of several watermarks would put at risk, in order to choose one."""
+    return ticks_at_risk(read_table(spark, data_dir, "tick_messages"))
+
+
+def dead_letter_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain, hour by hour, why recorded messages are unusable, so that their publisher can be fixed."""
+    return count_unusable(read_table(spark, data_dir, "tick_messages"))

@@ -86,9 +86,10 @@ def misprints(ticks: DataFrame) -> DataFrame:
         lambda day: {"before": F.collect_list("price").over(day.rowsBetween(-MEDIAN_TICKS, -1))},
     )
     size, median = F.size("before"), F.col("median_price")
+    lower, upper = (F.get("ordered", F.shiftright(doubled_index, 1)) for doubled_index in (size - 1, size))
     return (
         with_computed_once(framed.where(size >= MIN_MEDIAN_TICKS), ordered=F.sort_array("before"))
-        .withColumn("median_price", (F.get("ordered", F.shiftright(size - 1, 1)) + F.get("ordered", F.shiftright(size, 1))) / 2)
+        .withColumn("median_price", (lower + upper) / 2)
         .where((median > 0) & (F.abs(F.col("price") - median) > MISPRINT_DEVIATION * median + TOLERANCE))
         .select("tick_id", "symbol", "tick_timestamp", "price", "median_price")
     )

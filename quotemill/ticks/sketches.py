@@ -1,4 +1,4 @@
-"""Estimates from small summaries that tasks build and merge, so a busy symbol or hour costs no more than a quiet one."""
+"""Estimates from small summaries that tasks build and merge, so a busy symbol or hour overloads no task."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -7,10 +7,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.errors import QuotemillError
+from quotemill.sources import files
+
+_folders_made: ContextVar[list[str] | None] = ContextVar("folders_made", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +31,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    if (made := _folders_made.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_folders(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a `with` block, the folders that `new_folder` made inside it, and nothing else.
+
+    DataFrames may read from those folders, so save or show results before the block ends.
+    """
+    made: list[str] = []
+    token = _folders_made.set(made)
+    try:
+        yield
+    finally:
+        _folders_made.reset(token)
+        for path in made:
+            file_system, location = files.locate(spark, path)
+            file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

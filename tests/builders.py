@@ -92,7 +92,8 @@ def dirty_tables(seed: int = 7) -> dict[str, list[tuple]]:
     market = [rng.gauss(0, 0.02) for _ in range(420)]
     stored = []
     for symbol in symbols:
-        close, length = 50.0, {"HOT": 420, "LONE": 1}.get(symbol, rng.choice([15, 90, 130]) if len(symbol) != 4 else 130)
+        length = {"HOT": 420, "LONE": 1}.get(symbol, rng.choice([15, 90, 130]) if len(symbol) != 4 else 130)
+        close = 50.0
         for number in range(89 - length, 89):
             move = market[number] + rng.gauss(0, 0.002 if symbol in ("HOT", "TWIN", "ECHO") else 0.03)
             close *= 1 if symbol == "FLAT" else 1 + move
@@ -108,17 +109,20 @@ def dirty_tables(seed: int = 7) -> dict[str, list[tuple]]:
     bronze += bronze[:20] + [(row[0], datetime.combine(row[1], midnight.time()), *row[2:]) for row in stored[::9]]
 
     corrections = [
-        (rng.choice([*symbols, "NEW", None]), spoiled(day(rng.randrange(60, 95)), [None]), *values(55), number, received)
+        (rng.choice([*symbols, "NEW", None]), spoiled(day(rng.randrange(60, 95)), [None]), *values(55), number, time)
         for number in range(120)
-        for received in [at(rng.randrange(8 * 86_400))]
+        for time in [at(rng.randrange(8 * 86_400))]
     ]
 
-    def body() -> str:
+    def number_text() -> object:
         odd_texts = ["n/a", "", "1,5", " 7.5 ", "+8", "-3", "1e2", "NaN", "1.5d", "0x10", None, 12, "9" * 25]
+        return spoiled(rng.choice(["10", "11"]), odd_texts, 0.1)
+
+    def body() -> str:
         entries = [
             (
                 spoiled(day(number), ["2026-02-30", "2026-1-5", "yesterday", ""]),
-                spoiled(raw_quote(*[spoiled(rng.choice(["10", "11"]), odd_texts, 0.1) for _ in "cv"]), [None, "-", [1]]),
+                spoiled(raw_quote(close=number_text(), volume=number_text()), [None, "-", [1]]),
             )
             for number in rng.choices(range(75, rng.randrange(90, 105)), k=30)
         ]
@@ -128,8 +132,8 @@ def dirty_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
     names = [f"{symbol}_daily_raw.json" for symbol in [*symbols, "new", "twin", *map(str, range(20))]]
     responses = [
-        (number, rng.choice(symbols[:9]), at(number * 4_000), spoiled(200, [None, 399, 400], 0.2), spoiled(body(), [None]))
-        for number in range(70)
+        (n, rng.choice(symbols[:9]), at(n * 4_000), spoiled(200, [None, 399, 400], 0.2), spoiled(body(), [None]))
+        for n in range(70)
     ]
 
     ticks, messages, clock = [], [], 8.5 * 3_600
@@ -143,6 +147,9 @@ def dirty_tables(seed: int = 7) -> dict[str, list[tuple]]:
         resent = messages[-1][2] if messages else None
         messages.append((*sent[:2], spoiled(sent[2], [None, b"", b"\xff\xfe", b"[]", sent[2][:-4], resent], 0.08)))
 
+    halts = [(9.0, 0)] * 6 + [(8.0, 0)] * 4 + [(8.0, None), (8.0, 5)] + [(8.0, 0), (None, 0)] * 5
+    stored += [bar("HALTED", 60 + number, close, volume) for number, (close, volume) in enumerate(halts)]
+
     return {
         "watch_symbols": [(symbol,) for symbol in [*symbols, *symbols[:3], "öx.b", "NOWHERE"]],
         "quote_responses": responses,

@@ -3,12 +3,14 @@
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.schemas import INPUT_TABLES
+from quotemill.sources.datasets import current_snapshot
 
 # Engines may round an exact half in different directions, which moves these columns by one last digit.
 LAST_DIGIT = {
@@ -48,6 +50,16 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=key)
 
 
+def stored_at(spark: SparkSession, path: str | Path) -> DataFrame:
+    """The current snapshot of a dataset, with the schema that its files have."""
+    return spark.read.parquet(current_snapshot(spark, str(path)))
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The text of the physical plan."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as connection:

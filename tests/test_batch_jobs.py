@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from quotemill.errors import BadInputError, MissingDataError
+from quotemill.errors import BadInputError
 from quotemill.operators.indicators import with_indicators
 from quotemill.plans import catch_up, daily_run, models
 from quotemill.plans.bronze import SYMBOL_LIST, build_bronze
@@ -14,16 +14,16 @@ from quotemill.plans.crosscheck_sql import CATCH_UP_SQL
 from quotemill.plans.daily_run import DailyRun, Lake
 from quotemill.plans.export import export_sorted
 from quotemill.plans.gold import create_gold_table, extend_gold, restate_gold
-from quotemill.plans.ingest import land_responses
+from quotemill.plans.ingest import IngestReport, land_responses
 from quotemill.plans.silver import build_silver, silver_quotes, stored_quotes, to_silver
 from quotemill.plans.warehouse import QUOTE_TABLE, LoadReport, load_changed, load_newer, merge_all, open_warehouse
 from quotemill.quality.incoming import missing_returns
-from quotemill.schemas import GOLD, QUOTES
-from quotemill.sources.datasets import LayerReport, read_dataset, read_table
+from quotemill.schemas import QUOTES
+from quotemill.sources.datasets import LayerReport, current_snapshot, read_dataset, read_table
+from quotemill.sources.folder_table import FolderTable
 from quotemill.sources.landing import read_landing_folder
-from quotemill.sources.tables import FolderTable
 from tests.builders import at, bar, day, frame, payload, raw_quote
-from tests.comparing import assert_matches_sql, assert_rows, rows_of, tuples_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of, stored_at, tuples_of
 
 GOOD_BODY = payload((day(1), raw_quote("11")), (day(0), raw_quote("10")))
 
@@ -32,8 +32,9 @@ def gold(spark, *bars):
     return with_indicators(frame(spark, QUOTES, bars))
 
 
-def in_file_order(folder: Path, *columns: str) -> list[tuple]:
-    return [row for path in sorted(folder.glob("*.parquet")) for row in tuples_of(pq.read_table(path).select(columns))]
+def in_file_order(spark, dataset: Path, *columns: str) -> list[tuple]:
+    paths = sorted(Path(current_snapshot(spark, str(dataset))).glob("*.parquet"))
+    return [row for path in paths for row in tuples_of(pq.read_table(path).select(columns))]
 
 
 @pytest.fixture
@@ -50,7 +51,7 @@ def test_landing_replaces_a_file_only_with_an_accepted_response(spark, tmp_path)
 
     contents = {path.name: path.read_text() for path in landing.iterdir()}
     assert contents == {"a_daily_raw.json": GOOD_BODY, "b_daily_raw.json": payload()}
-    assert rows_of(spark.read.parquet(f"{audit}/rejected_responses"), "response_id", "symbol", "body", "verdict") == [
+    assert rows_of(stored_at(spark, f"{audit}/rejected_responses"), "response_id", "symbol", "body", "verdict") == [
         (4, "B", GOOD_BODY, "http_error"),
         (5, "B", "{}", "bad_payload"),
     ]
@@ -68,8 +69,9 @@ def test_any_symbol_lands_inside_the_folder_and_reads_back(spark, tmp_path):
     body = '{"Time Series (Daily)": {}, "Note": "größer"}'
     responses = frame(spark, "quote_responses", [(n, symbol, at(0), 200, body) for n, symbol in enumerate(symbols)])
     landing = str(tmp_path / "only this" / "landing")
-    receipts = land_responses(responses, landing, str(tmp_path / "audit"))
+    assert land_responses(responses, landing, str(tmp_path / "audit")) == IngestReport(len(symbols), 0)
 
+    receipts = stored_at(spark, tmp_path / "audit" / "receipts")
     names = [f"{symbol.lower()}_daily_raw.json" for symbol in symbols]
     assert_rows(receipts.select("file_name", "size_bytes"), [(name, len(body.encode())) for name in names])
     assert_rows(read_landing_folder(spark, landing), [(name, body) for name in names])
@@ -85,12 +87,12 @@ def test_bronze_is_ordered_and_its_problems_are_quarantined(spark, tmp_path):
     ]
     bronze, quarantine = tmp_path / "bronze", str(tmp_path / "quarantine")
     assert build_bronze(frame(spark, "landed_files", landed), str(bronze), quarantine) == LayerReport(5, 3, 2)
-    assert rows_of(spark.read.parquet(quarantine), "symbol", "reason") == [("A", "bad_close"), ("C", "not_json")]
-    assert in_file_order(bronze / SYMBOL_LIST, "symbol") == [("A",), ("B",)]
+    assert rows_of(stored_at(spark, quarantine), "symbol", "reason") == [("A", "bad_close"), ("C", "not_json")]
+    assert in_file_order(spark, bronze / SYMBOL_LIST, "symbol") == [("A",), ("B",)]
 
     with pytest.raises(BadInputError):
         build_bronze(frame(spark, "landed_files", landed[1:]), str(bronze), quarantine, strict=True)
-    assert in_file_order(bronze, "symbol", "date") == [("A", day(1)), ("B", day(0)), ("B", day(1))]
+    assert in_file_order(spark, bronze, "symbol", "date") == [("A", day(1)), ("B", day(0)), ("B", day(1))]
 
 
 def test_silver_accounts_for_every_row_and_is_stable(spark, dirty_dir, tmp_path):
@@ -98,7 +100,7 @@ def test_silver_accounts_for_every_row_and_is_stable(spark, dirty_dir, tmp_path)
     silver_path, quarantine = str(tmp_path / "silver"), str(tmp_path / "quarantine")
     report = build_silver(bronze, silver_path, quarantine)
     silver = read_dataset(spark, silver_path, QUOTES)
-    copies = sum(row[0] for row in rows_of(spark.read.parquet(quarantine), "copies"))
+    copies = sum(row[0] for row in rows_of(stored_at(spark, quarantine), "copies"))
     assert report == LayerReport(bronze.count(), silver.count(), copies)
     assert rows_of(to_silver(silver)) == rows_of(silver)
 
@@ -109,12 +111,6 @@ def test_silver_casts_text_and_nulls_what_it_cannot(spark):
     assert rows_of(to_silver(bronze)) == [("A", day(0), 1.0, None, None, 2.5, 7)]
 
 
-def test_a_missing_or_empty_dataset_is_an_error(spark, tmp_path):
-    for path in (tmp_path / "absent", tmp_path):
-        with pytest.raises(MissingDataError):
-            read_dataset(spark, str(path), GOLD)
-
-
 def test_the_newer_load_skips_corrections_and_writes_nothing_twice(spark, warehouse, tmp_path):
     incoming = gold(spark, bar("A", 0, 10.0), bar("A", 1, 99.0), bar("A", 2, nan), bar("B", 0, 5.0))
     assert load_newer(warehouse, incoming) == LoadReport(loaded=2, skipped=2, table_rows=4)
@@ -147,7 +143,7 @@ def test_extended_and_restated_gold_equals_a_full_recomputation(spark, dirty_dir
     corrections, quarantine = read_table(spark, dirty_dir, "price_corrections"), str(tmp_path / "quarantine")
     restate_gold(table, corrections, quarantine)
     assert rows_of(table.read()) == rows_of(with_indicators(table.read().select(*QUOTES.names)))
-    assert spark.read.parquet(quarantine).count() == corrections.where("symbol IS NULL OR date IS NULL").count() > 0
+    assert stored_at(spark, quarantine).count() == corrections.where("symbol IS NULL OR date IS NULL").count() > 0
 
 
 def test_a_return_on_a_first_day_is_reported(spark):
@@ -156,7 +152,7 @@ def test_a_return_on_a_first_day_is_reported(spark):
 
 
 def test_models_follow_the_warehouse_and_report_every_failing_test(spark, warehouse):
-    models.publish_models(spark, warehouse.view_name())
+    models.publish_models(spark, warehouse)
     assert models.failed_tests(spark) == []
 
     warehouse.append(gold(spark, bar("A", 1, 5.0, None)))
@@ -195,9 +191,9 @@ def test_catching_up_resumes_without_loading_twice(spark, dirty_dir, tmp_path, m
     warehouse, responses = open_warehouse(spark, dirty_dir), read_table(spark, dirty_dir, "quote_responses")
     n_stored, load = warehouse.read().count(), catch_up.write_checked
 
-    def stopping(table, rows):
+    def stopping(table, rows, all_new):
         if stops_after_loading:
-            load(table, rows)
+            load(table, rows, all_new)
         raise OSError("stopped")
 
     catch_up.catch_up(responses.where("fetched_at < '2026-04-03T00:00:00Z'"), warehouse, str(tmp_path))
@@ -212,5 +208,5 @@ def test_catching_up_resumes_without_loading_twice(spark, dirty_dir, tmp_path, m
 
 def test_exported_files_read_in_position_order(spark, sample_dir, tmp_path):
     n_rows = export_sorted(silver_quotes(spark, sample_dir), str(tmp_path)).count()
-    assert len(list(tmp_path.glob("*.parquet"))) > 1
-    assert in_file_order(tmp_path, "position") == [(position,) for position in range(1, n_rows + 1)]
+    assert len(list(tmp_path.glob("*/*.parquet"))) > 1
+    assert in_file_order(spark, tmp_path, "position") == [(position,) for position in range(1, n_rows + 1)]

@@ -4,8 +4,9 @@ import pytest
 
 from quotemill.cli import OTHER_STREAMS, TABLE_STREAMS, main
 from quotemill.plans.gold import GOLD_TABLE, create_gold_table
+from quotemill.plans.models import MART
+from quotemill.sources.folder_table import FolderTable
 from quotemill.sources.jdbc import Database, JdbcTable
-from quotemill.sources.tables import FolderTable
 from quotemill.streaming.quotes import INGESTED_QUOTES
 from quotemill.streaming.sliding import LIVE_MEANS
 from tests.builders import at, bar, day, frame, payload, raw_quote, write_tables
@@ -39,22 +40,29 @@ def test_the_stages_one_by_one(spark, run, tmp_path, capsys):
         "load --lake @/lake --warehouse @/warehouse --policy changed",
         "load --lake @/lake --warehouse @/warehouse --policy all",
         "check --warehouse @/warehouse",
+        "compact @/warehouse",
+        "gold --lake @/lake",
         "unused @/warehouse",
+        "unused @/lake/gold",
     ):
         assert run(line) == 0
-    assert capsys.readouterr().out.count("part=20261") == 1
+    unused = [line.rpartition("/")[2] for line in capsys.readouterr().out.splitlines()]
+    assert unused == ["part=2026", "part=2026", "snapshot-1"]
     warehouse = FolderTable(spark, str(tmp_path / "warehouse"), GOLD_TABLE)
     assert rows_of(warehouse.read(), "date", "daily_return_pct") == [(day(0), None), (day(1), 10.0)]
 
 
 def test_a_failed_test_fails_the_daily_run_but_the_load_stays(spark, run):
     target = f"--lake @/lake --warehouse daily_prices --jdbc-url {DATABASE}"
-    assert run("land --input @/quote_responses.parquet --landing @/landing --lake @/lake") == 0
     assert run(f"restate --input @/price_corrections.parquet {target}") == 0
-    assert run(f"daily --landing @/landing {target}") == 1
+    assert run(f"daily --input @/quote_responses.parquet --landing @/landing {target}") == 1
     warehouse = JdbcTable(spark, Database(DATABASE), "daily_prices", GOLD_TABLE)
     assert rows_of(warehouse.read(), "date", "close") == [(day(0), None), (day(1), 11.0)]
 
+    assert run(f"check --warehouse daily_prices --jdbc-url {DATABASE}") == 1
+    mart_in_database = spark.read.jdbc(DATABASE, MART.view)
+    assert (mart_in_database.columns, mart_in_database.count()) == (MART.columns, 2)
+
 
 def test_a_replay_and_a_daily_run_on_a_table_of_files_pass(run):
     assert run("replay --input @/quote_responses.parquet --lake @/lake --warehouse @/warehouse") == 0
@@ -75,7 +83,7 @@ def test_the_stream_and_the_backfill_agree_in_a_database(spark, run):
     live_table = JdbcTable(spark, Database(DATABASE), "live_means", LIVE_MEANS)
     run("publish --input @/price_ticks.parquet --topic @/topic")
     for line in (
-        f"stream sliding-means --topic @/topic --checkpoint @/checkpoint --rejects @/bad --start earliest --once {target}",
+        f"stream sliding-means --topic @/topic --checkpoint @/state --rejects @/bad --start earliest --once {target}",
         f"refill --input @/price_ticks.parquet {target}",
     ):
         assert run(line) == 0

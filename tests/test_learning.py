@@ -16,7 +16,9 @@ from tests.comparing import assert_rows, rows_of, run_sql, tuples_of
 
 def return_histories(data_dir):
     """Each symbol's dates and returns, in order."""
-    sql = f"SELECT symbol, list(date ORDER BY date), list(return_pct ORDER BY date) FROM {RETURNS} GROUP BY 1 ORDER BY 1"
+    sql = f"""
+        SELECT symbol, list(date ORDER BY date), list(return_pct ORDER BY date)
+        FROM {RETURNS} GROUP BY 1 ORDER BY 1"""
     return [(symbol, dates, np.array(returns)) for symbol, dates, returns in tuples_of(run_sql(sql, data_dir))]
 
 
@@ -71,8 +73,8 @@ def test_nothing_after_the_cut_reaches_a_model(spark, dirty_dir, tmp_path, predi
     quotes = read_table(spark, dirty_dir, "stored_prices")
     is_others_future = (F.col("date") > cut_of(dirty_dir)) & (F.col("symbol") != "HOT")
     changed = quotes.withColumn("close", F.when(is_others_future, F.dayofmonth("date")).otherwise(F.col("close")))
-    scores = [predict(rows, str(tmp_path / name)).where("symbol = 'HOT'") for name, rows in zip("ab", (quotes, changed))]
-    assert_rows(scores[0], rows_of(scores[1]))
+    before, after = predict(quotes, str(tmp_path / "before")), predict(changed, str(tmp_path / "after"))
+    assert_rows(after.where("symbol = 'HOT'"), rows_of(before.where("symbol = 'HOT'")))
 
 
 def test_forecasts_without_training_examples(spark, tmp_path):

@@ -2,21 +2,24 @@
 
 import random
 from collections import Counter
+from math import inf, nan
 
 import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.numbers import round_half_up
+from quotemill.operators import skew
 from quotemill.operators.components import component_roots
 from quotemill.operators.history import map_histories
-from quotemill.operators.indicators import with_indicators
+from quotemill.operators.indicators import to_gold, with_indicators
 from quotemill.operators.ordered import SEGMENT, with_position, with_preceding, with_segment, with_trailing
 from quotemill.operators.skew import greatest_per_key, salted_join
 from quotemill.schemas import GOLD
 from quotemill.session import using_settings
 from tests.builders import at, bar, frame
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, plan_of, rows_of
 
 ORDER = ["time", "id"]
 
@@ -41,7 +44,8 @@ def test_segments_split_a_hot_key_and_its_equal_times(skewed):
 @pytest.mark.parametrize("lookback", [1, 9])
 def test_trailing_frames_cross_segments(skewed, lookback):
     def columns(window):
-        return {"total": F.sum("value").over(window.rowsBetween(-lookback, 0)), "far": F.lag("id", lookback).over(window)}
+        total = F.sum("value").over(window.rowsBetween(-lookback, 0))
+        return {"total": total, "far": F.lag("id", lookback).over(window)}
 
     plain = skewed.withColumns(columns(Window.partitionBy("key").orderBy(*ORDER)))
     assert rows_of(with_trailing(skewed, ["key"], ORDER, lookback, columns)) == rows_of(plain)
@@ -57,11 +61,12 @@ def test_running_aggregates_and_positions_cross_segments(skewed, keys):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_salted_join_gives_the_plain_result_and_spreads_the_hot_key(spark, skewed, how):
+def test_salted_join_gives_the_plain_result_and_spreads_the_hot_key(spark, skewed, how, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 500)
     lookup = frame(spark, "key string, label int", [("HOT", 1), ("cold", 2), ("cold", 3), ("absent", 4), (None, 5)])
     shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with using_settings(spark, shuffled):
-        joined = salted_join(skewed, lookup, ["key"], "id", how, rows_per_salt=500)
+        joined = salted_join(skewed, lookup, ["key"], "id", how)
         assert rows_of(joined) == rows_of(skewed.join(lookup, "key", how))
         tasks = Counter(task for key, task in rows_of(joined.select("key", F.spark_partition_id())) if key == "HOT")
     assert max(tasks.values()) < tasks.total() / 3
@@ -91,6 +96,27 @@ def test_histories_stay_whole_across_arrow_batches(spark):
         assert_rows(map_histories(quotes, sizes, "symbol string, size long"), lengths.items())
 
 
+@pytest.mark.parametrize("decimals", [2, 4, 6])
+def test_quick_rounding_gives_exactly_what_spark_gives(spark, decimals):
+    rng = random.Random(decimals)
+    halves = [(rng.randrange(-(10**size), 10**size) + 0.5) / 10**decimals for size in range(1, 17) for _ in range(300)]
+    others = [rng.uniform(-1, 1) * 10**size for size in range(-8, 18) for _ in range(300)]
+    values = frame(spark, "x double", [(x,) for x in [*halves, *others, None, nan, inf, -inf, -0.0, 1.7e308]])
+    quick, plain = round_half_up("x", decimals).cast("string"), F.round("x", decimals).cast("string")
+    assert rows_of(values.where(~quick.eqNullSafe(plain))) == []
+
+
+def test_a_dominant_history_is_split_without_changing_its_indicators(spark):
+    rng = random.Random(8)
+    lengths = {"LONG": 9_000, **{f"S{number}": 100 for number in range(180)}}
+    closes = [None, 0.0, *[rng.uniform(5, 50) for _ in range(40)]]
+    bars = [bar(symbol, number, rng.choice(closes)) for symbol, length in lengths.items() for number in range(length)]
+    quotes = frame(spark, "stored_prices", bars).checkpoint()
+    assert SEGMENT in plan_of(to_gold(quotes))
+    assert SEGMENT not in plan_of(to_gold(quotes.where("symbol != 'LONG'")))
+    assert rows_of(to_gold(quotes)) == rows_of(with_indicators(quotes))
+
+
 def test_indicators_match_values_worked_out_by_hand(spark):
     own = [bar("A", 1, 10.0, 100), bar("A", 2, 11.0, 120), bar("A", 5, 9.9, 140)]
     gold = with_indicators(frame(spark, "stored_prices", [*own, bar("B", 1, 0.0), bar("B", 3, 5.0)]))

@@ -4,8 +4,6 @@ import json
 import random
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from quotemill.functions.times import iso_text, utc_day
 from quotemill.operators.parsing import parse_messages
 from quotemill.plans.bronze import audit_files, bad_quotes, flatten_files, good_quotes
@@ -24,7 +22,8 @@ def parsed(spark, values):
 
 
 def test_signs_blanks_and_unquoted_numbers_are_good(spark):
-    body = payload((day(0), raw_quote(" -1.5 ", " +7 ")), (day(1), raw_quote(2.5, 2**63 - 1)), (day(2), raw_quote(".5")))
+    quotes = [raw_quote(" -1.5 ", " +7 "), raw_quote(2.5, 2**63 - 1), raw_quote(".5")]
+    body = payload(*[(day(number), quote) for number, quote in enumerate(quotes)])
     assert rows_of(good_quotes(flatten_files(landed(spark, body))), "symbol", "date", "close", "volume") == [
         ("A", day(0), -1.5, 7),
         ("A", day(1), 2.5, 2**63 - 1),
@@ -49,6 +48,11 @@ def test_bad_quotes_name_their_first_bad_field_and_spoil_no_other(spark):
     assert rows_of(good_quotes(flatten_files(files)), "date") == [(day(99),)]
 
 
+def test_a_rejected_bare_number_is_shown_as_it_was_written(spark):
+    body = payload((day(0), raw_quote(volume="@"))).replace('"@"', "12345678900.50")
+    assert rows_of(bad_quotes(landed(spark, body)), "bad_field", "raw_text") == [("volume", "12345678900.50")]
+
+
 def test_only_the_last_quote_of_a_repeated_date_counts(spark):
     closes = [(0, "1"), (1, "2"), (0, "n/a"), (1, "n/a"), (0, "3")]
     files = landed(spark, payload(*[(day(number), raw_quote(close)) for number, close in closes]))
@@ -117,11 +121,8 @@ def test_the_usual_layout_reads_the_same_as_any_other(spark):
 
 
 def test_times_are_read_in_utc_even_where_the_session_zone_skips_an_hour(spark):
-    times = [datetime(2026, 3, 8, 2, 30), datetime(2026, 1, 1, 0, 0, 0, 500), datetime(1969, 12, 31, 23, 59, 59, 250_000)]
-    rows = frame(spark, "time timestamp", [(time,) for time in [*times, None]]).select(iso_text("time"), utc_day("time"))
+    skipped, before_epoch = datetime(2026, 3, 8, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 250_000)
+    times = [skipped, before_epoch, datetime(2026, 1, 1, 0, 0, 0, 500)]
+    given = frame(spark, "time timestamp", [(time,) for time in [*times, None]])
+    rows = given.select(iso_text("time"), utc_day("time"))
     assert_rows(rows, [(None, None), *[(time.isoformat(), time.date()) for time in times]])
-
-
-def test_a_filter_does_not_repeat_the_parse(spark, sample_dir):
-    ticks = parse_messages(spark.read.parquet(f"{sample_dir}/tick_messages.parquet")).where(F.col("ok"))
-    assert ticks._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against DuckDB: on the sample tables, on odd rows and on no rows."""
 
+import re
+
 import pytest
 
 from quotemill.analytics import crosscheck_sql as analytics
@@ -9,7 +11,7 @@ from quotemill.plans import crosscheck_sql as plans
 from quotemill.quality import crosscheck_sql as quality
 from quotemill.streaming import crosscheck_sql as streaming
 from quotemill.ticks import crosscheck_sql as ticks
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 
 SQL = {
     "daily_batch_run": plans.MART_AFTER_DAILY_RUN_SQL,
@@ -43,6 +45,8 @@ SQL = {
     "bar_sanity_violations": quality.IMPOSSIBLE_BARS_SQL,
     "symbol_freshness": quality.FRESHNESS_SQL,
     "missing_day_gaps": quality.MISSING_DAY_GAPS_SQL,
+    "frozen_price_runs": quality.FROZEN_RUNS_SQL,
+    "refetch_plan": quality.FETCH_SIZES_SQL,
     "warehouse_reconciliation": quality.RECONCILIATION_SQL,
     "forward_filled_closes": analytics.FORWARD_FILLED_CLOSES_SQL,
     "period_bars": analytics.PERIOD_BARS_SQL,
@@ -63,6 +67,8 @@ SQL = {
     "tick_parse": ticks.PARSED_MESSAGES_SQL,
     "tick_sliding_avg_backfill": ticks.SLIDING_MEANS_SQL,
     "late_tick_audit": ticks.LATENESS_SQL,
+    "watermark_options": ticks.WATERMARK_OPTIONS_SQL,
+    "dead_letter_reasons": ticks.DEAD_LETTER_REASONS_SQL,
     "ticks_to_daily_gold": ticks.DAILY_GOLD_SQL,
     "tick_daily_reconciliation": ticks.DAILY_RECONCILIATION_SQL,
     "ticks_with_daily_context": ticks.DAILY_CONTEXT_SQL,
@@ -87,7 +93,9 @@ SQL = {
 
 @pytest.mark.parametrize("name", SQL)
 def test_query_matches_sql(spark, data_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir) > 0
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert assert_matches_sql(result, SQL[name], data_dir) > 0
 
 
 @pytest.mark.parametrize("name", SQL)

@@ -1,5 +1,7 @@
 """The reports that compare symbols with each other, against brute force."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -47,7 +49,7 @@ def assert_close_peers(found, data_dir):
     unit = matrix.div(np.linalg.norm(matrix, axis=1), axis=0)
     cosines = unit @ unit.T
     rows, n_peers = rows_of(found), min(5, len(unit) - 1)
-    assert [row[:2] for row in rows] == [(symbol, place + 1) for symbol in sorted(unit.index) for place in range(n_peers)]
+    assert [row[:2] for row in rows] == list(product(sorted(unit.index), range(1, n_peers + 1)))
     assert rows == sorted(rows, key=lambda row: (row[0], -row[3], row[2]))
     assert len({(symbol, peer) for symbol, _, peer, _ in rows if peer != symbol}) == len(rows)
 

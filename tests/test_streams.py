@@ -13,7 +13,7 @@ from quotemill.streaming import archive, boards, busiest, matching, per_tick, qu
 from quotemill.streaming import crosscheck_sql as sql
 from quotemill.streaming.runtime import DEAD_LETTERS, Recording, StreamRun, start_dead_letters, wait_for
 from quotemill.ticks.crosscheck_sql import PARSED_MESSAGES
-from tests.builders import at, frame, message
+from tests.builders import at, bar, frame, message
 from tests.comparing import assert_matches_sql, rows_of
 
 IN_ORDER = "message_id div 2500"
@@ -33,18 +33,18 @@ class CrashingRun(StreamRun):
 
 
 @pytest.fixture
-def recording(spark, dirty_dir):
+def recording(spark, dirty_dir, small_keys_are_hot):
     return Recording(spark, dirty_dir)
 
 
-def deliver(recording, rows, delivery, start):
+def deliver(recording, rows, delivery, start, *outputs):
     """Run a stream once per delivery, crashing it once in the second."""
     for step, _ in enumerate(replay(rows, F.expr(delivery), recording.inbox)):
         source = stream_dataset(recording.spark, recording.inbox, rows.schema)
         if step == 1:
             with pytest.raises(StreamingQueryException, match="on purpose"):
-                wait_for(start(source, CrashingRun(recording.run.checkpoint, live=False)))
-        wait_for(start(source, recording.run))
+                wait_for(start(source, *outputs, CrashingRun(recording.run.checkpoint, live=False)))
+        wait_for(start(source, *outputs, recording.run))
 
 
 def recorded(recording, name="tick_messages"):
@@ -66,20 +66,28 @@ def recorded(recording, name="tick_messages"):
 )
 def test_batches_and_crashes_do_not_change_the_table(recording, start, spec, delivery, expected):
     table = recording.table("output", spec)
-    deliver(recording, recorded(recording), delivery, lambda messages, run: start(messages, table, run))
+    deliver(recording, recorded(recording), delivery, start, table)
     assert_matches_sql(table.read().drop("price_sum"), expected, recording.data_dir)
 
 
 def test_alerts_remember_each_side_across_restarts(recording):
     alerts, stored = recording.table("alerts", per_tick.ALERTS), recorded(recording, "stored_prices")
-    deliver(recording, recorded(recording), IN_ORDER, lambda m, run: per_tick.start_price_alerts(m, stored, alerts, run))
+    deliver(recording, recorded(recording), IN_ORDER, per_tick.start_price_alerts, stored, alerts)
     assert_matches_sql(alerts.read(), sql.PRICE_ALERTS_SQL, recording.data_dir)
 
 
+def test_a_replayed_batch_without_alerts_raises_none(spark, recording):
+    prices = {0: 110, 10: 111, 11: 100, 20: 90}
+    ticks = frame(spark, "tick_messages", [message(number, "A", price, 0) for number, price in prices.items()])
+    alerts, stored = recording.table("alerts", per_tick.ALERTS), frame(spark, "stored_prices", [bar("A", 0, 100.0)])
+    deliver(recording, ticks, "message_id div 10", per_tick.start_price_alerts, stored, alerts)
+    assert rows_of(alerts.read(), "message_id", "side") == [(0, "above"), (20, "below")]
+
+
 def test_the_archive_takes_a_tick_once_however_late_it_is_resent(spark, recording, tmp_path):
     once = recorded(recording)
     twice = once.unionByName(once.withColumn("message_id", F.col("message_id") + 1))
-    deliver(recording, twice, OUT_OF_ORDER, lambda messages, run: archive.start_archive(messages, str(tmp_path), run))
+    deliver(recording, twice, OUT_OF_ORDER, archive.start_archive, str(tmp_path))
     assert_matches_sql(archive.read_archive(spark, str(tmp_path)), sql.TICK_ARCHIVE_SQL, recording.data_dir)
     assert sorted(path.name for path in tmp_path.glob("tick*")) == ["tick_date=2026-04-01", "tick_date=2026-04-02"]
 
@@ -88,11 +96,12 @@ def test_ingest_keeps_the_highest_response_in_any_order(recording):
     table = recording.table("quotes", quotes.INGESTED_QUOTES)
     quarantine = recording.table("quarantine", quotes.RESPONSE_QUARANTINE)
     responses = recorded(recording, "quote_responses")
-    deliver(recording, responses, "-(response_id div 25)", lambda r, run: quotes.start_quote_ingest(r, table, quarantine, run))
+    deliver(recording, responses, "-(response_id div 25)", quotes.start_quote_ingest, table, quarantine)
 
     assert_matches_sql(table.read(), sql.INGESTED_QUOTES_SQL, recording.data_dir)
     undelivered = responses.where("http_status IS NULL OR http_status >= 400")
-    assert rows_of(quarantine.read().where("reason = 'http_error'"), "response_id") == rows_of(undelivered, "response_id")
+    http_errors = quarantine.read().where("reason = 'http_error'")
+    assert rows_of(http_errors, "response_id") == rows_of(undelivered, "response_id")
     assert {"not_json", "no_series", "bad_close"} <= {reason for (reason,) in rows_of(quarantine.read(), "reason")}
 
 
@@ -102,7 +111,7 @@ def test_a_late_older_correction_undoes_nothing(spark, recording):
     table.append(recorded(recording, "stored_prices").withColumn("correction_id", F.lit(None).cast("long")))
     corrections = recorded(recording, "price_corrections")
     newest_first = "-(correction_id div 50)"
-    deliver(recording, corrections, newest_first, lambda c, run: quotes.start_corrections(c, table, quarantine, run))
+    deliver(recording, corrections, newest_first, quotes.start_corrections, table, quarantine)
 
     assert_matches_sql(table.read(), sql.CORRECTED_QUOTES_SQL, recording.data_dir)
     assert quarantine.read().count() == corrections.where("symbol IS NULL OR date IS NULL").count()
@@ -132,7 +141,7 @@ def test_a_late_tick_counts_only_in_windows_that_are_still_open(spark, recording
 def test_the_log_has_a_window_once_for_each_trigger_that_changed_it(spark, recording):
     ticks = frame(spark, "tick_messages", [message(0, "A", 10, 5), message(1, "A", 20, 25)])
     table = recording.table("log", sliding.LIVE_LOG)
-    deliver(recording, ticks, "message_id", lambda messages, run: sliding.start_sliding_log(messages, table, run))
+    deliver(recording, ticks, "message_id", sliding.start_sliding_log, table)
     expected = [(10, 10.0), (20, 10.0), (30, 10.0), (30, 15.0), (40, 20.0), (50, 20.0)]
     assert rows_of(table.read(), "tick_timestamp", "rolling_avg") == [(at(end), mean) for end, mean in expected]
 
@@ -141,7 +150,7 @@ def test_bars_take_a_late_tick_in_both_sizes_or_in_neither(spark, recording):
     ticks = [message(0, "A", 5, 200), message(1, "A", 7, 10), message(2, "A", 6, 400), message(3, "A", 99, 20)]
     table = recording.table("bars", boards.BARS)
     messages = frame(spark, "tick_messages", ticks)
-    deliver(recording, messages, "message_id", lambda source, run: boards.start_minute_bars(source, table, run))
+    deliver(recording, messages, "message_id", boards.start_minute_bars, table)
     assert rows_of(table.read(), "minutes", "bar_start", "open", "close", "n_ticks") == [
         (1, at(0), 7.0, 7.0, 1),
         (1, at(180), 5.0, 5.0, 1),
@@ -177,6 +186,7 @@ def test_the_live_log_of_one_trigger_is_the_live_table(spark, data_dir):
 
 def test_kafka_records_become_messages_with_unique_rising_ids(spark):
     records = [(partition, offset, at(offset), b"") for offset in (0, 1) for partition in (0, 1)]
-    messages = messages_of_records(frame(spark, "partition int, offset long, timestamp timestamp, value binary", records))
+    schema = "partition int, offset long, timestamp timestamp, value binary"
+    messages = messages_of_records(frame(spark, schema, records))
     assert messages.dtypes == frame(spark, INPUT_TABLES["tick_messages"], []).dtypes
     assert rows_of(messages, "message_id") == [(0,), (1,), (65_536,), (65_537,)]

@@ -1,28 +1,31 @@
 """Both kinds of table. The database is Derby, embedded in Spark's own process and held in memory."""
 
 import uuid
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from quotemill.errors import ConcurrentWriteError
-from quotemill.sources import files
+from quotemill.sources import files, folder_table
+from quotemill.sources.folder_table import FolderTable
 from quotemill.sources.jdbc import Database, JdbcTable
-from quotemill.sources.tables import FolderTable
 from quotemill.streaming.quotes import CORRECTED_QUOTES
 from quotemill.streaming.sliding import LIVE_MEANS
 from tests.builders import at, bar, day, frame
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
+
+LAST_WRITE_WINS = replace(CORRECTED_QUOTES, newest_by=None)
 
 
 @pytest.fixture(params=["folder", "database"])
 def open_table(request, spark, tmp_path):
     """Opens the same table anew on every call."""
     if request.param == "folder":
-        return lambda spec=CORRECTED_QUOTES: FolderTable(spark, str(tmp_path / "a table"), spec)
+        return lambda spec=LAST_WRITE_WINS: FolderTable(spark, str(tmp_path / "a table"), spec)
     database, name = Database("jdbc:derby:memory:tests;create=true", connections=2), f"t{uuid.uuid4().hex}"
-    return lambda spec=CORRECTED_QUOTES: JdbcTable(spark, database, name, spec)
+    return lambda spec=LAST_WRITE_WINS: JdbcTable(spark, database, name, spec)
 
 
 def quotes(spark, *rows):
@@ -41,13 +44,14 @@ def test_upsert_replaces_matching_keys_and_keeps_the_rest(spark, open_table):
     for _ in range(2):
         assert open_table().upsert(delta) == 2
         assert closes(open_table()) == [None, 2.0, 3.0, 4.0]
+    assert open_table().count() == 4
     assert rows_of(open_table().maximum("date", per="symbol")) == [("A", day(200)), ("B", day(0)), ("a", day(0))]
 
 
 def test_an_older_version_does_not_replace_a_newer_one(spark, open_table):
-    table = open_table()
+    table = open_table(CORRECTED_QUOTES)
     table.append(quotes(spark, ("A", 0, 1.0, 5), ("B", 0, 2.0, 5), ("C", 0, 3.0, None)))
-    table.upsert(quotes(spark, ("A", 0, 7.0, 4), ("B", 0, 8.0, 6), ("C", 0, 9.0, 1)), newest_by="correction_id")
+    table.upsert(quotes(spark, ("A", 0, 7.0, 4), ("B", 0, 8.0, 6), ("C", 0, 9.0, 1)))
     assert closes(table) == [1.0, 8.0, 9.0]
 
 
@@ -82,16 +86,30 @@ def test_times_survive_a_round_trip(spark, open_table):
     assert rows_of(open_table(LIVE_MEANS).read()) == rows
 
 
-def test_only_partitions_with_a_replaced_row_are_rewritten(spark, tmp_path):
-    table = FolderTable(spark, str(tmp_path), CORRECTED_QUOTES)
-    table.append(quotes(spark, ("A", 0, 1.0, None), ("A", 100, 2.0, None), ("A", 200, 3.0, None)))
+def test_an_upsert_rewrites_nothing_and_compaction_only_what_changed(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path), LAST_WRITE_WINS)
+    table.append(quotes(spark, ("A", 0, 1.0, None), ("A", 400, 2.0, None), ("A", 401, 3.0, None)))
     before = table.read()
-    table.upsert(quotes(spark, ("A", 100, 7.0, None), ("A", 201, 8.0, None)))
-    assert [Path(folder).name for folder in table.unused_folders()] == ["part=20262"]
+    table.upsert(quotes(spark, ("A", 400, 7.0, None), ("A", 800, 8.0, None)))
+    assert (table.unused_folders(), closes(table)) == ([], [1.0, 7.0, 3.0, 8.0])
+
+    table.compact()
+    assert [Path(folder).name for folder in table.unused_folders()] == ["part=2027"] * 2
     assert closes(table) == [1.0, 7.0, 3.0, 8.0]
+    assert "Exchange" not in plan_of(table.read())
     assert rows_of(before, "close") == [(1.0,), (2.0,), (3.0,)]
 
 
+@pytest.mark.parametrize(("write", "expected"), [("upsert", [6.0]), ("append", [0.0, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0])])
+def test_a_table_compacts_itself_and_still_knows_its_batches(spark, tmp_path, monkeypatch, write, expected):
+    monkeypatch.setattr(folder_table, "WRITES_PER_COMPACTION", 4)
+    table = FolderTable(spark, str(tmp_path), LAST_WRITE_WINS)
+    for batch_id in [*range(7), 6]:
+        getattr(table, write)(quotes(spark, ("A", 0, float(batch_id), None)), batch_id)
+    assert closes(table) == expected
+    assert len(table.read().inputFiles()) <= 2
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path, monkeypatch):
     slow, fast = (FolderTable(spark, str(tmp_path), CORRECTED_QUOTES) for _ in range(2))
 

@@ -12,7 +12,7 @@ from quotemill.sources.topics import FolderTopic
 from quotemill.ticks.backfill import tick_last10_backfill
 from quotemill.ticks.crosscheck_sql import COMPLETE_TICKS, PARSED_MESSAGES
 from quotemill.ticks.feed import decode, publish, publish_ticks
-from tests.comparing import assert_matches_sql, rows_of, run_sql, tuples_of
+from tests.comparing import assert_matches_sql, rows_of, run_sql, stored_at, tuples_of
 
 
 def complete_ticks(data_dir):
@@ -29,14 +29,15 @@ def test_published_ticks_parse_back_exactly(spark, data_dir, tmp_path):
 def test_a_message_has_three_keys_in_order(spark, data_dir):
     published = rows_of(publish_ticks(spark, data_dir))
     for (tick_id, symbol, price, time), row in zip(complete_ticks(data_dir), published, strict=True):
-        assert list(json.loads(row[1]).items()) == [("symbol", symbol), ("price", price), ("timestamp", time.isoformat())]
+        fields = [("symbol", symbol), ("price", price), ("timestamp", time.isoformat())]
+        assert list(json.loads(row[1]).items()) == fields
         assert (row[0], *row[2:]) == (tick_id, symbol, price, time.isoformat())
 
 
 def test_dead_letters_keep_their_raw_bytes(spark, dirty_dir, tmp_path):
     decode(read_table(spark, dirty_dir, "tick_messages"), str(tmp_path))
     unusable = f"SELECT message_id, arrived_at, value FROM {PARSED_MESSAGES} WHERE NOT ok"
-    assert assert_matches_sql(spark.read.parquet(str(tmp_path)), unusable, dirty_dir) > 0
+    assert assert_matches_sql(stored_at(spark, tmp_path), unusable, dirty_dir) > 0
 
 
 def test_ticker_lines_match_a_replay_in_one_process(spark, data_dir):
