@@ -212,7 +212,9 @@ def _output(spark: SparkSession, args: Arguments, spec: TableSpec) -> Table:
 
 
 def _topic(args: Arguments) -> Topic:
-    return KafkaTopic(args.kafka_servers, args.topic) if args.kafka_servers else FolderTopic(args.topic)
+    if not args.kafka_servers:
+        return FolderTopic(args.topic)
+    return KafkaTopic(args.kafka_servers, args.topic, dict(args.kafka_option))
 
 
 def _require_passed(failed_tests: list[str]) -> None:
@@ -234,6 +236,7 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument("--strict", action="store_true", help="fail on bad input, not just quarantine it")
         if "topic" in required:
             options.add_argument("--kafka-servers", help="bootstrap servers, if the topic is on Kafka")
+            options.add_argument("--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
         if "checkpoint" in required:
             options.add_argument("--once", action="store_true", help="work off what is waiting, then stop")
         if "warehouse" in required or "output" in required:

@@ -1,53 +1,54 @@
 """Small bookkeeping files, reached through Hadoop so that every path Spark can read works here too."""
 
 import json
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    """Hadoop's file system and path objects for a path."""
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with the scheme of its file system."""
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether there is a plain file at `path`."""
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     return file_system.isFile(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
 
 
-def numbered(spark: SparkSession, folder: str, prefix: str, suffix: str = "") -> list[int]:
-    """The sorted numbers of the entries of a folder that are named `prefix`, a whole number and `suffix`."""
-    file_system, pattern = locate(spark, f"{folder}/{prefix}*{suffix}")
+def numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The sorted numbers of the entries of a folder that are named `prefix` and a whole number."""
+    literal_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
+    file_system, pattern = _locate(spark, f"{literal_folder}/{prefix}*")
     names = [status.getPath().getName() for status in file_system.globStatus(pattern) or ()]
-    middles = [name.removeprefix(prefix).removesuffix(suffix) for name in names]
-    return sorted(int(middle) for middle in middles if middle.removeprefix("-").isdecimal())
+    endings = [name.removeprefix(prefix) for name in names]
+    return sorted(int(ending) for ending in endings if ending.removeprefix("-").isdecimal())
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
-    file_system, location = locate(spark, folder)
+    file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -55,14 +56,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. Raises FileExistsError rather than replace anything."""
-    file_system, location = locate(spark, target)
-    if file_system.exists(location) or not file_system.rename(locate(spark, source)[1], location):
+    file_system, location = _locate(spark, target)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
         raise FileExistsError(target)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller itself made, under a new name, earlier in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -73,7 +80,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file that appears whole or not at all. Raises FileExistsError if it is there."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-    file_system, location = locate(spark, draft)
+    file_system, location = _locate(spark, draft)
     stream = file_system.create(location, False)
     try:
         stream.write(json.dumps(content).encode())

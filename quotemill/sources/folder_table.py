@@ -8,6 +8,7 @@ same key. Compaction later folds those changes in.
 """
 
 import hashlib
+import time
 import uuid
 from collections import Counter
 from collections.abc import Collection, Sequence
@@ -18,12 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.errors import ConcurrentWriteError
+from quotemill.functions.times import HOUR
 from quotemill.schemas import LONG, schema_of
 from quotemill.sources import files
 from quotemill.sources.datasets import counted, regrouped
 from quotemill.sources.tables import TableSpec
 
 WRITES_PER_COMPACTION = 64
+# How long readers can go on using a version after it was superseded.
+GRACE_SECONDS = 6 * HOUR
 
 PARTITION = "part"
 VERSION = "_version"
@@ -54,14 +58,19 @@ class Version:
 
 
 class FolderTable:
-    """A `Table` in a folder. Use one writer at a time. Nothing is ever deleted; see `unused_folders`."""
+    """A `Table` in a folder. Use one writer at a time.
+
+    A long-lived writer, such as a stream, removes its own superseded writes after a grace period. What earlier
+    runs wrote is never removed; see `unused_folders`.
+    """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.path = files.qualified(spark, path)
         self.spec = spec
         self._view = f"table_{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
-        self._number = max(files.numbered(spark, f"{self.path}/versions", "", ".json"), default=0)
+        self._number = 0
+        self._own_writes_last_needed: dict[str, float] = {}
 
     def partitions(self) -> list[int]:
         """The partitions that hold rows."""
@@ -121,18 +130,26 @@ class FolderTable:
         present = {(write, partition) for write in writes for partition in self._partitions_written(write)}
         return sorted(self._folder(*place) for place in present - listed)
 
+    def _write_path(self, write: str) -> str:
+        return f"{self.path}/data/{write}"
+
     def _folder(self, write: str, partition: int) -> str:
-        return f"{self.path}/data/{write}/{PARTITION}={partition}"
+        return f"{self._write_path(write)}/{PARTITION}={partition}"
 
     def _partitions_written(self, write: str) -> list[int]:
-        return files.numbered(self.spark, f"{self.path}/data/{write}", f"{PARTITION}=")
+        return files.numbered(self.spark, self._write_path(write), f"{PARTITION}=")
 
     def _version_path(self, number: int) -> str:
         return f"{self.path}/versions/{number}.json"
 
     def _latest(self) -> Version:
-        while files.exists(self.spark, self._version_path(self._number + 1)):
-            self._number += 1
+        # Versions are numbered without gaps, so a few probes find the last one without listing them all.
+        stride = 1
+        while stride:
+            if files.exists(self.spark, self._version_path(self._number + stride)):
+                self._number, stride = self._number + stride, stride * 2
+            else:
+                stride //= 2
         if not self._number:
             return Version()
         content = files.read_json(self.spark, self._version_path(self._number))
@@ -169,7 +186,8 @@ class FolderTable:
         if regroup:
             placed = regrouped(placed, PARTITION, self.spec.key or names)
         placed, observation = counted(placed)
-        placed.write.partitionBy(PARTITION).parquet(f"{self.path}/data/{write}")
+        placed.write.partitionBy(PARTITION).parquet(self._write_path(write))
+        self._own_writes_last_needed[write] = time.monotonic()
         return write, observation.get["rows"]
 
     def _commit(
@@ -191,12 +209,22 @@ class FolderTable:
         except FileExistsError:
             raise ConcurrentWriteError(f"Another writer changed {self.path} first.") from None
 
+        self._expire_own_writes(needed={piece.write for piece in [*base.pieces, *pieces]})
         if number % WRITES_PER_COMPACTION == 0:
             self.compact()
         if self.spark.catalog.tableExists(self._view):
             self.view_name()
         return n_rows
 
+    def _expire_own_writes(self, needed: set[str]) -> None:
+        now = time.monotonic()
+        for write, last_needed in list(self._own_writes_last_needed.items()):
+            if write in needed:
+                self._own_writes_last_needed[write] = now
+            elif now - last_needed > GRACE_SECONDS:
+                files.remove_own(self.spark, self._write_path(write))
+                del self._own_writes_last_needed[write]
+
 
 def _changed_partitions(pieces: Sequence[Piece]) -> set[int]:
     return {piece.partition for piece in pieces if piece.kind == "changes"}

@@ -3,8 +3,8 @@
 Both give the same stream of `message_id`, `arrived_at` and `value`, so jobs do not know which they read.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,14 +33,18 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A `Topic` on a Kafka cluster. Needs Spark's Kafka connector on the class path."""
+    """A `Topic` on a Kafka cluster. Needs Spark's Kafka connector on the class path.
+
+    `options` go to the connector, for example security settings or `maxOffsetsPerTrigger`.
+    """
 
     servers: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def publish(self, messages: DataFrame) -> None:
         """See `Topic`. The symbol is the record key, so one symbol's messages share a partition."""
-        writer = messages.select("key", "value").write.format("kafka")
+        writer = messages.select("key", "value").write.format("kafka").options(**self.options)
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
     def subscribe(self, spark: SparkSession, checkpoint: str, start: Position = "latest") -> DataFrame:
@@ -51,6 +55,7 @@ class KafkaTopic:
             "startingOffsets": start,
             # Lets several tasks share the partition of a busy symbol.
             "minPartitions": shuffle_partitions(spark),
+            **self.options,
         }
         return messages_of_records(spark.readStream.format("kafka").options(**options).load())
 

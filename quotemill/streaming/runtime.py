@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from quotemill.operators.parsing import dead_letters_of
 from quotemill.schemas import MESSAGES
@@ -89,16 +90,30 @@ def start_dead_letters(messages: DataFrame, dead_letters: Table, run: StreamRun)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
-    """Block until all queries have ended. If one fails, stop the others and raise its error."""
+    """Block until all queries have ended, and log what their watermarks drop meanwhile.
+
+    If one fails, stop the others and raise its error.
+    """
+    running, last_seen = list(queries), {}
     try:
-        running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+            for batch in filter(None, [query.lastProgress for query in queries]):
+                if last_seen.get(batch.id) != batch.timestamp:
+                    last_seen[batch.id] = batch.timestamp
+                    _log_late_rows(batch)
     finally:
         for query in queries:
             query.stop()
 
 
+def _log_late_rows(batch: StreamingQueryProgress) -> None:
+    # Spark counts after each task has combined its ticks, so one update may stand for several of a symbol's ticks.
+    if n_dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+        closed_by = batch.eventTime["watermark"]
+        log.warning("Batch %d dropped %d late updates of windows that ended by %s", batch.batchId, n_dropped, closed_by)
+
+
 class Recording:
     """A one-off run of a stream over recorded input, with its checkpoint and its tables in a new folder."""
 

@@ -50,8 +50,7 @@ def temporary_folders(spark: SparkSession) -> Iterator[None]:
     finally:
         _folders_made.reset(token)
         for path in made:
-            file_system, location = files.locate(spark, path)
-            file_system.delete(location, True)
+            files.remove_own(spark, path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

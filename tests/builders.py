@@ -9,10 +9,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quotemill.operators import ordered, skew
 from quotemill.schemas import INPUT_TABLES
 
 FIRST_DAY = date(2026, 1, 1)
@@ -77,6 +79,12 @@ def message(message_id: int, symbol: str, price: float, seconds: float, arrival:
     return (message_id, at(seconds if arrival is None else arrival), value.encode())
 
 
+def treat_small_keys_as_hot(patch: pytest.MonkeyPatch) -> None:
+    """Make the operators split and salt keys of a few rows, as they would the hot keys of a large table."""
+    patch.setattr(ordered, "MIN_HOT_ROWS", 0)
+    patch.setattr(skew, "ROWS_PER_SALT", 5)
+
+
 def dirty_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """All input tables, small and full of odd rows, with one symbol that has over a third of the ticks."""
     rng = random.Random(seed)

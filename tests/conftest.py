@@ -7,9 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from quotemill.operators import ordered, skew
 from quotemill.session import build_session
-from tests.builders import dirty_tables, write_tables
+from tests.builders import dirty_tables, treat_small_keys_as_hot, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -54,16 +53,9 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture
-def small_keys_are_hot(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Makes the operators split and salt keys of a few rows, as they would the hot keys of a large table."""
-    monkeypatch.setattr(ordered, "MIN_HOT_ROWS", 0)
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)
-
-
 @pytest.fixture(params=["sample_dir", "dirty_dir"])
-def data_dir(request: pytest.FixtureRequest) -> str:
+def data_dir(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> str:
     """Runs a test on the sample tables, and again on the odd rows with their keys treated as hot."""
     if request.param == "dirty_dir":
-        request.getfixturevalue("small_keys_are_hot")
+        treat_small_keys_as_hot(monkeypatch)
     return request.getfixturevalue(request.param)

@@ -1,8 +1,10 @@
 """Every query whose result SQL can state, against DuckDB: on the sample tables, on odd rows and on no rows."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from quotemill.analytics import crosscheck_sql as analytics
 from quotemill.catalog import QUERIES
@@ -11,6 +13,7 @@ from quotemill.plans import crosscheck_sql as plans
 from quotemill.quality import crosscheck_sql as quality
 from quotemill.streaming import crosscheck_sql as streaming
 from quotemill.ticks import crosscheck_sql as ticks
+from tests.builders import treat_small_keys_as_hot
 from tests.comparing import assert_matches_sql, plan_of
 
 SQL = {
@@ -91,18 +94,60 @@ SQL = {
 }
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_query_matches_sql(spark, data_dir, name):
+def check_on_rows(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     assert assert_matches_sql(result, SQL[name], data_dir) > 0
 
 
+def check_on_no_rows(spark, name, data_dir):
+    result = QUERIES[name](spark, data_dir)
+    if name in SQL:
+        assert_matches_sql(result, SQL[name], data_dir)
+    else:
+        assert result.collect() == []
+
+
+def run_checks(request, check, tables):
+    """Start the check for each query that was selected together with the calling fixture, four at a time.
+
+    On tables this small a query is mostly planning, which keeps only one core busy.
+    """
+    spark, data_dir = request.getfixturevalue("spark"), request.getfixturevalue(tables)
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    # PySpark does this when the first stream starts, in a way that is not safe for two threads at once.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark.newSession(), name, data_dir) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_checks(request):
+    return run_checks(request, check_on_rows, "sample_dir")
+
+
+@pytest.fixture(scope="module")
+def dirty_checks(request):
+    with pytest.MonkeyPatch.context() as patch:
+        treat_small_keys_as_hot(patch)
+        return run_checks(request, check_on_rows, "dirty_dir")
+
+
+@pytest.fixture(scope="module")
+def empty_checks(request):
+    return run_checks(request, check_on_no_rows, "empty_dir")
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_query_matches_sql_on_the_sample_tables(sample_checks, name):
+    sample_checks[name].result()
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_sql_for_no_input(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), SQL[name], empty_dir)
+def test_query_matches_sql_on_odd_rows_with_hot_keys(dirty_checks, name):
+    dirty_checks[name].result()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])
-def test_query_without_sql_gives_no_rows_for_no_input(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_takes_empty_tables(empty_checks, name):
+    empty_checks[name].result()

@@ -13,7 +13,7 @@ from quotemill.streaming import archive, boards, busiest, matching, per_tick, qu
 from quotemill.streaming import crosscheck_sql as sql
 from quotemill.streaming.runtime import DEAD_LETTERS, Recording, StreamRun, start_dead_letters, wait_for
 from quotemill.ticks.crosscheck_sql import PARSED_MESSAGES
-from tests.builders import at, bar, frame, message
+from tests.builders import at, bar, frame, message, treat_small_keys_as_hot
 from tests.comparing import assert_matches_sql, rows_of
 
 IN_ORDER = "message_id div 2500"
@@ -33,7 +33,8 @@ class CrashingRun(StreamRun):
 
 
 @pytest.fixture
-def recording(spark, dirty_dir, small_keys_are_hot):
+def recording(spark, dirty_dir, monkeypatch):
+    treat_small_keys_as_hot(monkeypatch)
     return Recording(spark, dirty_dir)
 
 
@@ -117,17 +118,11 @@ def test_a_late_older_correction_undoes_nothing(spark, recording):
     assert quarantine.read().count() == corrections.where("symbol IS NULL OR date IS NULL").count()
 
 
-def test_a_late_tick_counts_only_in_windows_that_are_still_open(spark, recording):
+def test_a_late_tick_counts_only_in_windows_that_are_still_open(spark, recording, caplog):
     # After the first delivery the watermark stands at 20 s, where the late tick's first window ends.
     ticks = [message(0, "A", 10, 12), message(1, "B", 1, 80), message(10, "A", 30, 15), message(20, "A", 50, 35)]
     table = recording.table("live", sliding.LIVE_MEANS)
-    queries = []
-
-    def start(messages, run):
-        queries.append(sliding.start_sliding_means(messages, table, run))
-        return queries[-1]
-
-    deliver(recording, frame(spark, "tick_messages", ticks), "message_id div 10", start)
+    deliver(recording, frame(spark, "tick_messages", ticks), "message_id div 10", sliding.start_sliding_means, table)
     assert rows_of(table.read().where("symbol = 'A'"), "tick_timestamp", "rolling_avg") == [
         (at(20), 10.0),
         (at(30), 20.0),
@@ -135,7 +130,8 @@ def test_a_late_tick_counts_only_in_windows_that_are_still_open(spark, recording
         (at(50), 50.0),
         (at(60), 50.0),
     ]
-    assert sum(map(sliding.windows_dropped_as_late, queries)) == 1
+    reports = [text for text in caplog.messages if "late updates" in text]
+    assert reports == ["Batch 1 dropped 1 late updates of windows that ended by 2026-04-01T14:00:20.000Z"]
 
 
 def test_the_log_has_a_window_once_for_each_trigger_that_changed_it(spark, recording):

@@ -110,6 +110,18 @@ def test_a_table_compacts_itself_and_still_knows_its_batches(spark, tmp_path, mo
     assert len(table.read().inputFiles()) <= 2
 
 
+def test_a_writer_removes_only_its_own_superseded_writes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_table, "GRACE_SECONDS", 0)
+    FolderTable(spark, str(tmp_path), LAST_WRITE_WINS).append(quotes(spark, ("A", 0, 0.0, None)))
+    [of_an_earlier_run] = (tmp_path / "data").iterdir()
+    table = FolderTable(spark, str(tmp_path), LAST_WRITE_WINS)
+    for close in (1.0, 2.0, 3.0, 4.0):
+        previous = table.read()
+        table.replace(quotes(spark, ("A", 0, close, None)))
+    assert (closes(table), rows_of(previous, "close")) == ([4.0], [(3.0,)])
+    assert of_an_earlier_run.exists() and len(list((tmp_path / "data").iterdir())) == 3
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path, monkeypatch):
     slow, fast = (FolderTable(spark, str(tmp_path), CORRECTED_QUOTES) for _ in range(2))
 
