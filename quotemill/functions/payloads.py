@@ -17,8 +17,9 @@ RAW_QUOTE = schema_of(**dict.fromkeys(QUOTE_FIELDS.values(), STRING))
 PAYLOAD = schema_of(**{SERIES_KEY: T.MapType(STRING, RAW_QUOTE)})
 PAYLOAD_WITH_TEXT_QUOTES = schema_of(**{SERIES_KEY: T.MapType(STRING, STRING)})
 
-# Casts alone would also take "1.5d", "0x1p3", "2026-1-5" or a date followed by other text.
+# Casts alone would also take "1.5d", "0x1p3", "2026-1-5", control characters or text after a date.
 DECIMAL_NUMBER = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+WHOLE_NUMBER = r"\A\s*[+-]?\d+\s*\z"
 ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 BARE_NUMBER_FIELD = r'("\d\. [a-z]+"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
@@ -81,4 +82,4 @@ def parse_price(text: Column) -> Column:
 
 def parse_volume(text: Column) -> Column:
     """A 64-bit integer without a point, else null. A sign and surrounding blanks are allowed."""
-    return text.try_cast("long")
+    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("long"))

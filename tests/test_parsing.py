@@ -34,7 +34,7 @@ def test_signs_blanks_and_unquoted_numbers_are_good(spark):
 def test_bad_quotes_name_their_first_bad_field_and_spoil_no_other(spark):
     cases = [
         *[(raw_quote(close=text), "close", text) for text in ("n/a", "", "1,5", "NaN", "1e999", "1.5d", "0x10", None)],
-        *[(raw_quote(volume=text), "volume", text) for text in ("1.0", "1.", "1e3", str(2**63), "-", None)],
+        *[(raw_quote(volume=text), "volume", text) for text in ("1.0", "1.", "1e3", str(2**63), "-", "\x015", None)],
         (raw_quote(close="x", high=" y "), "high", " y "),
         (None, "open", None),
         ("halted", "open", None),
