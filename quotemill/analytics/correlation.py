@@ -2,10 +2,12 @@
 
 No qualifying pair may be missed, and each pair is measured on the days that its two symbols share. Hashing
 would miss pairs, and no exact index prunes in some sixty dimensions, so the arithmetic is quadratic in a
-quarter's symbols. It is done as matrix products on tiles of bounded size, which Spark spreads over the cluster;
-only pairs that qualify ever become rows. Where near misses will do, `analytics.peers` grows more slowly.
+quarter's symbols. Spark spreads it over the cluster as tiles of bounded size. In a tile, a matrix product rules
+out nearly all pairs, the rest are measured exactly, and only those that qualify ever become rows. Where near
+misses will do, `analytics.peers` grows more slowly.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import combinations_with_replacement, product
 from typing import NamedTuple
@@ -27,29 +29,34 @@ from quotemill.workspace import materialize
 MIN_CORRELATION = 0.9
 MIN_SHARED_DAYS = 40
 
-SYMBOLS_PER_BLOCK = 3_000
-SYMBOLS_PER_SLAB = 256
-# The screen works on vectors of length 1, whose sums are exact to far better than this.
-SCREEN_SLACK = 1e-12
-# Where the shared days hold less than this of a symbol's variance, sums cancel too much to give the correlation.
-RELIABLE_VARIANCE = 1e-2
+MIN_BLOCK_SYMBOLS = 1_000
+MAX_BLOCK_SYMBOLS = 50_000
+TILES_PER_PARTITION = 4
 
+# Inside a task, a block is screened in slabs of rows, and the candidates are measured in portions.
+SLABS_PER_BLOCK = 8
+MAX_SLAB_ROWS = 1_024
+PAIRS_PER_PORTION = 4_096
+# Far more than the rounding error of the screen's single-precision sums.
+SCREEN_SLACK = 1e-3
 
-class Slab(NamedTuple):
-    """Some rows of a tile: centred returns of length 1, and their days as 0 or 1, in one row if all agree."""
 
-    rows: np.ndarray
-    values: np.ndarray
-    present: np.ndarray
+class Links(NamedTuple):
+    """Qualifying pairs: the lower and the higher row in their tile, their shared days and their correlation."""
 
+    first: np.ndarray
+    second: np.ndarray
+    n_days: np.ndarray
+    correlation: np.ndarray
 
-def find_pairs(quotes: DataFrame, block_size: int = SYMBOLS_PER_BLOCK) -> DataFrame:
+
+def find_pairs(quotes: DataFrame, block_size: int = MIN_BLOCK_SYMBOLS) -> DataFrame:
     """Every quarter's pairs of symbols with a correlation of at least 0.9 over at least 40 shared returns."""
     schema = "quarter date, symbol_a string, symbol_b string, n_days long, correlation double"
     return _tiles(quotes, block_size).applyInArrow(_pairs_in_tile, schema)
 
 
-def find_clusters(quotes: DataFrame, block_size: int = SYMBOLS_PER_BLOCK) -> DataFrame:
+def find_clusters(quotes: DataFrame, block_size: int = MIN_BLOCK_SYMBOLS) -> DataFrame:
     """Every linked symbol with its cluster, named after the first member, the cluster's size and its own links.
 
     A tile reports one row per linked symbol and not one per link, so a large clique stays cheap to connect.
@@ -70,12 +77,18 @@ def find_clusters(quotes: DataFrame, block_size: int = SYMBOLS_PER_BLOCK) -> Dat
 
 
 def _tiles(quotes: DataFrame, block_size: int) -> GroupedData:
-    """Hash each quarter's symbols into blocks and group them so that any two blocks meet in exactly one tile."""
+    """Hash each quarter's symbols into blocks and group them so that any two blocks meet in exactly one tile.
+
+    A symbol is shuffled once per block, so blocks grow beyond `block_size` once there are tiles for all tasks.
+    """
     packed = pack_vectors(returns_of(quotes).withColumn("quarter", F.trunc("date", "quarter")), "quarter")
     can_qualify = (F.size("days") >= MIN_SHARED_DAYS) & (F.array_min("weights") < F.array_max("weights"))
     vectors = materialize(packed.where(can_qualify), "quarter-vectors")
+    n_partitions, n_symbols = shuffle_partitions(quotes.sparkSession), F.count("*")
+    enough_blocks = F.lit(math.isqrt(2 * TILES_PER_PARTITION * n_partitions))
+    n_blocks = F.greatest(F.least(F.ceil(n_symbols / block_size), enough_blocks), F.ceil(n_symbols / MAX_BLOCK_SYMBOLS))
     # One row per calendar quarter, so it is safe to broadcast.
-    blocks_per_quarter = vectors.groupBy("quarter").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+    blocks_per_quarter = vectors.groupBy("quarter").agg(n_blocks.alias("n_blocks"))
     tile = ["quarter", "low_block", "high_block"]
     return (
         vectors.join(F.broadcast(blocks_per_quarter), "quarter")
@@ -84,104 +97,110 @@ def _tiles(quotes: DataFrame, block_size: int) -> GroupedData:
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
         .select(*tile, "block", "symbol", "days", "weights")
         # Tiles are heavy for their size in bytes, so adaptive execution must not merge their partitions.
-        .repartition(shuffle_partitions(quotes.sparkSession), *tile)
+        .repartition(n_partitions, *tile)
         .groupBy(*tile)
     )
 
 
-def _pairs_in_tile(tile: pa.Table) -> pa.Table:
-    tile = tile.sort_by("symbol")
-    first, second, n_days, correlation = _links(tile)
-    return pa.table(
-        {
+def _pairs_in_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tile = pa.Table.from_batches(batches).sort_by("symbol")
+    for first, second, n_days, correlation in _links(tile):
+        columns = {
             "quarter": tile["quarter"].take(first),
             "symbol_a": tile["symbol"].take(first),
             "symbol_b": tile["symbol"].take(second),
             "n_days": n_days,
             "correlation": correlation,
         }
-    )
+        yield from pa.table(columns).to_batches()
 
 
 def _clusters_in_tile(tile: pa.Table) -> pa.Table:
     tile = tile.sort_by("symbol")
-    first, second, _, _ = _links(tile)
-    parent = np.arange(tile.num_rows)
-    while (parent[first] != parent[second]).any():
-        np.minimum.at(parent, first, parent[second])
-        np.minimum.at(parent, second, parent[first])
-        parent = parent[parent]
-    linked, n_links = np.unique(np.concatenate([first, second]), return_counts=True)
-    return pa.table(
-        {
-            "quarter": tile["quarter"].take(linked),
-            "node": tile["symbol"].take(linked),
-            "parent": tile["symbol"].take(parent[linked]),
-            "n_links": n_links,
-        }
-    )
+    roots, n_links = np.arange(tile.num_rows), np.zeros(tile.num_rows, np.int64)
+    for first, second, _, _ in _links(tile):
+        n_links += np.bincount(np.concatenate([first, second]), minlength=tile.num_rows)
+        roots = _united(roots, first, second)
+    columns = {"quarter": tile["quarter"], "node": tile["symbol"], "parent": tile["symbol"].take(roots)}
+    return pa.table({**columns, "n_links": n_links}).filter(n_links > 0)
 
 
-def _links(tile: pa.Table) -> list[np.ndarray]:
-    """A tile's qualifying pairs as four arrays: lower row, higher row, shared days and correlation."""
+def _united(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Each row's least connected row, once the rows in `first` are also linked to those in `second`."""
+    while (roots[first] != roots[second]).any():
+        np.minimum.at(roots, np.maximum(roots[first], roots[second]), np.minimum(roots[first], roots[second]))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
+def _links(tile: pa.Table) -> Iterator[Links]:
+    """A tile's qualifying pairs in small portions, so that a clique of copies cannot exhaust a task's memory."""
     returns = to_dense(tile, np.sort(pc.unique(pc.list_flatten(tile["days"])).to_numpy()), missing=np.nan)
     block, low, high = tile["block"].to_numpy(), tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
     low_slabs, high_slabs = (_slabs(returns, np.flatnonzero(block == number)) for number in (low, high))
     meetings = combinations_with_replacement(low_slabs, 2) if low == high else product(low_slabs, high_slabs)
+    for a, b in meetings:
+        candidates = _may_qualify(returns[a], returns[b])
+        i, j = np.divmod(np.flatnonzero(np.triu(candidates, 1) if a is b else candidates), len(b))
+        for start in range(0, len(i), PAIRS_PER_PORTION):
+            portion = slice(start, start + PAIRS_PER_PORTION)
+            links = _measured(returns, *np.sort([a[i[portion]], b[j[portion]]], axis=0))
+            if len(links.first):
+                yield links
 
-    no_rows = np.empty(0, np.int64)
-    found = [(no_rows, no_rows, no_rows, np.empty(0)), *(_links_between(a, b, returns) for a, b in meetings)]
-    return [np.concatenate(column) for column in zip(*found, strict=True)]
 
+def _slabs(returns: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+    """Cut rows into slabs of symbols that span much the same days, which keeps the screen tight."""
+    present = ~np.isnan(returns[rows])
+    alike = np.lexsort([present.sum(axis=1), present[:, ::-1].argmax(axis=1), present.argmax(axis=1)])
+    slabs = np.array_split(rows[alike], max(SLABS_PER_BLOCK, math.ceil(len(rows) / MAX_SLAB_ROWS)))
+    return [slab for slab in slabs if len(slab)]
 
-def _slabs(returns: np.ndarray, rows: np.ndarray) -> Iterator[Slab]:
-    """Cut rows into slabs. Most symbols trade on the same days, and two slabs of those need just one product."""
-    if not len(rows):
-        return
+
+def _standardized(returns: np.ndarray) -> np.ndarray:
+    """Each row centred and scaled to length 1, with 0 for a missing day. A row of equal returns becomes all 0."""
     present = ~np.isnan(returns)
-    _, pattern, counts = np.unique(np.packbits(present[rows], axis=1), axis=0, return_inverse=True, return_counts=True)
-    for is_usual in (True, False):
-        group = rows[(pattern == counts.argmax()) == is_usual]
-        for start in range(0, len(group), SYMBOLS_PER_SLAB):
-            chosen = group[start : start + SYMBOLS_PER_SLAB]
-            days = present[chosen[:1] if is_usual else chosen]
-            yield Slab(chosen, _standardized(returns[chosen]), days.astype(float))
+    mean = np.sum(returns, axis=1, where=present) / np.maximum(present.sum(axis=1), 1)
+    centred = np.where(present, returns - mean[:, None], 0)
+    varies = np.fmin.reduce(returns, axis=1) < np.fmax.reduce(returns, axis=1)
+    return centred / np.where(varies, np.linalg.norm(centred, axis=1), np.inf)[:, None]
 
 
-def _standardized(returns: np.ndarray) -> np.ndarray:
-    centred = np.nan_to_num(returns - np.nanmean(returns, axis=1, keepdims=True))
-    return centred / np.linalg.norm(centred, axis=1, keepdims=True)
-
-
-def _links_between(a: Slab, b: Slab, returns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The qualifying pairs of two slabs, from sums over their shared days. The screen errs only towards yes."""
-    shared = np.maximum(a.present @ b.present.T, 1)
-    sum_a, sum_b = a.values @ b.present.T, a.present @ b.values.T
-    variance_a = a.values**2 @ b.present.T - sum_a**2 / shared
-    variance_b = a.present @ (b.values**2).T - sum_b**2 / shared
-    covariance = a.values @ b.values.T - sum_a / shared * sum_b
-    spread_a, spread_b = (np.sqrt(np.maximum(variance - SCREEN_SLACK, 0)) for variance in (variance_a, variance_b))
-    screened = (covariance + SCREEN_SLACK >= MIN_CORRELATION * spread_a * spread_b) & (shared >= MIN_SHARED_DAYS)
-    i, j = np.nonzero(np.triu(screened, 1) if a is b else screened)
-
-    first, second = np.minimum(a.rows[i], b.rows[j]), np.maximum(a.rows[i], b.rows[j])
-    n_days, own_a, own_b = (np.broadcast_to(sums, screened.shape)[i, j] for sums in (shared, variance_a, variance_b))
-    doubtful = np.minimum(own_a, own_b) < RELIABLE_VARIANCE
-    correlation = covariance[i, j] / np.sqrt(np.where(doubtful, 1, own_a * own_b))
-    if doubtful.any():
-        correlation[doubtful] = _exact_correlations(returns[first[doubtful]], returns[second[doubtful]])
-    columns = (first, second, n_days.astype(np.int64), np.minimum(correlation, 1))
-    return tuple(column[correlation >= MIN_CORRELATION] for column in columns)
-
-
-def _exact_correlations(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Row by row, from raw returns that are centred on the shared days alone; 0 if one side is constant there."""
-    shared = ~np.isnan(first + second)
-    a, b = np.where(shared, first, np.nan), np.where(shared, second, np.nan)
-    varies = (np.nanmin(a, axis=1) < np.nanmax(a, axis=1)) & (np.nanmin(b, axis=1) < np.nanmax(b, axis=1))
-    correlation = np.zeros(len(first))
-    correlation[varies] = (_standardized(a[varies]) * _standardized(b[varies])).sum(axis=1)
-    return correlation
+def _may_qualify(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For every row of `a` and of `b`: false only if their correlation is certainly too low.
+
+    Without missing days, the correlation is the product of the standardized rows. If one row lacks m days that
+    hold the share E of the other's squares, then leaving them out takes E from that row's variance, and centring
+    it again on the 40 or more shared days takes at most E * m / 40 more. The product of a pair that reaches the
+    threshold t therefore falls short of t by at most E * (t + (t + 1/2) * m / 40) for each side. That allowance
+    is a sum over days too, so it joins the same matrix product.
+    """
+    days = ~np.isnan(a).all(axis=0) & ~np.isnan(b).all(axis=0)
+    if days.sum() < MIN_SHARED_DAYS:
+        return np.zeros((len(a), len(b)), bool)
+    u, v = _standardized(a[:, days]), _standardized(b[:, days])
+    (gaps_a, allowance_a), (gaps_b, allowance_b) = _gap_allowance(a[:, days]), _gap_allowance(b[:, days])
+    left = np.hstack([u, u[:, gaps_b] ** 2, allowance_a], dtype=np.float32)
+    right = np.hstack([v, allowance_b, v[:, gaps_a] ** 2], dtype=np.float32)
+    return left @ right.T >= MIN_CORRELATION - SCREEN_SLACK
+
+
+def _gap_allowance(returns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The days that any row lacks, and on those days each row's factor for its partner's squares."""
+    missing = np.isnan(returns)
+    factor = MIN_CORRELATION + (MIN_CORRELATION + 0.5) * missing.sum(axis=1, keepdims=True) / MIN_SHARED_DAYS
+    gaps = missing.any(axis=0)
+    return gaps, missing[:, gaps] * factor
+
+
+def _measured(returns: np.ndarray, first: np.ndarray, second: np.ndarray) -> Links:
+    """The candidates that qualify, by their raw returns on the days that they share."""
+    shared = ~np.isnan(returns[first] + returns[second])
+    u, v = (_standardized(np.where(shared, returns[rows], np.nan)) for rows in (first, second))
+    n_days, correlation = shared.sum(axis=1), np.minimum((u * v).sum(axis=1), 1)
+    qualifies = (n_days >= MIN_SHARED_DAYS) & (correlation >= MIN_CORRELATION)
+    return Links(first[qualifies], second[qualifies], n_days[qualifies], correlation[qualifies])
 
 
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,18 +36,22 @@ SPLIT_TOLERANCE = 0.1
 
 
 def bar_features(quotes: DataFrame) -> DataFrame:
-    """Every quote's three features on a log scale, null where a value is unusable, and its `next_return`."""
+    """Every quote's three features on a log scale, null where a value is unusable.
+
+    `adjacent_move` is the size of the greater return of the day before and the day after.
+    """
     close = F.when(is_positive_price("close"), F.col("close"))
+    two_before, before, after = (F.lag(close, rows_back).over(by_date()) for rows_back in (2, 1, -1))
     low, high = F.col("low"), F.col("high")
     has_range = is_positive_price(low) & is_positive_price(high) & (low <= high)
     checks = [has_range, F.col("volume") >= 0, *[F.col(name).between(low, high) for name in PRICES]]
     return quotes.select(
         "symbol",
         "date",
-        F.log(close / F.lag(close).over(by_date())).alias("return"),
+        F.log(close / before).alias("return"),
         F.when(has_range, F.log(F.log(high / low) + LEAST_SPREAD)).alias("range"),
         F.when(F.col("volume") >= 0, F.log1p("volume")).alias("volume"),
-        F.log(F.lead(close).over(by_date()) / close).alias("next_return"),
+        F.greatest(F.abs(F.log(before / two_before)), F.abs(F.log(after / close))).alias("adjacent_move"),
         F.least(*[F.coalesce(check, F.lit(False)) for check in checks]).alias("is_valid"),
     )
 
@@ -79,7 +83,8 @@ def score_bars(features: DataFrame, model_folder: str) -> DataFrame:
     """Give every quote a `score`, the feature that strays most, and a `verdict`.
 
     "invalid" quotes have missing or impossible values. A "likely_split" is an outlying move by a usual split
-    ratio that the next day does not undo. Other high scores are an "outlier"; the rest is "normal".
+    ratio that neither undoes the day before nor is undone the day after. Other high scores are an "outlier"; the
+    rest is "normal".
     """
     spark = features.sparkSession
     norms = read_dataset(spark, f"{model_folder}/norms", NORMS)
@@ -109,7 +114,7 @@ def _deviations(features: DataFrame, norms: DataFrame) -> DataFrame:
 def _looks_like_split() -> Column:
     size = F.abs("return")
     near_ratio = F.least(*[F.abs(size - np.log(ratio)) for ratio in SPLIT_RATIOS]) < SPLIT_TOLERANCE
-    return near_ratio & (F.abs(F.coalesce("next_return", F.lit(0.0))) < size / 2)
+    return near_ratio & (F.coalesce("adjacent_move", F.lit(0.0)) < size / 2)
 
 
 def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

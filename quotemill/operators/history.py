@@ -50,11 +50,15 @@ def returns_of(quotes: DataFrame) -> DataFrame:
 
 
 def trading_days(quotes: DataFrame) -> DataFrame:
-    """The distinct dates of a table, numbered from 1 as `day_number`.
+    """The distinct dates of a table, each with its `day_number` from 1 and the number of `later_days`.
 
     The calendar bounds this frame too, so it is numbered in one task and may be broadcast.
     """
-    return quotes.select("date").distinct().withColumn("day_number", F.row_number().over(Window.orderBy("date")))
+    numbers = {
+        "day_number": F.row_number().over(Window.orderBy("date")),
+        "later_days": F.row_number().over(Window.orderBy(F.desc("date"))).cast("long") - 1,
+    }
+    return quotes.select("date").distinct().withColumns(numbers)
 
 
 def map_histories(

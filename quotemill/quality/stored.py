@@ -31,10 +31,7 @@ def impossible_bars(quotes: DataFrame) -> DataFrame:
 
 def freshness(watched: DataFrame, stored: DataFrame, landed: DataFrame) -> DataFrame:
     """For each watched symbol: its latest stored date, the trading days since, and whether it has a landed file."""
-    calendar = trading_days(stored).select(
-        F.col("date").alias("last_date"),
-        (F.row_number().over(Window.orderBy(F.desc("date"))) - 1).cast("long").alias("days_behind"),
-    )
+    calendar = trading_days(stored).withColumnsRenamed({"date": "last_date", "later_days": "days_behind"})
     latest = stored.groupBy("symbol").agg(F.max("date").alias("last_date")).join(F.broadcast(calendar), "last_date")
     with_file = landed.select(symbol_of(F.col("file_name")).alias("symbol"), F.lit(True).alias("has_file")).distinct()
     status = F.when(F.isnull("last_date"), "missing").when(F.col("days_behind") == 0, "current").otherwise("stale")
@@ -89,13 +86,11 @@ def fetch_sizes(watched: DataFrame, stored: DataFrame) -> DataFrame:
     A symbol lacks the trading days since its first stored one on which it has no usable close. One that is not
     stored at all needs the full history.
     """
-    # Numbering from the latest day makes the compact answer days 1 to COMPACT_DAYS.
-    age = F.row_number().over(Window.orderBy(F.desc("date")))
-    calendar = F.broadcast(trading_days(stored).select("date", age.alias("age")))
-    is_usable, is_old = is_positive_price("close"), F.col("age") > COMPACT_DAYS
-    lacking = stored.join(calendar, "date").groupBy("symbol").agg(
-        (F.max("age") - F.count_if(is_usable)).alias("missing_days"),
-        (F.greatest(F.max("age") - COMPACT_DAYS, F.lit(0)) - F.count_if(is_usable & is_old)).alias("beyond_compact"),
+    n_expected, is_usable = F.max("later_days") + 1, is_positive_price("close")
+    n_old_expected, is_old = F.greatest(n_expected - COMPACT_DAYS, F.lit(0)), F.col("later_days") >= COMPACT_DAYS
+    lacking = stored.join(F.broadcast(trading_days(stored)), "date").groupBy("symbol").agg(
+        (n_expected - F.count_if(is_usable)).alias("missing_days"),
+        (n_old_expected - F.count_if(is_usable & is_old)).alias("beyond_compact"),
     )
     symbols = watched.select(F.upper("symbol").alias("symbol")).distinct()
     size = F.when(F.col("beyond_compact") == 0, "compact").otherwise("full")

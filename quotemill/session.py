@@ -15,6 +15,10 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Windows and parsing are heavy for their size in bytes, so small shuffles should still use several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A stream runs the same plans in every batch; they should not be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -9,7 +9,7 @@ import pytest
 from quotemill.analytics import correlation, factors, peers
 from quotemill.analytics.crosscheck_sql import CORRELATED_PAIRS_SQL, CORRELATION_CLUSTERS_SQL, RETURNS
 from quotemill.sources.datasets import read_table
-from tests.builders import frame, history, write_tables
+from tests.builders import day, frame, history, write_tables
 from tests.comparing import assert_matches_sql, rows_of, run_sql
 
 
@@ -34,7 +34,7 @@ def linked_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("linked"), {"stored_prices": quotes})
 
 
-@pytest.mark.parametrize("block_size", [correlation.SYMBOLS_PER_BLOCK, 7])
+@pytest.mark.parametrize("block_size", [correlation.MIN_BLOCK_SYMBOLS, 7])
 def test_tiles_find_exactly_the_pairs_and_clusters_of_a_full_comparison(spark, linked_dir, block_size):
     quotes = read_table(spark, linked_dir, "stored_prices")
     pairs = correlation.find_pairs(quotes, block_size)
@@ -43,6 +43,19 @@ def test_tiles_find_exactly_the_pairs_and_clusters_of_a_full_comparison(spark, l
     assert_matches_sql(correlation.find_clusters(quotes, block_size), CORRELATION_CLUSTERS_SQL, linked_dir)
 
 
+def test_no_pair_is_screened_out_whatever_happens_on_the_days_it_does_not_share(spark, tmp_path):
+    rng = np.random.default_rng(9)
+    common, quotes = rng.standard_normal(60), []
+    for number in range(200):
+        days = np.sort(rng.choice(60, 60 - rng.integers(12), replace=False))
+        returns = common[days] + 0.3 * rng.standard_normal(len(days))
+        returns[: rng.integers(3)] += rng.choice([-30, 5, 300])
+        bars = history(f"S{number}", returns)
+        quotes += [(row[0], day(int(offset)), *row[2:]) for row, offset in zip(bars, [0, *days + 1], strict=True)]
+    data_dir = write_tables(tmp_path, {"stored_prices": quotes})
+    assert assert_matches_sql(correlation.correlated_pairs(spark, data_dir), CORRELATED_PAIRS_SQL, data_dir) > 1_000
+
+
 def assert_close_peers(found, data_dir):
     matrix = return_matrix(data_dir)
     matrix = matrix[(matrix.count(axis=1) >= 40) & (matrix.abs().sum(axis=1) > 0)].fillna(0)
