@@ -5,7 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import TOLERANCE
-from quotemill.operators.history import by_date, last_rows, map_histories, priced, return_series, returns_of
+from quotemill.operators.history import (
+    by_date,
+    last_rows,
+    map_histories,
+    priced,
+    return_series,
+    returns_of,
+    spread_by_symbol,
+)
 from quotemill.schemas import DOUBLE, INT, LONG, STRING, schema_of
 from quotemill.sources.datasets import read_table
 
@@ -24,7 +32,7 @@ QUANTILE_ACCURACY = 4_000
 
 def market_beta(quotes: DataFrame) -> DataFrame:
     """Slope and correlation of each symbol's last 60 returns against the mean return of all symbols on those days."""
-    returns = returns_of(quotes)
+    returns = returns_of(spread_by_symbol(quotes))
     # One row per trading day. Broadcasting it keeps the returns partitioned and sorted for the next window.
     market = F.broadcast(returns.groupBy("date").agg(F.avg("return_pct").alias("market_return")))
     frame = last_rows(BETA_RETURNS)

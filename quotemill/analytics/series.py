@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import finite_or_null, is_finite, is_positive_price, percent_change
-from quotemill.operators.history import by_date, priced, rows_so_far, trading_days
+from quotemill.operators.history import by_date, priced, rows_so_far, spread_by_symbol, trading_days
 from quotemill.sources.datasets import read_table
 
 PERIODS = ("week", "month", "year")
@@ -62,7 +62,7 @@ def with_52_week_range(quotes: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("symbol").orderBy(F.unix_date("date")).rangeBetween(1 - DAYS_IN_52_WEEKS, -1)
     close, high, low = F.col("close"), F.greatest("earlier_high", "close"), F.least("earlier_low", "close")
     return (
-        priced(quotes)
+        priced(spread_by_symbol(quotes))
         .withColumns({"earlier_high": F.max(close).over(earlier), "earlier_low": F.min(close).over(earlier)})
         .select(
             "symbol",

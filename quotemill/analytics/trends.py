@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import TOLERANCE, percent_change
-from quotemill.operators.history import by_date, last_rows, map_histories, priced, rows_so_far, with_returns
+from quotemill.operators.history import (
+    by_date,
+    last_rows,
+    map_histories,
+    priced,
+    rows_so_far,
+    spread_by_symbol,
+    with_returns,
+)
 from quotemill.operators.indicators import LONG_FRAME, SHORT_FRAME
 from quotemill.schemas import DATE, DOUBLE, STRING, schema_of
 from quotemill.sources.datasets import read_table
@@ -68,7 +76,7 @@ def backtest(quotes: DataFrame, fast: Sequence[int] = FAST_LENGTHS, slow: Sequen
     lengths = [F.lit([f for f, _ in grid]).alias("fast"), F.lit([s for _, s in grid]).alias("slow")]
     held, growth = F.col("held"), F.col("close") / F.col("previous_close")
     return (
-        with_returns(quotes)
+        with_returns(spread_by_symbol(quotes))
         .withColumns({**means, "row": F.row_number().over(by_date())})
         .withColumn("held", signals)
         .withColumn("held_before", F.lag(held).over(by_date()))

@@ -11,10 +11,13 @@ from quotemill.schemas import DOUBLE, STRING, schema_of
 TICK_FIELDS = schema_of(symbol=STRING, price=DOUBLE, timestamp=STRING)
 TICKER_LINE = "[%s] %s: price=%.2f rolling_avg(%d ticks)=%.2f"
 
-# Just the three keys in their order, with strings of printable ASCII that need no escapes.
-PLAIN_STRING = r'"[ !#-\[\]-~]*+"'
-PLAIN_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?"
-USUAL_LAYOUT = rf'\A\{{"symbol": ?{PLAIN_STRING}, ?"price": ?{PLAIN_NUMBER}, ?"timestamp": ?{PLAIN_STRING}\}}\z'
+# The usual layout: just the three keys in their order, a symbol that needs no escapes, a price that is certainly
+# finite, and a time without a zone on a day that every year has.
+PLAIN_SYMBOL = r'"[ !#-\[\]-~]*+"'
+PLAIN_PRICE = r"-?(?:0|[1-9]\d{0,30}+)(?:\.\d{1,30}+)?"
+MONTH_AND_DAY = r"(?!02-(?:29|3)|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+PLAIN_TIME = rf'"[1-9]\d\d\d-{MONTH_AND_DAY}T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{{6}})?"'
+USUAL_LAYOUT = rf'\A\{{"symbol": ?{PLAIN_SYMBOL}, ?"price": ?{PLAIN_PRICE}, ?"timestamp": ?{PLAIN_TIME}\}}\z'
 
 ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
 ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
@@ -25,11 +28,16 @@ def encode_tick(symbol: Column, price: Column, time: Column) -> Column:
     return F.to_json(F.struct(symbol.alias("symbol"), price.alias("price"), iso_text(time).alias("timestamp")))
 
 
+def has_usual_layout(value: Column) -> Column:
+    """A quick test that nearly all good messages pass and no bad one does. Never null."""
+    return value.isNotNull() & value.cast("string").rlike(USUAL_LAYOUT)
+
+
 def message_fields(value: Column) -> Column:
     """The three fields of a message's bytes. All are null unless the bytes are one JSON object in UTF-8.
 
-    Nearly all messages have the usual layout, and cutting those at their quotes costs less than the two runs
-    of a JSON parser that a strict reading takes.
+    Messages in the usual layout are cut at their quotes, which costs less than the two runs of a JSON parser
+    that a strict reading takes.
     """
     text = value.cast("string")
 
@@ -39,7 +47,7 @@ def message_fields(value: Column) -> Column:
     price = F.btrim(after_quote(6), F.lit(":, ")).try_cast("double")
     cut = F.struct(after_quote(3).alias("symbol"), price.alias("price"), after_quote(9).alias("timestamp"))
     parsed = parse_json(F.when(F.is_valid_utf8(text) & is_single_value(text), text), TICK_FIELDS)
-    return F.when(text.rlike(USUAL_LAYOUT), cut).otherwise(parsed)
+    return F.when(has_usual_layout(value), cut).otherwise(parsed)
 
 
 def parse_time(text: Column) -> Column:

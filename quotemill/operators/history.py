@@ -38,6 +38,11 @@ def priced(quotes: DataFrame) -> DataFrame:
     return quotes.where(is_positive_price("close"))
 
 
+def spread_by_symbol(quotes: DataFrame) -> DataFrame:
+    """Do a window's shuffle up front, for work that is so heavy per row that small partitions should not be merged."""
+    return quotes.repartition(shuffle_partitions(quotes.sparkSession), "symbol")
+
+
 def with_returns(quotes: DataFrame) -> DataFrame:
     """The priced quotes with `previous_close` and `return_pct`, both null on a symbol's first row."""
     with_previous = priced(quotes).withColumn("previous_close", F.lag("close").over(by_date()))
@@ -81,8 +86,7 @@ def map_histories(
         if unfinished is not None:
             yield function(unfinished.reset_index(drop=True))
 
-    spread = quotes.repartition(shuffle_partitions(quotes.sparkSession), "symbol")
-    return spread.sortWithinPartitions("symbol", "date").mapInPandas(on_whole_symbols, schema)
+    return spread_by_symbol(quotes).sortWithinPartitions("symbol", "date").mapInPandas(on_whole_symbols, schema)
 
 
 def return_series(histories: pd.DataFrame, at_least: int) -> Iterator[tuple[str, np.ndarray]]:

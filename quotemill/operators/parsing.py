@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions import payloads
-from quotemill.functions.messages import message_fields, parse_time
+from quotemill.functions.messages import has_usual_layout, message_fields, parse_time
 from quotemill.functions.numbers import finite_or_null
 from quotemill.schemas import PRICES
 
@@ -72,5 +72,6 @@ def ticks_of(messages: DataFrame) -> DataFrame:
 
 
 def dead_letters_of(messages: DataFrame) -> DataFrame:
-    """The unusable messages, their raw bytes unchanged."""
-    return parse_messages(messages).where(~F.col("ok")).select(*messages.columns)
+    """The unusable messages, their raw bytes unchanged. Only those in an unusual layout have to be parsed."""
+    unusual = messages.where(~has_usual_layout(F.col("value")))
+    return parse_messages(unusual).where(~F.col("ok")).select(*messages.columns)

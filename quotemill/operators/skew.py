@@ -2,13 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from quotemill.workspace import materialize
+
 ROWS_PER_SALT = 100_000
 MAX_SALTS = 10_000
 MAX_HOT_KEYS = 10_000
 
+MAX_BROADCAST_BYTES = 128 << 20
+# What a field takes in a broadcast hash table apart from its text, on the generous side.
+BYTES_PER_FIELD = 24
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by `order`, null being least.
@@ -41,3 +47,23 @@ def salted_join(
     left = facts.join(hot_keys, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts))
     right = lookup.join(hot_keys, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return left.drop("_salts").join(right.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+class Lookup:
+    """Rows that are computed and measured once, in order to be joined to far more facts.
+
+    If they are small they are broadcast, and the facts are not shuffled at all. Otherwise the join is salted.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
+        row_bytes, size = sum(texts, F.lit(BYTES_PER_FIELD * len(rows.columns))), Observation()
+        self.rows = materialize(rows.observe(size, F.sum(row_bytes).alias("bytes")), "lookup")
+        self.keys = list(keys)
+        self.is_small = (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES
+
+    def joined_to(self, facts: DataFrame, spread_by: str, how: str = "left") -> DataFrame:
+        """The facts with the columns of their matching rows; see `salted_join`."""
+        if self.is_small:
+            return facts.join(F.broadcast(self.rows), self.keys, how)
+        return salted_join(facts, self.rows, self.keys, spread_by, how)

@@ -196,12 +196,13 @@ class FolderTable:
         number = base.number + 1
         # A replayed batch is computed too, because that is what advances the state of its stream.
         write, n_rows = self._write(rows, number, regroup=self.spec.partitioning.is_fine or kind == "compacted")
-        if (batch_id is not None and batch_id <= base.batch_id) or not (n_rows or dropped):
+        written, is_replay = self._partitions_written(write), batch_id is not None and batch_id <= base.batch_id
+        if is_replay or not (written or dropped):
             return 0
 
         pieces = sorted(set(base.pieces).difference(dropped))
         occupied = {piece.partition for piece in pieces}
-        for partition in self._partitions_written(write):
+        for partition in written:
             pieces.append(Piece(write, partition, "added" if kind == "changes" and partition not in occupied else kind))
         content = {"batch_id": base.batch_id if batch_id is None else batch_id, "pieces": pieces}
         try:

@@ -15,14 +15,13 @@ from quotemill.functions.times import DAY
 from quotemill.operators.history import priced
 from quotemill.operators.ordered import WindowColumns, with_trailing
 from quotemill.operators.parsing import ticks_of
-from quotemill.operators.skew import salted_join
+from quotemill.operators.skew import Lookup
 from quotemill.operators.tick_means import RECENT_TICKS, recent_mean_columns
 from quotemill.schemas import DOUBLE, INT, LONG, STRING, TICKS, schema_of
 from quotemill.sources.datasets import read_table
 from quotemill.sources.folder_table import FolderTable
 from quotemill.sources.tables import Table, TableSpec, by_period
 from quotemill.streaming.runtime import BatchWriter, Recording, StreamRun, wait_for, with_cached_batch
-from quotemill.workspace import materialize
 
 ALERT_PERCENT = 2.0
 
@@ -32,7 +31,6 @@ ALERTS = TableSpec(schema_of(TICKS, base_close=DOUBLE, change_pct=DOUBLE, side=S
 
 ARRIVAL_ORDER = ["batch_id", "message_id"]
 LAST_PRICES = TableSpec(schema_of(symbol=STRING, batch_id=LONG, message_id=LONG, price=DOUBLE))
-LAST_SIDES = TableSpec(schema_of(symbol=STRING, batch_id=LONG, message_id=LONG, side=STRING))
 
 
 def carrying_last_rows(carried: FolderTable, lookback: int, columns: WindowColumns, write: BatchWriter) -> BatchWriter:
@@ -79,28 +77,27 @@ def start_recent_means(messages: DataFrame, output: Table, run: StreamRun, conso
 def start_price_alerts(messages: DataFrame, quotes: DataFrame, alerts: Table, run: StreamRun) -> StreamingQuery:
     """Append an alert when a price leaves the two-percent band around its symbol's last close, or jumps across it.
 
-    The closes are read once, when the stream starts.
+    The closes are read once, when the stream starts. A symbol's side is kept across batches as its last price.
     """
-    closes = materialize(priced(quotes).groupBy("symbol").agg(F.max_by("close", "date").alias("base_close")), "closes")
+    closes = Lookup(priced(quotes).groupBy("symbol").agg(F.max_by("close", "date").alias("base_close")), ["symbol"])
 
-    def write_alerts(sided: DataFrame, batch_id: int) -> int:
-        return alerts.append(sided.where(~F.col("side").isin("inside", F.col("side_before"))), batch_id)
+    def write_alerts(ticks: DataFrame, batch_id: int) -> int:
+        based = closes.joined_to(ticks, spread_by="message_id", how="inner")
+        sided = based.withColumns({"change_pct": percent_change("base_close", "price"), "side": _side_of("price")})
+        return alerts.append(sided.where(~F.col("side").isin("inside", _side_of("previous_price"))), batch_id)
 
-    last_sides = run.state_table(messages.sparkSession, "last-sides", LAST_SIDES)
-    write_sided = carrying_last_rows(last_sides, 1, _side_before, write_alerts)
-    write = with_cached_batch(lambda ticks, batch_id: write_sided(_with_side(ticks, closes), batch_id))
+    last_prices = run.state_table(messages.sparkSession, "last-alert-prices", LAST_PRICES)
+    write = carrying_last_rows(last_prices, 1, _previous_price, write_alerts)
     return run.start("price-alerts", ticks_of(messages), write)
 
 
-def _with_side(ticks: DataFrame, closes: DataFrame) -> DataFrame:
-    change, limit = percent_change("base_close", "price"), ALERT_PERCENT + TOLERANCE
-    side = F.when(change > limit, "above").when(change < -limit, "below").otherwise("inside")
-    based = salted_join(ticks, closes, ["symbol"], spread_by="message_id", how="inner")
-    return based.withColumns({"change_pct": change, "side": side})
+def _previous_price(in_arrival_order: WindowSpec) -> dict[str, Column]:
+    return {"previous_price": F.lag("price").over(in_arrival_order)}
 
 
-def _side_before(in_arrival_order: WindowSpec) -> dict[str, Column]:
-    return {"side_before": F.lag("side", 1, "inside").over(in_arrival_order)}
+def _side_of(price: str) -> Column:
+    change, limit = percent_change("base_close", price), ALERT_PERCENT + TOLERANCE
+    return F.when(change > limit, "above").when(change < -limit, "below").otherwise("inside")
 
 
 def stream_last10_avg(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.numbers import is_finite, is_positive_price, percent_change
 from quotemill.operators.history import last_rows, priced
 from quotemill.operators.indicators import LONG_FRAME, with_indicators
-from quotemill.operators.skew import salted_join
+from quotemill.operators.skew import Lookup
 from quotemill.sources.datasets import read_table, read_tables, saved
 from quotemill.ticks.selection import SYMBOL_DAY, complete_ticks, first_price, last_price, positive_ticks
 from quotemill.workspace import new_folder
@@ -26,13 +26,13 @@ def daily_bars(ticks: DataFrame) -> DataFrame:
 def check_against_quotes(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per symbol and day: how many ticks lie outside the quoted range, and how far the last is from the close."""
     ticks = complete_ticks(ticks)
-    # The calendar bounds the list of days, and it keeps years of quotes without ticks out of the shuffle.
-    quotes = quotes.join(F.broadcast(ticks.select("date").distinct()), "date", "left_semi")
+    traded = quotes.join(ticks.select(*SYMBOL_DAY).distinct(), SYMBOL_DAY, "left_semi")
+    ranges = Lookup(traded.select(*SYMBOL_DAY, "low", "high", "close", F.lit(True).alias("is_quoted")), SYMBOL_DAY)
     price, has_range = F.col("price"), is_finite("low") & is_finite("high")
     is_outside = F.when(has_range, (price < F.col("low")) | (price > F.col("high")))
     usable_close = F.max(F.when(is_positive_price("close"), F.col("close")))
     return (
-        salted_join(ticks, quotes.withColumn("is_quoted", F.lit(True)), SYMBOL_DAY, spread_by="tick_id")
+        ranges.joined_to(ticks, spread_by="tick_id")
         .groupBy(*SYMBOL_DAY)
         .agg(
             F.count("*").alias("n_ticks"),
@@ -66,7 +66,7 @@ def with_daily_context(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
         .where(~F.col("is_quote"))
         .select(*SYMBOL_DAY, "known.*")
     )
-    joined = salted_join(ticks, context, SYMBOL_DAY, spread_by="tick_id")
+    joined = Lookup(context, SYMBOL_DAY).joined_to(ticks, spread_by="tick_id")
     change = percent_change("prior_close", "price").alias("change_pct")
     return joined.select("tick_id", "symbol", "price", "prior_date", "prior_close", "prior_avg_20", change)
 

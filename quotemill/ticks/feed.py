@@ -10,7 +10,7 @@ from quotemill.functions.json_text import top_level_fields
 from quotemill.functions.messages import encode_tick, message_fields
 from quotemill.functions.times import HOUR, MINUTE, floor_time, seconds_between
 from quotemill.operators.ordered import with_preceding
-from quotemill.operators.parsing import TICK_COLUMNS, parse_messages, ticks_of, with_computed_once
+from quotemill.operators.parsing import TICK_COLUMNS, dead_letters_of, parse_messages, ticks_of, with_computed_once
 from quotemill.sources.datasets import counted, read_table, replace_dataset
 from quotemill.sources.topics import FolderTopic, Topic
 from quotemill.ticks.selection import is_complete
@@ -57,8 +57,7 @@ def count_unusable(messages: DataFrame) -> DataFrame:
         .otherwise("bad_timestamp")
     )
     return (
-        parse_messages(messages)
-        .where(~F.col("ok"))
+        parse_messages(dead_letters_of(messages))
         .groupBy(floor_time("arrived_at", HOUR).alias("hour_start"), reason.alias("reason"))
         .agg(F.count("*").alias("n_messages"), F.min("message_id").alias("first_message_id"))
     )

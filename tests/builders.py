@@ -83,6 +83,7 @@ def treat_small_keys_as_hot(patch: pytest.MonkeyPatch) -> None:
     """Make the operators split and salt keys of a few rows, as they would the hot keys of a large table."""
     patch.setattr(ordered, "MIN_HOT_ROWS", 0)
     patch.setattr(skew, "ROWS_PER_SALT", 5)
+    patch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
 
 
 def dirty_tables(seed: int = 7) -> dict[str, list[tuple]]:

@@ -5,7 +5,7 @@ import random
 from datetime import datetime
 
 from quotemill.functions.times import iso_text, utc_day
-from quotemill.operators.parsing import parse_messages
+from quotemill.operators.parsing import dead_letters_of, parse_messages
 from quotemill.plans.bronze import audit_files, bad_quotes, flatten_files, good_quotes
 from quotemill.plans.ingest import with_verdict
 from tests.builders import at, day, frame, payload, raw_quote
@@ -120,6 +120,23 @@ def test_the_usual_layout_reads_the_same_as_any_other(spark):
         assert parsed(spark, [json.dumps(tick, separators=separators).encode() for tick in ticks]) == through_parser
 
 
+def test_every_impossible_time_makes_a_dead_letter(spark):
+    days = [f"{year}-{month:02}-{number:02}" for year in (2026, 2028) for month in range(14) for number in range(33)]
+    clocks = ["00:00:00", "23:59:59.999999", "24:00:00", "10:60:00", "10:00:60"]
+    times = [f"{text}T{clock}" for text in days for clock in clocks]
+
+    def is_real(text):
+        try:
+            return datetime.fromisoformat(text).isoformat() == text
+        except ValueError:
+            return False
+
+    values = [json.dumps({"symbol": "A", "price": 1, "timestamp": text}).encode() for text in times]
+    messages = frame(spark, "tick_messages", [(number, at(0), value) for number, value in enumerate(values)])
+    impossible = [(number,) for number, text in enumerate(times) if not is_real(text)]
+    assert rows_of(dead_letters_of(messages), "message_id") == impossible
+
+
 def test_times_are_read_in_utc_even_where_the_session_zone_skips_an_hour(spark):
     skipped, before_epoch = datetime(2026, 3, 8, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 250_000)
     times = [skipped, before_epoch, datetime(2026, 1, 1, 0, 0, 0, 500)]

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from quotemill.catalog import QUERIES
+from quotemill.operators import skew
 from quotemill.operators.parsing import ticks_of
+from quotemill.session import using_settings
 from quotemill.sources.datasets import read_table
 from tests.comparing import plan_of
 
@@ -38,6 +40,14 @@ def test_a_filter_on_a_symbol_passes_through_views_and_windows(spark, sample_dir
     assert "EqualTo(symbol,A)" in plan_of(QUERIES["warehouse_fact"](spark, sample_dir).where("symbol = 'A'"))
 
 
+@pytest.mark.parametrize(("limit", "is_shuffled"), [(skew.MAX_BROADCAST_BYTES, False), (1_000, True)])
+def test_ticks_are_shuffled_only_for_a_large_lookup(spark, sample_dir, monkeypatch, limit, is_shuffled):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(QUERIES["ticks_with_daily_context"](spark, sample_dir))
+    assert ("hashpartitioning" in plan, "_salt" in plan) == (is_shuffled, is_shuffled)
+
+
 def test_tasks_keep_only_their_own_top_movers(spark, sample_dir):
     assert re.search("WindowGroupLimit .* Partial", plan_of(QUERIES["daily_top_movers"](spark, sample_dir)))
 
