@@ -42,6 +42,23 @@ FROM stored_prices WHERE volume >= 0
 WINDOW earlier AS ({HISTORY} ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
 QUALIFY count(*) OVER earlier = 20 AND baseline > 0 AND 20 * CAST(volume AS HUGEINT) > 3 * sum(volume) OVER earlier"""
 
+SPLIT_ADJUSTED_SQL = f"""
+WITH moves AS (
+    SELECT *, ln(lag(usable) OVER ({HISTORY}) / usable) AS fall
+    FROM (SELECT *, CASE WHEN isfinite(close) AND close > 0 THEN close END AS usable FROM stored_prices)),
+lasting AS (
+    FROM moves
+    QUALIFY abs(fall) > 2 * abs(coalesce(lag(fall) OVER ({HISTORY}), 0))
+        AND abs(fall) > 2 * abs(coalesce(lead(fall) OVER ({HISTORY}), 0))),
+splits AS (
+    SELECT symbol, date, pow(ratio, sign(fall)) AS ratio
+    FROM (SELECT *, unnest([2, 3, 4, 5, 8, 10, 20]) AS ratio FROM lasting) WHERE abs(abs(fall) - ln(ratio)) < 0.1)
+SELECT symbol, date, open / factor AS open, high / factor AS high, low / factor AS low, close / factor AS close,
+    volume * factor AS volume, factor AS split_factor
+FROM (
+    SELECT *, (SELECT coalesce(product(ratio), 1) FROM splits s WHERE s.symbol = q.symbol AND s.date > q.date) AS factor
+    FROM stored_prices q)"""
+
 DRAWDOWN_EPISODES_SQL = f"""
 WITH priced AS {PRICED},
 peaks AS (

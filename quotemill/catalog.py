@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.analytics import correlation, factors, market, peers, risk, series, trends
+from quotemill.analytics import correlation, factors, market, peers, risk, series, splits, trends
 from quotemill.learning import anomalies, forecasts, per_symbol, segments
 from quotemill.plans import bronze, catch_up, daily_run, export, gold, ingest, models, revisions, silver, warehouse
 from quotemill.quality import incoming, reconciliation, stored
@@ -52,6 +52,7 @@ QUERIES: dict[str, Query] = {
         reconciliation.warehouse_reconciliation,
         series.forward_filled_closes,
         series.period_bars,
+        splits.split_adjusted_prices,
         market.symbol_performance,
         market.daily_top_movers,
         market.market_breadth_index,

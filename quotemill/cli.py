@@ -250,8 +250,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(silver, "lake")
     add(gold, "lake")
 
-    options = add(load, "lake", "warehouse")
-    options.add_argument("--gold", help="gold dataset to load instead of the lake's")
+    options = add(load, "warehouse")
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--lake", help="lake whose gold dataset is loaded")
+    source.add_argument("--gold", help="gold dataset or Parquet file to load instead")
     options.add_argument("--policy", choices=("newer", "changed", "all"), default="newer", help="which rows to write")
 
     add(check, "warehouse")

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.analytics.splits import with_split_ratio
 from quotemill.functions.numbers import is_positive_price
 from quotemill.operators.history import by_date
 from quotemill.schemas import DOUBLE, PRICES, STRING, schema_of
@@ -31,27 +32,21 @@ ORDINARY_DEVIATIONS = 4
 
 REVIEW_SCORE = 6.0
 INVALID_SCORE = 100.0
-SPLIT_RATIOS = (1.5, 2, 3, 4, 5, 8, 10, 20)
-SPLIT_TOLERANCE = 0.1
 
 
 def bar_features(quotes: DataFrame) -> DataFrame:
-    """Every quote's three features on a log scale, null where a value is unusable.
-
-    `adjacent_move` is the size of the greater return of the day before and the day after.
-    """
+    """Every quote's three features on a log scale, null where a value is unusable, and its `split_ratio`."""
     close = F.when(is_positive_price("close"), F.col("close"))
-    two_before, before, after = (F.lag(close, rows_back).over(by_date()) for rows_back in (2, 1, -1))
     low, high = F.col("low"), F.col("high")
     has_range = is_positive_price(low) & is_positive_price(high) & (low <= high)
     checks = [has_range, F.col("volume") >= 0, *[F.col(name).between(low, high) for name in PRICES]]
-    return quotes.select(
+    return with_split_ratio(quotes).select(
         "symbol",
         "date",
-        F.log(close / before).alias("return"),
+        F.log(close / F.lag(close).over(by_date())).alias("return"),
         F.when(has_range, F.log(F.log(high / low) + LEAST_SPREAD)).alias("range"),
         F.when(F.col("volume") >= 0, F.log1p("volume")).alias("volume"),
-        F.greatest(F.abs(F.log(before / two_before)), F.abs(F.log(after / close))).alias("adjacent_move"),
+        "split_ratio",
         F.least(*[F.coalesce(check, F.lit(False)) for check in checks]).alias("is_valid"),
     )
 
@@ -82,9 +77,8 @@ def fit_normal_bars(features: DataFrame, model_folder: str) -> None:
 def score_bars(features: DataFrame, model_folder: str) -> DataFrame:
     """Give every quote a `score`, the feature that strays most, and a `verdict`.
 
-    "invalid" quotes have missing or impossible values. A "likely_split" is an outlying move by a usual split
-    ratio that neither undoes the day before nor is undone the day after. Other high scores are an "outlier"; the
-    rest is "normal".
+    "invalid" quotes have missing or impossible values. A "likely_split" is an outlying move that
+    `analytics.splits` recognizes. Other high scores are an "outlier"; the rest is "normal".
     """
     spark = features.sparkSession
     norms = read_dataset(spark, f"{model_folder}/norms", NORMS)
@@ -95,11 +89,11 @@ def score_bars(features: DataFrame, model_folder: str) -> DataFrame:
     verdict = (
         F.when(~F.col("is_valid"), "invalid")
         .when(F.col("score") < REVIEW_SCORE, "normal")
-        .when(F.col("looks_like_split"), "likely_split")
+        .when(F.isnotnull("split_ratio"), "likely_split")
         .otherwise("outlier")
     )
     return (
-        _deviations(features.withColumn("looks_like_split", _looks_like_split()), norms)
+        _deviations(features, norms)
         .withColumn("score", distance + F.when(F.col("is_valid"), 0.0).otherwise(INVALID_SCORE))
         .select("symbol", "date", "score", strongest["name"].alias("main_feature"), verdict.alias("verdict"))
     )
@@ -111,12 +105,6 @@ def _deviations(features: DataFrame, norms: DataFrame) -> DataFrame:
     return features.join(norms, "symbol", "left").withColumns(deviations).fillna(0.0, FEATURES)
 
 
-def _looks_like_split() -> Column:
-    size = F.abs("return")
-    near_ratio = F.least(*[F.abs(size - np.log(ratio)) for ratio in SPLIT_RATIOS]) < SPLIT_TOLERANCE
-    return near_ratio & (F.coalesce("adjacent_move", F.lit(0.0)) < size / 2)
-
-
 def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what normal stored quotes look like and score every one of them for review."""
     features = materialize(bar_features(read_table(spark, data_dir, "stored_prices")), "bar-features")

@@ -11,8 +11,8 @@ import hashlib
 import time
 import uuid
 from collections import Counter
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,7 +23,7 @@ from quotemill.functions.times import HOUR
 from quotemill.schemas import LONG, schema_of
 from quotemill.sources import files
 from quotemill.sources.datasets import counted, regrouped
-from quotemill.sources.tables import TableSpec
+from quotemill.sources.tables import Batch, TableSpec
 
 WRITES_PER_COMPACTION = 64
 # How long readers can go on using a version after it was superseded.
@@ -46,12 +46,16 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of the table, and the last stream batch that it includes."""
+    """One state of the table, and the number of the last batch that it includes from each stream."""
 
     number: int = 0
-    batch_id: int = -1
+    last_batches: Mapping[str, int] = field(default_factory=dict)
     pieces: Sequence[Piece] = ()
 
+    def includes(self, batch: Batch | None) -> bool:
+        """Whether this batch, or a later one of its stream, has changed the table."""
+        return batch is not None and batch.number <= self.last_batches.get(batch.stream, -1)
+
     def pieces_in(self, partitions: Collection[int] | None) -> list[Piece]:
         """The pieces of some partitions, or of all."""
         return [piece for piece in self.pieces if partitions is None or piece.partition in partitions]
@@ -80,9 +84,9 @@ class FolderTable:
         """The partitions that `rows` fall into. Their number depends on the time span, not on the row count."""
         return {row[0] for row in rows.select(self.spec.partitioning.number()).distinct().collect()}
 
-    def has_taken(self, batch_id: int) -> bool:
-        """Whether this stream batch, or a later one, has changed the table."""
-        return batch_id <= self._latest().batch_id
+    def has_taken(self, batch: Batch) -> bool:
+        """Whether writing this batch would be a replay."""
+        return self._latest().includes(batch)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The table's current rows, or only those of some partitions."""
@@ -101,18 +105,18 @@ class FolderTable:
         self.read().createOrReplaceTempView(self._view)
         return self._view
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """See `Table`."""
-        return self._commit(self._latest(), rows, "added", batch_id)
+        return self._commit(self._latest(), rows, "added", batch)
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None, all_new: bool = False) -> int:
+    def upsert(self, rows: DataFrame, batch: Batch | None = None, all_new: bool = False) -> int:
         """See `Table`."""
-        return self._commit(self._latest(), rows, "added" if all_new else "changes", batch_id)
+        return self._commit(self._latest(), rows, "added" if all_new else "changes", batch)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None, partitions: Collection[int] | None = None) -> int:
+    def replace(self, rows: DataFrame, batch: Batch | None = None, partitions: Collection[int] | None = None) -> int:
         """Drop the stored rows, or only those of some partitions, and add `rows` in the same step."""
         base = self._latest()
-        return self._commit(base, rows, "added", batch_id, dropped=base.pieces_in(partitions))
+        return self._commit(base, rows, "added", batch, dropped=base.pieces_in(partitions))
 
     def compact(self) -> None:
         """Fold changes into their partitions and gather small writes. Every 64th write does this by itself."""
@@ -153,7 +157,7 @@ class FolderTable:
         if not self._number:
             return Version()
         content = files.read_json(self.spark, self._version_path(self._number))
-        return Version(self._number, content["batch_id"], [Piece(*piece) for piece in content["pieces"]])
+        return Version(self._number, content["last_batches"], [Piece(*piece) for piece in content["pieces"]])
 
     def _scan(self, pieces: Sequence[Piece]) -> DataFrame:
         schema = schema_of(self.spec.schema, **{VERSION: LONG})
@@ -191,22 +195,22 @@ class FolderTable:
         return write, observation.get["rows"]
 
     def _commit(
-        self, base: Version, rows: DataFrame, kind: Kind, batch_id: int | None = None, dropped: Sequence[Piece] = ()
+        self, base: Version, rows: DataFrame, kind: Kind, batch: Batch | None = None, dropped: Sequence[Piece] = ()
     ) -> int:
         number = base.number + 1
         # A replayed batch is computed too, because that is what advances the state of its stream.
         write, n_rows = self._write(rows, number, regroup=self.spec.partitioning.is_fine or kind == "compacted")
-        written, is_replay = self._partitions_written(write), batch_id is not None and batch_id <= base.batch_id
-        if is_replay or not (written or dropped):
+        written = self._partitions_written(write)
+        if base.includes(batch) or not (written or dropped):
             return 0
 
         pieces = sorted(set(base.pieces).difference(dropped))
         occupied = {piece.partition for piece in pieces}
         for partition in written:
             pieces.append(Piece(write, partition, "added" if kind == "changes" and partition not in occupied else kind))
-        content = {"batch_id": base.batch_id if batch_id is None else batch_id, "pieces": pieces}
+        last_batches = {**base.last_batches, batch.stream: batch.number} if batch else base.last_batches
         try:
-            files.create_json(self.spark, self._version_path(number), content)
+            files.create_json(self.spark, self._version_path(number), {"last_batches": last_batches, "pieces": pieces})
         except FileExistsError:
             raise ConcurrentWriteError(f"Another writer changed {self.path} first.") from None
 

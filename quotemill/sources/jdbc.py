@@ -15,7 +15,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.sources.tables import TableSpec
+from quotemill.sources.tables import Batch, TableSpec
 
 SQL_TYPES = {
     "string": "VARCHAR(4000)",
@@ -27,6 +27,7 @@ SQL_TYPES = {
 }
 SPLITTABLE_TYPES = ("date", "timestamp", "bigint")
 ROWS_PER_TRIP = 10_000
+LEDGER_DEFINITION = "stream_id VARCHAR(36), batch_number BIGINT, PRIMARY KEY (stream_id, batch_number)"
 
 
 @dataclass(frozen=True)
@@ -75,11 +76,11 @@ class JdbcTable:
         self.read().createOrReplaceTempView(name)
         return name
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """See `Table`."""
-        return self._apply(rows, batch_id, lambda staging: [self._insert_from(staging)])
+        return self._apply(rows, batch, lambda staging: [self._insert_from(staging)])
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None, all_new: bool = False) -> int:
+    def upsert(self, rows: DataFrame, batch: Batch | None = None, all_new: bool = False) -> int:
         """See `Table`. The database finds stored keys through its index, so `all_new` makes no difference."""
         gives_way = same_key = " AND ".join(f'incoming."{name}" = kept."{name}"' for name in self.spec.key)
         if newest_by := self.spec.newest_by:
@@ -91,7 +92,7 @@ class JdbcTable:
                 f"{self._insert_from(staging)} WHERE NOT EXISTS (SELECT 1 FROM {self.name} kept WHERE {same_key})",
             ]
 
-        return self._apply(rows, batch_id, statements)
+        return self._apply(rows, batch, statements)
 
     def replace_views(self, views: Mapping[str, Sequence[str]]) -> None:
         """Create or replace a chain of views beside the table, each showing some columns of the one before it."""
@@ -115,7 +116,7 @@ class JdbcTable:
         # A task that is lost just after its commit runs again and stages its rows twice.
         return f"INSERT INTO {self.name} ({self._columns}) SELECT DISTINCT {self._columns} FROM {staging} incoming"
 
-    def _apply(self, rows: DataFrame, batch_id: int | None, statements: Callable[[str], list[str]]) -> int:
+    def _apply(self, rows: DataFrame, batch: Batch | None, statements: Callable[[str], list[str]]) -> int:
         """Stage the rows, then run the statements and note the batch in one transaction."""
         staging, ledger = f"{self.name}_{uuid.uuid4().hex[:12]}", f"{self.name}_batches"
         self._execute(f"CREATE TABLE {staging} ({self._definition})")
@@ -123,11 +124,11 @@ class JdbcTable:
             writer = rows.select(*self.spec.schema.names).write.format("jdbc").mode("append")
             writer.options(**self._options(dbtable=staging), batchsize=ROWS_PER_TRIP).save()
             n_rows, note = self._count(staging), []
-            if batch_id is not None:
-                self._create_if_missing(ledger, "batch_id BIGINT PRIMARY KEY")
-                if self._count(f"{ledger} WHERE batch_id >= {batch_id}"):
+            if batch is not None:
+                self._create_if_missing(ledger, LEDGER_DEFINITION)
+                if self._count(f"{ledger} WHERE stream_id = '{batch.stream}' AND batch_number >= {batch.number}"):
                     return 0
-                note = [f"INSERT INTO {ledger} VALUES ({batch_id})"]
+                note = [f"INSERT INTO {ledger} VALUES ('{batch.stream}', {batch.number})"]
             if n_rows:
                 self._execute(*note, *statements(staging))
             return n_rows

@@ -6,7 +6,7 @@ Jobs write to a `Table` and do not care whether it is a folder (`sources.folder_
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,11 +49,17 @@ class TableSpec:
     newest_by: str | None = None
 
 
+class Batch(NamedTuple):
+    """Identifies a micro-batch. `stream` is Spark's id of the query, which lasts as long as its checkpoint."""
+
+    stream: str
+    number: int
+
+
 class Table(Protocol):
     """Every write is all or nothing, computes its rows once and returns their number.
 
-    A stream passes its `batch_id`; a batch that the table has taken before then changes nothing and counts as
-    no rows. A table therefore belongs to one stream checkpoint.
+    A stream passes its `batch`. One that the table has taken before changes nothing and counts as no rows.
     """
 
     spec: TableSpec
@@ -70,10 +76,10 @@ class Table(Protocol):
     def view_name(self) -> str:
         """The name of a session view that shows the table and follows its changes."""
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows without looking at keys."""
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None, all_new: bool = False) -> int:
+    def upsert(self, rows: DataFrame, batch: Batch | None = None, all_new: bool = False) -> int:
         """Add rows, unique by key, replacing stored rows of the same key.
 
         `all_new` promises that no key is stored yet, so that the table need not look for rows to replace.

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemill.operators.parsing import ticks_of
 from quotemill.schemas import LONG, STRING, schema_of
 from quotemill.sources.folder_table import FolderTable
-from quotemill.sources.tables import TableSpec
+from quotemill.sources.tables import Batch, TableSpec
 from quotemill.streaming.runtime import Recording, StreamRun, wait_for
 from quotemill.workspace import cached
 
@@ -27,7 +27,7 @@ def start_busiest(
 ) -> StreamingQuery:
     """Keep the summary: add each batch's exact counts and, once all counters are taken, lower them by the least."""
 
-    def write(ticks: DataFrame, batch_id: int) -> int:
+    def write(ticks: DataFrame, batch: Batch) -> int:
         before = summary.read()
         total, undercount = before.select("total_ticks", "max_undercount").first() or (0, 0)
         with cached(ticks.groupBy("symbol").agg(F.count("*").alias("est_ticks"))) as counts:
@@ -46,7 +46,7 @@ def start_busiest(
                 "total_ticks": F.lit(total).cast("long"),
                 "max_undercount": F.lit(undercount + decrement).cast("long"),
             }
-            return summary.replace(leaders.withColumns(columns), batch_id)
+            return summary.replace(leaders.withColumns(columns), batch)
 
     return run.start("busiest", ticks_of(messages).select("symbol"), write)
 

@@ -13,7 +13,7 @@ from quotemill.operators.parsing import ticks_of
 from quotemill.operators.skew import salted_join
 from quotemill.operators.tick_means import SLIDE_SECONDS, WINDOW_SECONDS, sliding_means
 from quotemill.schemas import DOUBLE, LONG, STRING, TICKS, TIMESTAMP, schema_of
-from quotemill.sources.tables import Table, TableSpec, by_period
+from quotemill.sources.tables import Batch, Table, TableSpec, by_period
 from quotemill.streaming.runtime import Recording, StreamRun, wait_for, with_cached_batch
 
 SLOT = ["symbol", "window_end"]
@@ -45,8 +45,8 @@ def start_matching(messages: DataFrame, matches: Table, run: StreamRun) -> Strea
     seen = run.state_table(messages.sparkSession, "seen-ticks", SEEN_TICKS)
 
     @with_cached_batch
-    def write(ticks: DataFrame, batch_id: int) -> int:
-        if seen.has_taken(batch_id):
+    def write(ticks: DataFrame, batch: Batch) -> int:
+        if seen.has_taken(batch):
             return 0
         # New ticks change the means of the three slots after theirs, and those means reach three slots back.
         changed_slots = _slots_around(ticks, -1, SLOTS_PER_WINDOW)
@@ -55,8 +55,8 @@ def start_matching(messages: DataFrame, matches: Table, run: StreamRun) -> Strea
         to_match = ticks.unionByName(earlier.join(changed_slots, SLOT, "left_semi"))
         context = ticks.unionByName(earlier.join(needed_slots, SLOT, "left_semi"))
         # In this order, a replayed batch is either matched against the same earlier ticks or skipped.
-        n_rows = matches.upsert(match_with_means(to_match, context), batch_id)
-        seen.append(ticks, batch_id)
+        n_rows = matches.upsert(match_with_means(to_match, context), batch)
+        seen.append(ticks, batch)
         return n_rows
 
     slotted = ticks_of(messages).withColumn("window_end", floor_time("tick_timestamp", SLIDE_SECONDS))

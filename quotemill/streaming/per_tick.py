@@ -20,7 +20,7 @@ from quotemill.operators.tick_means import RECENT_TICKS, recent_mean_columns
 from quotemill.schemas import DOUBLE, INT, LONG, STRING, TICKS, schema_of
 from quotemill.sources.datasets import read_table
 from quotemill.sources.folder_table import FolderTable
-from quotemill.sources.tables import Table, TableSpec, by_period
+from quotemill.sources.tables import Batch, Table, TableSpec, by_period
 from quotemill.streaming.runtime import BatchWriter, Recording, StreamRun, wait_for, with_cached_batch
 
 ALERT_PERCENT = 2.0
@@ -29,8 +29,8 @@ BY_DAY = by_period("tick_timestamp", DAY)
 RECENT_MEANS = TableSpec(schema_of(TICKS, n_ticks=INT, rolling_avg=DOUBLE), ["message_id"], BY_DAY)
 ALERTS = TableSpec(schema_of(TICKS, base_close=DOUBLE, change_pct=DOUBLE, side=STRING), ["message_id"], BY_DAY)
 
-ARRIVAL_ORDER = ["batch_id", "message_id"]
-LAST_PRICES = TableSpec(schema_of(symbol=STRING, batch_id=LONG, message_id=LONG, price=DOUBLE))
+ARRIVAL_ORDER = ["batch_number", "message_id"]
+LAST_PRICES = TableSpec(schema_of(symbol=STRING, batch_number=LONG, message_id=LONG, price=DOUBLE))
 
 
 def carrying_last_rows(carried: FolderTable, lookback: int, columns: WindowColumns, write: BatchWriter) -> BatchWriter:
@@ -41,17 +41,17 @@ def carrying_last_rows(carried: FolderTable, lookback: int, columns: WindowColum
     """
 
     @with_cached_batch
-    def write_and_carry(ticks: DataFrame, batch_id: int) -> int:
-        if carried.has_taken(batch_id):
+    def write_and_carry(ticks: DataFrame, batch: Batch) -> int:
+        if carried.has_taken(batch):
             return 0
-        numbered = ticks.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        numbered = ticks.withColumn("batch_number", F.lit(batch.number).cast("long"))
         rows = numbered.unionByName(carried.read(), allowMissingColumns=True)
         framed = with_trailing(rows, ["symbol"], ARRIVAL_ORDER, lookback, columns)
-        n_rows = write(framed.where(F.col("batch_id") == batch_id), batch_id)
+        n_rows = write(framed.where(F.col("batch_number") == batch.number), batch)
 
         # Tasks drop all but their own last rows of a symbol before the shuffle.
         age = F.row_number().over(Window.partitionBy("symbol").orderBy(*map(F.desc, ARRIVAL_ORDER)))
-        carried.replace(rows.withColumn("age", age).where(F.col("age") <= lookback), batch_id)
+        carried.replace(rows.withColumn("age", age).where(F.col("age") <= lookback), batch)
         return n_rows
 
     return write_and_carry
@@ -63,11 +63,11 @@ def start_recent_means(messages: DataFrame, output: Table, run: StreamRun, conso
     With `console_lines`, that many of each batch's latest ticks are also printed as ticker lines.
     """
 
-    def write_means(means: DataFrame, batch_id: int) -> int:
+    def write_means(means: DataFrame, batch: Batch) -> int:
         if console_lines:
             line = ticker_line("tick_timestamp", "symbol", "price", "n_ticks", "rolling_avg").alias("ticker")
             means.orderBy(F.desc("message_id")).select(line).show(console_lines, truncate=False)
-        return output.append(means, batch_id)
+        return output.append(means, batch)
 
     last_prices = run.state_table(messages.sparkSession, "last-prices", LAST_PRICES)
     write = carrying_last_rows(last_prices, RECENT_TICKS - 1, recent_mean_columns, write_means)
@@ -81,10 +81,10 @@ def start_price_alerts(messages: DataFrame, quotes: DataFrame, alerts: Table, ru
     """
     closes = Lookup(priced(quotes).groupBy("symbol").agg(F.max_by("close", "date").alias("base_close")), ["symbol"])
 
-    def write_alerts(ticks: DataFrame, batch_id: int) -> int:
+    def write_alerts(ticks: DataFrame, batch: Batch) -> int:
         based = closes.joined_to(ticks, spread_by="message_id", how="inner")
         sided = based.withColumns({"change_pct": percent_change("base_close", "price"), "side": _side_of("price")})
-        return alerts.append(sided.where(~F.col("side").isin("inside", _side_of("previous_price"))), batch_id)
+        return alerts.append(sided.where(~F.col("side").isin("inside", _side_of("previous_price"))), batch)
 
     last_prices = run.state_table(messages.sparkSession, "last-alert-prices", LAST_PRICES)
     write = carrying_last_rows(last_prices, 1, _previous_price, write_alerts)

@@ -15,7 +15,7 @@ from quotemill.plans.ingest import flatten_responses
 from quotemill.plans.silver import has_key
 from quotemill.schemas import INPUT_TABLES, LONG, QUOTE_KEY, QUOTES, STRING, schema_of
 from quotemill.sources.datasets import read_table, stream_dataset, table_path
-from quotemill.sources.tables import Table, TableSpec, by_year
+from quotemill.sources.tables import Batch, Table, TableSpec, by_year
 from quotemill.sources.topics import replay
 from quotemill.streaming.runtime import Recording, StreamRun, wait_for, with_cached_batch
 
@@ -31,10 +31,10 @@ def start_quote_ingest(responses: DataFrame, quotes: Table, quarantine: Table, r
     """Keep the newest good version of every daily quote. Unusable responses and bad quotes are quarantined."""
 
     @with_cached_batch
-    def write(flattened: DataFrame, batch_id: int) -> int:
-        quarantine.append(problems(flattened, "response_id"), batch_id)
+    def write(flattened: DataFrame, batch: Batch) -> int:
+        quarantine.append(problems(flattened, "response_id"), batch)
         newest = greatest_per_key(good_quotes(flattened, "response_id"), QUOTE_KEY, ["response_id"])
-        return quotes.upsert(newest, batch_id)
+        return quotes.upsert(newest, batch)
 
     return run.start("quote-ingest", flatten_responses(responses), write)
 
@@ -42,9 +42,9 @@ def start_quote_ingest(responses: DataFrame, quotes: Table, quarantine: Table, r
 def start_corrections(corrections: DataFrame, quotes: Table, quarantine: Table, run: StreamRun) -> StreamingQuery:
     """Merge corrections into the quotes, their values as they are. Those without symbol or date are quarantined."""
 
-    def write(batch: DataFrame, batch_id: int) -> int:
-        quarantine.append(batch.where(~has_key()), batch_id)
-        return quotes.upsert(latest_corrections(batch), batch_id)
+    def write(received: DataFrame, batch: Batch) -> int:
+        quarantine.append(received.where(~has_key()), batch)
+        return quotes.upsert(latest_corrections(received), batch)
 
     return run.start("corrections", corrections, write)
 

@@ -11,9 +11,10 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from quotemill.operators.parsing import dead_letters_of
 from quotemill.schemas import MESSAGES
 from quotemill.session import using_settings
+from quotemill.sources import files
 from quotemill.sources.datasets import table_path
 from quotemill.sources.folder_table import FolderTable
-from quotemill.sources.tables import Table, TableSpec
+from quotemill.sources.tables import Batch, Table, TableSpec
 from quotemill.sources.topics import FolderTopic
 from quotemill.workspace import cached, new_folder
 
@@ -41,16 +42,16 @@ LATENESS_RULE = {
 
 DEAD_LETTERS = TableSpec(MESSAGES)
 
-# Takes a batch and its id, reads all of the batch, and returns the number of rows that it wrote.
-BatchWriter = Callable[[DataFrame, int], int]
+# Takes a batch's rows and its identity, reads all of the rows, and returns the number of rows that it wrote.
+BatchWriter = Callable[[DataFrame, Batch], int]
 
 
 def with_cached_batch(write: BatchWriter) -> BatchWriter:
     """Decorate a writer that reads its batch several times, so that the batch is fetched and parsed only once."""
 
-    def write_cached(batch: DataFrame, batch_id: int) -> int:
-        with cached(batch):
-            return write(batch, batch_id)
+    def write_cached(rows: DataFrame, batch: Batch) -> int:
+        with cached(rows):
+            return write(rows, batch)
 
     return write_cached
 
@@ -64,20 +65,21 @@ class StreamRun:
 
     def start(self, name: str, rows: DataFrame, write: BatchWriter, output_mode: str = "append") -> StreamingQuery:
         """Start a query that passes each batch to `write`. Tables skip batches that are empty or replayed."""
+        spark, location = rows.sparkSession, f"{self.checkpoint}/{name}"
 
-        def on_batch(batch: DataFrame, batch_id: int) -> None:
+        def on_batch(batch_rows: DataFrame, number: int) -> None:
+            batch = Batch(files.read_json(spark, f"{location}/metadata")["id"], number)
             # Spark turns adaptive execution off for a stateful query, but the batch's writes are plain jobs.
-            with using_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                n_rows = write(batch, batch_id)
+            with using_settings(batch_rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                n_rows = write(batch_rows, batch)
             if n_rows:
-                log.info("Stream %s: batch %d wrote %d rows", name, batch_id, n_rows)
+                log.info("Stream %s: batch %d wrote %d rows", name, number, n_rows)
 
         trigger = {"processingTime": TRIGGER_INTERVAL} if self.live else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)
-        spark = rows.sparkSession
         state_store = {key: spark.conf.get(key, value) for key, value in STATE_STORE.items()}
         with using_settings(spark, state_store | LATENESS_RULE):
-            return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
+            return writer.option("checkpointLocation", location).start()
 
     def state_table(self, spark: SparkSession, name: str, spec: TableSpec) -> FolderTable:
         """A table beside the checkpoint, for rows that one batch leaves to the next."""

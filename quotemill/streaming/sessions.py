@@ -12,7 +12,7 @@ from quotemill.functions.times import HOUR, period_number, seconds_between
 from quotemill.operators.parsing import ticks_of
 from quotemill.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 from quotemill.sources.folder_table import FolderTable
-from quotemill.sources.tables import TableSpec, by_period
+from quotemill.sources.tables import Batch, TableSpec, by_period
 from quotemill.streaming.runtime import Recording, StreamRun, wait_for
 from quotemill.workspace import cached
 
@@ -57,14 +57,14 @@ def merge_spells(spells: DataFrame) -> DataFrame:
 def start_sessions(messages: DataFrame, sessions: FolderTable, run: StreamRun) -> StreamingQuery:
     """Keep the table of sessions. A batch rewrites only the hours in which the sessions that it can reach end."""
 
-    def write(ticks: DataFrame, batch_id: int) -> int:
+    def write(ticks: DataFrame, batch: Batch) -> int:
         with cached(short_spells(ticks)) as spells:
             earliest = spells.agg(F.min(F.unix_seconds("first_tick"))).first()[0]
             if earliest is None:
                 return 0
             hours = [hour for hour in sessions.partitions() if hour >= (earliest - MAX_PAUSE_SECONDS) // HOUR]
             within_reach = sessions.read(hours).select(*SPELLS.names)
-            return sessions.replace(merge_spells(spells.unionByName(within_reach)), batch_id, hours)
+            return sessions.replace(merge_spells(spells.unionByName(within_reach)), batch, hours)
 
     return run.start("sessions", ticks_of(messages), write)
 

@@ -36,7 +36,7 @@ def test_the_stages_one_by_one(spark, run, tmp_path, capsys):
         "bronze --landing @/landing --lake @/lake --strict",
         "silver --lake @/lake",
         "gold --lake @/lake",
-        "load --lake @/elsewhere --gold @/lake/gold --warehouse @/warehouse",
+        "load --gold @/lake/gold --warehouse @/warehouse",
         "load --lake @/lake --warehouse @/warehouse --policy changed",
         "load --lake @/lake --warehouse @/warehouse --policy all",
         "check --warehouse @/warehouse",

@@ -20,6 +20,7 @@ SHUFFLES = {
     "moving_avg_crossovers": 1,
     "range_52_weeks": 1,
     "smoothed_indicators": 1,
+    "split_adjusted_prices": 1,
     "tick_bad_prints": 1,
     "tick_last10_backfill": 1,
 }

@@ -53,6 +53,7 @@ SQL = {
     "warehouse_reconciliation": quality.RECONCILIATION_SQL,
     "forward_filled_closes": analytics.FORWARD_FILLED_CLOSES_SQL,
     "period_bars": analytics.PERIOD_BARS_SQL,
+    "split_adjusted_prices": analytics.SPLIT_ADJUSTED_SQL,
     "symbol_performance": analytics.SYMBOL_PERFORMANCE_SQL,
     "daily_top_movers": analytics.TOP_MOVERS_SQL,
     "market_breadth_index": analytics.MARKET_BREADTH_SQL,

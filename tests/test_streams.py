@@ -24,12 +24,12 @@ OUT_OF_ORDER = "pmod(xxhash64(message_id), 3)"
 class CrashingRun(StreamRun):
     """Dies after a batch's output is written and before the checkpoint notes it, so the batch is replayed."""
 
-    def start(self, name, rows, handle, output_mode="append"):
-        def handle_and_crash(batch, batch_id):
-            handle(batch, batch_id)
+    def start(self, name, rows, write, output_mode="append"):
+        def write_and_crash(batch_rows, batch):
+            write(batch_rows, batch)
             raise OSError("crashed on purpose")
 
-        return super().start(name, rows, handle_and_crash, output_mode)
+        return super().start(name, rows, write_and_crash, output_mode)
 
 
 @pytest.fixture
@@ -176,6 +176,15 @@ def test_the_latest_position_is_fixed_when_a_stream_first_starts(spark, recordin
     assert rows_of(board.read(), "symbol") == [("WHILE_STOPPED",)]
 
 
+def test_a_stream_with_a_new_checkpoint_can_go_on_with_an_old_table(spark, recording, tmp_path):
+    topic, board = FolderTopic(recording.inbox), recording.table("board", boards.QUOTE_BOARD)
+    for number, price in enumerate([1.0, 2.0]):
+        topic.publish(frame(spark, "tick_messages", [message(number, "A", price, number)]))
+        run = StreamRun(str(tmp_path / str(number)), live=False)
+        wait_for(boards.start_quote_board(topic.subscribe(spark, run.checkpoint, "earliest"), board, run))
+    assert rows_of(board.read(), "price", "n_ticks") == [(2.0, 2)]
+
+
 def test_the_live_log_of_one_trigger_is_the_live_table(spark, data_dir):
     assert_matches_sql(sliding.stream_live_append_log(spark, data_dir), sql.LIVE_MEANS_SQL, data_dir)
 

@@ -11,6 +11,7 @@ from quotemill.errors import ConcurrentWriteError
 from quotemill.sources import files, folder_table
 from quotemill.sources.folder_table import FolderTable
 from quotemill.sources.jdbc import Database, JdbcTable
+from quotemill.sources.tables import Batch
 from quotemill.streaming.quotes import CORRECTED_QUOTES
 from quotemill.streaming.sliding import LIVE_MEANS
 from tests.builders import at, bar, day, frame
@@ -56,12 +57,15 @@ def test_an_older_version_does_not_replace_a_newer_one(spark, open_table):
 
 
 def test_a_replayed_batch_is_ignored(spark, open_table):
-    assert open_table().append(quotes(spark, ("A", 0, 1.0, None)), batch_id=0) == 1
-    assert open_table().upsert(quotes(spark, ("A", 0, 2.0, None)), batch_id=1) == 1
-    assert open_table().append(quotes(spark, ("A", 0, 1.0, None)), batch_id=0) == 0
-    assert open_table().upsert(quotes(spark, ("A", 0, 3.0, None)), batch_id=1) == 0
+    assert open_table().append(quotes(spark, ("A", 0, 1.0, None)), Batch("stream", 0)) == 1
+    assert open_table().upsert(quotes(spark, ("A", 0, 2.0, None)), Batch("stream", 1)) == 1
+    assert open_table().append(quotes(spark, ("A", 0, 1.0, None)), Batch("stream", 0)) == 0
+    assert open_table().upsert(quotes(spark, ("A", 0, 3.0, None)), Batch("stream", 1)) == 0
     assert closes(open_table()) == [2.0]
 
+    assert open_table().upsert(quotes(spark, ("A", 0, 4.0, None)), Batch("another stream", 0)) == 1
+    assert closes(open_table()) == [4.0]
+
 
 def test_a_write_that_fails_midway_leaves_the_old_rows(spark, open_table):
     table = open_table()
@@ -104,8 +108,8 @@ def test_an_upsert_rewrites_nothing_and_compaction_only_what_changed(spark, tmp_
 def test_a_table_compacts_itself_and_still_knows_its_batches(spark, tmp_path, monkeypatch, write, expected):
     monkeypatch.setattr(folder_table, "WRITES_PER_COMPACTION", 4)
     table = FolderTable(spark, str(tmp_path), LAST_WRITE_WINS)
-    for batch_id in [*range(7), 6]:
-        getattr(table, write)(quotes(spark, ("A", 0, float(batch_id), None)), batch_id)
+    for number in [*range(7), 6]:
+        getattr(table, write)(quotes(spark, ("A", 0, float(number), None)), Batch("stream", number))
     assert closes(table) == expected
     assert len(table.read().inputFiles()) <= 2
 
