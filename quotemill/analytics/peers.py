@@ -31,6 +31,7 @@ MIN_RETURNS = 40
 SYMBOLS_PER_CELL = 400
 CLUSTERING_PASSES = 3
 QUERIES_PER_TILE = 4_000
+DAYS_PER_PRODUCT = 256
 
 # The search is deep enough when this share of the pilots' peers is within NEAR_MISS of the exact similarity.
 N_PILOTS = 256
@@ -168,10 +169,8 @@ def _search(routed: DataFrame) -> DataFrame:
 
 def _best_in_tile(tile: pa.Table) -> pa.Table:
     members, queries = tile.filter(tile["is_member"]).sort_by("symbol"), tile.filter(pc.invert(tile["is_member"]))
-    days = np.sort(pc.unique(pc.list_flatten(members["days"])).to_numpy())
     # Rounding makes equal histories tie exactly, and the first maximum is then the first peer by name.
-    products = np.round(to_dense(queries, days) @ to_dense(members, days).T, 12)
-    similarity = _without_self(products, queries["symbol"], members["symbol"])
+    similarity = _without_self(np.round(_products(queries, members), 12), queries["symbol"], members["symbol"])
 
     rows = np.arange(queries.num_rows)
     peers = np.empty((min(N_PEERS, members.num_rows), len(rows)), np.int64)
@@ -190,6 +189,17 @@ def _best_in_tile(tile: pa.Table) -> pa.Table:
     )
 
 
+def _products(queries: pa.Table, members: pa.Table) -> np.ndarray:
+    """All inner products, summed over stretches of days. Few histories are long, so early stretches have few rows."""
+    days = np.sort(pc.unique(pc.list_flatten(members["days"])).to_numpy())
+    products = np.zeros((queries.num_rows, members.num_rows))
+    for start in range(0, len(days), DAYS_PER_PRODUCT):
+        asking, offered = (to_dense(side, days[start : start + DAYS_PER_PRODUCT]) for side in (queries, members))
+        active = asking.any(axis=1)
+        products[active] += asking[active] @ offered.T
+    return products
+
+
 def _without_self(similarity: np.ndarray, row_symbols: pa.Array, column_symbols: pa.Array) -> np.ndarray:
     column = pc.index_in(row_symbols, value_set=column_symbols).fill_null(-1).to_numpy()
     similarity[column >= 0, column[column >= 0]] = -np.inf

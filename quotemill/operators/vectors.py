@@ -60,5 +60,6 @@ def sum_over_blocks(vectors: DataFrame, days: np.ndarray, function: Callable[[np
             yield pa.record_batch({"row": np.arange(len(total)), "values": list(total)})
 
     partial_sums = vectors.select("days", "weights").mapInArrow(task_sum, "row long, values array<double>")
-    sums = partial_sums.groupBy("row").agg(vector_to_array(Summarizer.sum(array_to_vector("values"))))
-    return np.array([values for _, values in sorted(sums.collect())])
+    row_sum = vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values")
+    sums = partial_sums.groupBy("row").agg(row_sum).toArrow().sort_by("row")
+    return pc.list_flatten(sums["values"]).to_numpy().reshape(sums.num_rows, -1)

@@ -17,6 +17,8 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Windows and parsing are heavy for their size in bytes, so small shuffles should still use several cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Landed files are small. At the default of 4 MB per file, a task would get only 32 of them.
+    "spark.sql.files.openCostInBytes": "512k",
     # A stream runs the same plans in every batch; they should not be compiled again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -33,8 +33,9 @@ def match_with_means(ticks: DataFrame, context: DataFrame) -> DataFrame:
     return salted_join(ticks, means, SLOT, spread_by="message_id", how="inner")
 
 
-def _slots_around(ticks: DataFrame, before: int, after: int) -> DataFrame:
-    offsets = F.lit([step * SLIDE_SECONDS for step in range(-before, after + 1)])
+def _slots_near(ticks: DataFrame, first_step: int, last_step: int) -> DataFrame:
+    """The slots, each a symbol's ten seconds, that lie so many steps after the slot of any of the ticks."""
+    offsets = F.lit([step * SLIDE_SECONDS for step in range(first_step, last_step + 1)])
     slots = ticks.select(*SLOT).distinct().withColumn("offset", F.explode(offsets))
     shifted = F.timestamp_seconds(F.unix_seconds("window_end") + F.col("offset"))
     return slots.select("symbol", shifted.alias("window_end"))
@@ -49,8 +50,8 @@ def start_matching(messages: DataFrame, matches: Table, run: StreamRun) -> Strea
         if seen.has_taken(batch):
             return 0
         # New ticks change the means of the three slots after theirs, and those means reach three slots back.
-        changed_slots = _slots_around(ticks, -1, SLOTS_PER_WINDOW)
-        needed_slots = _slots_around(ticks, SLOTS_PER_WINDOW, SLOTS_PER_WINDOW)
+        changed_slots = _slots_near(ticks, 1, SLOTS_PER_WINDOW)
+        needed_slots = _slots_near(ticks, -SLOTS_PER_WINDOW, SLOTS_PER_WINDOW)
         earlier = seen.read(seen.partitions_of(needed_slots) if seen.partitions() else ())
         to_match = ticks.unionByName(earlier.join(changed_slots, SLOT, "left_semi"))
         context = ticks.unionByName(earlier.join(needed_slots, SLOT, "left_semi"))

@@ -2,7 +2,7 @@
 
 import json
 import random
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from math import inf, nan
 from pathlib import Path
@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -79,6 +80,17 @@ def message(message_id: int, symbol: str, price: float, seconds: float, arrival:
     return (message_id, at(seconds if arrival is None else arrival), value.encode())
 
 
+def losing_every_first_attempt(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that fail once after handing them all over, as if their executor were lost."""
+
+    def hand_over_and_fail(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return rows.mapInArrow(hand_over_and_fail, rows.schema)
+
+
 def treat_small_keys_as_hot(patch: pytest.MonkeyPatch) -> None:
     """Make the operators split and salt keys of a few rows, as they would the hot keys of a large table."""
     patch.setattr(ordered, "MIN_HOT_ROWS", 0)

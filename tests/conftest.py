@@ -17,7 +17,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "quotemill-tests",
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, so that tests can make the first one fail.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -9,7 +9,7 @@ from quotemill.errors import MissingDataError
 from quotemill.schemas import QUOTES
 from quotemill.sources.datasets import read_dataset, replace_dataset, superseded_snapshots
 from quotemill.workspace import materialize, shared_folder, temporary_folders
-from tests.builders import at, bar, frame, write_tables
+from tests.builders import at, bar, frame, losing_every_first_attempt, write_tables
 from tests.comparing import rows_of
 
 
@@ -36,6 +36,12 @@ def test_a_dataset_changes_only_when_its_replacement_is_complete(spark, tmp_path
     assert bystander.exists()
 
 
+def test_tasks_that_run_twice_leave_each_row_once(spark, tmp_path):
+    quotes = frame(spark, QUOTES, [bar("A", number, 1.0) for number in range(12)]).repartition(2)
+    assert replace_dataset(losing_every_first_attempt(quotes), str(tmp_path)) == 12
+    assert rows_of(read_dataset(spark, str(tmp_path), QUOTES)) == rows_of(quotes)
+
+
 def test_a_plain_file_with_times_for_dates_is_read_by_day(spark, tmp_path):
     write_tables(tmp_path, {"bronze_prices": [("A", at(-13 * 3_600), 1.0, 1.0, 1.0, 1.0, 5)]})
     quotes = read_dataset(spark, str(tmp_path / "bronze_prices.parquet"), QUOTES)

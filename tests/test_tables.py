@@ -14,7 +14,7 @@ from quotemill.sources.jdbc import Database, JdbcTable
 from quotemill.sources.tables import Batch
 from quotemill.streaming.quotes import CORRECTED_QUOTES
 from quotemill.streaming.sliding import LIVE_MEANS
-from tests.builders import at, bar, day, frame
+from tests.builders import at, bar, day, frame, losing_every_first_attempt
 from tests.comparing import plan_of, rows_of
 
 LAST_WRITE_WINS = replace(CORRECTED_QUOTES, newest_by=None)
@@ -78,6 +78,12 @@ def test_a_write_that_fails_midway_leaves_the_old_rows(spark, open_table):
     assert closes(open_table()) == [1.0]
 
 
+def test_tasks_that_run_twice_write_and_count_their_rows_once(spark, open_table):
+    rows = quotes(spark, *[("A", number * 100, float(number), None) for number in range(12)]).repartition(2)
+    assert open_table().append(losing_every_first_attempt(rows)) == 12
+    assert closes(open_table()) == list(range(12))
+
+
 def test_the_view_follows_later_writes(spark, open_table):
     view = open_table().view_name()
     open_table().upsert(quotes(spark, ("A", 0, 1.0, None)))
