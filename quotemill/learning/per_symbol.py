@@ -83,10 +83,10 @@ def _fit_garch(returns: np.ndarray) -> tuple[float, float, float, float]:
 
 
 def volume_models_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a volume model for every stored symbol and return the models."""
+    """Fit and save a model of each stored symbol's volume from that of the day before, and forecast the next."""
     return saved(fit_volume_models(read_table(spark, data_dir, "stored_prices")), new_folder(spark, "volume-models"))
 
 
 def garch_models_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a volatility model for every stored symbol and return the models."""
+    """Fit and save a GARCH(1,1) model for each stored symbol, and forecast its next day's volatility."""
     return saved(fit_garch_models(read_table(spark, data_dir, "stored_prices")), new_folder(spark, "garch-models"))

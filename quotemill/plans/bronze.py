@@ -80,7 +80,7 @@ def bad_quotes(landed: DataFrame) -> DataFrame:
 
 
 def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build bronze from the landed files and return it."""
+    """Flatten the landed JSON files into the bronze dataset of typed quotes, setting aside what cannot be typed."""
     folder = new_folder(spark, "bronze")
     build_bronze(read_table(spark, data_dir, "landed_files"), f"{folder}/bronze", f"{folder}/quarantine")
     return read_dataset(spark, f"{folder}/bronze", QUOTES)

@@ -25,5 +25,5 @@ def export_sorted(quotes: DataFrame, folder: str) -> DataFrame:
 
 
 def sorted_price_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the silver quotes in order and return the export."""
+    """Export the silver quotes numbered by symbol and date, for consumers that read files from first to last."""
     return export_sorted(silver_quotes(spark, data_dir), new_folder(spark, "export"))

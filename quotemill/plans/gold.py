@@ -98,7 +98,7 @@ def restate_gold(table: Table, corrections: DataFrame, quarantine_path: str) ->
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver and gold from the bronze input table and return gold."""
+    """Build the gold dataset: bronze's silver rows with change, return, moving means, volatility and mean volume."""
     folder = new_folder(spark, "gold")
     replace_dataset(silver_quotes(spark, data_dir), f"{folder}/silver")
     build_gold(spark, f"{folder}/silver", f"{folder}/gold")
@@ -111,13 +111,13 @@ def gold_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend the stored history's gold table by the new days in bronze and return them."""
+    """Compute indicators for bronze's new days alone, continuing each stored history instead of rebuilding it."""
     table = create_gold_table(stored_quotes(spark, data_dir), new_folder(spark, "gold"))
     return extend_gold(table, silver_quotes(spark, data_dir))
 
 
 def gold_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the received corrections to the stored history's gold table and return the restated rows."""
+    """Apply the received corrections and recompute every gold row whose indicators they reach; return those rows."""
     folder = new_folder(spark, "restatement")
     table = create_gold_table(stored_quotes(spark, data_dir), f"{folder}/gold")
     return restate_gold(table, read_table(spark, data_dir, "price_corrections"), f"{folder}/quarantine")

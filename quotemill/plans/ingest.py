@@ -101,7 +101,7 @@ def summarize_fetches(responses: DataFrame) -> DataFrame:
 
 
 def land_quote_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the saved responses in a new folder and list the files."""
+    """Land each symbol's newest good response as a raw file, so that an error never replaces data; list the files."""
     folder = new_folder(spark, "ingest")
     land_responses(read_table(spark, data_dir, "quote_responses"), f"{folder}/landing", f"{folder}/audit")
     return read_dataset(spark, f"{folder}/audit/receipts", RECEIPTS)

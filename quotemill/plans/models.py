@@ -111,7 +111,7 @@ def _publish_over_history(spark: SparkSession, data_dir: str) -> None:
 
 
 def warehouse_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the three views over the warehouse table and return the mart."""
+    """Publish the staging, fact and mart views over the warehouse and return the mart, which dashboards read."""
     publish_models(spark, open_warehouse(spark, data_dir))
     return spark.table(MART.view)
 

@@ -45,5 +45,5 @@ def _versions_in_segments(answers: DataFrame) -> DataFrame:
 
 
 def quote_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the version history of the saved responses' quotes and return it."""
+    """Keep every version of each quote with the time in which it was current, to show what was known when."""
     return saved(quote_versions(read_table(spark, data_dir, "quote_responses")), new_folder(spark, "revisions"))

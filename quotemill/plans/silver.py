@@ -82,7 +82,7 @@ def stored_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver from the bronze input table and return it."""
+    """Reduce bronze to the silver dataset, with the one row per symbol and day that indicators and loads rely on."""
     folder = new_folder(spark, "silver")
     build_silver(read_table(spark, data_dir, "bronze_prices"), f"{folder}/silver", f"{folder}/quarantine")
     return read_dataset(spark, f"{folder}/silver", QUOTES)

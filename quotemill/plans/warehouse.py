@@ -130,7 +130,7 @@ def _incoming_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load bronze's new days into the warehouse and return the warehouse."""
+    """Load only the gold rows after each symbol's latest stored day, leaving history alone; return the warehouse."""
     warehouse = open_warehouse(spark, data_dir)
     load_newer(warehouse, _incoming_gold(spark, data_dir))
     return warehouse.read()

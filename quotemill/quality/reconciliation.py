@@ -82,5 +82,5 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare silver with the stored quotes, symbol by symbol."""
+    """Compare silver with the stored quotes per symbol, to count what a newer-only load never picks up."""
     return reconcile(silver_quotes(spark, data_dir), stored_quotes(spark, data_dir))

@@ -49,7 +49,7 @@ def start_archive(messages: DataFrame, path: str, run: StreamRun) -> StreamingQu
 
 
 def stream_tick_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the recorded messages and return the archive."""
+    """Archive the recorded messages as typed rows, each tick once however often it was sent."""
     recording = Recording(spark, data_dir)
     messages, path = recording.messages(), f"{recording.folder}/archive"
     wait_for(start_archive(messages, path, recording.run), recording.start_dead_letters(messages))

@@ -77,7 +77,7 @@ def start_feed_health(messages: DataFrame, health: Table, run: StreamRun) -> Str
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build price bars from the recorded messages and return the bar table."""
+    """Keep one- and five-minute bars of open, high, low and close from the recorded messages."""
     recording = Recording(spark, data_dir)
     bars = recording.table("bars", BARS)
     wait_for(start_minute_bars(recording.messages(), bars, recording.run))
@@ -85,7 +85,7 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the quote board over the recorded messages and return it."""
+    """Keep a board of each symbol's newest recorded price, which no straggler overwrites."""
     recording = Recording(spark, data_dir)
     board = recording.table("board", QUOTE_BOARD)
     wait_for(start_quote_board(recording.messages(), board, recording.run))
@@ -93,7 +93,7 @@ def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor the recorded messages and return the table of minutes."""
+    """Count traffic, unusable messages and delayed ticks per minute of the recorded topic."""
     recording = Recording(spark, data_dir)
     health = recording.table("health", FEED_HEALTH)
     wait_for(start_feed_health(recording.messages(), health, recording.run))

@@ -101,7 +101,7 @@ def _side_of(price: str) -> Column:
 
 
 def stream_last10_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the last-ten mean over the recorded messages and return one row per tick."""
+    """Give each recorded tick, as it arrives, the mean of its symbol's last ten prices."""
     recording = Recording(spark, data_dir)
     messages, output = recording.messages(), recording.table("recent_means", RECENT_MEANS)
     wait_for(start_recent_means(messages, output, recording.run), recording.start_dead_letters(messages))
@@ -109,7 +109,7 @@ def stream_last10_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the recorded messages against the stored closes and return the alerts."""
+    """Raise an alert whenever a recorded price moves more than two percent away from the last stored close."""
     recording = Recording(spark, data_dir)
     quotes, alerts = read_table(spark, data_dir, "stored_prices"), recording.table("alerts", ALERTS)
     wait_for(start_price_alerts(recording.messages(), quotes, alerts, recording.run))

@@ -50,7 +50,7 @@ def start_corrections(corrections: DataFrame, quotes: Table, quarantine: Table,
 
 
 def stream_quote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the saved responses as a stream and return the quote table."""
+    """Ingest the saved responses as a stream, keeping the newest good version of every daily quote."""
     recording = Recording(spark, data_dir)
     quotes, quarantine = recording.table("quotes", INGESTED_QUOTES), recording.table("quarantine", RESPONSE_QUARANTINE)
     responses = stream_dataset(spark, table_path(data_dir, "quote_responses"), INPUT_TABLES["quote_responses"])

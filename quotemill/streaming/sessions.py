@@ -70,7 +70,7 @@ def start_sessions(messages: DataFrame, sessions: FolderTable, run: StreamRun) -
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the recorded messages into sessions and return them, the open ones included."""
+    """Cut each symbol's recorded ticks into spells of activity, whose ends reveal halts and outages."""
     recording = Recording(spark, data_dir)
     sessions = recording.table("sessions", SESSIONS)
     wait_for(start_sessions(recording.messages(), sessions, recording.run))

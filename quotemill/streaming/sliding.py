@@ -42,7 +42,7 @@ def start_sliding_log(messages: DataFrame, live_log: Table, run: StreamRun) -> S
 
 
 def stream_sliding_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the sliding mean over the recorded messages and return the live table."""
+    """Keep each symbol's mean price over 30-second windows, every 10 seconds, from the recorded messages."""
     recording = Recording(spark, data_dir)
     messages, live_table = recording.messages(), recording.table("live_means", LIVE_MEANS)
     wait_for(start_sliding_means(messages, live_table, recording.run), recording.start_dead_letters(messages))

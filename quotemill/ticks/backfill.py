@@ -31,7 +31,7 @@ def replay_ticker(ticks: DataFrame) -> DataFrame:
 
 
 def tick_sliding_avg_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a new live table from the stored ticks and return it."""
+    """Rebuild the live table's 30-second means from the stored ticks, including those that the stream found late."""
     live_table = FolderTable(spark, new_folder(spark, "live-means"), LIVE_MEANS)
     backfill_live_table(read_table(spark, data_dir, "price_ticks"), live_table)
     return live_table.read()

@@ -78,7 +78,7 @@ def ticks_to_daily_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the stored ticks against the stored daily quotes."""
+    """Check that the tick feed agrees with the daily quotes: prices outside the day's range, and the closing gap."""
     return check_against_quotes(*read_tables(spark, data_dir, "price_ticks", "stored_prices"))
 
 

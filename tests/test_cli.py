@@ -1,7 +1,11 @@
 """The commands from end to end, with their exit statuses."""
 
+import re
+from pathlib import Path
+
 import pytest
 
+from quotemill.catalog import QUERIES
 from quotemill.cli import OTHER_STREAMS, TABLE_STREAMS, main
 from quotemill.plans.gold import GOLD_TABLE, create_gold_table
 from quotemill.plans.models import MART
@@ -96,6 +100,11 @@ def test_following_responses_fills_a_quote_table(spark, run, tmp_path):
     assert FolderTable(spark, str(tmp_path / "quotes"), INGESTED_QUOTES).read().count() == 2
 
 
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)` in", guide, re.MULTILINE)) == sorted(QUERIES)
+
+
 def test_a_query_is_shown_or_saved(spark, run, tmp_path, capsys):
     assert run("query fetch_run_report --data @") == 0
     assert "failed" in capsys.readouterr().out
