@@ -17,8 +17,21 @@ def parse_json(text: Column, schema: DataType | str) -> Column:
 
 def is_single_value(text: Column) -> Column:
     """Whether the text is exactly one complete JSON value; false or null if not."""
-    # Inside brackets the parser has to read past the value, so text that trails it becomes an error.
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit(",null]"))) == 2
+
+    def length_when_closed_by(ending: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
+
+    # Inside brackets the parser has to read past the value, so text that trails it becomes an error. Text that
+    # closes the bracket by itself shows in a length that does not depend on the ending.
+    return (length_when_closed_by(",null]") == 2) & (~text.contains("]") | (length_when_closed_by("]") == 1))
+
+
+def has_strict_strings(text: Column) -> Column:
+    """Whether all strings in the text have double quotes and no raw control characters.
+
+    Parsing into a struct would take such a fault for one bad field and carry on.
+    """
+    return text.rlike(r"""\A(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\.)*+")*+\z""")
 
 
 def top_level_fields(text: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotemill.functions.json_text import is_single_value, parse_json
+from quotemill.functions.json_text import has_strict_strings, is_single_value, parse_json
 from quotemill.functions.times import iso_text
 from quotemill.schemas import DOUBLE, STRING, schema_of
 
@@ -37,7 +37,7 @@ def message_fields(value: Column) -> Column:
     """The three fields of a message's bytes. All are null unless the bytes are one JSON object in UTF-8.
 
     Messages in the usual layout are cut at their quotes, which costs less than the two runs of a JSON parser
-    that a strict reading takes.
+    that a strict reading takes. A symbol that is not a string is taken as its JSON text.
     """
     text = value.cast("string")
 
@@ -46,7 +46,8 @@ def message_fields(value: Column) -> Column:
 
     price = F.btrim(after_quote(6), F.lit(":, ")).try_cast("double")
     cut = F.struct(after_quote(3).alias("symbol"), price.alias("price"), after_quote(9).alias("timestamp"))
-    parsed = parse_json(F.when(F.is_valid_utf8(text) & is_single_value(text), text), TICK_FIELDS)
+    is_json = F.is_valid_utf8(text) & has_strict_strings(text) & is_single_value(text)
+    parsed = parse_json(F.when(is_json, text), TICK_FIELDS)
     return F.when(has_usual_layout(value), cut).otherwise(parsed)
 
 

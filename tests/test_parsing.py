@@ -93,6 +93,8 @@ def test_an_unreadable_field_leaves_the_others(spark):
         tick(price="1e999"): ("A", None, at(0)),
         tick(price="9" * 400): ("A", None, at(0)),
         tick(symbol='" \\u00d6\\" "'): (' Ö" ', 1.5, at(0)),
+        tick(symbol=json.dumps("\n'" * 50_000)): ("\n'" * 50_000, 1.5, at(0)),
+        tick(time=json.dumps(["a"] * 50_000)): ("A", 1.5, None),
         tick(symbol="null"): (None, 1.5, at(0)),
         tick(time='"2026-04-01T16:00:00.25+02:00"'): ("A", 1.5, at(0.25)),
         tick(time='"2026-04-01T14:00:00.123456789Z"'): ("A", 1.5, at(0.123456)),
