@@ -18,6 +18,7 @@ from quotemill.workspace import new_folder
 
 Position = Literal["earliest", "latest"]
 
+KAFKA_FORMAT = "kafka"
 MAX_KAFKA_PARTITIONS = 1 << 16
 
 
@@ -44,7 +45,7 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """See `Topic`. The symbol is the record key, so one symbol's messages share a partition."""
-        writer = messages.select("key", "value").write.format("kafka").options(**self.options)
+        writer = messages.select("key", "value").write.format(KAFKA_FORMAT).mode("append").options(**self.options)
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
     def subscribe(self, spark: SparkSession, checkpoint: str, start: Position = "latest") -> DataFrame:
@@ -57,7 +58,7 @@ class KafkaTopic:
             "minPartitions": shuffle_partitions(spark),
             **self.options,
         }
-        return messages_of_records(spark.readStream.format("kafka").options(**options).load())
+        return messages_of_records(spark.readStream.format(KAFKA_FORMAT).options(**options).load())
 
 
 def messages_of_records(records: DataFrame) -> DataFrame:

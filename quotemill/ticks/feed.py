@@ -11,7 +11,7 @@ from quotemill.functions.messages import encode_tick, message_fields
 from quotemill.functions.times import HOUR, MINUTE, floor_time, seconds_between
 from quotemill.operators.ordered import with_preceding
 from quotemill.operators.parsing import TICK_COLUMNS, dead_letters_of, parse_messages, ticks_of, with_computed_once
-from quotemill.sources.datasets import counted, read_table, replace_dataset
+from quotemill.sources.datasets import read_table, replace_dataset
 from quotemill.sources.topics import FolderTopic, Topic
 from quotemill.ticks.selection import is_complete
 from quotemill.workspace import materialize, new_folder
@@ -24,14 +24,12 @@ WATERMARK_CHOICES = (0, 10, 30, MINUTE, 2 * MINUTE, 5 * MINUTE, 15 * MINUTE, 30
 def publish(ticks: DataFrame, topic: Topic) -> tuple[int, int]:
     """Send every complete tick as a JSON message. Returns the numbers of ticks sent and held back."""
     text = encode_tick(F.col("symbol"), F.col("price"), F.col("tick_timestamp"))
-    messages, observation = counted(
-        ticks.where(is_complete()).select(
-            F.col("tick_id").alias("message_id"), F.col("symbol").alias("key"), text.cast("binary").alias("value")
-        )
+    messages = ticks.where(is_complete()).select(
+        F.col("tick_id").alias("message_id"), F.col("symbol").alias("key"), text.cast("binary").alias("value")
     )
     topic.publish(messages)
-    n_sent = observation.get["rows"]
-    n_held_back = ticks.count() - n_sent
+    # Counted in a pass of its own, because not every connector reports the metrics observed during a write.
+    n_sent, n_held_back = ticks.agg(F.count_if(is_complete()), F.count_if(~is_complete())).first()
     log.info("Published %d ticks and held back %d incomplete ones", n_sent, n_held_back)
     return n_sent, n_held_back
 
