@@ -6,10 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.times import utc_day
 from quotemill.operators.parsing import ticks_of
+from quotemill.operators.skew import Lookup
 from quotemill.schemas import DATE, DOUBLE, STRING, TIMESTAMP, schema_of
 from quotemill.sources import files
 from quotemill.sources.datasets import counted, regrouped
+from quotemill.sources.tables import Batch
 from quotemill.streaming.runtime import Recording, StreamRun, wait_for, with_cached_batch
+from quotemill.workspace import temporary_folders
 
 ARCHIVE = schema_of(symbol=STRING, tick_timestamp=TIMESTAMP, price=DOUBLE, tick_date=DATE)
 
@@ -25,27 +28,44 @@ def archive_ticks(ticks: DataFrame, path: str) -> int:
     The archive is its own memory. Unlike state behind a watermark, it recognizes a resend of any age, drops no
     late tick, and makes a batch safe to repeat even after half of it was written.
     """
-    spark, micros = ticks.sparkSession, F.unix_micros("tick_timestamp")
     incoming = ticks.withColumn("tick_date", utc_day("tick_timestamp")).select(*ARCHIVE.names)
-    # One row per calendar day.
-    spans = incoming.groupBy(F.col("tick_date").cast("string")).agg(F.min(micros), F.max(micros)).collect()
-    known = {folder: span for day, *span in spans if files.exists(spark, folder := f"{path}/tick_date={day}")}
-
-    fresh = incoming.distinct()
-    if known:
-        first, last = min(span[0] for span in known.values()), max(span[1] for span in known.values())
-        in_span = F.col("tick_timestamp").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        archived = spark.read.schema(ARCHIVE).option("basePath", path).parquet(*known).where(in_span)
-        fresh = fresh.join(archived, ARCHIVE.names, "left_anti")
+    fresh, archived = incoming.distinct(), _archived_around(incoming, path)
+    if archived is not None:
+        candidates = Lookup(fresh, ARCHIVE.names)
+        if candidates.is_small:
+            # Picks out the resent ticks during the scan, so that the archive is not shuffled.
+            archived = archived.join(F.broadcast(candidates.rows), ARCHIVE.names, "left_semi")
+        fresh = candidates.rows.join(archived, ARCHIVE.names, "left_anti")
     fresh, observation = counted(regrouped(fresh, "tick_date", ["symbol", "tick_timestamp"]))
     fresh.write.mode("append").partitionBy("tick_date").parquet(path)
     return observation.get["rows"]
 
 
+def _archived_around(incoming: DataFrame, path: str) -> DataFrame | None:
+    """The archived ticks between the first and last incoming one of each day; None if all those days are new."""
+    spark, micros = incoming.sparkSession, F.unix_micros("tick_timestamp")
+    # One row per calendar day.
+    days = incoming.groupBy(F.col("tick_date").cast("string")).agg(F.min(micros), F.max(micros)).collect()
+    spans = {
+        folder: f"tick_timestamp >= timestamp_micros({first}) AND tick_timestamp <= timestamp_micros({last})"
+        for day, first, last in days
+        if files.exists(spark, folder := f"{path}/tick_date={day}")
+    }
+    if not spans:
+        return None
+    return spark.read.schema(ARCHIVE).option("basePath", path).parquet(*spans).where(" OR ".join(spans.values()))
+
+
 def start_archive(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Archive the tick stream at `path`."""
+
+    @with_cached_batch
+    def write(ticks: DataFrame, _: Batch) -> int:
+        with temporary_folders(ticks.sparkSession):
+            return archive_ticks(ticks, path)
+
     files.make_folder(messages.sparkSession, path)
-    return run.start("archive", ticks_of(messages), with_cached_batch(lambda ticks, _: archive_ticks(ticks, path)))
+    return run.start("archive", ticks_of(messages), write)
 
 
 def stream_tick_archive(spark: SparkSession, data_dir: str) -> DataFrame:

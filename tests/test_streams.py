@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from quotemill.operators import skew
 from quotemill.sources.datasets import read_table, stream_dataset
 from quotemill.sources.topics import FolderTopic, replay
 from quotemill.streaming import archive, boards, busiest, matching, per_tick, quotes, sessions, sliding
@@ -84,7 +85,9 @@ def test_a_replayed_batch_without_alerts_raises_none(spark, recording):
     assert rows_of(alerts.read(), "message_id", "side") == [(0, "above"), (20, "below")]
 
 
-def test_the_archive_takes_a_tick_once_however_late_it_is_resent(spark, recording, tmp_path):
+@pytest.mark.parametrize("limit", [0, skew.MAX_BROADCAST_BYTES], ids=["large-batches", "small-batches"])
+def test_the_archive_takes_a_tick_once_however_late_it_is_resent(spark, recording, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
     once = recorded(recording)
     twice = once.unionByName(once.withColumn("message_id", F.col("message_id") + 1))
     deliver(recording, twice, OUT_OF_ORDER, archive.start_archive, str(tmp_path))
