@@ -75,7 +75,7 @@ def newer_than_stored(source: str) -> str:
     """The rows of a relation that no stored row of their symbol matches or follows in date."""
     return f"""(
     SELECT * FROM {source} incoming
-    WHERE NOT EXISTS (FROM stored_prices s WHERE s.symbol = incoming.symbol AND s.date >= incoming.date))"""
+    WHERE coalesce(date > (SELECT max(date) FROM stored_prices s WHERE s.symbol = incoming.symbol), true))"""
 
 
 NAMED_FILES = """(
