@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quotemill.workspace import materialize
@@ -56,8 +56,7 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
-        row_bytes, size = sum(texts, F.lit(BYTES_PER_FIELD * len(rows.columns))), Observation()
+        row_bytes, size = sum(_field_bytes(name, kind) for name, kind in rows.dtypes), Observation()
         self.rows = materialize(rows.observe(size, F.sum(row_bytes).alias("bytes")), "lookup")
         self.keys = list(keys)
         self.is_small = (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES
@@ -67,3 +66,13 @@ class Lookup:
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         return salted_join(facts, self.rows, self.keys, spread_by, how)
+
+
+def _field_bytes(name: str, kind: str) -> Column:
+    content = F.lit(0)
+    if kind in ("string", "binary"):
+        content = F.octet_length(name)
+    elif kind.startswith(("array", "map", "struct")):
+        # A nested number takes eight bytes in a row, and at least two characters in JSON.
+        content = F.octet_length(F.to_json(name)).cast("long") * 4
+    return F.coalesce(content, F.lit(0)).cast("long") + BYTES_PER_FIELD
