@@ -3,7 +3,7 @@
 A text's evidence is its toxic minus its ordinary log-likelihood, per word. An expression that a class has rarely or
 never seen backs off to that class's continuation counts, and from there to continuation counts that both share.
 
-The models predict the words whose use differs significantly between the classes, and one symbol for all others.
+The models predict the words that toxic texts use significantly more often, and one symbol for all others.
 Which other word it was is equally likely under both, so it cancels; left in, the chance differences of a text's many
 harmless words would outweigh its few telling ones. Common words still serve as contexts, and a word that is too
 rare to tell by itself is read as its stem if that is telling.
@@ -147,14 +147,17 @@ def _choose_words(examples: DataFrame, telling_words: int, context_words: int) -
     voters = families.joined_to(examples, "text")
     voters = voters.select("text", (vote * is_toxic).alias("toxic"), (vote * (1 - is_toxic)).alias("ordinary"))
     totals = [F.round(F.sum(name), 6).alias(name) for name in ("toxic", "ordinary")]
-    n_toxic, n_ordinary = voters.agg(*totals).first()
+    toxic, ordinary, size = F.col("toxic"), F.col("ordinary"), F.octet_length("text")
+    by_size = F.round(F.try_divide(F.sum(toxic * size), F.sum((toxic + ordinary) * size)), 6)
+    n_toxic, n_ordinary, share_by_size = voters.agg(*totals, by_size).first()
     if not n_toxic or not n_ordinary:
         return [], []
 
+    # By chance, a common word follows the classes' shares of the texts, and a rare one their shares of the bytes.
+    expected = max(n_toxic / (n_toxic + n_ordinary), share_by_size or 0)
     words = voters.mapInArrow(votes_by_word, "word string, toxic double, ordinary double").groupBy("word").agg(*totals)
-    toxic, ordinary = F.col("toxic"), F.col("ordinary")
-    apart = _log_likelihood(toxic, n_toxic) + _log_likelihood(ordinary, n_ordinary)
-    gain = apart - _log_likelihood(toxic + ordinary, n_toxic + n_ordinary)
+    gain = _surprise(toxic, (toxic + ordinary) * expected) + _surprise(ordinary, (toxic + ordinary) * (1 - expected))
+    gain = F.when(toxic > (toxic + ordinary) * expected, gain)
     words = materialize(words.select("word", (toxic + ordinary).alias("texts"), gain.alias("gain")), "toxicity-words")
     # The bar rises with the corpus, as does the number of words that could pass it by chance.
     telling = words.where(F.col("gain") > math.log(n_toxic + n_ordinary)).orderBy(F.desc("gain"), "word")
@@ -167,8 +170,8 @@ def _distinct_pairs(rows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np
     return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
 
 
-def _log_likelihood(hits: Column, trials: float) -> Column:
-    return sum(F.when(count > 0, count * F.log(count / trials)).otherwise(0.0) for count in (hits, trials - hits))
+def _surprise(observed: Column, expected: Column) -> Column:
+    return F.coalesce(observed * F.log(F.try_divide(observed, expected)), F.lit(0.0))
 
 
 def _count_bigrams(examples: DataFrame, vocabulary: pa.Array, n_predicted: int) -> np.ndarray:
