@@ -1,11 +1,4 @@
 """Preparing text corpora for language-model training: filters, deduplication, tokenizing, packing and sharding.
 
-Nothing else in the library depends on this package. Its task code travels with the job, so executors need numpy,
-pandas, pyarrow and tokenizers but not quotemill itself.
+Nothing else in the library depends on this package. Its tokenizing jobs need `tokenizers` on the executors.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -36,9 +36,9 @@ def shuffle_into_shards(
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive.")
-    texts = [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if kind in ("string", "binary")]
+    texts = [F.col("row")[name] for name, kind in rows.dtypes if kind in ("string", "binary")]
     size = sum((F.coalesce(F.octet_length(text), F.lit(0)) for text in texts), F.lit(0).cast("long"))
-    records = rows.select(F.struct(*keys).alias("key"), size.alias("size"), F.struct("*").alias("row"))
+    records = rows.select(F.struct(*keys).alias("key"), F.struct("*").alias("row")).withColumn("size", size)
     by_key = records.groupBy("key").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
     n_rows, n_bytes, most = (value or 0 for value in by_key.agg(F.sum("n"), F.sum("size"), F.max("n")).first())
     if most > 1:
