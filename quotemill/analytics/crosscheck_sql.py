@@ -44,15 +44,15 @@ QUALIFY count(*) OVER earlier = 20 AND baseline > 0 AND 20 * CAST(volume AS HUGE
 
 SPLIT_ADJUSTED_SQL = f"""
 WITH moves AS (
-    SELECT *, ln(lag(usable) OVER ({HISTORY}) / usable) AS fall
-    FROM (SELECT *, CASE WHEN isfinite(close) AND close > 0 THEN close END AS usable FROM stored_prices)),
+    SELECT *, ln(lag(close) OVER ({HISTORY}) / close) AS fall FROM {PRICED}),
 lasting AS (
     FROM moves
     QUALIFY abs(fall) > 2 * abs(coalesce(lag(fall) OVER ({HISTORY}), 0))
-        AND abs(fall) > 2 * abs(coalesce(lead(fall) OVER ({HISTORY}), 0))),
+        AND abs(fall) > 2 * abs(lead(fall) OVER ({HISTORY}))),
 splits AS (
     SELECT symbol, date, pow(ratio, sign(fall)) AS ratio
-    FROM (SELECT *, unnest([2, 3, 4, 5, 8, 10, 20]) AS ratio FROM lasting) WHERE abs(abs(fall) - ln(ratio)) < 0.1)
+    FROM (SELECT *, unnest([1.5, 2, 2.5, 3, 4, 5, 8, 10, 20]) AS ratio FROM lasting)
+    WHERE abs(abs(fall) - ln(ratio)) < if(ratio % 1 = 0, 0.1, 0.03))
 SELECT symbol, date, open / factor AS open, high / factor AS high, low / factor AS low, close / factor AS close,
     volume * factor AS volume, factor AS split_factor
 FROM (

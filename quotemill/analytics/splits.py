@@ -6,7 +6,7 @@ for the next 20 days. A real one-day crash of just that size cannot be told from
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import is_positive_price
@@ -14,35 +14,44 @@ from quotemill.operators.history import by_date
 from quotemill.schemas import PRICES, QUOTE_KEY
 from quotemill.sources.datasets import read_table
 
-USUAL_RATIOS = (2, 3, 4, 5, 8, 10, 20)
-# On a log scale, how far the day's own trading may take a move away from its ratio.
-RATIO_TOLERANCE = 0.1
+# Each usual ratio, and how far on a log scale the day's own trading may take a move away from it. Ordinary moves
+# come closer to the fractional ratios, so those have to be met more exactly.
+USUAL_RATIOS = {1.5: 0.03, 2.5: 0.03} | dict.fromkeys((2, 3, 4, 5, 8, 10, 20), 0.1)
 
 
 def with_split_ratio(quotes: DataFrame) -> DataFrame:
     """Add `split_ratio`, the new shares per old one, on the first day after a split or reverse split; else null.
 
-    The close must move by a usual ratio, and by more than twice as much as on the days before and after. That
-    leaves out misprints, which are undone the next day.
+    From one usable close to the next, the price must move by a usual ratio, and by more than twice as much as in
+    the steps before and after. That leaves out misprints, which are undone the next day, and any move that no later
+    close has confirmed yet.
     """
     close, fall = F.when(is_positive_price("close"), F.col("close")), F.col("_fall")
-    adjacent = F.greatest(F.abs(F.lag(fall).over(by_date())), F.abs(F.lead(fall).over(by_date())), F.lit(0.0))
-    matches = [F.when(F.abs(F.abs(fall) - math.log(ratio)) < RATIO_TOLERANCE, ratio) for ratio in USUAL_RATIOS]
+    earlier, later = (F.abs(F.last(fall, ignorenulls=True).over(rows)) for rows in (_earlier_rows(), _later_rows()))
+    lasts = (F.abs(fall) > 2 * later) & (F.abs(fall) > 2 * F.coalesce(earlier, F.lit(0.0)))
+    matches = [F.when(F.abs(F.abs(fall) - math.log(ratio)) < slack, ratio) for ratio, slack in USUAL_RATIOS.items()]
     return (
-        quotes.withColumn("_fall", F.log(F.lag(close).over(by_date()) / close))
-        .withColumn("split_ratio", F.when(F.abs(fall) > 2 * adjacent, F.pow(F.coalesce(*matches), F.signum(fall))))
+        quotes.withColumn("_fall", F.log(F.last(close, ignorenulls=True).over(_earlier_rows()) / close))
+        .withColumn("split_ratio", F.when(lasts, F.pow(F.coalesce(*matches), F.signum(fall))))
         .drop("_fall")
     )
 
 
+def _earlier_rows() -> WindowSpec:
+    return by_date().rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _later_rows() -> WindowSpec:
+    return Window.partitionBy("symbol").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def adjust_for_splits(quotes: DataFrame) -> DataFrame:
     """Every quote in today's shares. `split_factor` is the product of the ratios of its symbol's later splits."""
-    later_rows = Window.partitionBy("symbol").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
     factor = F.col("split_factor")
     adjusted = [*[(F.col(name) / factor).alias(name) for name in PRICES], (F.col("volume") * factor).alias("volume")]
     return (
         with_split_ratio(quotes)
-        .withColumn("split_factor", F.coalesce(F.product("split_ratio").over(later_rows), F.lit(1.0)))
+        .withColumn("split_factor", F.coalesce(F.product("split_ratio").over(_later_rows()), F.lit(1.0)))
         .select(*QUOTE_KEY, *adjusted, factor)
     )
 

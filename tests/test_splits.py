@@ -1,5 +1,7 @@
 """Split adjustment on histories whose true course is known."""
 
+import pytest
+
 from quotemill.analytics.splits import adjust_for_splits
 from tests.builders import bar, frame
 from tests.comparing import rows_of
@@ -11,7 +13,7 @@ def adjusted(spark, closes):
 
 
 def test_a_split_and_a_reverse_split_are_undone(spark):
-    assert adjusted(spark, [80.0, 84.0, 21.5, 22.0, None, 22.0, 44.0]) == [
+    assert adjusted(spark, [80.0, 84.0, 21.5, 22.0, None, 22.0, 44.0, 45.0]) == [
         (40.0, 200.0),
         (42.0, 200.0),
         (43.0, 50.0),
@@ -19,9 +21,23 @@ def test_a_split_and_a_reverse_split_are_undone(spark):
         (None, 50.0),
         (44.0, 50.0),
         (44.0, 100.0),
+        (45.0, 100.0),
     ]
 
 
 def test_a_misprint_and_a_crash_are_left_alone(spark):
     closes = [10.0, 100.0, 10.0, 10.0, 7.0, 7.0, 0.0, 7.0]
     assert adjusted(spark, closes) == [(close, 100.0) for close in closes]
+
+
+@pytest.mark.parametrize(
+    ("closes", "expected"),
+    [
+        ([10, 10, 10, 100], [10, 10, 10, 100]),
+        ([80, 80, None, 40, 40], [40, 40, None, 40, 40]),
+        ([90, 90, 60, 60], [60, 60, 60, 60]),
+    ],
+    ids=["unconfirmed", "after-a-gap", "three-for-two"],
+)
+def test_a_split_is_measured_between_usable_closes_and_must_be_confirmed(spark, closes, expected):
+    assert [close for close, _ in adjusted(spark, closes)] == expected
