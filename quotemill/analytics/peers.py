@@ -1,8 +1,9 @@
 """Each symbol's closest peers by the cosine of their return histories, allowing near misses.
 
-Symbols are clustered into cells, and each searches only the cells nearest to it. How far it has to search is
-measured, not guessed: a few pilot symbols are compared with all others, and the search goes as deep as they
-need to come close to their exact peers. Reported similarities are always exact.
+Symbols are clustered at two levels: into regions across the cluster, and into cells within the task that holds a
+region. There are about as many regions as a region has cells, so both grow with the root of the number of symbols.
+A symbol first searches its own region and then the others. It stops by a rule of its own: it enters a region or cell
+only if that could plausibly beat its fifth-best peer so far by more than a near miss. Reported similarities are exact.
 """
 
 import logging
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.history import returns_of
 from quotemill.operators.parsing import with_computed_once
-from quotemill.operators.vectors import BLOCK_CELLS, day_axis, dense_blocks, pack_vectors, sum_over_blocks, to_dense
+from quotemill.operators.skew import Lookup
+from quotemill.operators.vectors import day_axis, dense_blocks, pack_vectors, sum_over_blocks, to_dense
 from quotemill.session import shuffle_partitions
 from quotemill.sources.datasets import read_table
 from quotemill.workspace import materialize
@@ -27,43 +29,43 @@ log = logging.getLogger(__name__)
 
 N_PEERS = 5
 MIN_RETURNS = 40
+NEAR_MISS = 0.05
 
-SYMBOLS_PER_CELL = 400
+SYMBOLS_PER_CELL = 100
+MIN_REGIONS = 4
 CLUSTERING_PASSES = 3
+# A crowded region is split into parts by hash, and a part is copied for every so many symbols that search it.
+SYMBOLS_PER_PART = 10_000
 QUERIES_PER_TILE = 4_000
-DAYS_PER_PRODUCT = 256
 
-# The search is deep enough when this share of the pilots' peers is within NEAR_MISS of the exact similarity.
-N_PILOTS = 256
-WANTED_SHARE = 0.98
-NEAR_MISS = 0.05
+FOUND = "symbol string, peer string, similarity double, compared long"
 
 
 @dataclass(frozen=True)
-class CellIndex:
-    """The cells' centres and sizes. A crowded cell is split into shards by a hash of the symbol, its `ticket`."""
+class Groups:
+    """Regions or cells. A row of `totals` has a group's sums per day, its sums of squares and its size."""
+
+    totals: np.ndarray
 
-    days: np.ndarray
-    centres: np.ndarray
-    sizes: np.ndarray
-    n_shards: np.ndarray
+    @classmethod
+    def of(cls, matrix: np.ndarray, labels: np.ndarray, n_groups: int) -> "Groups":
+        """The groups that `labels` put the rows of a matrix in."""
+        membership = (labels == np.arange(n_groups)[:, None]).astype(float)
+        return cls(np.column_stack([membership @ matrix, membership @ matrix**2, membership.sum(axis=1)]))
 
-    def locate(self, matrix: np.ndarray, tickets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cell of each vector and its shard within that cell."""
-        cells = (matrix @ self.centres.T).argmax(axis=1)
-        return cells, tickets % self.n_shards[cells]
+    def nearest(self, matrix: np.ndarray) -> np.ndarray:
+        """For each vector, the group whose mean has the most similar direction."""
+        sums, _ = np.hsplit(self.totals[:, :-1], 2)
+        return (matrix @ sums.T / np.maximum(np.linalg.norm(sums, axis=1), np.finfo(float).tiny)).argmax(axis=1)
 
-    def depths(self, matrix: np.ndarray) -> np.ndarray:
-        """For each vector and cell: how many symbols the vector's search meets before it reaches the cell."""
-        order = np.argsort(-(matrix @ self.centres.T), axis=1, kind="stable")
-        depths = np.empty(order.shape)
-        np.put_along_axis(depths, order, np.cumsum(self.sizes[order], axis=1) - self.sizes[order], axis=1)
-        return depths
+    def regrouped(self, matrix: np.ndarray) -> np.ndarray:
+        """The totals after one step of spherical k-means."""
+        return Groups.of(matrix, self.nearest(matrix), len(self.totals)).totals
 
-    @property
-    def shard_sizes(self) -> np.ndarray:
-        """The expected number of symbols in one shard of each cell."""
-        return np.maximum(self.sizes, 1) / self.n_shards
+    def best_plausible(self, matrix: np.ndarray, deviations: float) -> np.ndarray:
+        """For each vector and group: the mean similarity of its members, plus so many estimated deviations."""
+        means, squares = np.hsplit(self.totals[:, :-1] / np.maximum(self.totals[:, -1:], 1), 2)
+        return matrix @ means.T + deviations * np.sqrt(matrix**2 @ np.maximum(squares - means**2, 0).T)
 
 
 def nearest_peers(quotes: DataFrame, cell_size: int = SYMBOLS_PER_CELL) -> DataFrame:
@@ -76,134 +78,109 @@ def nearest_peers(quotes: DataFrame, cell_size: int = SYMBOLS_PER_CELL) -> DataF
         .select("symbol", "days", "weights", F.xxhash64("symbol").alias("ticket")),
         "unit-vectors",
     )
-    n_symbols = vectors.count()
-    if n_symbols > 4 * cell_size:
-        index = _cluster(vectors, n_symbols, cell_size)
-        depth = _needed_depth(vectors, index, n_symbols, cell_size)
-        log.info("Each of %d symbols searches about %d others in %d cells", n_symbols, depth, len(index.sizes))
-        routed = materialize(_route(vectors, index, depth), "routed-vectors")
-    else:
-        routed = vectors.withColumns({"shard": F.lit(0), "searched": F.array(F.lit(0))})
-
+    if not (n_symbols := vectors.count()):
+        return _ranked(quotes.sparkSession.createDataFrame([], FOUND))
+    # The greatest of n normal values is hardly ever further above their mean.
+    deviations = math.sqrt(2 * math.log(n_symbols))
+    days = day_axis(vectors)
+    routing, regions = _cluster(vectors, days, max(math.isqrt(n_symbols // cell_size), MIN_REGIONS))
+    n_parts = np.maximum(np.ceil(regions.totals[:, -1] / SYMBOLS_PER_PART), 1).astype(np.int64)
+    first_parts, region_of_part = np.cumsum(n_parts) - n_parts, np.repeat(np.arange(len(n_parts)), n_parts)
+
+    def with_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, matrix in dense_blocks(batches, days):
+            region = routing.nearest(matrix)
+            homes = first_parts[region] + block["ticket"].to_numpy() % n_parts[region]
+            yield block.append_column("home", pa.array(homes))
+
+    def with_other_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, matrix in dense_blocks(batches, days):
+            promising = regions.best_plausible(matrix, deviations) > block["fifth_best"].to_numpy()[:, None] + NEAR_MISS
+            parts = [np.flatnonzero(row[region_of_part]) for row in promising]
+            yield block.append_column("parts", pa.array(parts, pa.list_(pa.int64())))
+
+    members = materialize(vectors.mapInArrow(with_home, f"{vectors.schema.toDDL()}, home long"), "housed-vectors")
+    at_home = members.withColumns({"part": F.col("home"), "fifth_best": F.lit(-math.inf)})
+    near = _search(at_home, members, cell_size, deviations)
+    fifth_best = F.when(F.count("*") == N_PEERS, F.min("similarity")).alias("fifth_best")
+    asking = members.join(near.groupBy("symbol").agg(fifth_best), "symbol", "left").fillna({"fifth_best": -math.inf})
+    asking = materialize(asking.mapInArrow(with_other_parts, f"{asking.schema.toDDL()}, parts array<long>"), "routes")
+    abroad = asking.withColumn("part", F.explode("parts")).where("part != home")
+    found = near.unionByName(_search(abroad, members, cell_size, deviations))
+    n_compared = found.agg(F.sum("compared")).first()[0] or 0
+    log.info("Each of %d symbols met about %d others in %d regions", n_symbols, n_compared / n_symbols, len(n_parts))
+    return _ranked(found)
+
+
+def _ranked(found: DataFrame) -> DataFrame:
     best_first = Window.partitionBy("symbol").orderBy(F.desc("similarity"), "peer")
-    ranked = _search(routed).select("symbol", F.row_number().over(best_first).alias("position"), "peer", "similarity")
+    ranked = found.select("symbol", F.row_number().over(best_first).alias("position"), "peer", "similarity")
     return ranked.where(F.col("position") <= N_PEERS)
 
 
-def _cluster(vectors: DataFrame, n_symbols: int, cell_size: int) -> CellIndex:
-    """A few passes of spherical k-means over all vectors. The centres never exceed BLOCK_CELLS numbers."""
-    days = day_axis(vectors, min_vectors=2)
-    n_cells = max(min(n_symbols // cell_size, 2 * math.isqrt(n_symbols), BLOCK_CELLS // max(len(days), 1_000)), 1)
-    sums = to_dense(vectors.orderBy("ticket").limit(n_cells).toArrow(), days)
+def _cluster(vectors: DataFrame, days: np.ndarray, n_regions: int) -> tuple[Groups, Groups]:
+    """A few passes of k-means over all vectors from random ones: the centres to route by, and the regions they make."""
+    seeds = to_dense(vectors.orderBy("ticket").limit(n_regions).toArrow(), days)
+    regions = Groups.of(seeds, np.arange(len(seeds)), len(seeds))
     for _ in range(CLUSTERING_PASSES):
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), np.finfo(float).tiny)
-
-        def sums_and_sizes(block: np.ndarray, centres: np.ndarray = centres) -> np.ndarray:
-            membership = (block @ centres.T).argmax(axis=1) == np.arange(n_cells)[:, None]
-            return np.column_stack([membership @ block, membership.sum(axis=1)])
-
-        totals = sum_over_blocks(vectors, days, sums_and_sizes)
-        sums, sizes = totals[:, :-1], np.rint(totals[:, -1])
-    return CellIndex(days, centres, sizes, np.maximum(np.ceil(sizes / (4 * cell_size)), 1).astype(np.int64))
-
-
-def _needed_depth(vectors: DataFrame, index: CellIndex, n_symbols: int, cell_size: int) -> float:
-    """Try search depths on the pilots, all in one pass, and return the least that comes close to the exact search."""
-    depths = [*cell_size * 1.5 ** np.arange(math.log(n_symbols / cell_size, 1.5)), 2.0 * n_symbols]
-    pilots = vectors.orderBy(F.desc("ticket")).limit(N_PILOTS).toArrow()
-
-    def best_per_depth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pilot_matrix = to_dense(pilots, index.days)
-        cell_depths = index.depths(pilot_matrix)
-        best = np.full((len(depths), pilots.num_rows, N_PEERS), -np.inf)
-        for block, matrix in dense_blocks(batches, index.days):
-            cells, shards = index.locate(matrix, block["ticket"].to_numpy())
-            met_after = cell_depths[:, cells] + shards * index.shard_sizes[cells]
-            similarity = _without_self(pilot_matrix @ matrix.T, pilots["symbol"], block["symbol"])
-            for level, depth in enumerate(depths):
-                pool = np.hstack([best[level], np.where(met_after < depth, similarity, -np.inf)])
-                best[level] = np.partition(pool, -N_PEERS, axis=1)[:, -N_PEERS:]
-        yield pa.record_batch({"trial": np.arange(best.size) // N_PEERS, "similarity": best.ravel()})
-
-    position = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("similarity")))
-    trials = vectors.mapInArrow(best_per_depth, "trial long, similarity double").withColumn("position", position)
-    # Five rows per pilot and depth, however many symbols there are.
-    results = trials.where(F.col("position") <= N_PEERS).toArrow()
-    results = results.sort_by([("trial", "ascending"), ("position", "ascending")])
-    found = results["similarity"].to_numpy().reshape(len(depths), -1)
-    return depths[((found >= found[-1] - NEAR_MISS).mean(axis=1) >= WANTED_SHARE).argmax()]
-
-
-def _route(vectors: DataFrame, index: CellIndex, depth: float) -> DataFrame:
-    """Add each symbol's own `shard` and the shards that it has `searched`, numbered across all cells."""
-    first_shard = np.cumsum(index.n_shards) - index.n_shards
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, matrix in dense_blocks(batches, index.days):
-            cells, shards = index.locate(matrix, block["ticket"].to_numpy())
-            reach = np.clip(np.ceil((depth - index.depths(matrix)) / index.shard_sizes), 0, index.n_shards).astype(int)
-            searched = [[first_shard[c] + shard for c in row.nonzero()[0] for shard in range(row[c])] for row in reach]
-            routed = block.append_column("shard", pa.array(first_shard[cells] + shards))
-            yield routed.append_column("searched", pa.array(searched, pa.list_(pa.int64())))
-
-    schema = "symbol string, days array<int>, weights array<double>, ticket long, shard long, searched array<long>"
-    return vectors.mapInArrow(route, schema)
-
-
-def _search(routed: DataFrame) -> DataFrame:
-    """Each symbol's best peers in every shard that it searches. A popular shard is copied to several tiles."""
-    queries = routed.select("symbol", "days", "weights", F.explode("searched").alias("shard"))
-    n_copies = F.ceil(F.count("*") / QUERIES_PER_TILE).alias("n_copies")
-    demand = materialize(queries.groupBy("shard").agg(n_copies), "demand")
-    asking = queries.join(demand, "shard").withColumn("copy", F.pmod(F.xxhash64("symbol", "shard"), "n_copies"))
-    members = routed.join(demand, "shard").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
-    columns = [F.concat_ws("/", "shard", "copy").alias("tile"), "symbol", "days", "weights"]
-    return (
-        asking.select(*columns, F.lit(False).alias("is_member"))
-        .unionByName(members.select(*columns, F.lit(True).alias("is_member")))
-        .repartition(shuffle_partitions(routed.sparkSession), "tile")
-        .groupBy("tile")
-        .applyInArrow(_best_in_tile, "symbol string, peer string, similarity double")
+        routing, regions = regions, Groups(sum_over_blocks(vectors, days, regions.regrouped))
+    return routing, regions
+
+
+def _search(queries: DataFrame, members: DataFrame, cell_size: int, deviations: float) -> DataFrame:
+    """Each query's best peers among the members whose `home` is its `part`."""
+    demand = Lookup(queries.groupBy("part").agg(F.ceil(F.count("*") / QUERIES_PER_TILE).alias("copies")), ["part"])
+    asking = demand.joined_to(queries, "symbol").withColumn("copy", F.pmod(F.xxhash64("symbol", "part"), "copies"))
+    offered = demand.joined_to(members.withColumnRenamed("home", "part"), "symbol", "inner")
+    offered = offered.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    columns = ["part", "copy", "symbol", "days", "weights"]
+    tiles = (
+        asking.select(*columns, "fifth_best")
+        .unionByName(offered.select(*columns), allowMissingColumns=True)
+        .repartition(shuffle_partitions(members.sparkSession), "part", "copy")
+        .groupBy("part", "copy")
     )
+    return materialize(tiles.applyInArrow(lambda tile: _best_in_tile(tile, cell_size, deviations), FOUND), "peers")
 
 
-def _best_in_tile(tile: pa.Table) -> pa.Table:
-    members, queries = tile.filter(tile["is_member"]).sort_by("symbol"), tile.filter(pc.invert(tile["is_member"]))
-    # Rounding makes equal histories tie exactly, and the first maximum is then the first peer by name.
-    similarity = _without_self(np.round(_products(queries, members), 12), queries["symbol"], members["symbol"])
-
-    rows = np.arange(queries.num_rows)
-    peers = np.empty((min(N_PEERS, members.num_rows), len(rows)), np.int64)
-    values = np.empty(peers.shape)
-    for place in range(len(peers)):
-        peers[place] = similarity.argmax(axis=1)
-        values[place] = similarity[rows, peers[place]]
-        similarity[rows, peers[place]] = -np.inf
-    found = np.isfinite(values)
-    return pa.table(
-        {
-            "symbol": queries["symbol"].take(found.nonzero()[1]),
-            "peer": members["symbol"].take(peers[found]),
-            "similarity": values[found],
-        }
-    )
+def _cells(matrix: np.ndarray, cell_size: int) -> np.ndarray:
+    """A cell for each row, by k-means. Crowded clusters are cut up, so that no cell has over twice the size."""
+    seeds = np.random.default_rng(0).choice(matrix, math.ceil(len(matrix) / cell_size), replace=False)
+    clusters = Groups.of(seeds, np.arange(len(seeds)), len(seeds))
+    for _ in range(CLUSTERING_PASSES):
+        clusters = Groups(clusters.regrouped(matrix))
+    labels = clusters.nearest(matrix)
+    n_before = np.cumsum(labels == np.arange(len(seeds))[:, None], axis=1)[labels, np.arange(len(labels))] - 1
+    return np.unique(labels + len(seeds) * (n_before // (2 * cell_size)), return_inverse=True)[1]
 
 
-def _products(queries: pa.Table, members: pa.Table) -> np.ndarray:
-    """All inner products, summed over stretches of days. Few histories are long, so early stretches have few rows."""
+def _best_in_tile(tile: pa.Table, cell_size: int, deviations: float) -> pa.Table:
+    members = tile.filter(tile["fifth_best"].is_null()).sort_by("symbol")
+    queries = tile.filter(tile["fifth_best"].is_valid())
     days = np.sort(pc.unique(pc.list_flatten(members["days"])).to_numpy())
-    products = np.zeros((queries.num_rows, members.num_rows))
-    for start in range(0, len(days), DAYS_PER_PRODUCT):
-        asking, offered = (to_dense(side, days[start : start + DAYS_PER_PRODUCT]) for side in (queries, members))
-        active = asking.any(axis=1)
-        products[active] += asking[active] @ offered.T
-    return products
-
-
-def _without_self(similarity: np.ndarray, row_symbols: pa.Array, column_symbols: pa.Array) -> np.ndarray:
-    column = pc.index_in(row_symbols, value_set=column_symbols).fill_null(-1).to_numpy()
-    similarity[column >= 0, column[column >= 0]] = -np.inf
-    return similarity
+    offered, asking = to_dense(members, days), to_dense(queries, days)
+    own_rows = pc.index_in(queries["symbol"], value_set=members["symbol"]).fill_null(-1).to_numpy()
+    labels = _cells(offered, cell_size)
+    cells = Groups.of(offered, labels, labels.max() + 1)
+    plausible, nearest = cells.best_plausible(asking, deviations), cells.nearest(asking)
+
+    best, peers = np.full((len(asking), N_PEERS), -np.inf), np.zeros((len(asking), N_PEERS), np.int64)
+    compared = np.zeros_like(peers)
+    # The nearest cell comes first, since it raises the bar for all others.
+    for is_first_round in (True, False):
+        for cell in range(len(cells.totals)):
+            bar = np.maximum(best[:, -1], queries["fifth_best"].to_numpy()) + NEAR_MISS
+            who = np.flatnonzero(((nearest == cell) == is_first_round) & (plausible[:, cell] > bar))
+            rows = np.flatnonzero(labels == cell)
+            # Rounding makes equal histories tie exactly.
+            met = np.where(own_rows[who, None] == rows, -np.inf, np.round(asking[who] @ offered[rows].T, 12))
+            pool, names = np.hstack([best[who], met]), np.hstack([peers[who], np.broadcast_to(rows, met.shape)])
+            top = np.lexsort((names, -pool))[:, :N_PEERS]
+            best[who], peers[who] = np.take_along_axis(pool, top, 1), np.take_along_axis(names, top, 1)
+            compared[who, 0] += len(rows)
+    found = np.isfinite(best)
+    symbols, names = queries["symbol"].take(found.nonzero()[0]), members["symbol"].take(peers[found])
+    return pa.table({"symbol": symbols, "peer": names, "similarity": best[found], "compared": compared[found]})
 
 
 def similar_symbols_approx(spark: SparkSession, data_dir: str) -> DataFrame:
