@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from quotemill.session import shuffle_partitions
 
 SEGMENTS_PER_PARTITION = 8
-MAX_SEGMENTS = 10_000
 SAMPLE_PER_SEGMENT = 200
 # A key is hot if it has more rows than a segment would have, and more than this many.
 MIN_HOT_ROWS = 2_000
@@ -87,7 +86,7 @@ def with_preceding(
     leading = (
         segmented.groupBy(*keys, SEGMENT)
         .agg(aggregate("_value").alias("_value"))
-        # At most MAX_SEGMENTS rows per key go through this window.
+        # Only one row per key and segment goes through this window.
         .withColumns({"_value": aggregate("_value").over(_earlier(keys, [SEGMENT])), "_own": F.lit(False)})
         .where(F.col("_value").isNotNull())
     )
@@ -119,7 +118,7 @@ def _cut_if_hot(
     """
     n_rows, largest = key_sizes(rows, keys)
     wanted = SEGMENTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    n_segments = max(min(wanted, MAX_SEGMENTS, n_rows // min_rows), 1)
+    n_segments = max(min(wanted, n_rows // min_rows), 1)
     if not n_rows or (keys and largest <= max(n_rows // n_segments, MIN_HOT_ROWS)):
         return None
 
@@ -129,11 +128,10 @@ def _cut_if_hot(
     sample = rows.select(sort_key.alias("key")).sample(sample_size / n_rows, seed=0)
     step = max(sample_size // n_segments + 1, 10 * lookback)
 
-    def is_cut(_: Column, index: Column) -> Column:
-        return (index > 0) & (index % step).isin(0, step - lookback)
-
-    chosen = F.filter(F.sort_array(F.collect_list("key")), is_cut)
-    n_cuts, text = sample.agg(F.size(chosen), F.to_json(chosen)).first()
+    # The sample has a fixed size per task of the cluster. It is sorted on disk if need be, and only the cuts are kept.
+    in_order = sample.repartition(1).sortWithinPartitions("key").withColumn("index", F.monotonically_increasing_id())
+    chosen = in_order.where((F.col("index") > 0) & (F.col("index") % step).isin(0, step - lookback))
+    n_cuts, text = chosen.agg(F.count("*"), F.to_json(F.sort_array(F.collect_list("key")))).first()
     cuts = F.from_json(F.lit(text), T.ArrayType(sample.schema["key"].dataType))
 
     # A binary search with one projection per step, which Spark compiles; a lambda would be interpreted.
