@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotemill.functions.json_text import parse_json, top_level_fields
+from quotemill.functions.json_text import has_strict_strings, is_single_value, parse_json, top_level_fields
 from quotemill.functions.numbers import finite_or_null
 from quotemill.schemas import STRING, schema_of
 
@@ -46,20 +46,32 @@ def with_numbers_quoted(body: Column) -> Column:
     return F.regexp_replace(body, BARE_NUMBER_FIELD, '$1"$2"')
 
 
-def daily_series(body: Column) -> Column:
-    """The payload's map from date text to raw quote; null if the series is missing or no object.
+def regular_series(body: Column) -> Column:
+    """The entries of date text and raw quote, if the body is strict JSON and all its quotes are objects; else null.
 
-    One quote that is not an object makes Spark give up the whole map. Only such payloads are parsed a second
-    time, quote by quote. Repeated date keys stay in the map; see `last_entries`.
+    This takes two runs of a parser. Repeated date keys stay; see `last_entries`.
     """
-    texts = parse_json(body, PAYLOAD_WITH_TEXT_QUOTES)[SERIES_KEY]
-    one_by_one = F.transform_values(texts, lambda _, text: parse_json(text, RAW_QUOTE))
-    return F.coalesce(parse_json(body, PAYLOAD)[SERIES_KEY], one_by_one)
+    is_strict = has_strict_strings(body) & is_single_value(body)
+    return F.map_entries(parse_json(F.when(is_strict, body), PAYLOAD)[SERIES_KEY])
 
 
-def last_entries(series: Column) -> Column:
-    """The entries of a parsed map, keeping only the last of a repeated key."""
-    entries, keys = F.map_entries(series), F.map_keys(series)
+def irregular_series(body: Column) -> Column:
+    """As `regular_series`, quote by quote, for a valid payload. A quote that is no object has no fields."""
+
+    def as_texts(text: Column) -> Column:
+        return F.map_entries(parse_json(text, PAYLOAD_WITH_TEXT_QUOTES)[SERIES_KEY])
+
+    def typed(entry: Column, masked: Column) -> Column:
+        quote = parse_json(F.when(masked.value.contains('"'), entry.value), RAW_QUOTE)
+        return F.struct(entry.key.alias("key"), quote.alias("value"))
+
+    # As text, an object looks like a string that holds one. With its escapes masked, the string has no quotes left.
+    return F.zip_with(as_texts(body), as_texts(F.regexp_replace(body, r"\\.", "_")), typed)
+
+
+def last_entries(entries: Column) -> Column:
+    """The entries of a series, keeping only the last of a repeated key."""
+    keys = entries["key"]
     # The sort is stable, so an entry is the last of its key exactly when the next one has another key.
     by_key = F.array_sort(entries, lambda a, b: F.when(a.key < b.key, -1).when(a.key > b.key, 1).otherwise(0))
 

@@ -30,8 +30,12 @@ def flatten_payloads(rows: DataFrame) -> DataFrame:
     carried = [name for name in rows.columns if name != "body"]
     body, has_key, series = F.col("body"), F.col("_has_key"), F.col("_series")
     status = F.when(has_key.isNull(), "not_json").when(series.isNull(), "no_series").otherwise("ok")
-    parsed = with_computed_once(rows, _has_key=payloads.has_series_key(body))
-    parsed = with_computed_once(parsed, _series=F.when(has_key, payloads.daily_series(body)))
+    # Only a body that is not regular is parsed any further.
+    regular = F.col("_regular")
+    parsed = with_computed_once(rows, _regular=payloads.regular_series(body))
+    parsed = parsed.withColumn("body", F.when(regular.isNull(), body))
+    parsed = with_computed_once(parsed, _has_key=regular.isNotNull() | payloads.has_series_key(body))
+    parsed = with_computed_once(parsed, _series=F.coalesce(regular, F.when(has_key, payloads.irregular_series(body))))
     entries = parsed.select(*carried, status.alias("status"), payloads.last_entries(series).alias("_entries"))
     quotes = entries.select(*carried, "status", F.inline_outer("_entries").alias("date_key", "_quote"))
 
@@ -51,16 +55,18 @@ def flatten_payloads(rows: DataFrame) -> DataFrame:
     )
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, time_text: str | None = None) -> DataFrame:
     """Add `symbol`, `price`, `tick_timestamp` and `ok` from the bytes in `value`, for a batch or a stream.
 
-    An unreadable field is null and the others survive. `ok` is true when all three are there.
+    An unreadable field is null and the others survive. `ok` is true when all three are there. With `time_text`,
+    a column of that name has the time as it was sent.
     """
     typed = with_computed_once(
         messages.withColumn("_fields", message_fields(F.col("value"))),
         symbol=F.col("_fields.symbol"),
         price=finite_or_null("_fields.price"),
         tick_timestamp=parse_time(F.col("_fields.timestamp")),
+        **({time_text: F.col("_fields.timestamp")} if time_text else {}),
     )
     complete = F.isnotnull("symbol") & F.isnotnull("price") & F.isnotnull("tick_timestamp")
     return typed.withColumn("ok", complete).drop("_fields")

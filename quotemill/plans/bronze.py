@@ -10,7 +10,7 @@ from quotemill.functions.payloads import FILE_ENDING, symbol_of, with_numbers_qu
 from quotemill.operators.parsing import flatten_payloads
 from quotemill.schemas import QUOTES
 from quotemill.sources.datasets import LayerReport, log_preview, read_dataset, read_table, replace_dataset, saved
-from quotemill.workspace import cached, new_folder
+from quotemill.workspace import materialize, new_folder, temporary_folders
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,8 @@ def build_bronze(landed: DataFrame, bronze_path: str, quarantine_path: str, stri
 
     In strict mode any bad file or quote fails the job and leaves the old dataset as it is.
     """
-    with cached(flatten_files(landed)) as flattened:
+    with temporary_folders(landed.sparkSession):
+        flattened = materialize(flatten_files(landed), "flattened-files")
         n_problems = replace_dataset(problems(flattened, "file_name"), quarantine_path)
         if strict and n_problems:
             raise BadInputError(f"{n_problems} files or quotes are bad; see {quarantine_path}.")

@@ -9,7 +9,7 @@ from quotemill.functions.numbers import finite_or_null
 from quotemill.functions.times import utc_day
 from quotemill.operators.skew import greatest_per_key
 from quotemill.schemas import PRICES, QUOTE_KEY, QUOTES, TIMESTAMP
-from quotemill.sources.datasets import LayerReport, log_preview, read_dataset, read_table, replace_dataset
+from quotemill.sources.datasets import LayerReport, counted, log_preview, read_dataset, read_table, replace_dataset
 from quotemill.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,10 @@ def refused_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 def build_silver(bronze: DataFrame, silver_path: str, quarantine_path: str) -> LayerReport:
     """Replace the silver dataset and its quarantine. Kept rows and quarantined copies add up to the input."""
-    n_read, n_kept = bronze.count(), replace_dataset(to_silver(bronze), silver_path)
+    observed, read = counted(bronze)
+    n_kept = replace_dataset(to_silver(observed), silver_path)
+    # Spark drops the observation from a plan that turns out to yield no rows.
+    n_read = read.get["rows"] if n_kept else bronze.count()
     silver = read_dataset(bronze.sparkSession, silver_path, QUOTES)
     # When every row was kept, the constant filter spares the comparison.
     replace_dataset(refused_rows(bronze, silver).where(F.lit(n_kept < n_read)), quarantine_path)
