@@ -8,8 +8,10 @@ from quotemill.analytics import correlation, factors, market, peers, risk, serie
 from quotemill.learning import anomalies, forecasts, per_symbol, segments
 from quotemill.plans import bronze, catch_up, daily_run, export, gold, ingest, models, revisions, silver, warehouse
 from quotemill.quality import incoming, reconciliation, stored
-from quotemill.streaming import archive, boards, busiest, matching, per_tick, quotes, sessions, sliding
-from quotemill.ticks import backfill, daily, feed, intraday, sketches
+from quotemill.streaming import archive, boards, busiest, late, matching, per_tick, quotes, sessions, sliding, ticker
+from quotemill.streaming.intraday_mart import stream_intraday_mart
+from quotemill.streaming.upkeep import table_compaction
+from quotemill.ticks import backfill, charts, daily, feed, intraday, sketches
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -40,6 +42,7 @@ QUERIES: dict[str, Query] = {
         gold.gold_preview,
         warehouse.warehouse_high_water_marks,
         models.warehouse_fact,
+        models.mart_dashboard_refresh,
         reconciliation.layer_counts,
         incoming.bronze_column_profile,
         incoming.bronze_duplicate_keys,
@@ -85,7 +88,7 @@ QUERIES: dict[str, Query] = {
         intraday.tick_bad_prints,
         sketches.tick_price_quantiles_approx,
         sketches.feed_distinct_counts_approx,
-        intraday.tick_chart_downsample,
+        charts.tick_chart_downsample,
         sliding.stream_sliding_avg,
         sliding.stream_sliding_avg_restarts,
         sliding.stream_live_append_log,
@@ -100,6 +103,11 @@ QUERIES: dict[str, Query] = {
         quotes.stream_quote_ingest,
         quotes.stream_corrections_merge,
         busiest.stream_busiest_symbols_approx,
+        late.stream_late_ticks,
+        sliding.late_window_repair,
+        ticker.stream_console_ticker,
+        stream_intraday_mart,
+        table_compaction,
         forecasts.next_day_direction_model,
         forecasts.volatility_forecast_model,
         per_symbol.volume_models_per_symbol,

@@ -20,14 +20,17 @@ from quotemill.plans.gold import GOLD_TABLE, restate_gold
 from quotemill.schemas import GOLD, INPUT_TABLES
 from quotemill.session import build_session
 from quotemill.sources.datasets import read_dataset, stream_dataset, superseded_snapshots
-from quotemill.sources.folder_table import FolderTable
+from quotemill.sources.folder_table import FolderTable, is_table
 from quotemill.sources.jdbc import Database, JdbcTable
 from quotemill.sources.landing import read_landing_folder
 from quotemill.sources.tables import Table, TableSpec
 from quotemill.sources.topics import FolderTopic, KafkaTopic, Topic
-from quotemill.streaming import archive, boards, busiest, matching, per_tick, quotes, sessions, sliding
+from quotemill.streaming import archive, boards, busiest, late, matching, per_tick, quotes, sessions, sliding, ticker
+from quotemill.streaming.intraday_mart import INTRADAY_MART, start_intraday_mart
 from quotemill.streaming.runtime import DEAD_LETTERS, StreamRun, start_dead_letters, wait_for
+from quotemill.streaming.upkeep import compact_table
 from quotemill.ticks import backfill, feed
+from quotemill.ticks.selection import is_complete
 from quotemill.workspace import temporary_folders
 
 log = logging.getLogger(__name__)
@@ -39,14 +42,15 @@ Command = Callable[[SparkSession, Arguments], None]
 
 # Tick streams that need nothing but an output table, which may be a folder or lie in a database.
 TABLE_STREAMS = {
-    "sliding-means": (sliding.start_sliding_means, sliding.LIVE_MEANS),
+    "recent-means": (per_tick.start_recent_means, per_tick.RECENT_MEANS),
+    "late-ticks": (late.start_late_ticks, late.LATE_TICKS),
     "sliding-log": (sliding.start_sliding_log, sliding.LIVE_LOG),
     "minute-bars": (boards.start_minute_bars, boards.BARS),
     "quote-board": (boards.start_quote_board, boards.QUOTE_BOARD),
     "feed-health": (boards.start_feed_health, boards.FEED_HEALTH),
     "tick-vs-mean": (matching.start_matching, matching.MATCHES),
 }
-OTHER_STREAMS = ("recent-means", "alerts", "archive", "sessions", "busiest")
+OTHER_STREAMS = ("sliding-means", "ticker", "alerts", "intraday-mart", "archive", "sessions", "busiest")
 QUOTE_STREAMS = {
     "quote_responses": (quotes.start_quote_ingest, quotes.INGESTED_QUOTES, quotes.RESPONSE_QUARANTINE),
     "price_corrections": (quotes.start_corrections, quotes.CORRECTED_QUOTES, quotes.CORRECTION_QUARANTINE),
@@ -129,6 +133,13 @@ def refill(spark: SparkSession, args: Arguments) -> None:
     backfill.backfill_live_table(_input(spark, args, "price_ticks"), _output(spark, args, sliding.LIVE_MEANS))
 
 
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Recompute, from stored ticks, only the live table's windows from which the watermark dropped some."""
+    ticks = _input(spark, args, "price_ticks").where(is_complete())
+    dropped = FolderTable(spark, args.late_ticks, late.LATE_TICKS).read()
+    late.repair_windows(_output(spark, args, sliding.LIVE_MEANS), dropped, ticks)
+
+
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run one of the streams on the tick topic."""
     run = StreamRun(args.checkpoint, live=not args.once)
@@ -154,25 +165,32 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Fold the upserts of a warehouse folder into its partitions, so that reading it is a plain scan again."""
-    FolderTable(spark, args.path, GOLD_TABLE).compact()
+    """Fold the upserts of any folder table into its partitions and merge its small files."""
+    compact_table(spark, args.path)
 
 
 def unused(spark: SparkSession, args: Arguments) -> None:
     """Print the folders of a table or dataset that its current version no longer needs."""
-    for folder in FolderTable(spark, args.path, GOLD_TABLE).unused_folders() + superseded_snapshots(spark, args.path):
+    of_table = FolderTable.open(spark, args.path).unused_folders() if is_table(spark, args.path) else []
+    for folder in of_table + superseded_snapshots(spark, args.path):
         print(folder)
 
 
 def _start_tick_stream(messages: DataFrame, run: StreamRun, args: Arguments) -> StreamingQuery:
     spark = messages.sparkSession
     match args.job:
-        case "recent-means":
-            output = _output(spark, args, per_tick.RECENT_MEANS)
-            return per_tick.start_recent_means(messages, output, run, args.console_lines)
+        case "sliding-means":
+            dropped = FolderTable(spark, args.late_ticks, late.LATE_TICKS) if args.late_ticks else None
+            return sliding.start_sliding_means(messages, _output(spark, args, sliding.LIVE_MEANS), run, dropped)
+        case "ticker":
+            printer = ticker.to_text_log(args.text_log) if args.text_log else ticker.to_console
+            return ticker.start_ticker(messages, _output(spark, args, ticker.TICKER_LINES), run, printer)
+        case "alerts" | "intraday-mart" if not args.warehouse:
+            raise QuotemillError(f"The stream {args.job} needs --warehouse for the stored closes.")
+        case "intraday-mart":
+            stored, output = _warehouse(spark, args).read(), _output(spark, args, INTRADAY_MART)
+            return start_intraday_mart(messages, stored, output, run)
         case "alerts":
-            if not args.warehouse:
-                raise QuotemillError("Alerts need --warehouse for the last closes.")
             stored, output = _warehouse(spark, args).read(), _output(spark, args, per_tick.ALERTS)
             return per_tick.start_price_alerts(messages, stored, output, run)
         case "archive":
@@ -268,12 +286,14 @@ def build_parser() -> argparse.ArgumentParser:
     add(restate, "input", "lake", "warehouse")
     add(publish, "input", "topic")
     add(refill, "input", "output")
+    add(repair, "input", "output").add_argument("--late-ticks", required=True, help="folder of the late-tick table")
 
     options = add(stream, "topic", "output", "checkpoint", "rejects")
     options.add_argument("job", choices=(*TABLE_STREAMS, *OTHER_STREAMS))
     options.add_argument("--start", choices=("latest", "earliest"), default="latest", help="where a new stream begins")
-    options.add_argument("--warehouse", help="for alerts: the table with the last closes")
-    options.add_argument("--console-lines", type=int, default=0, help="for recent-means: ticker lines shown per batch")
+    options.add_argument("--warehouse", help="for alerts and intraday-mart: the table with the stored closes")
+    options.add_argument("--late-ticks", help="for sliding-means: folder of a table that keeps the dropped ticks")
+    options.add_argument("--text-log", help="for ticker: folder that takes the lines instead of the console")
 
     add(follow, "input", "output", "checkpoint", "rejects").add_argument("kind", choices=QUOTE_STREAMS)
 
@@ -283,7 +303,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     options.add_argument("--save", help="new folder to which the result is written as Parquet")
 
-    add(compact).add_argument("path", help="folder of the warehouse table")
+    add(compact).add_argument("path", help="folder of the table")
     add(unused).add_argument("path", help="folder of the table or dataset")
     return parser
 

@@ -58,6 +58,6 @@ def parse_time(text: Column) -> Column:
     return F.when(without_zone, F.concat(text, F.lit("Z"))).when(with_zone, text).try_cast("timestamp")
 
 
-def ticker_line(time: str, symbol: str, price: str, n_ticks: str, mean: str) -> Column:
+def ticker_line(time_text: Column, symbol: str, price: str, n_ticks: str, mean: str) -> Column:
     """The line that a console shows for a tick and its rolling mean."""
-    return F.format_string(TICKER_LINE, iso_text(time), symbol, price, n_ticks, mean)
+    return F.format_string(TICKER_LINE, time_text, symbol, price, n_ticks, mean)

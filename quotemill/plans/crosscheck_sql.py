@@ -192,6 +192,11 @@ WHERE o.symbol IS NULL OR NOT ({SAME_VALUES})"""
 
 MART_SQL = f"SELECT {MART_COLUMNS} FROM {WAREHOUSE}"
 
+LATEST_MART_ROWS_SQL = f"""
+SELECT symbol, (SELECT count(*) FROM stored_prices s WHERE s.symbol = m.symbol) AS rows_before,
+    count(*) OVER (PARTITION BY symbol) AS rows_after, * EXCLUDE (symbol)
+FROM (SELECT {MART_COLUMNS} FROM ({INCREMENTAL_LOAD_SQL})) m QUALIFY date = max(date) OVER (PARTITION BY symbol)"""
+
 MODEL_TESTS_SQL = f"""
 WITH stored AS {STORED},
 tests(test, column_name, failures) AS (

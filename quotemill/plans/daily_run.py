@@ -20,7 +20,7 @@ from quotemill.sources import files
 from quotemill.sources.datasets import LayerReport, read_dataset, read_table
 from quotemill.sources.landing import read_landing_folder
 from quotemill.sources.tables import Table
-from quotemill.workspace import new_folder
+from quotemill.workspace import new_database, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +75,7 @@ class DailyRun:
     """One run of all stages, in order, which stops at the first that keeps failing.
 
     A finished stage is noted under `run_id`, so executing the same run again resumes after the last one.
+    The models of a folder warehouse are published in the catalog's `database`, by default the current one.
     """
 
     lake: Lake
@@ -82,6 +83,7 @@ class DailyRun:
     run_id: str
     strict: bool = False
     retry_delay_seconds: float = 0.0
+    database: str | None = None
 
     def execute(self, landed: DataFrame) -> RunResult:
         """Take rows of `file_name` and `body` through all stages. Raises the error of a stage that keeps failing."""
@@ -94,13 +96,13 @@ class DailyRun:
         }
         counts = {name: self._run_once(name, stage) for name, stage in writing_stages.items()}
 
-        # Views live in the session and tests judge the table as it is now, so a resumed run repeats these two.
-        self._with_retries("models", lambda: publish_models(spark, self.warehouse))
+        # The catalog may be a new one and tests judge the table as it is now, so a resumed run repeats these two.
+        self._with_retries("models", lambda: publish_models(spark, self.warehouse, self.database))
         log.info("Stage models finished: each shows %d rows", counts["load"]["table_rows"])
-        failed = self._with_retries("tests", lambda: failed_tests(spark))
+        failed = self._with_retries("tests", lambda: failed_tests(spark, self.database))
         log.info("Stage tests finished: %d failed", len(failed))
         log.info("Run %s %s", self.run_id, "failed" if failed else "passed")
-        return RunResult(counts, failed, spark.table(MART.view))
+        return RunResult(counts, failed, spark.table(MART.view_in(self.database)))
 
     def execute_from_responses(self, responses: DataFrame, landing_folder: str) -> RunResult:
         """Land the service's responses as a first stage, then take the whole landing folder through the others."""
@@ -134,5 +136,6 @@ class DailyRun:
 
 def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on the landed files against the stored history and return the mart."""
-    run = DailyRun(Lake(spark, new_folder(spark, "lake")), open_warehouse(spark, data_dir), run_id="daily")
+    lake, warehouse = Lake(spark, new_folder(spark, "lake")), open_warehouse(spark, data_dir)
+    run = DailyRun(lake, warehouse, run_id="daily", database=new_database(spark, "models"))
     return run.execute(read_table(spark, data_dir, "landed_files")).mart

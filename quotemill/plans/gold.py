@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.history import last_rows
-from quotemill.operators.indicators import REACH, to_gold, with_indicators
+from quotemill.operators.indicators import REACH, with_indicators
 from quotemill.operators.skew import greatest_per_key
 from quotemill.plans.silver import conform, has_key, silver_quotes, stored_quotes
 from quotemill.schemas import GOLD, QUOTE_KEY, QUOTES
@@ -22,8 +22,8 @@ GOLD_TABLE = TableSpec(GOLD, QUOTE_KEY, by_year("date"))
 
 def build_gold(spark: SparkSession, silver_path: str, gold_path: str) -> LayerReport:
     """Replace the gold dataset with the indicators of the whole silver dataset."""
-    silver = read_dataset(spark, silver_path, QUOTES)
-    report = LayerReport(silver.count(), replace_dataset(to_gold(silver), gold_path))
+    n_rows = replace_dataset(with_indicators(read_dataset(spark, silver_path, QUOTES)), gold_path)
+    report = LayerReport(n_rows, n_rows)
     log.info("Gold read %d rows and wrote %d", report.rows_read, report.rows_written)
     log_preview("Gold", read_dataset(spark, gold_path, GOLD))
     return report
@@ -32,21 +32,21 @@ def build_gold(spark: SparkSession, silver_path: str, gold_path: str) -> LayerRe
 def create_gold_table(quotes: DataFrame, path: str) -> FolderTable:
     """The initial load of a keyed gold table, from a history that is unique by symbol and date."""
     table = FolderTable(quotes.sparkSession, path, GOLD_TABLE)
-    table.upsert(to_gold(quotes))
+    table.upsert(with_indicators(quotes))
     return table
 
 
-def continue_history(stored: DataFrame, silver: DataFrame) -> DataFrame:
-    """Gold rows for the silver days after each symbol's last stored one, equal to those of a full recomputation.
-
-    Only the last REACH stored rows of a symbol matter, and tasks drop the others before the shuffle.
-    """
+def recent_history(stored: DataFrame) -> DataFrame:
+    """Each symbol's last REACH quotes, all that later indicators need. Tasks drop the others before the shuffle."""
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("date"))
-    context = (
-        stored.select(*QUOTES.names, F.row_number().over(newest_first).alias("age"))
-        .where(F.col("age") <= REACH)
-        .select(*QUOTES.names, F.lit(True).alias("is_stored"))
-    )
+    aged = stored.select(*QUOTES.names, F.row_number().over(newest_first).alias("age"))
+    return aged.where(F.col("age") <= REACH).drop("age")
+
+
+def continue_history(stored: DataFrame, silver: DataFrame) -> DataFrame:
+    """Gold rows for the silver days after each symbol's last stored one, equal to those of a full recomputation."""
+    touched = stored.join(silver.select("symbol").distinct(), "symbol", "left_semi")
+    context = recent_history(touched).withColumn("is_stored", F.lit(True))
     is_stored, mark = F.col("is_stored"), F.col("mark")
     history = (
         context.unionByName(silver.withColumn("is_stored", F.lit(False)))
@@ -73,9 +73,10 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
 def restated_rows(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     """The gold rows within reach of a correction, recomputed. `corrected` marks those that had one themselves.
 
-    Corrections are sorted in behind the stored rows that they replace, so one sort serves both steps.
+    Corrections must be unique by symbol and date. They are sorted in behind the stored rows that they replace,
+    so one sort serves both steps.
     """
-    winners = conform(latest_corrections(corrections)).select(*QUOTES.names, F.lit(True).alias("corrected"))
+    winners = conform(corrections).select(*QUOTES.names, F.lit(True).alias("corrected"))
     touched = stored.join(corrections.select("symbol").distinct(), "symbol", "left_semi")
     next_date = F.lead("date").over(Window.partitionBy("symbol").orderBy("date", "corrected"))
     history = (
@@ -91,7 +92,7 @@ def restated_rows(stored: DataFrame, corrections: DataFrame) -> DataFrame:
 def restate_gold(table: Table, corrections: DataFrame, quarantine_path: str) -> DataFrame:
     """Apply corrections to a gold table and return the restated rows. Corrections without a key are quarantined."""
     n_quarantined = replace_dataset(corrections.where(~has_key()), quarantine_path)
-    restated = materialize(restated_rows(table.read(), corrections), "restated-gold")
+    restated = materialize(restated_rows(table.read(), latest_corrections(corrections)), "restated-gold")
     n_restated = table.upsert(restated)
     log.info("Restated %d gold rows; quarantined %d corrections", n_restated, n_quarantined)
     return restated
@@ -107,7 +108,9 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first ten gold rows by symbol and date."""
-    return with_indicators(silver_quotes(spark, data_dir)).orderBy(*QUOTE_KEY).limit(PREVIEW_ROWS)
+    # Frames only look back, so these rows need no others.
+    first_rows = silver_quotes(spark, data_dir).orderBy(*QUOTE_KEY).limit(PREVIEW_ROWS)
+    return with_indicators(first_rows).orderBy(*QUOTE_KEY)
 
 
 def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The staging, fact and mart views over the warehouse, and the tests that they must pass."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.indicators import with_indicators
 from quotemill.plans.silver import stored_quotes
-from quotemill.plans.warehouse import open_warehouse
+from quotemill.plans.warehouse import incoming_gold, load_newer, open_warehouse
 from quotemill.schemas import GOLD, QUOTE_KEY
+from quotemill.session import sibling_session
+from quotemill.sources.folder_table import FolderTable
 from quotemill.sources.jdbc import JdbcTable
 from quotemill.sources.tables import Table
+from quotemill.workspace import materialize, new_database
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +36,10 @@ class Model:
         """The name under which SQL finds the model."""
         return f"{self.name}_daily_prices"
 
+    def view_in(self, database: str | None) -> str:
+        """That name within a database of the catalog, or within the current one."""
+        return f"{database}.{self.view}" if database else self.view
+
 
 # The mart's columns, in the order in which dashboards expect them.
 MART_COLUMNS = [
@@ -53,50 +61,66 @@ MART = Model("mart", MART_COLUMNS)
 MODELS = (STAGING, FACT, MART)
 
 
-def publish_models(spark: SparkSession, warehouse: Table, models: Sequence[Model] = MODELS) -> None:
-    """Create or replace the models as views of the session, and also of the database if the warehouse is in one."""
-    create_session_views(spark, warehouse.view_name(), models)
+def publish_models(
+    spark: SparkSession, warehouse: Table, database: str | None = None, models: Sequence[Model] = MODELS
+) -> None:
+    """Create or replace the models as views that outlive this run and follow later loads.
+
+    Over a folder they are views of Spark's catalog, in `database` or the current one. Over a JDBC table they are
+    views beside that table, which this session also gets under the same names.
+    """
     if isinstance(warehouse, JdbcTable):
         warehouse.replace_views({model.view: model.columns for model in models})
+        _create_views(spark, "TEMPORARY VIEW", warehouse.view_name(), models)
+        return
+    for model in models:
+        # A session view of the same name would hide the catalog's.
+        spark.catalog.dropTempView(model.view)
+    _create_views(spark, "VIEW", warehouse.view_name(), models, database)
+
+
+def _create_views(
+    spark: SparkSession, kind: str, source: str, models: Sequence[Model], database: str | None = None
+) -> None:
+    """Each view reads the one before it. They are kept as SQL text and resolved when read."""
+    for model in models:
+        view = model.view_in(database)
+        spark.sql(f"CREATE OR REPLACE {kind} {view} AS SELECT {', '.join(model.columns)} FROM {source}")
+        source = view
 
 
-def create_session_views(spark: SparkSession, warehouse_view: str, models: Sequence[Model] = MODELS) -> None:
-    """Create or replace the views in order, each over the one before it and the first over the warehouse.
+def check_models(spark: SparkSession, database: str | None = None, models: Sequence[Model] = MODELS) -> DataFrame:
+    """One report row for every declared test on the published views. A failing test is reported, not raised.
 
-    They are kept as SQL text and resolved when read, so they follow the warehouse without being rebuilt.
+    A model only passes columns on, so models with the same unique key are tested in one pass over the first of them.
     """
-    source = warehouse_view
+    by_key = defaultdict(list)
     for model in models:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {model.view} AS SELECT {', '.join(model.columns)} FROM {source}")
-        source = model.view
-
-
-def check_model(rows: DataFrame, model: Model) -> DataFrame:
-    """One report row per test of a model. All its tests share one scan."""
-    nulls = [F.count_if(F.isnull(name)).alias(f"null_{name}") for name in model.not_null]
-    per_key = rows.groupBy(*model.unique).agg(F.count("*").alias("n_rows"), *nulls)
-    tests = [("not_null", name, F.coalesce(F.sum(f"null_{name}"), F.lit(0))) for name in model.not_null]
-    if model.unique:
-        tests.append(("unique", ",".join(model.unique), F.count_if(F.col("n_rows") > 1)))
-    results = [
-        F.struct(F.lit(test).alias("test"), F.lit(column).alias("column_name"), failures.alias("failures"))
-        for test, column, failures in tests
-    ]
-    totals = per_key.agg(F.array(*results).alias("results"))
-    report = totals.select(F.lit(model.name).alias("model"), F.inline("results"))
-    return report.withColumn("passed", F.col("failures") == 0)
+        if model.not_null or model.unique:
+            by_key[tuple(model.unique)].append(model)
+    reports = [_check(spark.table(alike[0].view_in(database)), key, alike) for key, alike in by_key.items()]
+    return reduce(DataFrame.unionByName, reports)
 
 
-def check_models(spark: SparkSession, models: Sequence[Model] = MODELS) -> DataFrame:
-    """Run every declared test on the published views. A failing test is reported, not raised."""
-    tested = [model for model in models if model.not_null or model.unique]
-    return reduce(DataFrame.unionByName, [check_model(spark.table(model.view), model) for model in tested])
+def _check(rows: DataFrame, key: Sequence[str], models: Sequence[Model]) -> DataFrame:
+    filled = sorted({name for model in models for name in model.not_null})
+    nulls = [F.count_if(F.isnull(name)).alias(f"null_{name}") for name in filled]
+    per_key = rows.groupBy(*key).agg(F.count("*").alias("n_rows"), *nulls)
+    results = []
+    for model in models:
+        tests = [("not_null", name, F.coalesce(F.sum(f"null_{name}"), F.lit(0))) for name in model.not_null]
+        if key:
+            tests.append(("unique", ",".join(key), F.count_if(F.col("n_rows") > 1)))
+        results += [F.struct(F.lit(model.name), F.lit(test), F.lit(column), count) for test, column, count in tests]
+    totals = per_key.agg(F.array(*results).alias("results"))
+    report = totals.select(F.inline("results").alias("model", "test", "column_name", "failures"))
+    return report.withColumn("passed", F.col("failures") == 0)
 
 
-def failed_tests(spark: SparkSession) -> list[str]:
+def failed_tests(spark: SparkSession, database: str | None = None) -> list[str]:
     """Run the tests, log each result and name those that failed. The report has one row per declared test."""
     failed = []
-    for model, test, column, failures, passed in check_models(spark).collect():
+    for model, test, column, failures, passed in check_models(spark, database).collect():
         name = f"{test}({column}) on {model}"
         log.log(logging.INFO if passed else logging.WARNING, "Test %s: %d failures", name, failures)
         if not passed:
@@ -107,13 +131,29 @@ def failed_tests(spark: SparkSession) -> list[str]:
 def _publish_over_history(spark: SparkSession, data_dir: str) -> None:
     """Publish the models over the stored history in place. Indicators that no reader uses are never computed."""
     with_indicators(stored_quotes(spark, data_dir)).createOrReplaceTempView("stored_daily_prices")
-    create_session_views(spark, "stored_daily_prices")
+    _create_views(spark, "TEMPORARY VIEW", "stored_daily_prices", MODELS)
 
 
 def warehouse_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging, fact and mart views over the warehouse and return the mart, which dashboards read."""
-    publish_models(spark, open_warehouse(spark, data_dir))
-    return spark.table(MART.view)
+    database = new_database(spark, "models")
+    publish_models(spark, open_warehouse(spark, data_dir), database)
+    return spark.table(MART.view_in(database))
+
+
+def mart_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each symbol's latest mart row as a dashboard sees it, after another session has loaded new days."""
+    publisher, loader, database = sibling_session(spark), sibling_session(spark), new_database(spark, "models")
+    warehouse = open_warehouse(publisher, data_dir)
+    publish_models(publisher, warehouse, database)
+
+    mart = MART.view_in(database)
+    before = materialize(spark.table(mart).groupBy("symbol").agg(F.count("*").alias("rows_before")), "mart-sizes")
+    load_newer(FolderTable(loader, warehouse.path, warehouse.spec), incoming_gold(loader, data_dir))
+    latest = F.max_by(F.struct(*MART_COLUMNS[1:]), "date").alias("latest")
+    after = spark.table(mart).groupBy("symbol").agg(F.count("*").alias("rows_after"), latest)
+    both = after.join(before, "symbol", "left").fillna({"rows_before": 0})
+    return both.select("symbol", "rows_before", "rows_after", "latest.*")
 
 
 def warehouse_fact(spark: SparkSession, data_dir: str) -> DataFrame:

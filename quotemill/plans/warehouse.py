@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from quotemill.errors import BadInputError
 from quotemill.functions.numbers import nan_to_null
 from quotemill.operators.indicators import with_indicators
-from quotemill.plans.gold import create_gold_table
+from quotemill.plans.gold import create_gold_table, restated_rows
 from quotemill.plans.silver import conform, has_key, silver_quotes, stored_quotes
-from quotemill.schemas import GOLD, QUOTE_KEY, QUOTES
+from quotemill.schemas import GOLD, QUOTE_KEY, QUOTE_VALUES, QUOTES
 from quotemill.sources.datasets import read_table, read_tables, saved
 from quotemill.sources.folder_table import FolderTable
 from quotemill.sources.tables import Table, TableSpec, by_year
@@ -53,48 +53,59 @@ def newer_rows(incoming: DataFrame, marks: DataFrame) -> DataFrame:
     return incoming.join(marks, "symbol", "left").where(is_after_mark()).drop("max_date")
 
 
+def require_unique_keys(delta: DataFrame) -> int:
+    """The number of rows. Raises BadInputError if a key is null or repeated."""
+    is_bad = (F.col("count") > 1) | ~has_key()
+    n_keys, n_bad = delta.groupBy(*QUOTE_KEY).count().agg(F.count("*"), F.count_if(is_bad)).first()
+    if n_bad:
+        raise BadInputError(f"{n_bad} keys are null or repeated; nothing was written.")
+    return n_keys
+
+
 def write_checked(table: Table, delta: DataFrame, all_new: bool = False) -> int:
     """Upsert `delta` with NaN as null, after making sure that no key is null or repeated. Returns its size.
 
     `delta` is read twice, so it should be stored or cached. If it is empty, nothing is written.
     """
-    is_bad = (F.col("count") > 1) | ~has_key()
-    n_keys, n_bad = delta.groupBy(*QUOTE_KEY).count().agg(F.count("*"), F.count_if(is_bad)).first()
-    if n_bad:
-        raise BadInputError(f"{n_bad} keys are null or repeated; nothing was written.")
+    n_keys = require_unique_keys(delta)
     doubles = {name: nan_to_null(name) for name, kind in delta.dtypes if kind == "double"}
     return table.upsert(delta.withColumns(doubles), all_new=all_new) if n_keys else 0
 
 
 def load_newer(table: Table, gold: DataFrame) -> LoadReport:
     """Load the gold rows that are newer than their symbol's mark. Stored rows never change."""
-    marks = table.maximum("date", per="symbol").withColumnRenamed("date", "max_date")
-    with cached(newer_rows(gold, marks)) as new_rows:
-        loaded = write_checked(table, new_rows, all_new=True)
-    return _report(table, loaded, gold.count() - loaded)
+    with cached(table.maximum("date", per="symbol").withColumnRenamed("date", "max_date")) as marks:
+        n_stored = marks.agg(F.sum("n_rows")).first()[0] or 0
+        with cached(newer_rows(gold, marks.drop("n_rows"))) as new_rows:
+            loaded = write_checked(table, new_rows, all_new=True)
+    return _report(loaded, gold.count() - loaded, n_stored + loaded)
 
 
 def merge_all(table: Table, gold: DataFrame) -> LoadReport:
     """Write every gold row, replacing the stored row of the same symbol and date."""
-    return _report(table, write_checked(table, gold), 0)
+    return _report(write_checked(table, gold), 0, table.count())
 
 
-def with_action(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add `action` and the stored `old_close`: "insert" if absent, "update" if any value differs, else "none"."""
-    values = [name for name in incoming.columns if name not in QUOTE_KEY]
-    old = F.col("old")
-    action = F.when(old.isNull(), "insert").when(old != F.struct(*values), "update").otherwise("none")
-    matched = incoming.join(conform(stored).select(*QUOTE_KEY, F.struct(*values).alias("old")), QUOTE_KEY, "left")
+def with_action(quotes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add `action` and the stored `old_close`: "insert" if absent, "update" if a quote value differs, else "none"."""
+    old, values = F.col("old"), F.struct(*QUOTE_VALUES)
+    action = F.when(old.isNull(), "insert").when(old != values, "update").otherwise("none")
+    matched = quotes.join(conform(stored).select(*QUOTE_KEY, values.alias("old")), QUOTE_KEY, "left")
     return matched.withColumns({"action": action, "old_close": old["close"]}).drop("old")
 
 
 def load_changed(table: Table, incoming: DataFrame) -> DataFrame:
-    """Merge the incoming rows that the table lacks or holds differently, however old, and return them."""
+    """Merge the incoming quotes that the table lacks or holds differently, however old, and return them.
+
+    Incoming indicators are ignored, as they know only the days of their own fetch. In a gold table, every row that
+    a change reaches is recomputed over the stored history.
+    """
     action, counts = F.col("action"), Observation()
     tallies = [F.count_if(action == name).alias(name) for name in ("insert", "update", "none")]
-    compared = with_action(incoming, table.read()).observe(counts, *tallies)
+    compared = with_action(conform(incoming.select(*QUOTES.names)), table.read()).observe(counts, *tallies)
     changes = materialize(compared.where(action != "none"), "changes")
-    write_checked(table, changes)
+    if require_unique_keys(changes):
+        table.upsert(restated_rows(table.read(), changes) if table.spec.schema == GOLD else changes)
     log.info("Inserted %(insert)d rows, updated %(update)d, left %(none)d unchanged", counts.get)
     return changes
 
@@ -114,8 +125,8 @@ def plan_load(bronze: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _report(table: Table, loaded: int, skipped: int) -> LoadReport:
-    report = LoadReport(loaded, skipped, table.count())
+def _report(loaded: int, skipped: int, table_rows: int) -> LoadReport:
+    report = LoadReport(loaded, skipped, table_rows)
     log.info("Loaded %d rows and skipped %d; the table has %d", report.loaded, report.skipped, report.table_rows)
     return report
 
@@ -125,29 +136,27 @@ def open_warehouse(spark: SparkSession, data_dir: str) -> FolderTable:
     return create_gold_table(stored_quotes(spark, data_dir), new_folder(spark, "warehouse"))
 
 
-def _incoming_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def incoming_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new gold dataset of the bronze input table, as the next load would get it."""
     return saved(with_indicators(silver_quotes(spark, data_dir)), new_folder(spark, "gold"))
 
 
 def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the gold rows after each symbol's latest stored day, leaving history alone; return the warehouse."""
     warehouse = open_warehouse(spark, data_dir)
-    load_newer(warehouse, _incoming_gold(spark, data_dir))
+    load_newer(warehouse, incoming_gold(spark, data_dir))
     return warehouse.read()
 
 
 def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all of bronze's gold rows into the warehouse and return it, with what happened to each row."""
-    warehouse, gold = open_warehouse(spark, data_dir), _incoming_gold(spark, data_dir)
-    keys_before = warehouse.read().select(*QUOTE_KEY, F.lit(True).alias("was_stored"))
-    merge_all(warehouse, gold)
-    action = F.when(F.isnull("was_stored"), "inserted").when(F.isnull("was_merged"), "kept").otherwise("updated")
-    return (
-        warehouse.read()
-        .join(keys_before, QUOTE_KEY, "left")
-        .join(gold.select(*QUOTE_KEY, F.lit(True).alias("was_merged")), QUOTE_KEY, "left")
-        .select(*GOLD.names, action.alias("action"))
-    )
+    warehouse, gold = open_warehouse(spark, data_dir), incoming_gold(spark, data_dir)
+    before, version = warehouse.read(), warehouse.version()
+    write_checked(warehouse, gold)
+    merged = warehouse.written_since(version)
+    kept = before.join(merged, QUOTE_KEY, "left_anti").withColumn("action", F.lit("kept"))
+    labelled = merged.join(before.select(*QUOTE_KEY, F.lit("updated").alias("action")), QUOTE_KEY, "left")
+    return kept.unionByName(labelled.fillna({"action": "inserted"}))
 
 
 def warehouse_load_changed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,15 @@ def build_session(app_name: str = "quotemill", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings that shares only storage and the catalog with this one."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

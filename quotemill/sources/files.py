@@ -54,6 +54,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def measure(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files below a folder, and their size in bytes."""
+    file_system, location = _locate(spark, folder)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def draft_beside(path: str) -> str:
+    """A new name in the folder of `path` that readers skip, for content that is moved there once it is whole."""
+    return f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. Raises FileExistsError rather than replace anything."""
     file_system, location = _locate(spark, target)
@@ -79,7 +91,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file that appears whole or not at all. Raises FileExistsError if it is there."""
-    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    draft = draft_beside(path)
     file_system, location = _locate(spark, draft)
     stream = file_system.create(location, False)
     try:

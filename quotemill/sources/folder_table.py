@@ -1,31 +1,35 @@
 """A `Table` of plain Parquet files, for clusters that have neither a database nor a table format.
 
-Each write goes to a new folder below `data/` and becomes visible when a numbered file in `versions/` lists it.
-So a failed write leaves the old rows readable, and a DataFrame keeps showing the version it was made from.
+Each write adds a new folder to the partitions that it touches, and becomes visible when a numbered file in
+`_versions/` lists it. So a failed write leaves the old rows readable, and a DataFrame keeps showing the version it
+was made from. That file also holds the table's columns, key and partitioning.
 
 An upsert writes only its own rows, however large the table is, and readers prefer them to older rows of the
 same key. Compaction later folds those changes in.
 """
 
 import hashlib
+import math
 import time
 import uuid
-from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.errors import ConcurrentWriteError
+from quotemill.errors import BadInputError, ConcurrentWriteError, MissingDataError
 from quotemill.functions.times import HOUR
 from quotemill.schemas import LONG, schema_of
 from quotemill.sources import files
 from quotemill.sources.datasets import counted, regrouped
-from quotemill.sources.tables import Batch, TableSpec
+from quotemill.sources.tables import Batch, KeyFilter, TableSpec
 
 WRITES_PER_COMPACTION = 64
+# Compaction aims at files of this size, and leaves those of at least half of it alone.
+FILE_BYTES = 128 << 20
 # How long readers can go on using a version after it was superseded.
 GRACE_SECONDS = 6 * HOUR
 
@@ -33,7 +37,7 @@ PARTITION = "part"
 VERSION = "_version"
 
 # Only the rows of a "changes" piece can share a key with those of another piece.
-Kind = Literal["added", "changes", "compacted"]
+Kind = Literal["added", "changes"]
 
 
 class Piece(NamedTuple):
@@ -42,6 +46,8 @@ class Piece(NamedTuple):
     write: str
     partition: int
     kind: Kind
+    n_files: int
+    n_bytes: int
 
 
 @dataclass(frozen=True)
@@ -56,13 +62,9 @@ class Version:
         """Whether this batch, or a later one of its stream, has changed the table."""
         return batch is not None and batch.number <= self.last_batches.get(batch.stream, -1)
 
-    def pieces_in(self, partitions: Collection[int] | None) -> list[Piece]:
-        """The pieces of some partitions, or of all."""
-        return [piece for piece in self.pieces if partitions is None or piece.partition in partitions]
-
 
 class FolderTable:
-    """A `Table` in a folder. Use one writer at a time.
+    """A `Table` in a folder. Use one writer at a time. Any use with another spec than its own raises BadInputError.
 
     A long-lived writer, such as a stream, removes its own superseded writes after a grace period. What earlier
     runs wrote is never removed; see `unused_folders`.
@@ -72,25 +74,53 @@ class FolderTable:
         self.spark = spark
         self.path = files.qualified(spark, path)
         self.spec = spec
-        self._view = f"table_{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
+        self._view = f"default.table_{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
         self._number = 0
-        self._own_writes_last_needed: dict[str, float] = {}
+        self._own_folders_last_needed: dict[str, float] = {}
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "FolderTable":
+        """The table at `path` with the spec that it was created with. Raises MissingDataError if there is none."""
+        if not is_table(spark, path):
+            raise MissingDataError(f"There is no table at {path}.")
+        return cls(spark, path, TableSpec.from_json(files.read_json(spark, _version_path(path, 1))["spec"]))
 
-    def partitions(self) -> list[int]:
-        """The partitions that hold rows."""
-        return sorted({piece.partition for piece in self._latest().pieces})
+    def version(self) -> Version:
+        """The table's current state."""
+        # Versions are numbered without gaps, so a few probes find the last one without listing them all.
+        stride = 1
+        while stride:
+            if files.exists(self.spark, _version_path(self.path, self._number + stride)):
+                self._number, stride = self._number + stride, stride * 2
+            else:
+                stride //= 2
+        if not self._number:
+            return Version()
+        content = files.read_json(self.spark, _version_path(self.path, self._number))
+        if content["spec"] != self.spec.to_json():
+            raise BadInputError(f"The table at {self.path} has other columns, another key or another partitioning.")
+        return Version(self._number, content["last_batches"], [Piece(*piece) for piece in content["pieces"]])
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that `rows` fall into. Their number depends on the time span, not on the row count."""
+        """The partitions that `rows` fall into. Their number does not depend on the row count."""
         return {row[0] for row in rows.select(self.spec.partitioning.number()).distinct().collect()}
 
     def has_taken(self, batch: Batch) -> bool:
         """Whether writing this batch would be a replay."""
-        return self._latest().includes(batch)
+        return self.version().includes(batch)
+
+    def n_files(self) -> int:
+        """The number of data files of the current version."""
+        return sum(piece.n_files for piece in self.version().pieces)
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The table's current rows, or only those of some partitions."""
-        return self._rows_of(self._latest().pieces_in(partitions))
+    def read(self, partitions: Container[int] | None = None, only: KeyFilter | None = None) -> DataFrame:
+        """See `Table`."""
+        pieces = [piece for piece in self.version().pieces if partitions is None or piece.partition in partitions]
+        return self._rows_of(pieces, only)
+
+    def written_since(self, earlier: Version) -> DataFrame:
+        """The current rows that were written after an earlier version. A compaction writes rows too."""
+        return self._rows_of(sorted(set(self.version().pieces).difference(earlier.pieces)))
 
     def count(self) -> int:
         """See `Table`."""
@@ -98,144 +128,177 @@ class FolderTable:
 
     def maximum(self, column: str, per: str) -> DataFrame:
         """See `Table`."""
-        return self.read().groupBy(per).agg(F.max(column).alias(column))
+        return self.read().groupBy(per).agg(F.max(column).alias(column), F.count("*").alias("n_rows"))
 
     def view_name(self) -> str:
-        """See `Table`. Writes of this session refresh the view; call again to pick up those of other applications."""
-        self.read().createOrReplaceTempView(self._view)
+        """See `Table`. The view lies in the catalog, and every writer that shares the catalog keeps it current."""
+        self._point_view_at(self.version().pieces)
         return self._view
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """See `Table`."""
-        return self._commit(self._latest(), rows, "added", batch)
+        return self._commit(self.version(), self._placed(rows), "added", batch)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, all_new: bool = False) -> int:
         """See `Table`."""
-        return self._commit(self._latest(), rows, "added" if all_new else "changes", batch)
+        return self._commit(self.version(), self._placed(rows), "added" if all_new else "changes", batch)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None, partitions: Collection[int] | None = None) -> int:
-        """Drop the stored rows, or only those of some partitions, and add `rows` in the same step."""
-        base = self._latest()
-        return self._commit(base, rows, "added", batch, dropped=base.pieces_in(partitions))
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> int:
+        """Drop the stored rows and add `rows` in the same step."""
+        base = self.version()
+        return self._commit(base, self._placed(rows), "added", batch, dropped=base.pieces)
 
     def compact(self) -> None:
-        """Fold changes into their partitions and gather small writes. Every 64th write does this by itself."""
-        base = self._latest()
+        """Fold changes into their partitions and merge small files. Every 64th write does this by itself."""
+        base, by_partition = self.version(), defaultdict(list)
         changed = _changed_partitions(base.pieces)
-        loose = [piece for piece in base.pieces if piece.kind == "added" or piece.partition in changed]
-        n_loose = Counter(piece.partition for piece in loose)
-        if chosen := [piece for piece in loose if n_loose[piece.partition] > 1]:
-            self._commit(base, self._rows_of(chosen), "compacted", dropped=chosen)
+        for piece in base.pieces:
+            if piece.partition in changed or 2 * piece.n_bytes < piece.n_files * FILE_BYTES:
+                by_partition[piece.partition].append(piece)
+        wanted = {}
+        for partition, pieces in by_partition.items():
+            n_files, needed = sum(p.n_files for p in pieces), math.ceil(sum(p.n_bytes for p in pieces) / FILE_BYTES)
+            if partition in changed or needed < n_files:
+                wanted[partition] = min(needed, n_files)
+        if not wanted:
+            return
+
+        chosen = [piece for partition in wanted for piece in by_partition[partition]]
+        n_wanted = F.map_from_arrays(F.lit(list(wanted)).cast("array<long>"), F.lit(list(wanted.values())))
+        file = F.pmod(F.xxhash64(*self.spec.key or self.spec.schema.names), n_wanted[F.col(PARTITION)])
+        rows = self._rows_of(chosen).withColumn(PARTITION, self.spec.partitioning.number())
+        self._commit(base, rows.repartition(sum(wanted.values()), F.col(PARTITION), file), "added", dropped=chosen)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not list. They may be expired once no job uses them."""
-        listed = {(piece.write, piece.partition) for piece in self._latest().pieces}
-        writes = files.list_names(self.spark, f"{self.path}/data")
-        present = {(write, partition) for write in writes for partition in self._partitions_written(write)}
-        return sorted(self._folder(*place) for place in present - listed)
-
-    def _write_path(self, write: str) -> str:
-        return f"{self.path}/data/{write}"
+        parents = [name for name in files.list_names(self.spark, self.path) if "=" in name or name == "_staging"]
+        present = {
+            f"{self.path}/{parent}/{write}"
+            for parent in parents
+            for write in files.list_names(self.spark, f"{self.path}/{parent}")
+        }
+        return sorted(present - {self._folder(piece) for piece in self.version().pieces})
 
-    def _folder(self, write: str, partition: int) -> str:
-        return f"{self._write_path(write)}/{PARTITION}={partition}"
-
-    def _partitions_written(self, write: str) -> list[int]:
-        return files.numbered(self.spark, self._write_path(write), f"{PARTITION}=")
-
-    def _version_path(self, number: int) -> str:
-        return f"{self.path}/versions/{number}.json"
-
-    def _latest(self) -> Version:
-        # Versions are numbered without gaps, so a few probes find the last one without listing them all.
-        stride = 1
-        while stride:
-            if files.exists(self.spark, self._version_path(self._number + stride)):
-                self._number, stride = self._number + stride, stride * 2
-            else:
-                stride //= 2
-        if not self._number:
-            return Version()
-        content = files.read_json(self.spark, self._version_path(self._number))
-        return Version(self._number, content["last_batches"], [Piece(*piece) for piece in content["pieces"]])
+    def _folder(self, piece: Piece) -> str:
+        return f"{self.path}/{self.spec.partitioning.folder(piece.partition)}/{piece.write}"
 
     def _scan(self, pieces: Sequence[Piece]) -> DataFrame:
         schema = schema_of(self.spec.schema, **{VERSION: LONG})
         if not pieces:
             # The filter lets the optimizer see that there are no rows, so it removes joins and unions with them.
             return self.spark.createDataFrame([], schema).where(F.lit(False))
-        folders = [self._folder(piece.write, piece.partition) for piece in pieces]
-        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
-
-    def _rows_of(self, pieces: Sequence[Piece]) -> DataFrame:
-        """The newest row of each key. Partitions without changes are a plain scan."""
-        changed, key = _changed_partitions(pieces), list(self.spec.key)
-        rows = self._scan([piece for piece in pieces if piece.partition not in changed])
-        if changed:
-            older = self._scan([piece for piece in pieces if piece.partition in changed and piece.kind != "changes"])
-            newer = [piece for piece in pieces if piece.kind == "changes"]
-            winners = changes = self._scan(newer)
-            if self.spec.newest_by:
-                rivals = changes.unionByName(older.join(changes, key, "left_semi"))
-                winners = _first_per_key(rivals, key, F.desc(self.spec.newest_by), F.asc(VERSION))
-            elif len(newer) > len(changed):
-                winners = _first_per_key(changes, key, F.desc(VERSION))
-            rows = rows.unionByName(older.join(changes, key, "left_anti")).unionByName(winners)
-        return rows.drop(VERSION)
-
-    def _write(self, rows: DataFrame, number: int, regroup: bool) -> tuple[str, int]:
-        write, names = uuid.uuid4().hex, self.spec.schema.names
-        partition = F.coalesce(self.spec.partitioning.number(), F.lit(0))
-        placed = rows.select(*names, F.lit(number).cast("long").alias(VERSION), partition.alias(PARTITION))
-        if regroup:
-            placed = regrouped(placed, PARTITION, self.spec.key or names)
-        placed, observation = counted(placed)
-        placed.write.partitionBy(PARTITION).parquet(self._write_path(write))
-        self._own_writes_last_needed[write] = time.monotonic()
-        return write, observation.get["rows"]
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*map(self._folder, pieces))
+
+    def _rows_of(self, pieces: Sequence[Piece], only: KeyFilter | None = None) -> DataFrame:
+        scans = {}
+
+        def placeholder(some: Sequence[Piece]) -> str:
+            name = f"scan_{len(scans)}"
+            scans[name] = only(self._scan(some)) if only else self._scan(some)
+            return f"{{{name}}}"
+
+        return self.spark.sql(_newest_rows_sql(self.spec, pieces, placeholder), **scans)
+
+    def _point_view_at(self, pieces: Sequence[Piece]) -> None:
+        def files_of(some: Sequence[Piece]) -> str:
+            if not some:
+                nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.spec.schema)
+                return f"(SELECT {nulls} WHERE false)"
+            folders = ",".join(self._folder(piece).removeprefix(f"{self.path}/") for piece in some)
+            return f"parquet.`{self.path}/{{{folders}}}`"
+
+        verb = "ALTER" if self.spark.catalog.tableExists(self._view) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self._view} AS {_newest_rows_sql(self.spec, pieces, files_of)}")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        names, partitioning = self.spec.schema.names, self.spec.partitioning
+        placed = rows.select(*names, partitioning.number().alias(PARTITION))
+        return regrouped(placed, PARTITION, self.spec.key or names) if partitioning.sorted_by else placed
 
     def _commit(
-        self, base: Version, rows: DataFrame, kind: Kind, batch: Batch | None = None, dropped: Sequence[Piece] = ()
+        self, base: Version, placed: DataFrame, kind: Kind, batch: Batch | None = None, dropped: Sequence[Piece] = ()
     ) -> int:
-        number = base.number + 1
-        # A replayed batch is computed too, because that is what advances the state of its stream.
-        write, n_rows = self._write(rows, number, regroup=self.spec.partitioning.is_fine or kind == "compacted")
-        written = self._partitions_written(write)
-        if base.includes(batch) or not (written or dropped):
+        number, kept = base.number + 1, sorted(set(base.pieces).difference(dropped))
+        if base.includes(batch):
+            # A replayed batch is computed too, because that is what advances the state of its stream.
+            placed.write.format("noop").mode("append").save()
+            return 0
+        written, n_rows = self._write(placed, number)
+        if not (written or dropped):
             return 0
 
-        pieces = sorted(set(base.pieces).difference(dropped))
-        occupied = {piece.partition for piece in pieces}
-        for partition in written:
-            pieces.append(Piece(write, partition, "added" if kind == "changes" and partition not in occupied else kind))
+        occupied = {piece.partition for piece in kept}
+        pieces = kept + [piece._replace(kind=kind) if piece.partition in occupied else piece for piece in written]
         last_batches = {**base.last_batches, batch.stream: batch.number} if batch else base.last_batches
+        content = {"spec": self.spec.to_json(), "last_batches": last_batches, "pieces": pieces}
         try:
-            files.create_json(self.spark, self._version_path(number), {"last_batches": last_batches, "pieces": pieces})
+            files.create_json(self.spark, _version_path(self.path, number), content)
         except FileExistsError:
             raise ConcurrentWriteError(f"Another writer changed {self.path} first.") from None
 
-        self._expire_own_writes(needed={piece.write for piece in [*base.pieces, *pieces]})
+        if self.spark.catalog.tableExists(self._view):
+            self._point_view_at(pieces)
+        self._expire_own_folders(needed={self._folder(piece) for piece in [*base.pieces, *pieces]})
         if number % WRITES_PER_COMPACTION == 0:
             self.compact()
-        if self.spark.catalog.tableExists(self._view):
-            self.view_name()
         return n_rows
 
-    def _expire_own_writes(self, needed: set[str]) -> None:
+    def _write(self, placed: DataFrame, number: int) -> tuple[list[Piece], int]:
+        write, pieces = uuid.uuid4().hex, []
+        staging = f"{self.path}/_staging/{write}"
+        placed, observation = counted(placed.withColumn(VERSION, F.lit(number).cast("long")))
+        if order := self.spec.partitioning.sorted_by:
+            placed = placed.sortWithinPartitions(PARTITION, order)
+        placed.write.partitionBy(PARTITION).parquet(staging)
+        for partition in files.numbered(self.spark, staging, f"{PARTITION}="):
+            source = f"{staging}/{PARTITION}={partition}"
+            pieces.append(Piece(write, partition, "added", *files.measure(self.spark, source)))
+            folder = self._folder(pieces[-1])
+            files.make_folder(self.spark, folder.rpartition("/")[0])
+            files.move(self.spark, source, folder)
+            self._own_folders_last_needed[folder] = time.monotonic()
+        files.remove_own(self.spark, staging)
+        return pieces, observation.get["rows"]
+
+    def _expire_own_folders(self, needed: set[str]) -> None:
         now = time.monotonic()
-        for write, last_needed in list(self._own_writes_last_needed.items()):
-            if write in needed:
-                self._own_writes_last_needed[write] = now
+        for folder, last_needed in list(self._own_folders_last_needed.items()):
+            if folder in needed:
+                self._own_folders_last_needed[folder] = now
             elif now - last_needed > GRACE_SECONDS:
-                files.remove_own(self.spark, self._write_path(write))
-                del self._own_writes_last_needed[write]
+                files.remove_own(self.spark, folder)
+                del self._own_folders_last_needed[folder]
+
+
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a folder table has ever been written at `path`."""
+    return files.exists(spark, _version_path(path, 1))
+
+
+def _version_path(path: str, number: int) -> str:
+    return f"{path}/_versions/{number}.json"
 
 
 def _changed_partitions(pieces: Sequence[Piece]) -> set[int]:
     return {piece.partition for piece in pieces if piece.kind == "changes"}
 
 
-def _first_per_key(rows: DataFrame, key: Sequence[str], *order: Column) -> DataFrame:
-    # A key has at most one row per write since the last compaction, so none is hot.
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+def _newest_rows_sql(spec: TableSpec, pieces: Sequence[Piece], scan: Callable[[Sequence[Piece]], str]) -> str:
+    """The newest row of each key, as SQL so that a catalog can keep it. Partitions without changes are a plain scan."""
+    changed, columns, key = _changed_partitions(pieces), ", ".join(spec.schema.names), ", ".join(spec.key)
+    parts = [scan([piece for piece in pieces if piece.partition not in changed])]
+    if changed:
+        older = scan([piece for piece in pieces if piece.partition in changed and piece.kind == "added"])
+        newer = [piece for piece in pieces if piece.kind == "changes"]
+        rivals = changes = scan(newer)
+        order = f"{VERSION} DESC"
+        if spec.newest_by:
+            challenged = f"SELECT {columns}, {VERSION} FROM {older} SEMI JOIN {changes} USING ({key})"
+            rivals = f"(SELECT {columns}, {VERSION} FROM {changes} UNION ALL {challenged})"
+            order = f"{spec.newest_by} DESC, {VERSION}"
+        # A key has at most one row per write since the last compaction, so none is hot.
+        ranked = f"(SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS _rank FROM {rivals})"
+        parts.append(f"{older} ANTI JOIN {changes} USING ({key})")
+        parts.append(f"{ranked} WHERE _rank = 1" if spec.newest_by or len(newer) > len(changed) else changes)
+    rows = " UNION ALL ".join(f"SELECT {columns} FROM {part}" for part in parts)
+    return f"SELECT * FROM ({rows}) WHERE NOT ({spec.deleted_if})" if spec.deleted_if else rows

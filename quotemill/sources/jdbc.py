@@ -5,17 +5,21 @@ standard SQL, so readers see all of it or none, and no row passes through the su
 """
 
 import hashlib
+import logging
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Container, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.sources.tables import Batch, TableSpec
+from quotemill.sources.tables import Batch, KeyFilter, TableSpec
+from quotemill.workspace import materialize, temporary_folders
+
+log = logging.getLogger(__name__)
 
 SQL_TYPES = {
     "string": "VARCHAR(4000)",
@@ -27,6 +31,9 @@ SQL_TYPES = {
 }
 SPLITTABLE_TYPES = ("date", "timestamp", "bigint")
 ROWS_PER_TRIP = 10_000
+# A longer text would not fit into the index entry of a primary key.
+MAX_TEXT_BYTES = 2_000
+ROW_ID = "staged_row"
 LEDGER_DEFINITION = "stream_id VARCHAR(36), batch_number BIGINT, PRIMARY KEY (stream_id, batch_number)"
 
 
@@ -40,7 +47,10 @@ class Database:
 
 
 class JdbcTable:
-    """A `Table` reached over JDBC. It is created if it does not exist."""
+    """A `Table` reached over JDBC. It is created if it does not exist.
+
+    A row with a text of over MAX_TEXT_BYTES is kept as JSON in the table `<name>_rejected` and fails no write.
+    """
 
     def __init__(self, spark: SparkSession, database: Database, name: str, spec: TableSpec):
         self.spark = spark
@@ -52,14 +62,15 @@ class JdbcTable:
         primary_key = f", PRIMARY KEY ({_column_list(spec.key)})" if spec.key else ""
         self._create_if_missing(name, self._definition + primary_key)
 
-    def read(self) -> DataFrame:
+    def read(self, partitions: Container[int] | None = None, only: KeyFilter | None = None) -> DataFrame:
         """See `Table`. The scan is split over several connections by ranges of a date, time or id column."""
         split = next(f.name for f in self.spec.schema if f.dataType.simpleString() in SPLITTABLE_TYPES)
         bounds = self._load(query=f'SELECT MIN("{split}") AS "low", MAX("{split}") AS "high" FROM {self.name}')
         low, high = bounds.select(F.col("low").cast("string"), F.col("high").cast("string")).first()
         ranges = {"partitionColumn": split, "lowerBound": low, "upperBound": high} if low is not None else {}
         rows = self._load(dbtable=self.name, **ranges)
-        return rows.select(*[F.col(f.name).cast(f.dataType) for f in self.spec.schema])
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.spec.schema])
+        return only(rows) if only else rows
 
     def count(self) -> int:
         """See `Table`."""
@@ -67,10 +78,11 @@ class JdbcTable:
 
     def maximum(self, column: str, per: str) -> DataFrame:
         """See `Table`."""
-        return self._load(query=f'SELECT "{per}", MAX("{column}") AS "{column}" FROM {self.name} GROUP BY "{per}"')
+        totals = f'MAX("{column}") AS "{column}", COUNT(*) AS "n_rows"'
+        return self._load(query=f'SELECT "{per}", {totals} FROM {self.name} GROUP BY "{per}"')
 
     def view_name(self) -> str:
-        """See `Table`."""
+        """See `Table`. It lasts for the session, so that no password reaches the catalog."""
         identity = f"{self.database.url} {self.name}"
         name = f"table_{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
         self.read().createOrReplaceTempView(name)
@@ -114,22 +126,37 @@ class JdbcTable:
 
     def _insert_from(self, staging: str) -> str:
         # A task that is lost just after its commit runs again and stages its rows twice.
-        return f"INSERT INTO {self.name} ({self._columns}) SELECT DISTINCT {self._columns} FROM {staging} incoming"
+        once = f'(SELECT DISTINCT "{ROW_ID}", {self._columns} FROM {staging})'
+        return f"INSERT INTO {self.name} ({self._columns}) SELECT {self._columns} FROM {once} incoming"
+
+    def _save(self, rows: DataFrame, table: str) -> None:
+        rows.write.format("jdbc").mode("append").options(**self._options(dbtable=table), batchsize=ROWS_PER_TRIP).save()
+
+    def _numbered(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The rows with an id that a repeated task gives them again and whether each `fits`, and how many do not."""
+        sizes = [F.octet_length(f.name) for f in self.spec.schema if f.dataType.simpleString() == "string"]
+        fits, misfits = F.array_max(F.array(F.lit(0), *sizes)) <= MAX_TEXT_BYTES, Observation()
+        rows = rows.select(*self.spec.schema.names, F.monotonically_increasing_id().alias(ROW_ID), fits.alias("fits"))
+        return materialize(rows.observe(misfits, F.count_if(~F.col("fits")).alias("n")), "staged"), misfits.get["n"]
 
     def _apply(self, rows: DataFrame, batch: Batch | None, statements: Callable[[str], list[str]]) -> int:
         """Stage the rows, then run the statements and note the batch in one transaction."""
         staging, ledger = f"{self.name}_{uuid.uuid4().hex[:12]}", f"{self.name}_batches"
-        self._execute(f"CREATE TABLE {staging} ({self._definition})")
+        self._execute(f'CREATE TABLE {staging} ({self._definition}, "{ROW_ID}" BIGINT)')
         try:
-            writer = rows.select(*self.spec.schema.names).write.format("jdbc").mode("append")
-            writer.options(**self._options(dbtable=staging), batchsize=ROWS_PER_TRIP).save()
-            n_rows, note = self._count(staging), []
-            if batch is not None:
-                self._create_if_missing(ledger, LEDGER_DEFINITION)
-                if self._count(f"{ledger} WHERE stream_id = '{batch.stream}' AND batch_number >= {batch.number}"):
-                    return 0
-                note = [f"INSERT INTO {ledger} VALUES ('{batch.stream}', {batch.number})"]
-            if n_rows:
+            with temporary_folders(self.spark):
+                (rows, n_misfits), note = self._numbered(rows), []
+                if batch is not None:
+                    self._create_if_missing(ledger, LEDGER_DEFINITION)
+                    if self._count(f"{ledger} WHERE stream_id = '{batch.stream}' AND batch_number >= {batch.number}"):
+                        return 0
+                    note = [f"INSERT INTO {ledger} VALUES ('{batch.stream}', {batch.number})"]
+                if n_misfits:
+                    content = F.to_json(F.struct(*self.spec.schema.names)).alias("content")
+                    self._save(rows.where("NOT fits").select(content), f"{self.name}_rejected")
+                    log.warning("%d rows have too long a text; see the table %s_rejected", n_misfits, self.name)
+                self._save(rows.where("fits").drop("fits"), staging)
+            if n_rows := self._count(f'(SELECT DISTINCT "{ROW_ID}" FROM {staging}) staged'):
                 self._execute(*note, *statements(staging))
             return n_rows
         finally:

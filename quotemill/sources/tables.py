@@ -4,36 +4,59 @@ Jobs write to a `Table` and do not care whether it is a folder (`sources.folder_
 (`sources.jdbc`).
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from collections.abc import Callable, Container, Sequence
+from dataclasses import asdict, dataclass
+from typing import Any, NamedTuple, Protocol
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.functions.times import period_number
+# Keeps some of a table's rows, judging them by their key columns alone.
+KeyFilter = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The whole number by which a folder groups a table's rows.
+    """The SQL `expression` of the whole number by which a folder groups a table's rows.
 
-    With fine partitions, rows are regrouped before a write, or else every task would open a file for each.
+    With `sorted_by`, rows are regrouped before a write, or else every task would open a file for each partition,
+    and files are sorted by that column, so that scans can skip most of them. With `day_column`, the number counts
+    days from the epoch, and a partition's folder is named by its date.
     """
 
-    number: Callable[[], Column] = lambda: F.lit(0)
-    is_fine: bool = False
+    expression: str = "0"
+    sorted_by: str | None = None
+    day_column: str | None = None
+
+    def number(self) -> Column:
+        """A row's partition. It is 0 where the expression is null."""
+        return F.coalesce(F.expr(self.expression), F.lit(0)).cast("long")
+
+    def folder(self, number: int) -> str:
+        """The name of a partition's folder."""
+        return f"{self.day_column}={np.datetime64(number, 'D')}" if self.day_column else f"part={number}"
 
 
 def by_year(date: str) -> Partitioning:
     """Partition by the calendar year of a date column."""
-    return Partitioning(lambda: F.year(date))
+    return Partitioning(f"year({date})")
+
+
+def by_day(date: str, sorted_by: str) -> Partitioning:
+    """Partition by a date column."""
+    return Partitioning(f"unix_date({date})", sorted_by, date)
 
 
 def by_period(time: str, seconds: int) -> Partitioning:
     """Partition by periods of `seconds` of a time column, numbered from the epoch."""
-    return Partitioning(lambda: period_number(time, seconds), is_fine=True)
+    return Partitioning(f"floor(unix_seconds({time}) / {seconds})", time)
+
+
+def by_hash(column: str, n_buckets: int) -> Partitioning:
+    """Partition into buckets by the hash of a column."""
+    return Partitioning(f"pmod(hash({column}), {n_buckets})", column)
 
 
 @dataclass(frozen=True)
@@ -41,12 +64,25 @@ class TableSpec:
     """A table's columns, its key (empty for a log) and its partitioning, which must be the same for equal keys.
 
     With `newest_by`, a stored row gives way only to one with a greater value in that column, null being least.
+    In a folder, upserting a row that meets the SQL condition `deleted_if` deletes its key.
     """
 
     schema: StructType
     key: Sequence[str] = ()
     partitioning: Partitioning = Partitioning()
     newest_by: str | None = None
+    deleted_if: str | None = None
+
+    def to_json(self) -> dict[str, Any]:
+        """The spec as plain values."""
+        plain = {"schema": self.schema.jsonValue(), "key": list(self.key), "partitioning": asdict(self.partitioning)}
+        return vars(self) | plain
+
+    @classmethod
+    def from_json(cls, plain: dict[str, Any]) -> "TableSpec":
+        """The inverse of `to_json`."""
+        typed = {"schema": StructType.fromJson(plain["schema"]), "partitioning": Partitioning(**plain["partitioning"])}
+        return cls(**plain | typed)
 
 
 class Batch(NamedTuple):
@@ -64,17 +100,17 @@ class Table(Protocol):
 
     spec: TableSpec
 
-    def read(self) -> DataFrame:
-        """The table's rows."""
+    def read(self, partitions: Container[int] | None = None, only: KeyFilter | None = None) -> DataFrame:
+        """The table's rows, or `only` some. With `partitions`, rows outside those need not be read."""
 
     def count(self) -> int:
         """The number of rows, counted where the table lives."""
 
     def maximum(self, column: str, per: str) -> DataFrame:
-        """One row of `per` and the greatest `column` for each value of `per`, computed where the table lives."""
+        """Each value of `per` with its greatest `column` and its `n_rows`, computed where the table lives."""
 
     def view_name(self) -> str:
-        """The name of a session view that shows the table and follows its changes."""
+        """The name of a view that shows the table and follows its changes."""
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows without looking at keys."""

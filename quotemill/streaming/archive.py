@@ -1,70 +1,58 @@
-"""The archive of typed ticks: plain Parquet, one folder per day, every distinct tick exactly once."""
+"""The archive of typed ticks: Parquet, one folder per day, every distinct tick exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.times import utc_day
+from quotemill.functions.times import DAY, MINUTE, utc_day
 from quotemill.operators.parsing import ticks_of
 from quotemill.operators.skew import Lookup
 from quotemill.schemas import DATE, DOUBLE, STRING, TIMESTAMP, schema_of
-from quotemill.sources import files
-from quotemill.sources.datasets import counted, regrouped
-from quotemill.sources.tables import Batch
-from quotemill.streaming.runtime import Recording, StreamRun, wait_for, with_cached_batch
+from quotemill.sources.folder_table import FolderTable
+from quotemill.sources.tables import Batch, TableSpec, by_day
+from quotemill.streaming.runtime import Recording, StreamRun, wait_for
+from quotemill.streaming.spans import Spans
 from quotemill.workspace import temporary_folders
 
-ARCHIVE = schema_of(symbol=STRING, tick_timestamp=TIMESTAMP, price=DOUBLE, tick_date=DATE)
+TICK = ["symbol", "tick_timestamp", "price"]
+ARCHIVE = TableSpec(
+    schema_of(symbol=STRING, tick_timestamp=TIMESTAMP, price=DOUBLE, tick_date=DATE),
+    TICK,
+    by_day("tick_date", sorted_by="tick_timestamp"),
+)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """All archived ticks."""
-    return spark.read.schema(ARCHIVE).parquet(path)
+    return FolderTable(spark, path, ARCHIVE).read()
 
 
-def archive_ticks(ticks: DataFrame, path: str) -> int:
-    """Append the ticks that the archive lacks and return their number. Only the times that they span are read.
+def archive_ticks(ticks: DataFrame, archive: FolderTable) -> int:
+    """Append the ticks that the archive lacks and return their number. Only the minutes that they lie in are read.
 
     The archive is its own memory. Unlike state behind a watermark, it recognizes a resend of any age, drops no
-    late tick, and makes a batch safe to repeat even after half of it was written.
+    late tick, and makes a batch safe to repeat.
     """
-    incoming = ticks.withColumn("tick_date", utc_day("tick_timestamp")).select(*ARCHIVE.names)
-    fresh, archived = incoming.distinct(), _archived_around(incoming, path)
-    if archived is not None:
-        candidates = Lookup(fresh, ARCHIVE.names)
-        if candidates.is_small:
-            # Picks out the resent ticks during the scan, so that the archive is not shuffled.
-            archived = archived.join(F.broadcast(candidates.rows), ARCHIVE.names, "left_semi")
-        fresh = candidates.rows.join(archived, ARCHIVE.names, "left_anti")
-    fresh, observation = counted(regrouped(fresh, "tick_date", ["symbol", "tick_timestamp"]))
-    fresh.write.mode("append").partitionBy("tick_date").parquet(path)
-    return observation.get["rows"]
-
-
-def _archived_around(incoming: DataFrame, path: str) -> DataFrame | None:
-    """The archived ticks between the first and last incoming one of each day; None if all those days are new."""
-    spark, micros = incoming.sparkSession, F.unix_micros("tick_timestamp")
-    # One row per calendar day.
-    days = incoming.groupBy(F.col("tick_date").cast("string")).agg(F.min(micros), F.max(micros)).collect()
-    spans = {
-        folder: f"tick_timestamp >= timestamp_micros({first}) AND tick_timestamp <= timestamp_micros({last})"
-        for day, first, last in days
-        if files.exists(spark, folder := f"{path}/tick_date={day}")
-    }
-    if not spans:
-        return None
-    return spark.read.schema(ARCHIVE).option("basePath", path).parquet(*spans).where(" OR ".join(spans.values()))
+    fresh = ticks.select(*TICK).distinct()
+    with temporary_folders(ticks.sparkSession):
+        if archive.n_files():
+            candidates = Lookup(fresh, TICK)
+            minutes = Spans.of(candidates.rows, "tick_timestamp", MINUTE)
+            archived = archive.read(minutes.periods(DAY), lambda rows: rows.where(minutes.meets("tick_timestamp")))
+            if candidates.is_small:
+                # Picks out the resent ticks during the scan, so that the archive is not shuffled.
+                archived = archived.join(F.broadcast(candidates.rows), TICK, "left_semi")
+            fresh = candidates.rows.join(archived, TICK, "left_anti")
+        return archive.append(fresh.withColumn("tick_date", utc_day("tick_timestamp")))
 
 
 def start_archive(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Archive the tick stream at `path`."""
+    archive = FolderTable(messages.sparkSession, path, ARCHIVE)
 
-    @with_cached_batch
     def write(ticks: DataFrame, _: Batch) -> int:
-        with temporary_folders(ticks.sparkSession):
-            return archive_ticks(ticks, path)
+        return archive_ticks(ticks, archive)
 
-    files.make_folder(messages.sparkSession, path)
     return run.start("archive", ticks_of(messages), write)
 
 

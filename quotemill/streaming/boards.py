@@ -8,7 +8,7 @@ from quotemill.functions.times import DAY, HOUR, MINUTE, floor_time, seconds_bet
 from quotemill.operators.parsing import parse_messages, ticks_of
 from quotemill.schemas import DOUBLE, INT, LONG, PRICES, STRING, TIMESTAMP, schema_of
 from quotemill.sources.tables import Table, TableSpec, by_period
-from quotemill.streaming.runtime import WATERMARK, Recording, StreamRun, wait_for
+from quotemill.streaming.runtime import Recording, StreamRun, wait_for, watermarked
 
 BAR_MINUTES = [1, 5]
 
@@ -40,7 +40,7 @@ def start_minute_bars(messages: DataFrame, bars: Table, run: StreamRun) -> Strea
         ticks_of(messages)
         .withColumn("minutes", F.explode(F.lit(BAR_MINUTES)))
         .withColumn("bar_start", floor_time("tick_timestamp", F.col("minutes") * MINUTE))
-        .withWatermark("tick_timestamp", WATERMARK)
+        .transform(watermarked)
         .groupBy(F.window("tick_timestamp", f"{max(BAR_MINUTES)} minutes"), *BARS.key)
         .agg(
             F.min_by("price", in_order).alias("open"),

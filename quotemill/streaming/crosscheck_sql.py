@@ -1,22 +1,42 @@
 """DuckDB statements of the tables that the streams leave behind on recorded input. Only the tests run them."""
 
-from quotemill.plans.crosscheck_sql import ANSWERED_QUOTES, LATEST_CORRECTIONS, QUOTE_COLUMNS
+from quotemill.plans.crosscheck_sql import ANSWERED_QUOTES, LATEST_CORRECTIONS, QUOTE_COLUMNS, STORED, gold_of
 from quotemill.ticks.crosscheck_sql import MESSAGE_TICKS, PARSED_MESSAGES, in_windows
 
 LIVE_MEANS_SQL = f"""
 SELECT symbol, avg(price) AS rolling_avg, window_end AS tick_timestamp
 FROM {in_windows(MESSAGE_TICKS)} GROUP BY symbol, window_end"""
 
-LIVE_MEANS_AFTER_RESTARTS_SQL = f"""
+JUDGED_TICKS = f"""(
 WITH ticks AS (SELECT *, date_trunc('hour', arrived_at) AS delivery FROM {MESSAGE_TICKS}),
 watermarks AS (
     SELECT delivery,
         max(max(tick_timestamp)) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
             - INTERVAL 1 MINUTE AS watermark
     FROM ticks GROUP BY delivery)
+SELECT *, coalesce(window_end <= watermark, false) AS late
+FROM {in_windows("ticks")} JOIN watermarks USING (delivery))"""
+
+LIVE_MEANS_AFTER_RESTARTS_SQL = f"""
 SELECT symbol, avg(price) AS rolling_avg, window_end AS tick_timestamp
-FROM {in_windows("ticks")} JOIN watermarks USING (delivery)
-WHERE watermark IS NULL OR window_end > watermark GROUP BY symbol, window_end"""
+FROM {JUDGED_TICKS} WHERE NOT late GROUP BY symbol, window_end"""
+
+DROPPED_TICKS_SQL = f"SELECT message_id, symbol, tick_timestamp, price, window_end FROM {JUDGED_TICKS} WHERE late"
+
+REPAIRED_WINDOWS_SQL = f"""
+SELECT symbol, window_end AS tick_timestamp, count(*) AS n_ticks, count(*) FILTER (late) AS n_late,
+    avg(price) FILTER (NOT late) AS old_avg, avg(price) AS rolling_avg
+FROM {JUDGED_TICKS} GROUP BY symbol, window_end HAVING n_late > 0"""
+
+INTRADAY_MART_SQL = f"""
+WITH live AS (
+    SELECT symbol, CAST(tick_timestamp AS DATE) AS date, count(*) AS n_ticks,
+        last(price ORDER BY tick_timestamp, message_id) AS close
+    FROM {MESSAGE_TICKS} WHERE price > 0 GROUP BY ALL),
+history AS (
+    FROM {STORED} UNION ALL BY NAME FROM live l ANTI JOIN stored_prices s ON s.symbol = l.symbol AND s.date >= l.date)
+SELECT symbol, date, n_ticks, close, daily_return_pct, moving_avg_7, moving_avg_20, rolling_volatility_20, price_change
+FROM {gold_of("history")} WHERE n_ticks > 0"""
 
 RECENT_MEANS_SQL = f"""
 SELECT message_id, symbol, tick_timestamp, price, CAST(count(*) OVER recent AS INTEGER) AS n_ticks,

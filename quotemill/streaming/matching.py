@@ -10,58 +10,69 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.times import HOUR, floor_time
 from quotemill.operators.parsing import ticks_of
-from quotemill.operators.skew import salted_join
-from quotemill.operators.tick_means import SLIDE_SECONDS, WINDOW_SECONDS, sliding_means
+from quotemill.operators.skew import Lookup
+from quotemill.operators.tick_means import SLIDE_SECONDS, WINDOW_SECONDS
 from quotemill.schemas import DOUBLE, LONG, STRING, TICKS, TIMESTAMP, schema_of
 from quotemill.sources.tables import Batch, Table, TableSpec, by_period
 from quotemill.streaming.runtime import Recording, StreamRun, wait_for, with_cached_batch
+from quotemill.streaming.spans import Spans
+from quotemill.workspace import temporary_folders
 
 SLOT = ["symbol", "window_end"]
 SLOTS_PER_WINDOW = WINDOW_SECONDS // SLIDE_SECONDS
 
-MATCHES = TableSpec(
-    schema_of(message_id=LONG, symbol=STRING, price=DOUBLE, window_end=TIMESTAMP, rolling_avg=DOUBLE),
-    ["message_id"],
-    by_period("window_end", HOUR),
-)
-SEEN_TICKS = TableSpec(schema_of(TICKS, window_end=TIMESTAMP), partitioning=by_period("window_end", HOUR))
+SLOTTED_TICKS = schema_of(message_id=LONG, symbol=STRING, price=DOUBLE, window_end=TIMESTAMP)
+BY_HOUR = by_period("window_end", HOUR)
+MATCHES = TableSpec(schema_of(SLOTTED_TICKS, rolling_avg=DOUBLE), ["message_id", *SLOT], BY_HOUR)
+# The state is each batch's sums per slot, and the few ticks that had no mean to be matched with.
+SLOT_SUMS = TableSpec(schema_of(symbol=STRING, window_end=TIMESTAMP, n_ticks=LONG, price_sum=DOUBLE), [], BY_HOUR)
+UNMATCHED_TICKS = TableSpec(SLOTTED_TICKS, [], BY_HOUR)
 
 
-def match_with_means(ticks: DataFrame, context: DataFrame) -> DataFrame:
-    """The ticks whose `window_end` closes a window with ticks of `context`, each with that window's mean."""
-    means = sliding_means(context).select("symbol", F.col("tick_timestamp").alias("window_end"), "rolling_avg")
-    return salted_join(ticks, means, SLOT, spread_by="message_id", how="inner")
+def _slot_means(sums: DataFrame) -> DataFrame:
+    """The mean of the three slots before each slot that has any ticks there."""
+    windows = _moved(sums, 1, SLOTS_PER_WINDOW).groupBy(*SLOT)
+    return windows.agg((F.sum("price_sum") / F.sum("n_ticks")).alias("rolling_avg"))
 
 
-def _slots_near(ticks: DataFrame, first_step: int, last_step: int) -> DataFrame:
-    """The slots, each a symbol's ten seconds, that lie so many steps after the slot of any of the ticks."""
-    offsets = F.lit([step * SLIDE_SECONDS for step in range(first_step, last_step + 1)])
-    slots = ticks.select(*SLOT).distinct().withColumn("offset", F.explode(offsets))
-    shifted = F.timestamp_seconds(F.unix_seconds("window_end") + F.col("offset"))
-    return slots.select("symbol", shifted.alias("window_end"))
+def _moved(rows: DataFrame, first_step: int, last_step: int) -> DataFrame:
+    """Each row once for every slot, a symbol's ten seconds, that lies so many steps after its own."""
+    steps = range(first_step, last_step + 1)
+    ends = [F.timestamp_seconds(F.unix_seconds("window_end") + step * SLIDE_SECONDS) for step in steps]
+    return rows.withColumn("window_end", F.explode(F.array(*ends)))
 
 
 def start_matching(messages: DataFrame, matches: Table, run: StreamRun) -> StreamingQuery:
-    """Keep one row per tick that has a mean to be compared with."""
-    seen = run.state_table(messages.sparkSession, "seen-ticks", SEEN_TICKS)
+    """Keep one row per tick that has a mean to be compared with. Old ticks are read only if their mean changes."""
+    slot_sums = run.state_table(messages.sparkSession, "slot-sums", SLOT_SUMS)
+    unmatched = run.state_table(messages.sparkSession, "unmatched-ticks", UNMATCHED_TICKS)
 
     @with_cached_batch
     def write(ticks: DataFrame, batch: Batch) -> int:
-        if seen.has_taken(batch):
+        if slot_sums.has_taken(batch):
             return 0
+        sums = ticks.groupBy(*SLOT).agg(F.count("*").alias("n_ticks"), F.sum("price").alias("price_sum"))
+        spans = Spans.of(ticks, "window_end", SLIDE_SECONDS)
+
+        def stored_near(table: Table, first_step: int, last_step: int) -> DataFrame:
+            reach = spans.widened(-first_step * SLIDE_SECONDS, last_step * SLIDE_SECONDS)
+            in_reach, slots = reach.meets("window_end"), _moved(sums.select(*SLOT), first_step, last_step)
+            return table.read(reach.periods(HOUR), lambda rows: rows.where(in_reach).join(slots, SLOT, "left_semi"))
+
         # New ticks change the means of the three slots after theirs, and those means reach three slots back.
-        changed_slots = _slots_near(ticks, 1, SLOTS_PER_WINDOW)
-        needed_slots = _slots_near(ticks, -SLOTS_PER_WINDOW, SLOTS_PER_WINDOW)
-        earlier = seen.read(seen.partitions_of(needed_slots) if seen.partitions() else ())
-        to_match = ticks.unionByName(earlier.join(changed_slots, SLOT, "left_semi"))
-        context = ticks.unionByName(earlier.join(needed_slots, SLOT, "left_semi"))
-        # In this order, a replayed batch is either matched against the same earlier ticks or skipped.
-        n_rows = matches.upsert(match_with_means(to_match, context), batch)
-        seen.append(ticks, batch)
+        means = _slot_means(sums.unionByName(stored_near(slot_sums, -SLOTS_PER_WINDOW, SLOTS_PER_WINDOW - 1)))
+        matched, waiting = (stored_near(table, 1, SLOTS_PER_WINDOW) for table in (matches, unmatched))
+        to_match = ticks.unionByName(matched.drop("rolling_avg").unionByName(waiting).distinct())
+        with temporary_folders(ticks.sparkSession):
+            lookup = Lookup(means, SLOT)
+            # In this order, a replayed batch is either matched against the same earlier sums or skipped.
+            n_rows = matches.upsert(lookup.joined_to(to_match, "message_id", "inner"), batch)
+            unmatched.append(lookup.joined_to(ticks, "message_id").where("rolling_avg IS NULL"), batch)
+        slot_sums.append(sums, batch)
         return n_rows
 
     slotted = ticks_of(messages).withColumn("window_end", floor_time("tick_timestamp", SLIDE_SECONDS))
-    return run.start("matching", slotted, write)
+    return run.start("matching", slotted.select(*SLOTTED_TICKS.names), write)
 
 
 def stream_tick_vs_average(spark: SparkSession, data_dir: str) -> DataFrame:

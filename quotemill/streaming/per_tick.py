@@ -1,15 +1,15 @@
 """Streams that judge each tick by the ticks of its symbol just before it: the last-ten mean and price alerts.
 
 Spark's per-key state would hand all of a symbol's ticks in a batch to one Python task, to be sorted in memory.
-Here each symbol's last few rows are kept in a table beside the checkpoint instead and put in front of the next
+Here each symbol's last few prices are kept in a table beside the checkpoint instead and put in front of the next
 batch, so a batch is an ordinary segmented window that stays in the JVM, however busy one symbol is.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
-from quotemill.functions.messages import ticker_line
 from quotemill.functions.numbers import TOLERANCE, percent_change
 from quotemill.functions.times import DAY
 from quotemill.operators.history import priced
@@ -17,10 +17,10 @@ from quotemill.operators.ordered import WindowColumns, with_trailing
 from quotemill.operators.parsing import ticks_of
 from quotemill.operators.skew import Lookup
 from quotemill.operators.tick_means import RECENT_TICKS, recent_mean_columns
-from quotemill.schemas import DOUBLE, INT, LONG, STRING, TICKS, schema_of
+from quotemill.schemas import DOUBLE, INT, STRING, TICKS, schema_of
 from quotemill.sources.datasets import read_table
 from quotemill.sources.folder_table import FolderTable
-from quotemill.sources.tables import Batch, Table, TableSpec, by_period
+from quotemill.sources.tables import Batch, Table, TableSpec, by_hash, by_period
 from quotemill.streaming.runtime import BatchWriter, Recording, StreamRun, wait_for, with_cached_batch
 
 ALERT_PERCENT = 2.0
@@ -29,48 +29,48 @@ BY_DAY = by_period("tick_timestamp", DAY)
 RECENT_MEANS = TableSpec(schema_of(TICKS, n_ticks=INT, rolling_avg=DOUBLE), ["message_id"], BY_DAY)
 ALERTS = TableSpec(schema_of(TICKS, base_close=DOUBLE, change_pct=DOUBLE, side=STRING), ["message_id"], BY_DAY)
 
-ARRIVAL_ORDER = ["batch_number", "message_id"]
-LAST_PRICES = TableSpec(schema_of(symbol=STRING, batch_number=LONG, message_id=LONG, price=DOUBLE))
+# Carried prices come before the batch's own ticks, with their place in the array for an id.
+ARRIVAL_ORDER = ["is_new", "message_id"]
+BUCKETS = 8
+LAST_PRICES = TableSpec(schema_of(symbol=STRING, prices=ArrayType(DOUBLE)), ["symbol"], by_hash("symbol", BUCKETS))
 
 
-def carrying_last_rows(carried: FolderTable, lookback: int, columns: WindowColumns, write: BatchWriter) -> BatchWriter:
+def carrying_last_prices(
+    carried: FolderTable, lookback: int, columns: WindowColumns, write: BatchWriter
+) -> BatchWriter:
     """Give `write` each batch with window columns in arrival order, whose frames reach back into earlier batches.
 
-    `carried` holds each symbol's last `lookback` rows. It is advanced after the output is written, so a batch
-    that is replayed after a stop at any point either sees the same earlier rows again or is skipped.
+    `carried` holds one row per symbol with its last `lookback` prices, and a batch reads and upserts only the rows
+    of its own symbols. It is advanced after the output is written, so a batch that is replayed after a stop at any
+    point either sees the same earlier prices again or is skipped.
     """
 
     @with_cached_batch
     def write_and_carry(ticks: DataFrame, batch: Batch) -> int:
         if carried.has_taken(batch):
             return 0
-        numbered = ticks.withColumn("batch_number", F.lit(batch.number).cast("long"))
-        rows = numbered.unionByName(carried.read(), allowMissingColumns=True)
+        rows, symbols = ticks.withColumn("is_new", F.lit(1)), ticks.select("symbol").distinct()
+        if carried.n_files():
+            state = carried.read(carried.partitions_of(ticks), lambda known: known.join(symbols, "symbol", "left_semi"))
+            earlier = state.select("symbol", F.posexplode("prices").alias("message_id", "price"))
+            rows = rows.unionByName(earlier.withColumn("is_new", F.lit(0)), allowMissingColumns=True)
         framed = with_trailing(rows, ["symbol"], ARRIVAL_ORDER, lookback, columns)
-        n_rows = write(framed.where(F.col("batch_number") == batch.number), batch)
+        n_rows = write(framed.where(F.col("is_new") == 1), batch)
 
         # Tasks drop all but their own last rows of a symbol before the shuffle.
         age = F.row_number().over(Window.partitionBy("symbol").orderBy(*map(F.desc, ARRIVAL_ORDER)))
-        carried.replace(rows.withColumn("age", age).where(F.col("age") <= lookback), batch)
+        last_rows = rows.withColumn("age", age).where(F.col("age") <= lookback)
+        oldest_first = F.sort_array(F.collect_list(F.struct("age", "price")), asc=False)["price"]
+        carried.upsert(last_rows.groupBy("symbol").agg(oldest_first.alias("prices")), batch)
         return n_rows
 
     return write_and_carry
 
 
-def start_recent_means(messages: DataFrame, output: Table, run: StreamRun, console_lines: int = 0) -> StreamingQuery:
-    """Append every tick with the mean of its symbol's last ten prices, in message order.
-
-    With `console_lines`, that many of each batch's latest ticks are also printed as ticker lines.
-    """
-
-    def write_means(means: DataFrame, batch: Batch) -> int:
-        if console_lines:
-            line = ticker_line("tick_timestamp", "symbol", "price", "n_ticks", "rolling_avg").alias("ticker")
-            means.orderBy(F.desc("message_id")).select(line).show(console_lines, truncate=False)
-        return output.append(means, batch)
-
+def start_recent_means(messages: DataFrame, output: Table, run: StreamRun) -> StreamingQuery:
+    """Append every tick with the mean of its symbol's last ten prices, in message order."""
     last_prices = run.state_table(messages.sparkSession, "last-prices", LAST_PRICES)
-    write = carrying_last_rows(last_prices, RECENT_TICKS - 1, recent_mean_columns, write_means)
+    write = carrying_last_prices(last_prices, RECENT_TICKS - 1, recent_mean_columns, output.append)
     return run.start("recent-means", ticks_of(messages), write)
 
 
@@ -87,7 +87,7 @@ def start_price_alerts(messages: DataFrame, quotes: DataFrame, alerts: Table, ru
         return alerts.append(sided.where(~F.col("side").isin("inside", _side_of("previous_price"))), batch)
 
     last_prices = run.state_table(messages.sparkSession, "last-alert-prices", LAST_PRICES)
-    write = carrying_last_rows(last_prices, 1, _previous_price, write_alerts)
+    write = carrying_last_prices(last_prices, 1, _previous_price, write_alerts)
     return run.start("price-alerts", ticks_of(messages), write)
 
 

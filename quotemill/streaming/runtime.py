@@ -1,28 +1,35 @@
 """What all streams share: triggers, checkpoints, table sinks and the dead-letter output."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from quotemill.functions.times import DAY, HOUR, MICROS_PER_SECOND, MINUTE, period_number
 from quotemill.operators.parsing import dead_letters_of
 from quotemill.schemas import MESSAGES
 from quotemill.session import using_settings
 from quotemill.sources import files
-from quotemill.sources.datasets import table_path
+from quotemill.sources.datasets import read_table, table_path
 from quotemill.sources.folder_table import FolderTable
 from quotemill.sources.tables import Batch, Table, TableSpec
-from quotemill.sources.topics import FolderTopic
+from quotemill.sources.topics import FolderTopic, replay
 from quotemill.workspace import cached, new_folder
 
 log = logging.getLogger(__name__)
 
 # How often a live stream writes, and how far behind the feed a tick may be before windows stop waiting for it.
 TRIGGER_INTERVAL = "10 seconds"
-WATERMARK = "1 minute"
+WATERMARK_SECONDS = MINUTE
+
+# Spark's watermark starts at 1970 and would call any earlier tick late, so it is given times that lie this much
+# later. The calendar repeats every 400 years, which have 146,097 days.
+SHIFT_YEARS = 2_000
+SHIFT_MICROS = SHIFT_YEARS // 400 * 146_097 * DAY * MICROS_PER_SECOND
 
 # State lives on the executors' disks and not on their heaps, and a checkpoint holds only a batch's changes.
 # A session that sets these itself keeps its own values.
@@ -46,6 +53,17 @@ DEAD_LETTERS = TableSpec(MESSAGES)
 BatchWriter = Callable[[DataFrame, Batch], int]
 
 
+def watermarked(ticks: DataFrame) -> DataFrame:
+    """The ticks with a watermark on a shifted `tick_timestamp`. Pass any time made from it through `unshifted`."""
+    shifted = ticks.withColumn("tick_timestamp", F.timestamp_micros(F.unix_micros("tick_timestamp") + SHIFT_MICROS))
+    return shifted.withWatermark("tick_timestamp", f"{WATERMARK_SECONDS} seconds")
+
+
+def unshifted(time: str) -> Column:
+    """The true value of a time that was made from `watermarked` ticks."""
+    return F.timestamp_micros(F.unix_micros(time) - SHIFT_MICROS)
+
+
 def with_cached_batch(write: BatchWriter) -> BatchWriter:
     """Decorate a writer that reads its batch several times, so that the batch is fetched and parsed only once."""
 
@@ -112,7 +130,8 @@ def wait_for(*queries: StreamingQuery) -> None:
 def _log_late_rows(batch: StreamingQueryProgress) -> None:
     # Spark counts after each task has combined its ticks, so one update may stand for several of a symbol's ticks.
     if n_dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-        closed_by = batch.eventTime["watermark"]
+        year, _, rest = batch.eventTime["watermark"].partition("-")
+        closed_by = f"{int(year) - SHIFT_YEARS}-{rest}"
         log.warning("Batch %d dropped %d late updates of windows that ended by %s", batch.batchId, n_dropped, closed_by)
 
 
@@ -131,6 +150,12 @@ class Recording:
         topic = FolderTopic(table_path(self.data_dir, "tick_messages"))
         return topic.subscribe(self.spark, self.run.checkpoint, start="earliest")
 
+    def hourly_deliveries(self) -> Iterator[DataFrame]:
+        """The stream of recorded messages, once for each hour of arrival, with that hour's messages newly waiting."""
+        recorded = read_table(self.spark, self.data_dir, "tick_messages")
+        for _ in replay(recorded, period_number("arrived_at", HOUR), self.inbox):
+            yield FolderTopic(self.inbox).subscribe(self.spark, self.run.checkpoint, start="earliest")
+
     def table(self, name: str, spec: TableSpec) -> FolderTable:
         """An output table of this run."""
         return FolderTable(self.spark, f"{self.folder}/{name}", spec)

@@ -4,6 +4,8 @@ Spark's session windows emit a session only after the watermark has closed it. T
 ones, and lets a late tick unite two sessions, by merging each batch into the stored sessions that it can touch.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,12 +16,16 @@ from quotemill.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 from quotemill.sources.folder_table import FolderTable
 from quotemill.sources.tables import Batch, TableSpec, by_period
 from quotemill.streaming.runtime import Recording, StreamRun, wait_for
+from quotemill.streaming.spans import Spans
 from quotemill.workspace import cached
 
 MAX_PAUSE_SECONDS = 60
 
 SPELLS = schema_of(symbol=STRING, first_tick=TIMESTAMP, last_tick=TIMESTAMP, n_ticks=LONG, price_sum=DOUBLE)
-SESSIONS = TableSpec(schema_of(SPELLS, mean_price=DOUBLE), partitioning=by_period("last_tick", HOUR))
+SESSION_KEY = ["symbol", "first_tick", "last_tick"]
+SESSIONS = TableSpec(
+    schema_of(SPELLS, mean_price=DOUBLE), SESSION_KEY, by_period("last_tick", HOUR), deleted_if="n_ticks = 0"
+)
 
 
 def short_spells(ticks: DataFrame) -> DataFrame:
@@ -33,38 +39,49 @@ def short_spells(ticks: DataFrame) -> DataFrame:
     return spells.select(*SPELLS.names)
 
 
-def merge_spells(spells: DataFrame) -> DataFrame:
-    """Unite spells that overlap or lie at most a minute apart.
+def session_changes(spells: DataFrame, stored: DataFrame) -> DataFrame:
+    """The sessions that new spells start or extend, and a row without ticks for each stored one that they absorb.
 
-    A symbol has no more than two spells per minute, a new and a stored one, so its window is bounded by time.
+    Spells unite if they overlap or lie at most a minute apart. A symbol has no more than two per minute, a new
+    and a stored one, so its window is bounded by time.
     """
     in_order = Window.partitionBy("symbol").orderBy("first_tick", "last_tick")
     reached = F.max("last_tick").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spells.withColumn("after_silence", seconds_between(reached, "first_tick") > MAX_PAUSE_SECONDS)
+    united = (
+        spells.withColumn("is_new", F.lit(True))
+        .unionByName(stored.select(*SPELLS.names, F.lit(False).alias("is_new")))
+        .withColumn("after_silence", seconds_between(reached, "first_tick") > MAX_PAUSE_SECONDS)
         .withColumn("session", F.count_if("after_silence").over(in_order))
         .groupBy("symbol", "session")
         .agg(
-            F.min("first_tick").alias("first_tick"),
-            F.max("last_tick").alias("last_tick"),
+            F.struct(F.min("first_tick").alias("first_tick"), F.max("last_tick").alias("last_tick")).alias("ends"),
+            F.collect_list(F.when(~F.col("is_new"), F.struct("first_tick", "last_tick"))).alias("stored_ends"),
             F.sum("n_ticks").alias("n_ticks"),
             F.sum("price_sum").alias("price_sum"),
+            F.max("is_new").alias("is_changed"),
         )
-        .withColumn("mean_price", F.col("price_sum") / F.col("n_ticks"))
     )
+    rows = united.where("is_changed").withColumn("key", F.explode(F.array_union(F.array("ends"), "stored_ends")))
+    n_ticks = F.when(F.col("key") == F.col("ends"), F.col("n_ticks")).otherwise(0).alias("n_ticks")
+    return rows.select("symbol", "key.*", n_ticks, "price_sum", F.expr("price_sum / n_ticks AS mean_price"))
 
 
 def start_sessions(messages: DataFrame, sessions: FolderTable, run: StreamRun) -> StreamingQuery:
-    """Keep the table of sessions. A batch rewrites only the hours in which the sessions that it can reach end."""
+    """Keep the table of sessions. A batch reads the sessions near its ticks and writes only those that change."""
 
     def write(ticks: DataFrame, batch: Batch) -> int:
         with cached(short_spells(ticks)) as spells:
-            earliest = spells.agg(F.min(F.unix_seconds("first_tick"))).first()[0]
-            if earliest is None:
+            reach = Spans.of(spells, "first_tick", MAX_PAUSE_SECONDS).widened(MAX_PAUSE_SECONDS, MAX_PAUSE_SECONDS)
+            if not reach.ranges:
                 return 0
-            hours = [hour for hour in sessions.partitions() if hour >= (earliest - MAX_PAUSE_SECONDS) // HOUR]
-            within_reach = sessions.read(hours).select(*SPELLS.names)
-            return sessions.replace(merge_spells(spells.unionByName(within_reach)), batch, hours)
+
+            def within_reach(stored: DataFrame) -> DataFrame:
+                near = stored.where(reach.meets("first_tick", "last_tick"))
+                return near.join(spells.select("symbol").distinct(), "symbol", "left_semi")
+
+            # A session that covers a tick may end in any later hour; file statistics rule out most of those.
+            hours = range(reach.ranges[0].start // HOUR, sys.maxsize)
+            return sessions.upsert(session_changes(spells, sessions.read(hours, within_reach)), batch)
 
     return run.start("sessions", ticks_of(messages), write)
 

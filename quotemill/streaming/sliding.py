@@ -5,15 +5,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.times import HOUR, period_number
+from quotemill.functions.times import HOUR
 from quotemill.operators.parsing import ticks_of
 from quotemill.operators.tick_means import sliding_means
 from quotemill.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 from quotemill.sources import files
-from quotemill.sources.datasets import read_table
-from quotemill.sources.tables import Table, TableSpec, by_period
-from quotemill.sources.topics import FolderTopic, replay
-from quotemill.streaming.runtime import WATERMARK, Recording, StreamRun, wait_for
+from quotemill.sources.datasets import log_preview, read_table
+from quotemill.sources.tables import Batch, Table, TableSpec, by_period
+from quotemill.sources.topics import FolderTopic
+from quotemill.streaming.late import LATE_TICKS, keeping_late_ticks, repair_windows
+from quotemill.streaming.runtime import Recording, StreamRun, unshifted, wait_for, watermarked, with_cached_batch
 
 LIVE_COLUMNS = ["symbol", "rolling_avg", "tick_timestamp"]
 LIVE_MEANS = TableSpec(
@@ -28,12 +29,29 @@ LIVE_LOG = TableSpec(
 
 def changed_windows(messages: DataFrame) -> DataFrame:
     """The stream of window means. State is keyed by symbol and window, and the watermark closes old windows."""
-    return sliding_means(ticks_of(messages).withWatermark("tick_timestamp", WATERMARK))
+    return sliding_means(watermarked(ticks_of(messages))).withColumn("tick_timestamp", unshifted("tick_timestamp"))
 
 
-def start_sliding_means(messages: DataFrame, live_table: Table, run: StreamRun) -> StreamingQuery:
-    """Keep one row per symbol and window: a window's newer mean replaces its older one."""
-    return run.start("sliding-means", changed_windows(messages), live_table.upsert, "update")
+def start_sliding_means(
+    messages: DataFrame, live_table: Table, run: StreamRun, late_ticks: Table | None = None
+) -> StreamingQuery:
+    """Keep one row per symbol and window: a window's newer mean replaces its older one.
+
+    With `late_ticks`, what the watermark drops is kept there. The ticks then travel in the same query as the
+    means, because what is late depends on where its batches end.
+    """
+    if late_ticks is None:
+        return run.start("sliding-means", changed_windows(messages), live_table.upsert, "update")
+    keep_late = keeping_late_ticks(messages.sparkSession, late_ticks, run)
+
+    @with_cached_batch
+    def write(rows: DataFrame, batch: Batch) -> int:
+        n_rows = live_table.upsert(rows.where("message_id IS NULL"), batch)
+        keep_late(rows.where("message_id IS NOT NULL"), batch)
+        return n_rows
+
+    means_and_ticks = changed_windows(messages).unionByName(ticks_of(messages), allowMissingColumns=True)
+    return run.start("sliding-means", means_and_ticks, write, "update")
 
 
 def start_sliding_log(messages: DataFrame, live_log: Table, run: StreamRun) -> StreamingQuery:
@@ -49,20 +67,31 @@ def stream_sliding_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_table.read().select(*LIVE_COLUMNS)
 
 
+def _run_hour_by_hour(spark: SparkSession, data_dir: str) -> tuple[Table, Table]:
+    recording = Recording(spark, data_dir)
+    live_table, late_ticks = recording.table("live_means", LIVE_MEANS), recording.table("late_ticks", LATE_TICKS)
+    for messages in recording.hourly_deliveries():
+        wait_for(start_sliding_means(messages, live_table, recording.run, late_ticks))
+    return live_table, late_ticks
+
+
 def stream_sliding_avg_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the recorded messages hour by hour, restart the stream for each hour, and return the live table.
 
     Open windows and the watermark come back from the checkpoint, so ticks held back over the hour are dropped.
-    Each run logs how much it dropped.
+    They are kept in a table of late ticks, of which the first rows are logged.
     """
-    recording = Recording(spark, data_dir)
-    live_table = recording.table("live_means", LIVE_MEANS)
-    for _ in replay(read_table(spark, data_dir, "tick_messages"), period_number("arrived_at", HOUR), recording.inbox):
-        messages = FolderTopic(recording.inbox).subscribe(spark, recording.run.checkpoint, start="earliest")
-        wait_for(start_sliding_means(messages, live_table, recording.run))
+    live_table, late_ticks = _run_hour_by_hour(spark, data_dir)
+    log_preview("Late ticks", late_ticks.read())
     return live_table.read().select(*LIVE_COLUMNS)
 
 
+def late_window_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a run hour by hour, recompute only the windows from which the watermark dropped ticks; return those."""
+    live_table, late_ticks = _run_hour_by_hour(spark, data_dir)
+    return repair_windows(live_table, late_ticks.read(), ticks_of(read_table(spark, data_dir, "tick_messages")))
+
+
 def stream_live_append_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow a topic from its latest position while the recorded messages are published, and return the log.
 
@@ -76,8 +105,7 @@ def stream_live_append_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
     query = start_sliding_log(messages, live_log, replace(recording.run, live=True))
     try:
-        while query.lastProgress is None:
-            query.awaitTermination(0.1)
+        query.processAllAvailable()
     finally:
         query.stop()
     return live_log.read()

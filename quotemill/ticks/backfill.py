@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.messages import ticker_line
+from quotemill.functions.times import iso_text
 from quotemill.operators.ordered import with_trailing
 from quotemill.operators.tick_means import RECENT_TICKS, recent_mean_columns, sliding_means
 from quotemill.sources.datasets import read_table
@@ -26,7 +27,7 @@ def backfill_live_table(ticks: DataFrame, live_table: Table) -> None:
 def replay_ticker(ticks: DataFrame) -> DataFrame:
     """Each tick in arrival order with the mean of its symbol's last ten prices and its printed line."""
     means = with_trailing(ticks.where(is_complete()), ["symbol"], ["tick_id"], RECENT_TICKS - 1, recent_mean_columns)
-    line = ticker_line("tick_timestamp", "symbol", "price", "n_ticks", "rolling_avg")
+    line = ticker_line(iso_text("tick_timestamp"), "symbol", "price", "n_ticks", "rolling_avg")
     return means.select("tick_id", "symbol", "price", "n_ticks", "rolling_avg", line.alias("line"))
 
 

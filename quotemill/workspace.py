@@ -37,6 +37,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+def new_database(spark: SparkSession, label: str) -> str:
+    """The name of a new database in the catalog, in which a run's views replace nobody else's."""
+    name = f"{label}_{uuid.uuid4().hex}"
+    location = new_folder(spark, label).replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
+    return name
+
+
 @contextmanager
 def temporary_folders(spark: SparkSession) -> Iterator[None]:
     """Remove, at the end of a `with` block, the folders that `new_folder` made inside it, and nothing else.

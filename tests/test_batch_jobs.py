@@ -1,5 +1,6 @@
 """What the batch jobs leave on disk, report and refuse. Their results are checked against SQL elsewhere."""
 
+import json
 from math import nan
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pytest
 from quotemill.errors import BadInputError
 from quotemill.operators.indicators import with_indicators
 from quotemill.plans import catch_up, daily_run, models
-from quotemill.plans.bronze import SYMBOL_LIST, build_bronze
+from quotemill.plans.bronze import SYMBOL_LIST, bad_quotes, build_bronze
 from quotemill.plans.crosscheck_sql import CATCH_UP_SQL
 from quotemill.plans.daily_run import DailyRun, Lake
 from quotemill.plans.export import export_sorted
@@ -164,6 +165,27 @@ def test_models_follow_the_warehouse_and_report_every_failing_test(spark, wareho
     ]
 
 
+def test_models_outlive_their_session_and_follow_writes_from_any_other(spark, warehouse):
+    publisher, loader, dashboard = (spark.newSession() for _ in range(3))
+    models.publish_models(publisher, FolderTable.open(publisher, warehouse.path))
+    assert [dashboard.table(model.view).count() for model in models.MODELS] == [2, 2, 2]
+
+    table = FolderTable.open(loader, warehouse.path)
+    for close in (7.0, 8.0):
+        table.upsert(gold(loader, bar("A", 1, close), bar("NEW", 0, close)))
+        assert rows_of(dashboard.table(models.FACT.view)) == rows_of(table.read())
+    table.compact()
+    assert [session.table(model.view).count() for session in (loader, dashboard) for model in models.MODELS] == [3] * 6
+
+
+def test_a_string_that_holds_a_quote_is_no_quote(spark):
+    as_text = json.dumps(raw_quote())
+    body = payload((day(0), as_text), (day(1), raw_quote()), (day(2), raw_quote('1"5')))
+    files = [("a_daily_raw.json", body), ("b_daily_raw.json", body.replace('\\"', "\\u0022"))]
+    rejected = rows_of(bad_quotes(frame(spark, "landed_files", files)), "date_key", "bad_field", "raw_text")
+    assert rejected == [(str(day(0)), "open", None)] * 2 + [(str(day(2)), "close", '1"5')] * 2
+
+
 def test_a_run_tries_a_stage_three_times_and_resumes_after_it(spark, warehouse, tmp_path, monkeypatch):
     attempts = []
 

@@ -7,13 +7,15 @@ import pytest
 
 from quotemill.catalog import QUERIES
 from quotemill.cli import OTHER_STREAMS, TABLE_STREAMS, main
+from quotemill.operators.indicators import with_indicators
 from quotemill.plans.gold import GOLD_TABLE, create_gold_table
 from quotemill.plans.models import MART
 from quotemill.sources.folder_table import FolderTable
 from quotemill.sources.jdbc import Database, JdbcTable
+from quotemill.sources.topics import FolderTopic
 from quotemill.streaming.quotes import INGESTED_QUOTES
 from quotemill.streaming.sliding import LIVE_MEANS
-from tests.builders import at, bar, day, frame, payload, raw_quote, write_tables
+from tests.builders import at, bar, day, frame, message, payload, raw_quote, write_tables
 from tests.comparing import rows_of
 
 DATABASE = "jdbc:derby:memory:cli;create=true"
@@ -50,7 +52,7 @@ def test_the_stages_one_by_one(spark, run, tmp_path, capsys):
         "unused @/lake/gold",
     ):
         assert run(line) == 0
-    unused = [line.rpartition("/")[2] for line in capsys.readouterr().out.splitlines()]
+    unused = [re.search(r"part=\d+|snapshot-\d+", line)[0] for line in capsys.readouterr().out.splitlines()]
     assert unused == ["part=2026", "part=2026", "snapshot-1"]
     warehouse = FolderTable(spark, str(tmp_path / "warehouse"), GOLD_TABLE)
     assert rows_of(warehouse.read(), "date", "daily_return_pct") == [(day(0), None), (day(1), 10.0)]
@@ -74,12 +76,28 @@ def test_a_replay_and_a_daily_run_on_a_table_of_files_pass(run):
 
 
 @pytest.mark.parametrize("job", [*TABLE_STREAMS, *OTHER_STREAMS])
-def test_every_stream_writes_its_output(spark, run, tmp_path, job):
+def test_every_stream_writes_a_table_that_compaction_leaves_unchanged(spark, run, tmp_path, job):
     create_gold_table(frame(spark, "stored_prices", [bar("A", 0, 10.0)]), str(tmp_path / "warehouse"))
-    assert run("publish --input @/price_ticks.parquet --topic @/topic") == 0
     options = "--topic @/topic --output @/output --checkpoint @/checkpoint --rejects @/rejects --warehouse @/warehouse"
-    assert run(f"stream {job} {options} --start earliest --once --console-lines 1") == 0
-    assert list((tmp_path / "output").rglob("*.parquet"))
+    for ticks in ([message(0, "A", 20, 1), message(1, "A", 21, 100)], [message(2, "A", 5, 2), message(3, "A", 6, 111)]):
+        FolderTopic(str(tmp_path / "topic")).publish(frame(spark, "tick_messages", ticks))
+        assert run(f"stream {job} {options} --start earliest --once") == 0
+    table = FolderTable.open(spark, str(tmp_path / "output"))
+    before = rows_of(table.read())
+    assert run("compact @/output") == 0
+    assert rows_of(table.read()) == before != []
+    assert len(table.read().inputFiles()) == table.n_files() == 1
+
+
+def test_loading_changes_restates_them_over_the_stored_history(spark, run, tmp_path):
+    quotes = [bar("A", number, 100.0 + number) for number in range(80)]
+    warehouse = create_gold_table(frame(spark, "stored_prices", quotes), str(tmp_path / "warehouse"))
+    for fetch, n_versions in (("same", 1), ("corrected", 2)):
+        with_indicators(frame(spark, "stored_prices", quotes[30:40])).write.parquet(str(tmp_path / fetch))
+        assert run(f"load --gold @/{fetch} --warehouse @/warehouse --policy changed") == 0
+        assert warehouse.version().number == n_versions
+        assert rows_of(warehouse.read()) == rows_of(with_indicators(frame(spark, "stored_prices", quotes)))
+        quotes[38] = bar("A", 38, 50.0)
 
 
 def test_the_stream_and_the_backfill_agree_in_a_database(spark, run):

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from quotemill.analytics import risk
 from quotemill.analytics.crosscheck_sql import RETURNS
+from quotemill.session import using_settings
 from quotemill.sources.datasets import read_table
 from quotemill.streaming.busiest import stream_busiest_symbols_approx
 from quotemill.ticks import sketches
+from quotemill.ticks.charts import thin_for_charts
 from quotemill.ticks.crosscheck_sql import COMPLETE_TICKS, MESSAGE_TICKS, POSITIVE_TICKS
-from quotemill.ticks.intraday import MIN_CHART_SEGMENT, thin_for_charts
 from tests.comparing import rows_of, run_sql, tuples_of
 
 
@@ -84,18 +85,30 @@ def test_busiest_symbols_are_listed_with_close_counts(spark, data_dir):
         assert (estimate, total_ticks) == (pytest.approx(counts[symbol], abs=0.001 * total), total)
 
 
-@pytest.mark.parametrize("min_segment", [MIN_CHART_SEGMENT, 300])
-def test_a_thinned_chart_stays_close_and_small(spark, data_dir, min_segment):
+def needed_for_a_chart(ticks):
+    """The ids that going through one day's pairs of id and price keeps."""
+    kept, shown = [], 0.0
+    for tick_id, price in ticks:
+        if tick_id in (ticks[0][0], ticks[-1][0]) or abs(price - shown) > 0.005 * shown + 1e-9:
+            kept.append((tick_id,))
+            shown = price
+    return kept
+
+
+@pytest.mark.parametrize("batch_rows", ["10000", "37"])
+def test_a_thinned_chart_keeps_exactly_the_ticks_that_it_must(spark, data_dir, batch_rows):
     sql = f"SELECT symbol, date, tick_id, price FROM {POSITIVE_TICKS} ORDER BY symbol, date, tick_timestamp, tick_id"
-    thinned = thin_for_charts(read_table(spark, data_dir, "price_ticks"), min_segment)
-    kept, n_needed = {tick_id for (tick_id,) in rows_of(thinned, "tick_id")}, 0
-    for _, group in groupby(tuples_of(run_sql(sql, data_dir)), key=lambda row: row[:2]):
-        ticks = [row[2:] for row in group]
-        ends, shown, needed = {ticks[0][0], ticks[-1][0]}, 0.0, 0.0
-        assert ends <= kept
-        for tick_id, price in ticks:
-            shown = price if tick_id in kept else shown
-            assert abs(price - shown) <= 0.005 * shown + 1e-9
-            if tick_id in ends or abs(price - needed) > 0.005 * needed + 1e-9:
-                needed, n_needed = price, n_needed + 1
-    assert thinned.count() == len(kept) <= 2 * n_needed
+    days = groupby(tuples_of(run_sql(sql, data_dir)), key=lambda row: row[:2])
+    needed = [kept for _, ticks in days for kept in needed_for_a_chart([row[2:] for row in ticks])]
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        assert rows_of(thin_for_charts(read_table(spark, data_dir, "price_ticks")), "tick_id") == sorted(needed)
+
+
+@pytest.mark.parametrize(
+    "price", ["100", "100 + id / 50000", "if(id = 0, 100, 99.6 + 0.8 * (id % 2))"], ids=["flat", "drift", "bounce"]
+)
+def test_a_day_of_a_million_ticks_is_thinned_like_a_small_one(spark, price):
+    ticks = busy_ticks(spark, 1_000_000).withColumn("id", F.col("tick_id"))
+    ticks = ticks.withColumn("price", F.expr(price).cast("double"))
+    in_order = tuples_of(ticks.orderBy("tick_timestamp", "tick_id").select("tick_id", "price").toArrow())
+    assert rows_of(thin_for_charts(ticks), "tick_id") == sorted(needed_for_a_chart(in_order))

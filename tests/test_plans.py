@@ -7,6 +7,7 @@ import pytest
 from quotemill.catalog import QUERIES
 from quotemill.operators import skew
 from quotemill.operators.parsing import ticks_of
+from quotemill.plans.bronze import flatten_files
 from quotemill.session import using_settings
 from quotemill.sources.datasets import read_table
 from tests.comparing import plan_of
@@ -55,3 +56,13 @@ def test_tasks_keep_only_their_own_top_movers(spark, sample_dir):
 
 def test_a_filter_does_not_repeat_the_parse(spark, sample_dir):
     assert plan_of(ticks_of(read_table(spark, sample_dir, "tick_messages"))).count("from_json") == 1
+
+
+def test_a_regular_body_meets_only_the_check_and_the_typed_parse(spark, sample_dir):
+    plan = plan_of(flatten_files(read_table(spark, sample_dir, "landed_files")))
+    before_regular_bodies_are_blanked = plan.rpartition("isnull(_regular")[2]
+    assert before_regular_bodies_are_blanked.count("from_json") == 1
+
+
+def test_labelling_an_upsert_takes_two_joins(spark, sample_dir):
+    assert plan_of(QUERIES["warehouse_upsert"](spark, sample_dir)).count("Join ") == 2

@@ -91,6 +91,10 @@ SQL = {
     "stream_feed_health": streaming.FEED_HEALTH_SQL,
     "stream_quote_ingest": streaming.INGESTED_QUOTES_SQL,
     "stream_corrections_merge": streaming.CORRECTED_QUOTES_SQL,
+    "stream_late_ticks": streaming.DROPPED_TICKS_SQL,
+    "late_window_repair": streaming.REPAIRED_WINDOWS_SQL,
+    "stream_intraday_mart": streaming.INTRADAY_MART_SQL,
+    "mart_dashboard_refresh": plans.LATEST_MART_ROWS_SQL,
     "volume_models_per_symbol": learning.VOLUME_MODELS_SQL,
 }
 

@@ -1,19 +1,25 @@
 """Streams over several batches, restarts and crashes. Their single-batch results are checked against SQL elsewhere."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quotemill.operators import skew
+from quotemill.operators.parsing import ticks_of
+from quotemill.plans.crosscheck_sql import WAREHOUSE
+from quotemill.schemas import MESSAGES
 from quotemill.sources.datasets import read_table, stream_dataset
 from quotemill.sources.topics import FolderTopic, replay
-from quotemill.streaming import archive, boards, busiest, matching, per_tick, quotes, sessions, sliding
+from quotemill.streaming import archive, boards, busiest, late, matching, per_tick, quotes, sessions, sliding, ticker
 from quotemill.streaming import crosscheck_sql as sql
+from quotemill.streaming.intraday_mart import INTRADAY_MART, start_intraday_mart
 from quotemill.streaming.runtime import DEAD_LETTERS, Recording, StreamRun, start_dead_letters, wait_for
+from quotemill.streaming.upkeep import table_compaction
 from quotemill.ticks.crosscheck_sql import PARSED_MESSAGES
-from tests.builders import at, bar, frame, message, treat_small_keys_as_hot
+from tests.builders import at, bar, frame, message, treat_small_keys_as_hot, write_tables
 from tests.comparing import assert_matches_sql, rows_of
 
 IN_ORDER = "message_id div 2500"
@@ -189,3 +195,95 @@ def test_a_stream_with_a_new_checkpoint_can_go_on_with_an_old_table(spark, recor
 
 def test_the_live_log_of_one_trigger_is_the_live_table(spark, data_dir):
     assert_matches_sql(sliding.stream_live_append_log(spark, data_dir), sql.LIVE_MEANS_SQL, data_dir)
+
+
+def test_a_live_stream_writes_every_ten_seconds_until_it_is_drained(spark, recording):
+    topic, log = FolderTopic(recording.inbox), recording.table("log", sliding.LIVE_LOG)
+    for number in range(3):
+        topic.publish(frame(spark, "tick_messages", [message(number, f"S{number}", 1, 0)]).coalesce(1))
+    one_by_one = spark.readStream.schema(MESSAGES).option("maxFilesPerTrigger", 1).parquet(topic.path)
+    query = sliding.start_sliding_log(one_by_one, log, replace(recording.run, live=True))
+    query.processAllAvailable()
+    query.stop()
+    # The first batch starts at once, and later ones on the clock's ten-second marks.
+    starts = [datetime.fromisoformat(batch.timestamp) for batch in query.recentProgress if batch.numInputRows]
+    assert starts[2].timestamp() % 10 < 1 and 10 <= (starts[2] - starts[0]).total_seconds() < 21
+    assert log.read().count() == 9
+
+
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        (sliding.stream_sliding_avg, sql.LIVE_MEANS_SQL),
+        (sliding.stream_sliding_avg_restarts, sql.LIVE_MEANS_AFTER_RESTARTS_SQL),
+        (sliding.stream_live_append_log, sql.LIVE_MEANS_SQL),
+        (boards.stream_minute_bars, sql.MINUTE_BARS_SQL),
+    ],
+    ids=["means", "restarts", "log", "bars"],
+)
+def test_no_tick_of_a_first_batch_is_late_however_old(spark, tmp_path, query, expected):
+    in_1969 = (datetime(1969, 12, 31, 12) - at(0)).total_seconds()
+    data_dir = write_tables(tmp_path, {"tick_messages": [message(0, "A", 1, in_1969), message(1, "A", 2, 0)]})
+    assert assert_matches_sql(query(spark, data_dir), expected, data_dir) >= 4
+
+
+def test_counted_and_dropped_ticks_add_up_and_a_repair_restores_every_window(recording):
+    live_table, dropped = recording.table("live", sliding.LIVE_MEANS), recording.table("late", late.LATE_TICKS)
+
+    def start(messages, run):
+        return sliding.start_sliding_means(messages, live_table, run, dropped)
+
+    deliver(recording, recorded(recording), OUT_OF_ORDER, start)
+    ticks, (n_counted,) = ticks_of(recorded(recording)), live_table.read().agg(F.sum("n_ticks")).first()
+    assert 3 * ticks.count() - n_counted == dropped.count() > 0
+    for _ in range(2):
+        late.repair_windows(live_table, dropped.read(), ticks)
+        assert_matches_sql(live_table.read().select(*sliding.LIVE_COLUMNS), sql.LIVE_MEANS_SQL, recording.data_dir)
+
+    repaired = live_table.version()
+    assert late.repair_windows(live_table, dropped.read().limit(0), ticks).isEmpty()
+    assert live_table.version() == repaired
+
+
+def test_the_intraday_mart_does_not_depend_on_order_or_crashes(recording):
+    mart, stored = recording.table("mart", INTRADAY_MART), recorded(recording, "stored_prices")
+    deliver(recording, recorded(recording), OUT_OF_ORDER, start_intraday_mart, stored, mart)
+    assert_matches_sql(mart.read().drop("tick_timestamp", "message_id"), sql.INTRADAY_MART_SQL, recording.data_dir)
+
+
+def test_the_console_shows_every_tick_in_arrival_order(spark, recording, capsys):
+    zoned = (3, at(0), b'{"price": 1234.567, "symbol": "B", "timestamp": "2026-04-01T16:00:00.5\\u002b02:00"}')
+    ticks = [message(20, "A", 30, 0), zoned, message(1, "A", 10, 9), (2, at(0), b"junk"), message(11, "A", 11, 5)]
+    printed = recording.table("printed", ticker.TICKER_LINES)
+    deliver(recording, frame(spark, "tick_messages", ticks), "message_id div 10", ticker.start_ticker, printed)
+    lines = [
+        "[2026-04-01T14:00:09] A: price=10.00 rolling_avg(1 ticks)=10.00",
+        "[2026-04-01T16:00:00.5+02:00] B: price=1234.57 rolling_avg(1 ticks)=1234.57",
+        "[2026-04-01T14:00:05] A: price=11.00 rolling_avg(2 ticks)=10.50",
+        "[2026-04-01T14:00:00] A: price=30.00 rolling_avg(3 ticks)=17.00",
+    ]
+    assert capsys.readouterr().out.splitlines() == lines
+    assert rows_of(printed.read(), "line_number", "line") == list(enumerate(lines, 1))
+
+
+def test_the_text_log_has_each_line_once_and_in_order(recording, tmp_path):
+    printed, log = recording.table("printed", ticker.TICKER_LINES), ticker.to_text_log(str(tmp_path))
+    deliver(recording, recorded(recording), IN_ORDER, lambda m, run: ticker.start_ticker(m, printed, run, log))
+    means = printed.read().select("line_number", "message_id", "n_ticks", "rolling_avg")
+    numbered = "row_number() OVER (ORDER BY message_id) AS line_number, message_id, n_ticks, rolling_avg"
+    assert_matches_sql(means, f"SELECT {numbered} FROM ({sql.RECENT_MEANS_SQL})", recording.data_dir)
+    text = "".join(path.read_text() for path in sorted(tmp_path.rglob("part-*.txt")))
+    assert text == "".join(f"{line}\n" for _, line in rows_of(printed.read(), "line_number", "line"))
+
+
+def test_compaction_merges_files_and_keeps_every_row(spark, dirty_dir):
+    expected = f"""
+        SELECT table_name, symbol, count(*) AS n_rows, min(t) AS first_time, max(t) AS last_time, avg(v) AS mean_value
+        FROM (
+            SELECT 'warehouse' AS table_name, symbol, CAST(date AS TIMESTAMP) AS t, close AS v FROM {WAREHOUSE}
+            UNION ALL SELECT 'live', symbol, tick_timestamp, rolling_avg FROM ({sql.LIVE_MEANS_SQL})
+            UNION ALL SELECT 'archive', symbol, tick_timestamp, price FROM ({sql.TICK_ARCHIVE_SQL}))
+        GROUP BY ALL"""
+    summary = table_compaction(spark, dirty_dir)
+    assert_matches_sql(summary.drop("files_before", "files_after"), expected, dirty_dir)
+    assert summary.where("files_after >= files_before").isEmpty()

@@ -7,13 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.errors import ConcurrentWriteError
+from quotemill.errors import BadInputError, ConcurrentWriteError, MissingDataError
 from quotemill.sources import files, folder_table
 from quotemill.sources.folder_table import FolderTable
 from quotemill.sources.jdbc import Database, JdbcTable
-from quotemill.sources.tables import Batch
+from quotemill.sources.tables import Batch, Partitioning
 from quotemill.streaming.quotes import CORRECTED_QUOTES
-from quotemill.streaming.sliding import LIVE_MEANS
+from quotemill.streaming.sliding import LIVE_LOG, LIVE_MEANS
 from tests.builders import at, bar, day, frame, losing_every_first_attempt
 from tests.comparing import plan_of, rows_of
 
@@ -46,7 +46,8 @@ def test_upsert_replaces_matching_keys_and_keeps_the_rest(spark, open_table):
         assert open_table().upsert(delta) == 2
         assert closes(open_table()) == [None, 2.0, 3.0, 4.0]
     assert open_table().count() == 4
-    assert rows_of(open_table().maximum("date", per="symbol")) == [("A", day(200)), ("B", day(0)), ("a", day(0))]
+    marks = rows_of(open_table().maximum("date", per="symbol"))
+    assert marks == [("A", day(200), 2), ("B", day(0), 1), ("a", day(0), 1)]
 
 
 def test_an_older_version_does_not_replace_a_newer_one(spark, open_table):
@@ -90,6 +91,32 @@ def test_the_view_follows_later_writes(spark, open_table):
     assert spark.table(view).count() == 1
 
 
+def test_a_log_keeps_equal_rows(spark, open_table):
+    rows = [("A", 1.0, at(0))] * 3
+    assert open_table(LIVE_LOG).append(frame(spark, LIVE_LOG.schema, rows)) == 3
+    assert rows_of(open_table(LIVE_LOG).read()) == rows
+
+
+def test_a_database_sets_aside_a_row_whose_symbol_is_too_long(spark):
+    database = Database("jdbc:derby:memory:tests;create=true")
+    table = JdbcTable(spark, database, "long_symbols", LIVE_LOG)
+    rows = frame(spark, LIVE_LOG.schema, [("A", 1.0, at(0)), ("Ö" * 5_000, 2.0, at(0))])
+    assert [table.append(rows, Batch("stream", 0)) for _ in range(2)] == [1, 0]
+    assert rows_of(table.read(), "symbol") == [("A",)]
+    [(rejected,)] = rows_of(spark.read.jdbc(database.url, "long_symbols_rejected"))
+    assert "Ö" * 5_000 in rejected
+
+
+@pytest.mark.parametrize("change", [{"schema": LIVE_MEANS.schema}, {"key": []}, {"partitioning": Partitioning()}])
+def test_a_folder_knows_its_spec_and_refuses_another(spark, tmp_path, change):
+    with pytest.raises(MissingDataError):
+        FolderTable.open(spark, str(tmp_path))
+    FolderTable(spark, str(tmp_path), CORRECTED_QUOTES).append(quotes(spark, ("A", 0, 1.0, None)))
+    assert FolderTable.open(spark, str(tmp_path)).spec == CORRECTED_QUOTES
+    with pytest.raises(BadInputError):
+        FolderTable(spark, str(tmp_path), replace(CORRECTED_QUOTES, **change)).compact()
+
+
 def test_times_survive_a_round_trip(spark, open_table):
     rows = [("A", at(0.000001), 1, 2.0), ("A", at(7_200), 3, 4.0)]
     open_table(LIVE_MEANS).upsert(frame(spark, LIVE_MEANS.schema, rows))
@@ -104,7 +131,7 @@ def test_an_upsert_rewrites_nothing_and_compaction_only_what_changed(spark, tmp_
     assert (table.unused_folders(), closes(table)) == ([], [1.0, 7.0, 3.0, 8.0])
 
     table.compact()
-    assert [Path(folder).name for folder in table.unused_folders()] == ["part=2027"] * 2
+    assert [Path(folder).parent.name for folder in table.unused_folders()] == ["part=2027"] * 2
     assert closes(table) == [1.0, 7.0, 3.0, 8.0]
     assert "Exchange" not in plan_of(table.read())
     assert rows_of(before, "close") == [(1.0,), (2.0,), (3.0,)]
@@ -123,13 +150,13 @@ def test_a_table_compacts_itself_and_still_knows_its_batches(spark, tmp_path, mo
 def test_a_writer_removes_only_its_own_superseded_writes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(folder_table, "GRACE_SECONDS", 0)
     FolderTable(spark, str(tmp_path), LAST_WRITE_WINS).append(quotes(spark, ("A", 0, 0.0, None)))
-    [of_an_earlier_run] = (tmp_path / "data").iterdir()
+    [of_an_earlier_run] = (tmp_path / "part=2026").iterdir()
     table = FolderTable(spark, str(tmp_path), LAST_WRITE_WINS)
     for close in (1.0, 2.0, 3.0, 4.0):
         previous = table.read()
         table.replace(quotes(spark, ("A", 0, close, None)))
     assert (closes(table), rows_of(previous, "close")) == ([4.0], [(3.0,)])
-    assert of_an_earlier_run.exists() and len(list((tmp_path / "data").iterdir())) == 3
+    assert of_an_earlier_run.exists() and len(list((tmp_path / "part=2026").iterdir())) == 3
 
 
 def test_the_slower_of_two_writers_fails(spark, tmp_path, monkeypatch):
