@@ -4,14 +4,16 @@ A sketch is the sorted array of all distinct shingle hashes in the lowest `fract
 is sampled by the same rule, so a sketch grows with its text, sketches merge by union, and the share of a paragraph
 that lies in a whole book can be estimated, which sketches of a fixed size cannot do.
 
-Everything here is a Spark SQL expression, so other columns and repeated rows play no part. Sketches can be compared
+Everything here is plain Spark SQL, in which other columns and repeated rows play no part. Sketches can be compared
 only if they were made with the same `fraction` and `shingle_words`.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.expressions import bound, shingle_hashes
+from quotemill.operators.skew import Lookup
+from quotemill.workspace import materialize
 
 FRACTION = 1 / 8
 SHINGLE_WORDS = 5
@@ -46,6 +48,21 @@ def containment(part: Column | str, whole: Column | str, fraction: float = FRACT
     return F.try_divide(F.size(F.array_intersect(sampled, whole)), F.size(sampled))
 
 
+def containment_in_corpus(docs: DataFrame, corpus: DataFrame, fraction: float = FRACTION) -> DataFrame:
+    """Each `doc_id` of `docs` with its `containment` in all of `corpus`. Both have a column `sketch`.
+
+    The corpus's sketches are merged as rows, since their union would not fit into one array. Rows that share an id,
+    null included, are one document.
+    """
+
+    def sampled(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.select(*keys, F.explode_outer(_below_threshold("sketch", fraction)).alias("hash")).distinct()
+
+    known = Lookup(sampled(corpus).withColumn("is_known", F.lit(True)), ["hash"])
+    by_doc = known.joined_to(materialize(sampled(docs, "doc_id"), "sampled-hashes"), "doc_id").groupBy("doc_id")
+    return by_doc.agg(F.try_divide(F.count("is_known"), F.count("hash")).alias("containment"))
+
+
 def as_hex(hashes: Column | str) -> Column:
     """A sketch as text, 16 hexadecimal digits per hash."""
     return F.lower(F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0")), ""))

@@ -82,11 +82,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and say where each piece lies."""
-    return piece_report(packing.pack_documents(read(spark, data_dir, "documents"), Vocabulary.load()))
-
-
-def piece_report(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
+    pieces = packing.pack_documents(read(spark, data_dir, "documents"), Vocabulary.load())
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 

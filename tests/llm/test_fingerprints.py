@@ -4,7 +4,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from quotemill.llm.fingerprints import as_hex, containment, merged, resemblance, sketch
+from quotemill.llm.fingerprints import as_hex, containment, containment_in_corpus, merged, resemblance, sketch
 from tests.builders import frame
 from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, docs_of, prose, with_clashing_columns
@@ -53,3 +53,14 @@ def test_merged_sketches_equal_the_sketch_of_all_shingles(spark, texts):
         return merged(left, right, F.lit(None), fraction=1 / 32)
 
     assert compared(spark, *texts, merged, thinned) == (brute_force(*texts), brute_force(*texts, fraction=1 / 32))
+
+
+def test_a_text_pieced_together_from_a_corpus_is_contained_in_it(spark):
+    def sketched(texts):
+        return with_clashing_columns(docs_of(spark, texts)).withColumn("sketch", sketch("text"))
+
+    docs = sketched([f"{prose(1, 999)} {prose(2, 999)}", f"{prose(1, 999)} {prose(3, 999)}", prose(3, 999), None])
+    corpus = sketched([prose(1, 999), prose(1, 999), prose(2, 5_000), None])
+    shares = [share for _, share in rows_of(containment_in_corpus(docs, corpus))]
+    assert shares == [pytest.approx(1, abs=0.02), pytest.approx(0.5, abs=0.1), 0, None]
+    assert rows_of(containment_in_corpus(docs, sketched([]))) == [(0, 0), (1, 0), (2, 0), (3, None)]
