@@ -13,8 +13,8 @@ from quotemill.llm.expressions import is_held_out
 from quotemill.llm.vocabulary import Vocabulary
 from quotemill.workspace import materialize
 
-# Unrelated profiles have cosines of about 0.02 by chance; a text below this resembles no learned language.
-MIN_LANGUAGE_SCORE = 0.05
+# The cosine of unrelated profiles deviates by about 0.02, so a text below this resembles no learned language.
+MIN_LANGUAGE_SCORE = 0.1
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
