@@ -37,7 +37,7 @@ def to_gold(quotes: DataFrame) -> DataFrame:
 
 
 def with_indicators(quotes: DataFrame, *keys: str) -> DataFrame:
-    """As `to_gold`, without measuring, for quotes that are costly to compute twice.
+    """As `to_gold`, without the measuring pass.
 
     It relies on the calendar's bound on a history; see `operators.history`. Further `keys` separate several
     histories of one symbol.
