@@ -7,7 +7,6 @@ exists, so a model has the same small size whatever the corpus and its scripts.
 """
 
 import hashlib
-import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,72 +20,80 @@ from quotemill.llm.batches import sliced, slices
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
-# Texts are bundled in stretches, a few at a time, and n-gram vectors are made a block at a time, to bound memory.
-STRETCH_CHARS, STRETCHES_AT_ONCE, GRAMS_AT_ONCE = 1 << 17, 64, 512
-TEXTS_AT_ONCE = 1_000
+# An n-gram's code is its letters' code points side by side. Everything but a letter is the blank, 0.
+GRAM_LETTERS, POINT_BITS = 3, 21
+# Texts are counted in stretches, a few at a time, and n-gram vectors are made a block at a time, to bound memory.
+STRETCH_CHARS, STRETCHES_AT_ONCE = 1 << 17, 64
+TEXTS_AT_ONCE, CHARS_AT_ONCE, GRAMS_AT_ONCE = 1_000, 2 << 20, 512
 
 
 @dataclass(frozen=True)
 class ProfileSpace:
-    """How texts become vectors. `dimensions` is a multiple of 8, and `order` the number of letters in an n-gram."""
+    """How texts become vectors. `dimensions` is a multiple of 8."""
 
     dimensions: int = 2048
-    order: int = 3
     seed: int = 0
 
     def bundle(self, texts: Sequence[str | None], groups: Sequence[int], n_groups: int) -> np.ndarray:
         """One profile per group: the sum over its texts, in whole numbers. A text without letters adds nothing."""
         stretches = [
-            (group, text[start : start + STRETCH_CHARS + self.order - 1].lower())
+            (group, text[start : start + STRETCH_CHARS + GRAM_LETTERS - 1].lower())
             for group, text in zip(groups, texts)
             for start in range(0, len(text or ""), STRETCH_CHARS)
         ]
         sizes = np.array([max(len(text), STRETCH_CHARS // STRETCHES_AT_ONCE) for _, text in stretches], np.int64)
         profiles = np.zeros((n_groups, self.dimensions))
-        for rows in slices(sizes, STRETCH_CHARS):
-            owners, parts = zip(*stretches[rows])
-            present = np.unique(owners)
-            counts, grams = self._count_grams(parts)
-            # Roots of counts, so that a repeated line or word does not drown the rest of a text.
-            weights = (present[:, None] == owners).astype(np.float32) @ np.rint(np.sqrt(counts, dtype=np.float32))
-            for start in range(0, len(grams), GRAMS_AT_ONCE):
-                block = weights[:, start : start + GRAMS_AT_ONCE]
-                minus_ones = np.unpackbits(grams[start : start + GRAMS_AT_ONCE], axis=1).astype(np.float32)
-                profiles[present] += block.sum(axis=1, keepdims=True) - 2 * (block @ minus_ones)
+        for many in slices(sizes, CHARS_AT_ONCE):
+            counted = [_weighted_grams(stretches[many][few]) for few in slices(sizes[many], STRETCH_CHARS)]
+            owners, codes, weights = map(np.concatenate, zip(*counted))
+            grams = pa.array(codes).dictionary_encode()
+            blocks, columns = np.divmod(grams.indices.to_numpy(), GRAMS_AT_ONCE)
+            entries_by_block = np.split(np.argsort(blocks, kind="stable"), np.cumsum(np.bincount(blocks)))[:-1]
+            for block, entries in enumerate(entries_by_block):
+                vectors = self._bound(grams.dictionary.slice(block * GRAMS_AT_ONCE, GRAMS_AT_ONCE).to_numpy())
+                cells = owners[entries] * len(vectors) + columns[entries]
+                matrix = np.bincount(cells, weights[entries], n_groups * len(vectors)).reshape(n_groups, -1)
+                present = matrix.any(axis=1)
+                profiles[present] += matrix[present].astype(np.float32) @ vectors
         return profiles
 
-    def _count_grams(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """How often each text has each distinct n-gram, and the n-grams' vectors as bits, where 1 means minus one."""
-        margin = self.order - 1
-        padded = [text.center(len(text) + 2 * margin) for text in texts]
-        points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-        owners = np.repeat(np.arange(len(texts)), [len(text) for text in padded])
-        used = np.flatnonzero(np.bincount(points))
-        letters = [point for point in used if unicodedata.category(chr(point)).startswith("L")]
-        numbers = np.zeros(used[-1] + 1, np.int64)
-        numbers[letters] = np.arange(1, len(letters) + 1)
-        symbols = numbers[points]
-
-        # Everything but a letter is the blank, number 0. An n-gram of blanks alone has code 0 and is left out.
-        codes = np.zeros(len(symbols) - margin, np.int64)
-        for place in range(self.order):
-            codes = codes * (len(letters) + 1) + symbols[place : place + len(codes)]
-        starts = np.flatnonzero(codes)
-        coded = pa.array(codes[starts]).dictionary_encode()
-        which, n_grams = coded.indices.to_numpy(), len(coded.dictionary)
-        counts = np.bincount(owners[starts] * n_grams + which, minlength=len(texts) * n_grams)
-
-        examples = np.zeros(n_grams, np.int64)
-        examples[which] = starts
-        vectors = np.stack([self._letter_vector(point) for point in [ord(" "), *letters]])
-        grams = np.zeros((n_grams, self.dimensions // 8), np.uint8)
-        for place in range(self.order):
-            grams ^= np.roll(vectors, margin - place, axis=1)[symbols[examples + place]]
-        return counts.reshape(len(texts), n_grams), grams
-
-    def _letter_vector(self, point: int) -> np.ndarray:
+    def letter_bits(self, point: int) -> np.ndarray:
+        """A letter's vector as packed bits, where 1 stands for minus one."""
         return np.frombuffer(hashlib.shake_128(f"{self.seed}:{point}".encode()).digest(self.dimensions // 8), np.uint8)
 
+    def _bound(self, codes: np.ndarray) -> np.ndarray:
+        """The vectors of n-grams. Multiplying signs is the exclusive or of their bits."""
+        bits = np.zeros((len(codes), self.dimensions // 8), np.uint8)
+        for turns in range(GRAM_LETTERS):
+            points, which = np.unique((codes >> turns * POINT_BITS) % (1 << POINT_BITS), return_inverse=True)
+            bits ^= np.roll([self.letter_bits(point or ord(" ")) for point in points], turns, axis=1)[which]
+        return (1 - 2 * np.unpackbits(bits, axis=1).view(np.int8)).astype(np.float32)
+
+
+def _weighted_grams(stretches: Sequence[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The group, code and weight of each stretch's distinct n-grams, without the one of blanks alone.
+
+    A weight is the root of a count, so that a repeated line or word does not drown the rest of a text.
+    """
+    margin = GRAM_LETTERS - 1
+    padded = [text.center(len(text) + 2 * margin) for _, text in stretches]
+    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+    used = np.flatnonzero(np.bincount(points))
+    as_letter = np.zeros(used[-1] + 1, np.int64)
+    as_letter[used] = [point if chr(point).isalpha() else 0 for point in used]
+    letters = as_letter[points]
+    codes = letters[:-margin]
+    for place in range(1, GRAM_LETTERS):
+        codes = (codes << POINT_BITS) | letters[place : place + len(codes)]
+
+    grams = pa.array(codes).dictionary_encode()
+    distinct = grams.dictionary.to_numpy()
+    row_starts = np.repeat(np.arange(len(padded)) * len(distinct), [len(text) for text in padded])[:-margin]
+    counts = np.bincount((row_starts + grams.indices.to_numpy())[codes > 0])
+    cells = np.flatnonzero(counts)
+    rows, columns = np.divmod(cells, len(distinct))
+    return np.array([group for group, _ in stretches])[rows], distinct[columns], np.rint(np.sqrt(counts[cells]))
+
 
 @dataclass(frozen=True)
 class LanguageModel:

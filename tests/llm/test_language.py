@@ -32,7 +32,7 @@ def test_a_profile_is_the_sum_of_bound_letter_vectors():
     space, texts = ProfileSpace(dimensions=256), ["Abab abab, é!", prose(1, 50, "ru")]
 
     def rotated(letter, turns):
-        return np.roll(1 - 2 * np.unpackbits(space._letter_vector(ord(letter))).astype(int), 8 * turns)
+        return np.roll(1 - 2 * np.unpackbits(space.letter_bits(ord(letter))).astype(int), 8 * turns)
 
     for text, profile in zip(texts, space.bundle(texts, [0, 1], 2)):
         letters = "".join(char if char.isalpha() else " " for char in f"  {text.lower()}  ")
