@@ -3,7 +3,7 @@
 A text's evidence is its toxic minus its ordinary log-likelihood, per word. An expression that a class has rarely or
 never seen backs off to that class's continuation counts, and from there to continuation counts that both share.
 
-The models predict the words that toxic texts use significantly more often, and one symbol for all others.
+The models predict the words that toxic texts use far more often, and one symbol for all others.
 Which other word it was is equally likely under both, so it cancels; left in, the chance differences of a text's many
 harmless words would outweigh its few telling ones. Common words still serve as contexts, and a word that is too
 rare to tell by itself is read as its stem if that is telling.
@@ -26,6 +26,8 @@ from quotemill.workspace import materialize
 
 DISCOUNT = 0.75
 TELLING_WORDS, CONTEXT_WORDS = 1_000, 1_000
+# A telling word multiplies the odds of toxicity by this much at least; a large corpus makes any trifle significant.
+MIN_ODDS_RATIO = 3
 STEM_LETTERS, STEM_MARK = (6, 4), "-"
 FAMILY_SHINGLE_WORDS = 5
 # Evidence is rounded to these many digits to calibrate it, which bounds the histogram.
@@ -157,7 +159,7 @@ def _choose_words(examples: DataFrame, telling_words: int, context_words: int) -
     expected = max(n_toxic / (n_toxic + n_ordinary), share_by_size or 0)
     words = voters.mapInArrow(votes_by_word, "word string, toxic double, ordinary double").groupBy("word").agg(*totals)
     gain = _surprise(toxic, (toxic + ordinary) * expected) + _surprise(ordinary, (toxic + ordinary) * (1 - expected))
-    gain = F.when(toxic > (toxic + ordinary) * expected, gain)
+    gain = F.when(toxic * (1 - expected) > MIN_ODDS_RATIO * ordinary * expected, gain)
     words = materialize(words.select("word", (toxic + ordinary).alias("texts"), gain.alias("gain")), "toxicity-words")
     # The bar rises with the corpus, as does the number of words that could pass it by chance.
     telling = words.where(F.col("gain") > math.log(n_toxic + n_ordinary)).orderBy(F.desc("gain"), "word")
@@ -178,11 +180,12 @@ def _count_bigrams(examples: DataFrame, vocabulary: pa.Array, n_predicted: int)
     shape = (2, FIRST_WORD + len(vocabulary), n_predicted)
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(math.prod(shape), np.int64)
         for batch in sliced(batches, 4 << 20, "text"):
             owners, contexts, predicted = _bigrams(batch["text"], vocabulary, n_predicted)
             classes = batch["toxic"].cast(pa.int8()).to_numpy()[owners]
-            counted = pc.value_counts(np.ravel_multi_index((classes, contexts, predicted), shape))
-            yield pa.record_batch(counted.flatten(), ["cell", "n"])
+            np.add.at(totals, np.ravel_multi_index((classes, contexts, predicted), shape), 1)
+        yield pa.record_batch({"cell": np.flatnonzero(totals), "n": totals[totals > 0]})
 
     parts = examples.select("text", "toxic").mapInArrow(partial_counts, "cell long, n long")
     cells = parts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
