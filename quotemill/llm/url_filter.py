@@ -73,9 +73,9 @@ def mine_rules(
     labelled: DataFrame,
     min_support: float = 0.005,
     min_confidence: float = 0.95,
-    min_urls: int = 10,
+    min_urls: int = 5,
     max_rule_tokens: int = 3,
-    basket_tokens: int = 10,
+    basket_tokens: int = 12,
 ) -> DataFrame:
     """Learn blocking rules (antecedent, support, confidence) from rows of `url` and boolean `blocked`.
 

@@ -52,7 +52,7 @@ def test_mined_rules_are_the_minimal_ones_of_a_full_enumeration(spark):
         subsets = [subset for size in (1, 2, 3) for subset in combinations(tokens, size)]
         covered.update(subsets)
         blocked.update(subsets if is_blocked else [])
-    strong = [rule for rule, n in blocked.items() if n >= 10 and n / covered[rule] >= 0.95]
+    strong = [rule for rule, n in blocked.items() if n >= 5 and n / covered[rule] >= 0.95]
     minimal = [rule for rule in strong if not any(set(other) < set(rule) for other in strong)]
 
     labelled = frame(spark, LABELLED, [*rows, *rows[:50], (None, True), ("a://b", None)])
