@@ -10,7 +10,6 @@ from quotemill.errors import BadInputError
 from quotemill.functions.payloads import file_name_of, has_series_key
 from quotemill.functions.times import utc_day
 from quotemill.operators.parsing import flatten_payloads, with_computed_once
-from quotemill.operators.skew import greatest_per_key
 from quotemill.schemas import LONG, STRING, TIMESTAMP, schema_of
 from quotemill.sources.datasets import read_dataset, read_table, replace_dataset
 from quotemill.sources.landing import write_landing_folder
@@ -45,11 +44,16 @@ def with_verdict(responses: DataFrame) -> DataFrame:
     return with_computed_once(responses, verdict=verdict.otherwise("bad_payload"))
 
 
-def newest_payloads(judged: DataFrame, *keys: str) -> DataFrame:
-    """The accepted response with the highest id for each `file_name` and each value of `keys`."""
-    accepted = judged.where(F.col("verdict") == "accepted").withColumn("file_name", file_name_of(F.col("symbol")))
-    payloads = accepted.select(*keys, "file_name", "response_id", "fetched_at", "body")
-    return greatest_per_key(payloads, [*keys, "file_name"], ["response_id"])
+def newest_payloads(responses: DataFrame, *keys: str) -> DataFrame:
+    """The accepted response with the highest id for each `file_name` and each value of `keys`.
+
+    The choice is made on ids alone, so the bodies that lose are never sorted.
+    """
+    named = responses.withColumn("file_name", file_name_of(F.col("symbol")))
+    accepted = with_verdict(named).where(F.col("verdict") == "accepted")
+    newest = accepted.groupBy(*keys, "file_name").agg(F.max("response_id").alias("response_id"))
+    chosen = named.join(newest.select("response_id"), "response_id", "left_semi")
+    return chosen.select(*keys, "file_name", "response_id", "fetched_at", "body")
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
@@ -74,7 +78,7 @@ def land_responses(responses: DataFrame, landing_folder: str, audit_folder: str,
     n_rejected = replace_dataset(judged.where(F.col("verdict") != "accepted"), rejected_path)
     if strict and n_rejected:
         raise BadInputError(f"{n_rejected} responses were rejected; see {rejected_path}.")
-    n_files = write_landing_folder(newest_payloads(judged), landing_folder, f"{audit_folder}/receipts")
+    n_files = write_landing_folder(newest_payloads(responses), landing_folder, f"{audit_folder}/receipts")
     log.info("Landed %d files and rejected %d responses", n_files, n_rejected)
     return IngestReport(n_files, n_rejected)
 

@@ -19,7 +19,7 @@ from quotemill.plans.ingest import IngestReport, land_responses
 from quotemill.plans.silver import build_silver, silver_quotes, stored_quotes, to_silver
 from quotemill.plans.warehouse import QUOTE_TABLE, LoadReport, load_changed, load_newer, merge_all, open_warehouse
 from quotemill.quality.incoming import missing_returns
-from quotemill.schemas import QUOTES
+from quotemill.schemas import GOLD, QUOTES
 from quotemill.sources.datasets import LayerReport, current_snapshot, read_dataset, read_table
 from quotemill.sources.folder_table import FolderTable
 from quotemill.sources.landing import read_landing_folder
@@ -147,6 +147,16 @@ def test_extended_and_restated_gold_equals_a_full_recomputation(spark, dirty_dir
     assert stored_at(spark, quarantine).count() == corrections.where("symbol IS NULL OR date IS NULL").count() > 0
 
 
+def test_silver_and_gold_log_their_schema_and_ten_rows(spark, tmp_path, caplog):
+    bronze = frame(spark, QUOTES, [bar("A", number, 1.0) for number in range(15)])
+    with caplog.at_level("INFO", "quotemill"):
+        build_silver(bronze, f"{tmp_path}/silver", f"{tmp_path}/quarantine")
+        Lake(spark, str(tmp_path)).build_gold()
+    previews = [text.splitlines() for text in caplog.messages if "struct<" in text]
+    assert [lines[0] for lines in previews] == [f"Silver: {QUOTES.simpleString()}", f"Gold: {GOLD.simpleString()}"]
+    assert [[line[:12] for line in lines[1:]] for lines in previews] == [["A | 2026-01-"] * 10] * 2
+
+
 def test_a_return_on_a_first_day_is_reported(spark):
     without_first = gold(spark, bar("A", 0, 1.0), bar("A", 1, 2.0)).where("previous_close IS NOT NULL")
     assert rows_of(missing_returns(without_first)) == [("A", day(1), None, "return_on_first_day")]
