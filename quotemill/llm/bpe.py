@@ -1,15 +1,14 @@
 """BPE encoding through a table of the corpus's distinct words, and decoding through the table of pieces.
 
 Merging is the costly part of BPE, and it is done once per distinct word of the whole corpus. The ids are then joined
-back to each word's position. Word frequencies are so skewed that this join has two halves: a bounded number of the
-commonest words is broadcast and joined inside the scanning tasks, and the occurrences of all other words, none of
+back to each word's position. Word frequencies are so skewed that this join has two halves: the commonest words, up to
+a budget in bytes, are broadcast and joined inside the scanning tasks, and the occurrences of all other words, none of
 which can be hot, are shuffled to meet the table. The halves decide only how a word travels, never its ids.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -20,18 +19,19 @@ from quotemill.llm.batches import as_lists, concatenated, offsets_from, offsets_
 from quotemill.llm.vocabulary import ID_TYPE, Vocabulary, split_words
 from quotemill.workspace import materialize
 
-COMMON_WORDS = 500_000
-# Longer words are never broadcast, which bounds the broadcast in bytes.
-MAX_COMMON_WORD_BYTES = 24
+SLICE_BYTES = 4 << 20
+BROADCAST_BYTES = 32 << 20
+# What a broadcast word takes besides its letters and ids, and how finely words are graded by their worth.
+BYTES_PER_WORD, GRADES_PER_DOUBLING = 12, 16
 # While a document waits for its rare words, each word is its rank among the common ones, or 0, in base-128 digits.
-RANK_DIGITS, DIGIT_BITS = 3, 7
+RANK_DIGITS, DIGIT_BITS = 4, 7
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every distinct `word` of the column `text`, with its `occurrences` and its packed `ids`."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, column="text"):
+        for batch in sliced(batches, SLICE_BYTES, "text"):
             words, positions = split_words(batch["text"])
             yield pa.record_batch({"word": words, "n": np.bincount(positions.flatten(), minlength=len(words))})
 
@@ -44,26 +44,32 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return materialize(words.withColumn("ids", encode_words("word")), "words")
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_WORDS) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = BROADCAST_BYTES, *, decoded: bool = False
+) -> DataFrame:
     """One row of `doc_id` and packed `ids` for each row of `doc_id` and `text`; other columns are ignored.
 
     The ids equal those that the tokenizer gives the whole text, without added special tokens. A null or blank text
-    has none. Rows with a null or repeated id are encoded like any other.
+    has none. Rows with a null or repeated id are encoded like any other. With `decoded`, a column of that name has
+    what `decode` would give, which saves every task a second Python process.
     """
-    if not 0 <= common_words < 1 << (RANK_DIGITS * DIGIT_BITS):
-        raise ValueError("common_words must be below 2,097,152.")
     words = word_table(docs, vocabulary)
-    common = docs.sparkSession.sparkContext.broadcast(_commonest(words, common_words))
+    is_common = _is_worth_broadcasting(words, broadcast_bytes)
+    ranked = words.where(is_common).toArrow().sort_by([("occurrences", "descending"), ("word", "ascending")])
+    common = docs.sparkSession.sparkContext.broadcast(ranked.select(["word", "ids"]).combine_chunks())
     texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), "text")
     key = f"key {texts.schema['key'].dataType.simpleString()}"
 
     # The texts are split once for each side of the join, which is cheaper than storing them split.
     outlines = texts.mapInArrow(lambda batches: _outlines(batches, common), f"{key}, ranks binary")
     rare = texts.mapInArrow(lambda batches: _rare_words(batches, common), f"{key}, words array<string>")
-    occurrences = rare.select("key", F.posexplode("words").alias("position", "word")).join(words, "word")
+    occurrences = rare.select("key", F.posexplode("words").alias("position", "word"))
+    occurrences = occurrences.join(words.where(~is_common), "word")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     joined = outlines.join(occurrences.groupBy("key").agg(in_order.alias("rare_ids")), "key", "left")
-    return joined.mapInArrow(lambda batches: _filled(batches, common), f"{key}, ids binary").select("key.doc_id", "ids")
+    pieces = vocabulary.pieces() if decoded else None
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary{', decoded string' * decoded}"
+    return joined.mapInArrow(lambda batches: _filled(batches, common, pieces), schema)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -76,31 +82,38 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def join_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in sliced(batches, 4 << 20):
-            offsets, numbers = unpacked(values, ID_TYPE)
-            matches = pc.index_in(numbers, pieces["id"])
-            known_before = offsets_from(matches.is_valid().to_numpy(zero_copy_only=False))
-            picks = as_lists(known_before[offsets], matches.drop_null())
-            yield concatenated(pieces["piece"].combine_chunks(), picks, " ")
+        return (_joined_pieces(values, pieces) for values in sliced(batches, SLICE_BYTES))
 
     return join_pieces(ids)
 
 
-def _commonest(words: DataFrame, limit: int) -> pa.Table:
-    """At most `limit` words with their ids, commonest first. Words that are equally common are taken all or none."""
-    short = words.where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
-    levels = short.groupBy("occurrences").count().orderBy(F.desc("occurrences")).limit(limit + 1).toArrow()
-    left_out = levels["occurrences"].to_numpy()[np.cumsum(levels["count"].to_numpy()) > limit]
-    chosen = short.where(F.col("occurrences") > int(left_out.max(initial=1))).toArrow()
-    return chosen.sort_by([("occurrences", "descending"), ("word", "ascending")]).select(["word", "ids"])
+def _joined_pieces(ids: pa.Array, pieces: pa.Table) -> pa.Array:
+    offsets, numbers = unpacked(ids, ID_TYPE)
+    matches = pc.index_in(numbers, pieces["id"])
+    known_before = offsets_from(matches.is_valid().to_numpy(zero_copy_only=False))
+    return concatenated(pieces["piece"].combine_chunks(), as_lists(known_before[offsets], matches.drop_null()), " ")
+
+
+def _is_worth_broadcasting(words: DataFrame, budget: int) -> Column:
+    """Picks the words with the most occurrences per byte that fit the budget. There are a few hundred grades.
+
+    A word that occurs once is cheaper to shuffle than to send to every executor.
+    """
+    size = F.octet_length("word").cast("long") + F.octet_length("ids") + BYTES_PER_WORD
+    recurs, grade = F.col("occurrences") > 1, F.floor(F.log2(F.col("occurrences") / size) * GRADES_PER_DOUBLING)
+    grades = words.where(recurs).groupBy(grade.alias("grade")).agg(F.sum(size).alias("size")).toArrow()
+    grades = grades.sort_by([("grade", "descending")])
+    left_out = grades["grade"].to_numpy()[np.cumsum(grades["size"].to_numpy()) > budget]
+    return recurs & (grade > int(left_out[0])) if len(left_out) else recurs
 
 
 def _ranked(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[tuple]:
     """Per slice: the keys, the distinct words, each text's positions among them, and each word's rank or 0."""
-    index = pd.Index(common.value["word"].to_numpy(), dtype=object)
-    for batch in sliced(batches, column="text"):
+    for batch in sliced(batches, SLICE_BYTES, "text"):
         words, positions = split_words(batch["text"])
-        ranks = index.get_indexer(words.to_numpy(zero_copy_only=False)).astype(np.int32) + 1
+        matches = pc.index_in(common.value["word"], words).combine_chunks()
+        ranks = np.zeros(len(words), np.int32)
+        ranks[matches.drop_null()] = pc.indices_nonzero(matches.is_valid()).to_numpy() + 1
         yield batch["key"], words, positions, ranks
 
 
@@ -117,15 +130,16 @@ def _outlines(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[
         yield pa.record_batch({"key": keys, "ranks": concatenated(_to_digits(ranks), positions, b"")})
 
 
-def _filled(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[pa.RecordBatch]:
+def _filled(batches: Iterator[pa.RecordBatch], common: Broadcast, pieces: pa.Table | None) -> Iterator[pa.RecordBatch]:
     common_ids = common.value["ids"].combine_chunks().cast(pa.binary())
-    for batch in sliced(batches, 1 << 20, "ranks"):
+    for batch in sliced(batches, SLICE_BYTES // 8, "ranks"):
         offsets, ranks = _from_digits(batch["ranks"])
         rare_ids = batch["rare_ids"].flatten().cast(pa.binary())
         rows = ranks - 1
         rows[ranks == 0] = len(common_ids) + np.arange(len(rare_ids))
         ids = concatenated(pa.concat_arrays([common_ids, rare_ids]), as_lists(offsets, rows), b"")
-        yield pa.record_batch({"key": batch["key"], "ids": ids})
+        encoded = pa.record_batch({"doc_id": batch["key"].field("doc_id"), "ids": ids})
+        yield encoded if pieces is None else encoded.append_column("decoded", _joined_pieces(ids, pieces))
 
 
 def _to_digits(ranks: np.ndarray) -> pa.Array:

@@ -57,12 +57,11 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of its ids and of the decoded text."""
-    vocabulary = Vocabulary.load()
-    return bpe.encode(read(spark, data_dir, "documents"), vocabulary).select(
+    return bpe.encode(read(spark, data_dir, "documents"), Vocabulary.load(), decoded=True).select(
         "doc_id",
         (F.octet_length("ids") / ID_BYTES).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -28,10 +28,11 @@ def expected(tokenizer, texts):
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
-@pytest.mark.parametrize("common_words", [0, 200, bpe.COMMON_WORDS])
-def test_ids_and_decoded_texts_do_not_depend_on_the_route(spark, vocabulary, tokenizer, texts, expected, common_words):
-    encoded = bpe.encode(with_clashing_columns(docs_of(spark, texts)).coalesce(2), vocabulary, common_words)
-    rows = sorted(encoded.select("doc_id", id_array("ids"), bpe.decode("ids", vocabulary)).collect())
+@pytest.mark.parametrize("budget", [0, 20_000, bpe.BROADCAST_BYTES])
+def test_ids_and_decoded_texts_do_not_depend_on_the_route(spark, vocabulary, tokenizer, texts, expected, budget):
+    encoded = bpe.encode(with_clashing_columns(docs_of(spark, texts)).coalesce(2), vocabulary, budget, decoded=True)
+    rows = sorted(encoded.select("doc_id", id_array("ids"), bpe.decode("ids", vocabulary), "decoded").collect())
+    assert all(row[2] == row[3] for row in rows)
     assert [row[1] for row in rows] == expected
     assert [row[2] for row in rows] == tokenizer.decode_batch(expected, skip_special_tokens=False)
 
@@ -48,7 +49,7 @@ def test_the_word_table_has_each_word_once(spark, vocabulary):
 
 def test_rows_with_null_or_repeated_ids_keep_their_own_words(spark, vocabulary):
     rows = [(1, "cat dog"), (1, "cat dog"), (1, "bird"), (None, "fish"), (None, "cow"), (None, None)]
-    encoded = bpe.encode(frame(spark, DOCS, rows), vocabulary, common_words=0)
+    encoded = bpe.encode(frame(spark, DOCS, rows), vocabulary, broadcast_bytes=0)
     pieces = encoded.select("doc_id", bpe.decode("ids", vocabulary)).collect()
     decoded = [(doc_id, text.replace("</w>", "")) for doc_id, text in pieces]
     assert sorted(decoded, key=str) == sorted([(doc_id, text or "") for doc_id, text in rows], key=str)
