@@ -1,12 +1,15 @@
 """Arrow helpers for tasks: cutting batches to a size in bytes, and handling a batch's words once each."""
 
+import ctypes
+import gc
+import platform
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -25,6 +28,16 @@ def sliced(batches: Iterable, limit: int = SLICE_BYTES, column: str | None = Non
         sizes = pc.binary_length(batch[column] if column else batch).fill_null(0).to_numpy()
         for rows in slices(sizes, limit):
             yield batch[rows]
+        del batch
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps Python workers alive, each with all that it ever needed."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def offsets_from(sizes: np.ndarray) -> np.ndarray:

@@ -15,11 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import as_lists, concatenated, offsets_from, offsets_of, sliced, unpacked
+from quotemill.llm.batches import SLICE_BYTES, as_lists, concatenated, offsets_from, offsets_of, sliced, unpacked
 from quotemill.llm.vocabulary import ID_TYPE, Vocabulary, split_words
 from quotemill.workspace import materialize
 
-SLICE_BYTES = 4 << 20
 BROADCAST_BYTES = 32 << 20
 # What a broadcast word takes besides its letters and ids, and how finely words are graded by their worth.
 BYTES_PER_WORD, GRADES_PER_DOUBLING = 12, 16
@@ -31,7 +30,7 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every distinct `word` of the column `text`, with its `occurrences` and its packed `ids`."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, SLICE_BYTES, "text"):
+        for batch in sliced(batches, column="text"):
             words, positions = split_words(batch["text"])
             yield pa.record_batch({"word": words, "n": np.bincount(positions.flatten(), minlength=len(words))})
 
@@ -82,7 +81,7 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def join_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (_joined_pieces(values, pieces) for values in sliced(batches, SLICE_BYTES))
+        return (_joined_pieces(values, pieces) for values in sliced(batches))
 
     return join_pieces(ids)
 
@@ -109,7 +108,7 @@ def _is_worth_broadcasting(words: DataFrame, budget: int) -> Column:
 
 def _ranked(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[tuple]:
     """Per slice: the keys, the distinct words, each text's positions among them, and each word's rank or 0."""
-    for batch in sliced(batches, SLICE_BYTES, "text"):
+    for batch in sliced(batches, column="text"):
         words, positions = split_words(batch["text"])
         matches = pc.index_in(common.value["word"], words).combine_chunks()
         ranks = np.zeros(len(words), np.int32)

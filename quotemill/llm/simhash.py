@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import offsets_of, owners_of, slices
+from quotemill.llm.batches import offsets_of, owners_of, release_memory, slices
 from quotemill.llm.expressions import ascii_lower, or_empty, shingle_hashes
 from quotemill.operators.components import component_roots
 from quotemill.operators.skew import Lookup
@@ -49,6 +49,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             for rows in slices(np.diff(offsets_of(batch["hashes"])), HASHES_AT_ONCE):
                 bits = _majority_bits(batch["hashes"][rows])
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "fingerprint": bits})
+            release_memory()
 
     hashes = shingle_hashes(ascii_lower(or_empty("text")), shingle_words)
     hashed = docs.select(F.col("doc_id").cast("long"), hashes.alias("hashes"))

@@ -24,6 +24,8 @@ ID_TYPE, ID_BYTES = "<u4", 4
 PLAIN_CHUNK = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿА-я]+)(?P<marks>[!-&(-/:;?]*)$"
 PROBE = "The  QUICK, Éclair's\tend.\nДа!? 12x (a) <|endoftext|> "
 WORDS_PER_CALL = 10_000
+# A task remembers the ids of the words that it meets first, which include the common ones.
+TEXT_BYTES_AT_ONCE, REMEMBERED_BYTES = 2 << 20, 6 << 20
 
 
 @dataclass(frozen=True)
@@ -79,10 +81,15 @@ class Vocabulary:
 
         @F.arrow_udf("binary")
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode = self.word_encoder()
-            for texts in sliced(batches, 16 << 20):
+            encode, known, known_ids = self.word_encoder(), pa.array([], pa.string()), pa.array([], pa.binary())
+            for texts in sliced(batches, TEXT_BYTES_AT_ONCE):
                 words, positions = split_words(texts)
-                yield concatenated(encode(words), positions, b"")
+                rows = pc.index_in(words, known)
+                new = words.filter(rows.is_null())
+                new_ids = encode(new)
+                yield concatenated(pc.replace_with_mask(known_ids.take(rows), rows.is_null(), new_ids), positions, b"")
+                if known.nbytes + known_ids.nbytes < REMEMBERED_BYTES:
+                    known, known_ids = pa.concat_arrays([known, new]), pa.concat_arrays([known_ids, new_ids])
 
         return encode_texts(text)
 
