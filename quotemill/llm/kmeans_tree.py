@@ -14,7 +14,7 @@ LLOYD_STEPS = 10
 class KMeansTree:
     """Node 0 is the root. A node's children have consecutive numbers, and a leaf has none.
 
-    `spreads` holds how far a node's vectors typically lie from its centre along one direction.
+    `spreads` holds how far beyond a node's centre, along any one direction, good vectors can be expected.
     """
 
     centres: np.ndarray
@@ -35,6 +35,10 @@ class KMeansTree:
             members += parts
         centres = np.stack([sample[rows].mean(axis=0) for rows in members])
         spreads = np.sqrt([sample[rows].var(axis=0).mean() for rows in members])
+        for node, below in enumerate(children):
+            if below:
+                # The best of k children lies about sqrt(2 ln k) of their deviations beyond their mean.
+                spreads[node] += math.sqrt(2 * math.log(len(below)) * centres[below].var(axis=0).mean())
         return cls(centres, spreads, children)
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
@@ -54,7 +58,7 @@ class KMeansTree:
         """All leaves, the most promising first.
 
         One priority queue holds every branch not taken so far. A branch's promise is the inner product with its
-        centre plus one deviation, since a wide branch may hold good vectors although its centre is mediocre.
+        centre plus its spread, since a wide branch may hold good vectors although its centre is mediocre.
         """
         direction = query / np.linalg.norm(query)
         queue = [(0.0, 0)]

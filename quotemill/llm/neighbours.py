@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from quotemill.llm.batches import offsets_from, owners_of
 from quotemill.llm.kmeans_tree import KMeansTree
 from quotemill.operators.skew import Lookup
+from quotemill.session import shuffle_partitions
 from quotemill.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -132,7 +133,9 @@ def search(index: TreeIndex, queries: DataFrame, k: int, visits: int) -> DataFra
                 yield _routed(batch.slice(first, QUERIES_AT_ONCE), tree, starts.tolist(), block_rows, visits, k)
 
     stops = "stops array<struct<block: long, leaves: array<int>>>"
-    routed = materialize(queries.mapInArrow(route, f"{queries.schema.toDDL()}, {stops}"), "routes")
+    # Walking the tree is heavy for a query's size in bytes, so even a small file of queries is spread out.
+    spread = queries.repartition(shuffle_partitions(queries.sparkSession), "query_id")
+    routed = materialize(spread.mapInArrow(route, f"{queries.schema.toDDL()}, {stops}"), "routes")
     routes = routed.select("query_id", "embedding", F.inline("stops"))
     lanes = Lookup(routes.groupBy("block").agg(F.ceil(F.count("*") / LANE_QUERIES).alias("lanes")), ["block"])
     routes = lanes.joined_to(routes, "query_id", "inner").withColumn("lane", F.pmod(F.xxhash64("query_id"), "lanes"))
