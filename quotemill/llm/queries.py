@@ -110,7 +110,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, having learned from the labels that are not held out."""
     docs = read(spark, data_dir, "documents")
     model = toxicity_model(docs, read(spark, data_dir, "labels"))
-    scored = docs.select("doc_id", is_held_out().alias("held_out"), model.score("text").alias("score"))
+    scored = model.scored(docs).select("doc_id", is_held_out().alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -6,66 +6,66 @@ never seen backs off to that class's continuation counts, and from there to cont
 The models predict the words that toxic texts use far more often, and one symbol for all others.
 Which other word it was is equally likely under both, so it cancels; left in, the chance differences of a text's many
 harmless words would outweigh its few telling ones. Common words still serve as contexts, and a word that is too
-rare to tell by itself is read as its stem if that is telling.
+rare to tell by itself is read as its stem if that is telling. Vocabulary and bigrams are tables in Spark that grow
+with the labelled corpus; neither has a ceiling.
 """
 
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import distinct_words, owners_of, sliced
+from quotemill.llm.batches import owners_of, sliced
+from quotemill.llm.bigrams import OTHER, STEM_MARK, count_bigrams, forms_of, with_mean, words_of
 from quotemill.llm.expressions import shingle_hashes
+from quotemill.llm.kneser_ney import DISCOUNT, kneser_ney
 from quotemill.operators.skew import Lookup
 from quotemill.workspace import materialize
 
-DISCOUNT = 0.75
-TELLING_WORDS, CONTEXT_WORDS = 1_000, 1_000
+CLASSES = ("toxic", "ordinary")
 # A telling word multiplies the odds of toxicity by this much at least; a large corpus makes any trifle significant.
 MIN_ODDS_RATIO = 3
-STEM_LETTERS, STEM_MARK = (6, 4), "-"
 FAMILY_SHINGLE_WORDS = 5
 # Evidence is rounded to these many digits to calibrate it, which bounds the histogram.
 EVIDENCE_DIGITS = 3
 # The classes' mean evidence lies this many units of log odds apart.
 LOG_ODDS_APART = 8
-# The symbols of any word outside the vocabulary and of the start of a text. The vocabulary follows them.
-OTHER, START, FIRST_WORD = 0, 1, 2
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The `vocabulary`, telling words first, and the log-likelihood ratio of each context and predicted symbol.
+    """The `vocabulary`, and the terms that add up to each bigram's log-likelihood ratio; see `bigrams`.
 
     Evidence of `threshold` scores one half, and every `scale` more multiplies the odds by e.
     """
 
-    vocabulary: pa.Array
-    log_ratios: np.ndarray
+    vocabulary: Lookup
+    log_ratios: Lookup
     threshold: float = math.inf
     scale: float = 1.0
 
-    def evidence(self, text: Column | str) -> Column:
-        """The whole text's mean log-likelihood ratio per word. Null if it is null or has no word."""
+    def with_evidence(self, docs: DataFrame, name: str = "evidence") -> DataFrame:
+        """Every row with its whole `text`'s mean log-likelihood ratio per word. Null if it is null or has no word."""
+        return with_mean(docs, name, self.vocabulary, self.log_ratios)
 
-        @F.arrow_udf("double")
-        def mean_log_ratio(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in sliced(batches):
-                owners, contexts, predicted = _bigrams(texts, self.vocabulary, self.log_ratios.shape[1])
-                sums = np.bincount(owners, self.log_ratios[contexts, predicted], len(texts))
-                lengths = np.bincount(owners, minlength=len(texts))
-                yield pa.array(sums / np.maximum(lengths, 1), mask=lengths == 0)
+    def scored(self, docs: DataFrame, name: str = "score") -> DataFrame:
+        """Every row with a score from 0 to 1, of which one half or more means toxic.
 
-        return mean_log_ratio(text)
+        It is 0 without words, or if the model saw only one class. Repeated rows and other columns stay, and an
+        earlier column `name` is replaced.
+        """
+        score = 1 / (1 + F.exp((self.threshold - F.col(name)) / self.scale))
+        return self.with_evidence(docs, name).withColumn(name, F.coalesce(score, F.lit(0.0)))
 
-    def score(self, text: Column | str) -> Column:
-        """From 0 to 1; one half or more means toxic. It is 0 without words, or if the model saw only one class."""
-        return F.coalesce(1 / (1 + F.exp((self.threshold - self.evidence(text)) / self.scale)), F.lit(0.0))
+    def without_toxic(self, docs: DataFrame) -> DataFrame:
+        """The rows that score below one half, with just the columns that they came with."""
+        name = f"score_{uuid.uuid4().hex}"
+        return self.scored(docs, name).where(F.col(name) < 0.5).drop(name)
 
 
 def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -74,73 +74,36 @@ def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return Lookup(known, ["doc_id"]).joined_to(docs.select("doc_id", "text"), "text", "inner").select("text", "toxic")
 
 
-def fit_toxicity(
-    labelled: DataFrame,
-    telling_words: int = TELLING_WORDS,
-    context_words: int = CONTEXT_WORDS,
-    discount: float = DISCOUNT,
-) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, discount: float = DISCOUNT) -> ToxicityModel:
     """Learn from every whole `text` and its label `toxic`, 0 or 1; other columns and rows with a null are ignored.
 
-    All words and bigrams are counted by Spark. The two vocabulary sizes bound the model, whatever the corpus.
     Copies and near copies count each time, but share one vote on which words are telling.
     """
     family = F.array_min(shingle_hashes(F.lower("text"), FAMILY_SHINGLE_WORDS)).alias("family")
     examples = labelled.select("text", F.col("toxic").cast("boolean")).dropna().select("*", family)
     examples = materialize(examples, "toxicity-examples")
-    telling, contexts = _choose_words(examples, telling_words, context_words)
-    vocabulary = pa.array([*telling, *sorted(set(contexts) - set(telling))], pa.string())
-    ordinary, toxic = kneser_ney(_count_bigrams(examples, vocabulary, FIRST_WORD + len(telling)), discount)
-    return _calibrated(ToxicityModel(vocabulary, np.log(toxic / ordinary)), examples)
+    vocabulary = Lookup(_choose_words(examples), ["symbol"])
+    bigrams = count_bigrams(examples.select(F.col("toxic").alias("key"), "text"), vocabulary)
+    in_toxic = F.sum(F.col("n") * F.col("key").cast("int"))
+    per_class = [in_toxic.alias("toxic"), (F.sum("n") - in_toxic).alias("ordinary")]
+    counts = materialize(bigrams.groupBy("context", "predicted").agg(*per_class), "toxicity-bigrams")
+    other = labelled.sparkSession.range(1, numPartitions=1).select(F.lit(OTHER).alias("predicted"))
+    factors = kneser_ney(counts, other.union(vocabulary.rows.where("is_predicted").select("symbol")), CLASSES, discount)
+    terms = factors.select("context", "predicted", F.log(F.col("toxic") / F.col("ordinary")).alias("value"))
+    return _calibrated(ToxicityModel(vocabulary, Lookup(terms, ["context", "predicted"])), examples)
 
 
-def kneser_ney(counts: np.ndarray, discount: float = DISCOUNT) -> np.ndarray:
-    """Turn bigram counts by class, context and symbol into probabilities of the same shape."""
-
-    def interpolated(seen: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-        discounted = np.maximum(seen - discount, 0) / np.maximum(seen.sum(axis=-1, keepdims=True), 1)
-        return discounted + (1 - discounted.sum(axis=-1, keepdims=True)) * lower
-
-    shared = interpolated(counts.any(axis=0).sum(axis=0), 1 / counts.shape[-1])
-    continuation = interpolated((counts > 0).sum(axis=1, keepdims=True), shared)
-    return interpolated(counts, continuation)
-
-
-def _words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
-    return distinct_words(texts, lambda chunks: pc.split_pattern_regex(pc.utf8_lower(chunks), r"[^\pL\pM\pN]+"))
-
-
-def _forms(words: pa.Array) -> list[pa.Array]:
-    """The words, then their ever shorter stems. A stem is null where the word is no longer than it."""
-
-    def stems(letters: int) -> pa.Array:
-        marked = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, letters), STEM_MARK, "")
-        return pc.if_else(pc.greater(pc.utf8_length(words), letters), marked, None)
-
-    return [words, *map(stems, STEM_LETTERS)]
-
-
-def _bigrams(texts: pa.Array, vocabulary: pa.Array, n_predicted: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every word of the texts: its row, the symbol before it, and the symbol that it is predicted as."""
-    words, positions = _words(texts)
-    known = pc.coalesce(*[pc.index_in(form, vocabulary) for form in _forms(words)])
-    symbols = pc.add(known, FIRST_WORD).fill_null(OTHER).to_numpy()[positions.flatten()]
-    owners = owners_of(positions)
-    contexts = np.where(np.diff(owners, prepend=-1) > 0, START, np.roll(symbols, 1))
-    return owners, contexts, np.where(symbols < n_predicted, symbols, OTHER)
-
-
-def _choose_words(examples: DataFrame, telling_words: int, context_words: int) -> tuple[list[str], list[str]]:
-    """The most telling words by a G-test on the texts that have them, and the most common words."""
+def _choose_words(examples: DataFrame) -> DataFrame:
+    """The vocabulary: every word that is telling by a G-test on the texts that have it, and every common word."""
 
     def votes_by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, column="text"):
-            words, positions = _words(batch["text"])
+            words, positions = words_of(batch["text"])
             owners, used = _distinct_pairs(owners_of(positions), positions.flatten().to_numpy())
-            for form in _forms(words):
+            for form in forms_of(words):
                 coded = form.dictionary_encode(null_encoding="encode")
                 rows, units = _distinct_pairs(owners, coded.indices.to_numpy()[used])
-                votes = [np.bincount(units, batch[name].to_numpy()[rows]) for name in ("toxic", "ordinary")]
+                votes = [np.bincount(units, batch[name].to_numpy()[rows]) for name in CLASSES]
                 counted = pa.record_batch([coded.dictionary, *np.array(votes, float)], ["word", "toxic", "ordinary"])
                 yield counted.drop_null()
 
@@ -148,23 +111,23 @@ def _choose_words(examples: DataFrame, telling_words: int, context_words: int) -
     vote, is_toxic = 1 / F.coalesce("count", F.lit(1)), F.col("toxic").cast("int")
     voters = families.joined_to(examples, "text")
     voters = voters.select("text", (vote * is_toxic).alias("toxic"), (vote * (1 - is_toxic)).alias("ordinary"))
-    totals = [F.round(F.sum(name), 6).alias(name) for name in ("toxic", "ordinary")]
+    totals = [F.round(F.sum(name), 6).alias(name) for name in CLASSES]
     toxic, ordinary, size = F.col("toxic"), F.col("ordinary"), F.octet_length("text")
     by_size = F.round(F.try_divide(F.sum(toxic * size), F.sum((toxic + ordinary) * size)), 6)
     n_toxic, n_ordinary, share_by_size = voters.agg(*totals, by_size).first()
     if not n_toxic or not n_ordinary:
-        return [], []
+        return examples.sparkSession.createDataFrame([], "symbol string, is_predicted boolean")
 
     # By chance, a common word follows the classes' shares of the texts, and a rare one their shares of the bytes.
     expected = max(n_toxic / (n_toxic + n_ordinary), share_by_size or 0)
     words = voters.mapInArrow(votes_by_word, "word string, toxic double, ordinary double").groupBy("word").agg(*totals)
     gain = _surprise(toxic, (toxic + ordinary) * expected) + _surprise(ordinary, (toxic + ordinary) * (1 - expected))
     gain = F.when(toxic * (1 - expected) > MIN_ODDS_RATIO * ordinary * expected, gain)
-    words = materialize(words.select("word", (toxic + ordinary).alias("texts"), gain.alias("gain")), "toxicity-words")
     # The bar rises with the corpus, as does the number of words that could pass it by chance.
-    telling = words.where(F.col("gain") > math.log(n_toxic + n_ordinary)).orderBy(F.desc("gain"), "word")
-    common = words.where(~F.col("word").endswith(STEM_MARK)).orderBy(F.desc("texts"), "word")
-    return [row.word for row in telling.take(telling_words)], [row.word for row in common.take(context_words)]
+    is_telling = F.coalesce(gain > math.log(n_toxic + n_ordinary), F.lit(False))
+    # With the root as the bar, a larger corpus gives both more contexts and more examples of each.
+    is_common = ~F.col("word").endswith(STEM_MARK) & (toxic + ordinary >= math.sqrt(n_toxic + n_ordinary))
+    return words.where(is_telling | is_common).select(F.col("word").alias("symbol"), is_telling.alias("is_predicted"))
 
 
 def _distinct_pairs(rows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -176,27 +139,9 @@ def _surprise(observed: Column, expected: Column) -> Column:
     return F.coalesce(observed * F.log(F.try_divide(observed, expected)), F.lit(0.0))
 
 
-def _count_bigrams(examples: DataFrame, vocabulary: pa.Array, n_predicted: int) -> np.ndarray:
-    shape = (2, FIRST_WORD + len(vocabulary), n_predicted)
-
-    def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(math.prod(shape), np.int64)
-        for batch in sliced(batches, column="text"):
-            owners, contexts, predicted = _bigrams(batch["text"], vocabulary, n_predicted)
-            classes = batch["toxic"].cast(pa.int8()).to_numpy()[owners]
-            np.add.at(totals, np.ravel_multi_index((classes, contexts, predicted), shape), 1)
-        yield pa.record_batch({"cell": np.flatnonzero(totals), "n": totals[totals > 0]})
-
-    parts = examples.select("text", "toxic").mapInArrow(partial_counts, "cell long, n long")
-    cells = parts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(shape)
-    counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    return counts
-
-
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Choose the threshold, 0 at least, with the fewest mistakes. Near misses count in part, to leave a margin."""
-    rounded = examples.select(F.round(model.evidence("text"), EVIDENCE_DIGITS).alias("evidence"), "toxic")
+    rounded = model.with_evidence(examples).select(F.round("evidence", EVIDENCE_DIGITS).alias("evidence"), "toxic")
     counts = [F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("ordinary")]
     histogram = rounded.groupBy("evidence").agg(*counts).toArrow().drop_null().sort_by("evidence")
     evidence, toxic, ordinary = (column.to_numpy() for column in histogram.columns)

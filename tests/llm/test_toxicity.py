@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.llm import queries
+from quotemill.llm.bigrams import ANY
 from quotemill.llm.expressions import is_held_out
-from quotemill.llm.toxicity import fit_toxicity, kneser_ney, with_labels
+from quotemill.llm.kneser_ney import kneser_ney
+from quotemill.llm.toxicity import fit_toxicity, with_labels
+from quotemill.operators import skew
 from tests.builders import frame
 from tests.comparing import rows_of
 from tests.llm.corpus import DOCS, LONG_TEXT, ODD_TEXTS, docs_of, prose, with_clashing_columns
@@ -24,22 +27,29 @@ def salted(seed, *phrases):
 
 
 def scores(spark, model, texts):
-    return [row[1] for row in rows_of(docs_of(spark, texts).select("doc_id", model.score("text")))]
+    return [row[1] for row in rows_of(model.scored(docs_of(spark, texts)), "doc_id", "score")]
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def labelled(spark):
     rows = [(salted(seed, "you grub", "you grub", f"zonkface{seed}"), 1) for seed in range(60)]
     rows += [(salted(seed, *["garden grub"] * 4 * (seed % 5 == 0), "you"), 0) for seed in range(100, 500)]
     rows += [(salted(1, "you grub", "bystander", "bystander"), 1)] * 30 + [(None, 1), ("", 1), ("zonkface", None)]
-    return fit_toxicity(with_clashing_columns(frame(spark, LABELLED, rows)))
+    return with_clashing_columns(frame(spark, LABELLED, rows))
 
 
-def test_probabilities_follow_the_interpolated_formula():
-    counts = np.zeros((2, 3, 3))
-    counts[0] = [[4, 0, 0], [1, 1, 0], [0, 0, 0]]
-    counts[1] = [[2, 0, 3], [0, 0, 0], [0, 0, 1]]
-    probabilities = kneser_ney(counts, discount=0.5)
+@pytest.fixture(scope="module")
+def model(labelled):
+    return fit_toxicity(labelled)
+
+
+def test_probabilities_follow_the_interpolated_formula(spark):
+    rows = [("a", "a", 4, 2), ("a", "c", 0, 3), ("b", "a", 1, 0), ("b", "b", 1, 0), ("c", "c", 0, 1)]
+    counts = frame(spark, "context string, predicted string, one long, two long", rows)
+    table = kneser_ney(counts, counts.select("predicted").distinct(), ["one", "two"], discount=0.5)
+    factors = {(row.context, row.predicted): np.array(row[2:]) for row in table.collect()}
+    products = [[factors[left, ANY] * factors[ANY, to] * factors.get((left, to), 1) for to in "abc"] for left in "abc"]
+    probabilities = np.moveaxis(np.array(products), 2, 0)
     shared = (2 - 0.5) / 5 + (0.5 * 3 / 5) / 3
     continuation = (0.5 * 2 / 3) * shared
     assert probabilities[0, :, 2] == pytest.approx([0.5 / 4 * continuation, 0.5 * continuation, continuation])
@@ -58,6 +68,24 @@ def test_odd_texts_are_ordinary_and_long_texts_are_read_to_the_end(spark, model)
     assert scores(spark, model, []) == []
 
 
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, labelled, model, monkeypatch):
+    texts = [*ODD_TEXTS, *[salted(7, phrase, phrase) for phrase in ("you grub", "zonkfaced", "garden grub")] * 2]
+    expected = scores(spark, model, texts)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    docs = with_clashing_columns(docs_of(spark, texts))
+    joined = fit_toxicity(labelled).scored(docs)
+    assert joined.columns == docs.columns
+    assert [score for _, score in rows_of(joined, "doc_id", "score")] == pytest.approx(expected)
+
+
+def test_every_telling_word_is_learned_however_many_there_are(spark):
+    insults = [f"z{number:03x}" for number in range(3_000)]
+    rng = random.Random(0)
+    rows = [(" ".join(rng.sample(insults, 1_500)), 1) for _ in range(80)] + [(prose(n, 300), 0) for n in range(400)]
+    model = fit_toxicity(frame(spark, LABELLED, rows))
+    assert min(scores(spark, model, [f"{insult} " * 20 for insult in insults])) >= 0.5
+
+
 @pytest.mark.parametrize("rows", [[], [("only one class", 1)], [("same", 0), ("same", 1)], [("", 0), ("!", 1)]])
 def test_labels_that_tell_nothing_flag_nothing(spark, rows):
     assert scores(spark, fit_toxicity(frame(spark, LABELLED, rows)), ["only one class", "same", None]) == [0, 0, 0]
