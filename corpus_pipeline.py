@@ -19,8 +19,7 @@ MIN_LANGUAGE_SCORE = 0.1
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. Those without words stay, as do all if the labels lack a class."""
-    model = queries.toxicity_model(docs, queries.read(spark, sf_dir, "labels"))
-    return docs.where(model.score("text") < 0.5)
+    return queries.toxicity_model(docs, queries.read(spark, sf_dir, "labels")).without_toxic(docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
