@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.batches import offsets_from
 from quotemill.llm.vocabulary import ID_BYTES, Vocabulary
+from quotemill.workspace import materialize
 
 CAPACITY = 4096
 END_ID = 2
 MAX_PADDING = 0.01
 GROUP_PIECES = 2048
+# Equal rows hash to one group. If more rows than this share an id, all are numbered to tell them apart.
+MAX_REPEATS = 256
 # A sequence id is its group's number, followed by this many bits for its number within the group.
 WINDOW_BITS = 32
 # One piece in this many is halved when whole pieces would need too much padding.
@@ -50,17 +53,22 @@ def pack(
     Returns one row per piece: `doc_id`, `start` in its document, `length`, `doc_tokens`, `sequence_id`, `offset` in
     that sequence, and `ids`. Every token is in exactly one piece, and sequences have no gaps. Their ids are unique
     but not consecutive. A row with null or no ids has no piece; a repeated row is packed each time, and a null id
-    like any other. The result does not depend on the input's order. `n_pieces` is an estimate that saves one pass.
+    like any other. The result does not depend on the input's order, unless over MAX_REPEATS rows share an id.
+    `n_pieces` is an estimate that saves one pass.
     """
     if capacity < 1 or max_padding < 0:
         raise ValueError("capacity must be positive and max_padding must not be negative.")
     docs = encoded.select("doc_id", "ids", (F.octet_length("ids") / ID_BYTES).cast("long").alias("doc_tokens"))
+    identity = ["doc_id", "start", "ids"]
+    if not docs.groupBy("doc_id").count().where(F.col("count") > MAX_REPEATS).isEmpty():
+        docs = materialize(docs.withColumn("number", F.monotonically_increasing_id()), "numbered-documents")
+        identity = ["number", "start"]
     if n_pieces is None:
         n_pieces = docs.agg(F.sum(F.ceil(F.col("doc_tokens") / capacity))).first()[0] or 0
     starts = F.when(F.col("doc_tokens") > 0, F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(capacity)))
     ids = F.substring("ids", (F.col("start") * ID_BYTES + 1).cast("int"), F.lit(capacity * ID_BYTES))
     pieces = docs.withColumn("start", F.explode(starts)).withColumn("ids", ids)
-    group = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_pieces // GROUP_PIECES + 1))
+    group = F.pmod(F.xxhash64(*identity), F.lit(n_pieces // GROUP_PIECES + 1))
     columns = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {columns}"
     groups = pieces.withColumn("group", group).groupBy("group")

@@ -1,6 +1,7 @@
 """Packing: an exact round trip, little padding, and the differencing itself."""
 
 import random
+from collections import Counter
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -56,6 +57,12 @@ def test_repeated_rows_are_packed_each_time_and_rows_without_ids_not_at_all(spar
     assert packing.sequences(packing.pack(frame(spark, ENCODED, []))).collect() == []
 
 
+def test_a_much_repeated_row_is_spread_over_groups_of_the_usual_size(spark):
+    pieces = packing.pack(frame(spark, ENCODED, [(None, ids_of(7))] * 10_000))
+    sizes = Counter(sequence_id >> packing.WINDOW_BITS for (sequence_id,) in rows_of(pieces, "sequence_id"))
+    assert sizes.total() == 10_000 and max(sizes.values()) < 1.2 * packing.GROUP_PIECES
+
+
 @pytest.mark.parametrize(("n_tokens", "n_padding"), [(3, 5), (4, 0), (8, 0)])
 def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, n_tokens, n_padding):
     pieces = packing.pack(frame(spark, ENCODED, [(doc_id, ids_of(5)) for doc_id in range(n_tokens)]), capacity=8)
