@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.times import utc_day
 from quotemill.operators.indicators import with_indicators
 from quotemill.plans.bronze import flatten_files, good_quotes
-from quotemill.plans.ingest import newest_payloads
+from quotemill.plans.ingest import newest_payloads, with_verdict
 from quotemill.plans.silver import to_silver
 from quotemill.plans.warehouse import is_after_mark, open_warehouse, write_checked
 from quotemill.schemas import DATE, GOLD, QUOTE_KEY, schema_of
@@ -29,7 +29,7 @@ FINISHED_RUNS = TableSpec(schema_of(run_date=DATE), ["run_date"])
 
 def silver_per_run(responses: DataFrame) -> DataFrame:
     """The silver rows of each `run_date`, from the files that this run alone would have landed."""
-    landed = newest_payloads(responses, "run_date").select("run_date", "file_name", "body")
+    landed = newest_payloads(responses, with_verdict(responses), "run_date").select("run_date", "file_name", "body")
     return to_silver(good_quotes(flatten_files(landed), "run_date"), "run_date")
 
 

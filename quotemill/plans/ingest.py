@@ -10,10 +10,11 @@ from quotemill.errors import BadInputError
 from quotemill.functions.payloads import file_name_of, has_series_key
 from quotemill.functions.times import utc_day
 from quotemill.operators.parsing import flatten_payloads, with_computed_once
+from quotemill.operators.skew import Lookup
 from quotemill.schemas import LONG, STRING, TIMESTAMP, schema_of
 from quotemill.sources.datasets import read_dataset, read_table, replace_dataset
 from quotemill.sources.landing import write_landing_folder
-from quotemill.workspace import new_folder
+from quotemill.workspace import materialize, new_folder, temporary_folders
 
 log = logging.getLogger(__name__)
 
@@ -44,15 +45,15 @@ def with_verdict(responses: DataFrame) -> DataFrame:
     return with_computed_once(responses, verdict=verdict.otherwise("bad_payload"))
 
 
-def newest_payloads(responses: DataFrame, *keys: str) -> DataFrame:
-    """The accepted response with the highest id for each `file_name` and each value of `keys`.
+def newest_payloads(responses: DataFrame, verdicts: DataFrame, *keys: str) -> DataFrame:
+    """The response with the highest id that `verdicts` accept, for each `file_name` and each value of `keys`.
 
-    The choice is made on ids alone, so the bodies that lose are never sorted.
+    The choice is made on ids alone. While those are few enough to broadcast, no body is shuffled or sorted.
     """
-    named = responses.withColumn("file_name", file_name_of(F.col("symbol")))
-    accepted = with_verdict(named).where(F.col("verdict") == "accepted")
+    accepted = verdicts.where(F.col("verdict") == "accepted").withColumn("file_name", file_name_of(F.col("symbol")))
     newest = accepted.groupBy(*keys, "file_name").agg(F.max("response_id").alias("response_id"))
-    chosen = named.join(newest.select("response_id"), "response_id", "left_semi")
+    bodies = responses.select("response_id", "fetched_at", "body")
+    chosen = Lookup(newest, ["response_id"]).joined_to(bodies, "fetched_at", "inner")
     return chosen.select(*keys, "file_name", "response_id", "fetched_at", "body")
 
 
@@ -73,12 +74,15 @@ def land_responses(responses: DataFrame, landing_folder: str, audit_folder: str,
     The datasets `rejected_responses` and `receipts`, one per file, are kept below `audit_folder`. A rejected
     response never replaces a file. In strict mode it fails the job before anything is landed.
     """
-    # Bodies are judged twice, which costs less than caching them.
-    judged, rejected_path = with_verdict(responses), f"{audit_folder}/rejected_responses"
-    n_rejected = replace_dataset(judged.where(F.col("verdict") != "accepted"), rejected_path)
-    if strict and n_rejected:
-        raise BadInputError(f"{n_rejected} responses were rejected; see {rejected_path}.")
-    n_files = write_landing_folder(newest_payloads(responses), landing_folder, f"{audit_folder}/receipts")
+    is_rejected, rejected_path = F.col("verdict") != "accepted", f"{audit_folder}/rejected_responses"
+    with temporary_folders(responses.sparkSession):
+        # Bodies are parsed once. Accepted ones are read again from the input, which costs less than storing them.
+        judged = with_verdict(responses).withColumn("body", F.when(is_rejected, F.col("body")))
+        verdicts = materialize(judged, "verdicts")
+        n_rejected = replace_dataset(verdicts.where(is_rejected), rejected_path)
+        if strict and n_rejected:
+            raise BadInputError(f"{n_rejected} responses were rejected; see {rejected_path}.")
+        n_files = write_landing_folder(newest_payloads(responses, verdicts), landing_folder, f"{audit_folder}/receipts")
     log.info("Landed %d files and rejected %d responses", n_files, n_rejected)
     return IngestReport(n_files, n_rejected)
 
