@@ -13,7 +13,8 @@ from tests.comparing import rows_of
 DOCUMENTS = "doc_id long, text string, lang string"
 ENGLISH, GERMAN = "the weather over there is rather thick", "zwischen zwei zweigen zwitschern zwei schwalben"
 # The password is made up for the test.
-ROWS = [(1, ENGLISH, "en"), (2, ENGLISH, None), (3, GERMAN, "de"), (4, "password=notarealsecret", None), (5, None, None)]
+LEAK = "password=notarealsecret"
+ROWS = [(1, ENGLISH, "en"), (2, ENGLISH, None), (3, GERMAN, "de"), (4, LEAK, None), (5, None, None)]
 
 
 @pytest.fixture
