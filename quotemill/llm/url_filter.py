@@ -1,13 +1,15 @@
 """Allowing or blocking URLs by a hand-kept list, and by association rules where the list is silent.
 
-FP-growth finds the combinations of URL tokens that are frequent among URLs labelled as blocked. Those with enough
-support and confidence over all labelled URLs become rules. An inverted index files each rule under its rarest
-token, so a URL is tested only against the few rules that its own tokens point to.
+FP-growth finds the combinations of URL tokens that are frequent among URLs labelled as blocked; URLs with too many
+frequent tokens for it are searched level by level. Combinations with enough support and confidence over all labelled
+URLs become rules. An inverted index files each rule under its rarest token, so a URL is tested only against the few
+rules that its own tokens point to.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -80,8 +82,8 @@ def mine_rules(
     """Learn blocking rules (antecedent, support, confidence) from rows of `url` and boolean `blocked`.
 
     A rule covers at least `min_urls` blocked URLs and the share `min_support` of all labelled ones, and no shorter
-    rule implies it. FP-growth proposes rules from each blocked URL's `basket_tokens` most telling frequent tokens,
-    since its work is exponential in that number; support and confidence are then counted on all tokens.
+    rule implies it. All of up to `max_rule_tokens` are found. `basket_tokens` only divides the work: FP-growth
+    is exponential in a URL's frequent tokens, so URLs with more than that many are searched level by level instead.
     A repeated URL counts once, as blocked if any of its rows says so. Rows with a null teach nothing.
     """
     urls = labelled.select("url", "blocked").dropna().groupBy("url").agg(F.max("blocked").alias("blocked"))
@@ -91,14 +93,21 @@ def mine_rules(
     if n_blocked < min_count:
         return labelled.sparkSession.createDataFrame([], RULE_SCHEMA)
 
-    # Half a URL less, so that rounding inside FP-growth cannot raise the count.
-    miner = FPGrowth(itemsCol="basket", minSupport=(min_count - 0.5) / n_blocked)
-    frequent = miner.fit(_baskets(urls, min_count, basket_tokens)).freqItemsets
-    candidates = frequent.where(F.size("items") <= max_rule_tokens).select(F.sort_array("items").alias("antecedent"))
-    covered = _matches(urls, materialize(candidates, "url-candidates")).groupBy("antecedent")
-    counted = covered.agg(F.count_if("blocked").alias("n"), F.avg(F.col("blocked").cast("int")).alias("confidence"))
-    strong = counted.where((F.col("n") >= min_count) & (F.col("confidence") >= min_confidence))
-    rules = materialize(strong.select("antecedent", (F.col("n") / n_urls).alias("support"), "confidence"), "url-rules")
+    baskets = _baskets(urls, min_count)
+    tallies = [F.count_if("blocked").alias("n_blocked"), F.count_if(~F.col("blocked")).alias("n_allowed")]
+    tallied = materialize(baskets.groupBy("tokens").agg(*tallies), "distinct-baskets")
+    is_short = F.size("tokens") <= basket_tokens
+    short, long = baskets.where(F.col("blocked") & is_short), tallied.where((F.col("n_blocked") > 0) & ~is_short)
+    frequent = [
+        *_by_fp_growth(short, tallied, min_count),
+        *_by_levels(long.select("tokens"), tallied, n_urls - n_blocked, min_count, min_confidence),
+    ]
+    if not frequent:
+        return labelled.sparkSession.createDataFrame([], RULE_SCHEMA)
+    strong = reduce(DataFrame.unionByName, frequent).where(F.col("confidence") >= min_confidence)
+    strong = strong.where(F.size("antecedent") <= max_rule_tokens)
+    support = (F.col("n_blocked") / n_urls).alias("support")
+    rules = materialize(strong.select("antecedent", support, "confidence").distinct(), "url-rules")
     return materialize(_without_implied(rules), "url-rules")
 
 
@@ -126,13 +135,59 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     return rows.select(judged.alias("row")).select("row.*")
 
 
-def _baskets(urls: DataFrame, min_count: int, basket_tokens: int) -> DataFrame:
+def _baskets(urls: DataFrame, min_count: int) -> DataFrame:
+    """Each URL's label `blocked` and, sorted, all of its `tokens` that are frequent among blocked URLs."""
     postings = urls.select("url", "blocked", F.explode("tokens").alias("token"))
-    counts = postings.groupBy("token").agg(F.count_if("blocked").alias("n_blocked"), F.count("*").alias("n"))
-    frequent = counts.where(F.col("n_blocked") >= min_count).select("token", F.expr("n_blocked / n").alias("share"))
-    by_url = Lookup(frequent, ["token"]).joined_to(postings.where("blocked"), "url", "inner").groupBy("url")
-    ranked = F.sort_array(F.collect_list(F.struct("share", "token")), asc=False)
-    return materialize(by_url.agg(F.slice(ranked, 1, basket_tokens)["token"].alias("basket")).drop("url"), "baskets")
+    frequent = postings.where("blocked").groupBy("token").count().where(F.col("count") >= min_count).select("token")
+    by_url = Lookup(frequent, ["token"]).joined_to(postings, "url", "inner").groupBy("url", "blocked")
+    return materialize(by_url.agg(F.sort_array(F.collect_list("token")).alias("tokens")).drop("url"), "baskets")
+
+
+def _frequent(candidates: DataFrame, tallied: DataFrame, min_count: int) -> DataFrame:
+    """The candidates that enough blocked URLs have, with `n_blocked`, `n_allowed` and `confidence` over all URLs."""
+    covered = _matches(tallied, candidates).groupBy(*candidates.columns)
+    counted = covered.agg(*[F.sum(name).alias(name) for name in ("n_blocked", "n_allowed")])
+    confidence = F.col("n_blocked") / (F.col("n_blocked") + F.col("n_allowed"))
+    return counted.where(F.col("n_blocked") >= min_count).withColumn("confidence", confidence)
+
+
+def _by_fp_growth(baskets: DataFrame, tallied: DataFrame, min_count: int) -> Iterator[DataFrame]:
+    """The combinations that are frequent within `baskets` alone, counted as by `_frequent`."""
+    if (n_baskets := baskets.count()) >= min_count:
+        # Half a URL less, so that rounding inside FP-growth cannot raise the count.
+        itemsets = FPGrowth(itemsCol="tokens", minSupport=(min_count - 0.5) / n_baskets).fit(baskets).freqItemsets
+        candidates = materialize(itemsets.select(F.sort_array("items").alias("antecedent")), "url-candidates")
+        yield _frequent(candidates, tallied, min_count)
+
+
+def _by_levels(
+    baskets: DataFrame, tallied: DataFrame, n_allowed: int, min_count: int, min_confidence: float
+) -> Iterator[DataFrame]:
+    """Frequent combinations of one token, then two, and so on: among them every shortest rule that a basket has.
+
+    A combination stops growing once it is a rule, or if it covers as many allowed URLs as it does with a token less.
+    Any longer rule would then be at least as strong without that token, and so be implied.
+    """
+    singles = baskets.select(F.explode("tokens").alias("token")).distinct()
+    candidates = singles.select(F.array("token").alias("antecedent"), F.lit(n_allowed).alias("n_allowed_before"))
+    while not (candidates := materialize(candidates, "url-candidates")).isEmpty():
+        level = materialize(_frequent(candidates, tallied, min_count), "url-combinations")
+        yield level.drop("n_allowed_before")
+        growing = level.where((F.col("confidence") < min_confidence) & (F.col("n_allowed") < F.col("n_allowed_before")))
+        candidates = _extended(growing.select("antecedent", "n_allowed"), baskets)
+
+
+def _extended(growing: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The baskets' combinations that are `growing` with any one token less, and the least `n_allowed` of those."""
+    found = _matches(baskets, growing.select("antecedent")).select("antecedent", F.explode("tokens").alias("token"))
+    later = found.where(F.col("token") > F.element_at("antecedent", -1))
+    longer = later.select(F.array_append("antecedent", F.col("token")).alias("longer")).distinct()
+    parts = longer.withColumn("token", F.explode("longer"))
+    parts = parts.select("longer", F.array_remove("longer", F.col("token")).alias("antecedent"))
+    known = Lookup(growing, ["antecedent"]).joined_to(parts, "longer", "inner").groupBy("longer")
+    known = known.agg(F.count("*").alias("n_parts"), F.min("n_allowed").alias("n_allowed_before"))
+    whole = known.where(F.col("n_parts") == F.size("longer"))
+    return whole.select(F.col("longer").alias("antecedent"), "n_allowed_before")
 
 
 def _inverted_index(rules: DataFrame) -> Lookup:

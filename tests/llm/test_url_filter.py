@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 from quotemill.llm.queries import LISTED_URL_RULES
 from quotemill.llm.url_filter import RULE_SCHEMA, judge_urls, mine_rules
@@ -24,6 +24,13 @@ def labelled_urls():
     return rows
 
 
+def rules_of(spark, rows, **options):
+    mined = mine_rules(frame(spark, LABELLED, rows), **options).collect()
+    rules = {tuple(row.antecedent): (row.support, row.confidence) for row in mined}
+    assert len(rules) == len(mined)
+    return rules
+
+
 def test_the_longest_listed_rule_decides(spark):
     cases = {
         "https://A.Example.ORG/es/x?q=/1#f": ("a.example.org", "/es/x", "example.org/es/", "block"),
@@ -71,6 +78,17 @@ def test_mined_rules_are_the_minimal_ones_of_a_full_enumeration(spark):
     ]
 
 
+def test_a_tracking_query_does_not_hide_tokens_that_tell_only_together(spark):
+    # The URLs are made up for the test.
+    query = "?utm_source=feed&utm_medium=mail&utm_campaign=spring&ref=home&view=full&sort=new"
+    rows = [(f"x://shop.example.com/de/{n}{query}", True) for n in range(300)]
+    rows += [(f"x://{at}/{n}", False) for at in ("shop.example.com/fr", "wiki.example.org/de") for n in range(300)]
+    rows += [(f"x://wiki.example.org/fr/{n}{query}", False) for n in range(100)]
+    tracked = product(["host:com", "host:shop", "path:de"], [f"query:{word}" for word in re.findall("[a-z]+", query)])
+    expected = [("host:com", "path:de"), ("host:shop", "path:de"), *tracked]
+    assert rules_of(spark, rows) == dict.fromkeys(expected, (0.3, 1.0))
+
+
 def test_very_long_urls_do_not_blow_up_the_mining(spark):
     long_path = "/".join(f"part{number}" for number in range(2_000))
     rows = [(f"x://spam.test/{long_path}/{n}", True) for n in range(20)]
