@@ -76,13 +76,12 @@ def mine_rules(
     min_support: float = 0.005,
     min_confidence: float = 0.95,
     min_urls: int = 5,
-    max_rule_tokens: int = 3,
     basket_tokens: int = 12,
 ) -> DataFrame:
     """Learn blocking rules (antecedent, support, confidence) from rows of `url` and boolean `blocked`.
 
     A rule covers at least `min_urls` blocked URLs and the share `min_support` of all labelled ones, and no shorter
-    rule implies it. All of up to `max_rule_tokens` are found. `basket_tokens` only divides the work: FP-growth
+    rule implies it. Every such rule is found, whatever its length. `basket_tokens` only divides the work: FP-growth
     is exponential in a URL's frequent tokens, so URLs with more than that many are searched level by level instead.
     A repeated URL counts once, as blocked if any of its rows says so. Rows with a null teach nothing.
     """
@@ -105,7 +104,6 @@ def mine_rules(
     if not frequent:
         return labelled.sparkSession.createDataFrame([], RULE_SCHEMA)
     strong = reduce(DataFrame.unionByName, frequent).where(F.col("confidence") >= min_confidence)
-    strong = strong.where(F.size("antecedent") <= max_rule_tokens)
     support = (F.col("n_blocked") / n_urls).alias("support")
     rules = materialize(strong.select("antecedent", support, "confidence").distinct(), "url-rules")
     return materialize(_without_implied(rules), "url-rules")

@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from itertools import combinations, product
 
+import pytest
+
 from quotemill.llm.queries import LISTED_URL_RULES
 from quotemill.llm.url_filter import RULE_SCHEMA, judge_urls, mine_rules
 from tests.builders import frame
@@ -98,6 +100,23 @@ def test_very_long_urls_do_not_blow_up_the_mining(spark):
     assert set(rows_of(judged, "blocked", "verdict")) == {(True, "block"), (False, "allow")}
 
 
+@pytest.mark.parametrize("basket_tokens", [0, 5, 12])
+def test_rules_of_any_length_are_found_however_the_work_is_divided(spark, basket_tokens):
+    rng, rows, covered, blocked = random.Random(2), [], Counter(), Counter()
+    for number in range(600):
+        parts = [part for part in "abcdefgh" if rng.random() < 0.6]
+        is_blocked = set("abcd") <= set(parts) or set("defgh") <= set(parts) or rng.random() < 0.1
+        rows.append((f"x:///{'/'.join(parts)}#{number}", is_blocked))
+        subsets = [subset for size in range(1, 9) for subset in combinations([f"path:{p}" for p in parts], size)]
+        covered.update(subsets)
+        blocked.update(subsets if is_blocked else [])
+    strong = [rule for rule, n in blocked.items() if n >= 5 and n / covered[rule] >= 0.95]
+    minimal = [rule for rule in strong if not any(set(other) < set(rule) for other in strong)]
+    assert {4, 5} <= set(map(len, minimal))
+    expected = {rule: (blocked[rule] / len(rows), blocked[rule] / covered[rule]) for rule in minimal}
+    assert rules_of(spark, rows, basket_tokens=basket_tokens) == expected
+
+
 def test_nothing_is_mined_or_judged_without_rows(spark):
     mined = mine_rules(frame(spark, LABELLED, []))
     assert mined.collect() == judge_urls(frame(spark, PAGES, []), LISTED_URL_RULES, mined).collect() == []
