@@ -3,7 +3,9 @@
 Symbols are clustered at two levels: into regions across the cluster, and into cells within the task that holds a
 region. There are about as many regions as a region has cells, so both grow with the root of the number of symbols.
 A symbol first searches its own region and then the others. It stops by a rule of its own: it enters a region or cell
-only if that could plausibly beat its fifth-best peer so far by more than a near miss. Reported similarities are exact.
+unless its centre and radius prove that no member beats the fifth-best peer so far by more than a near miss. So every
+position is within a near miss of an exact search, and on histories that form no clusters nearly all pairs are compared.
+Reported similarities are exact.
 """
 
 import logging
@@ -43,7 +45,7 @@ FOUND = "symbol string, peer string, similarity double, compared long"
 
 @dataclass(frozen=True)
 class Groups:
-    """Regions or cells. A row of `totals` has a group's sums per day, its sums of squares and its size."""
+    """Regions or cells. A row of `totals` has a group's sums per day and its size."""
 
     totals: np.ndarray
 
@@ -51,21 +53,28 @@ class Groups:
     def of(cls, matrix: np.ndarray, labels: np.ndarray, n_groups: int) -> "Groups":
         """The groups that `labels` put the rows of a matrix in."""
         membership = (labels == np.arange(n_groups)[:, None]).astype(float)
-        return cls(np.column_stack([membership @ matrix, membership @ matrix**2, membership.sum(axis=1)]))
+        return cls(np.column_stack([membership @ matrix, membership.sum(axis=1)]))
+
+    def closeness(self, matrix: np.ndarray) -> np.ndarray:
+        """For each vector and group: the product with the group's centre, which is its mean at length one."""
+        sums = self.totals[:, :-1]
+        return matrix @ sums.T / np.maximum(np.linalg.norm(sums, axis=1), np.finfo(float).tiny)
 
     def nearest(self, matrix: np.ndarray) -> np.ndarray:
         """For each vector, the group whose mean has the most similar direction."""
-        sums, _ = np.hsplit(self.totals[:, :-1], 2)
-        return (matrix @ sums.T / np.maximum(np.linalg.norm(sums, axis=1), np.finfo(float).tiny)).argmax(axis=1)
+        return self.closeness(matrix).argmax(axis=1)
 
     def regrouped(self, matrix: np.ndarray) -> np.ndarray:
         """The totals after one step of spherical k-means."""
         return Groups.of(matrix, self.nearest(matrix), len(self.totals)).totals
 
-    def best_plausible(self, matrix: np.ndarray, deviations: float) -> np.ndarray:
-        """For each vector and group: the mean similarity of its members, plus so many estimated deviations."""
-        means, squares = np.hsplit(self.totals[:, :-1] / np.maximum(self.totals[:, -1:], 1), 2)
-        return matrix @ means.T + deviations * np.sqrt(matrix**2 @ np.maximum(squares - means**2, 0).T)
+    def angles(self, matrix: np.ndarray) -> np.ndarray:
+        """For each unit vector and group: the angle to the centre. Days that no member has may be left out."""
+        return np.arccos(np.clip(self.closeness(matrix), -1, 1))
+
+    def best_possible(self, matrix: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """For each unit vector and group: a similarity that no member within the angle `radii` can exceed."""
+        return np.cos(np.maximum(self.angles(matrix) - radii, 0))
 
 
 def nearest_peers(quotes: DataFrame, cell_size: int = SYMBOLS_PER_CELL) -> DataFrame:
@@ -80,8 +89,6 @@ def nearest_peers(quotes: DataFrame, cell_size: int = SYMBOLS_PER_CELL) -> DataF
     )
     if not (n_symbols := vectors.count()):
         return _ranked(quotes.sparkSession.createDataFrame([], FOUND))
-    # The greatest of n normal values is hardly ever further above their mean.
-    deviations = math.sqrt(2 * math.log(n_symbols))
     days = day_axis(vectors)
     routing, regions = _cluster(vectors, days, max(math.isqrt(n_symbols // cell_size), MIN_REGIONS))
     n_parts = np.maximum(np.ceil(regions.totals[:, -1] / SYMBOLS_PER_PART), 1).astype(np.int64)
@@ -91,22 +98,28 @@ def nearest_peers(quotes: DataFrame, cell_size: int = SYMBOLS_PER_CELL) -> DataF
         for block, matrix in dense_blocks(batches, days):
             region = routing.nearest(matrix)
             homes = first_parts[region] + block["ticket"].to_numpy() % n_parts[region]
-            yield block.append_column("home", pa.array(homes))
+            angles = regions.angles(matrix)[np.arange(len(region)), region]
+            yield block.append_column("home", pa.array(homes)).append_column("angle", pa.array(angles))
+
+    members = vectors.mapInArrow(with_home, f"{vectors.schema.toDDL()}, home long, angle double")
+    members = materialize(members, "housed-vectors")
+    widest = members.groupBy("home").agg(F.max("angle").alias("angle")).toArrow()
+    inhabited = widest["home"].to_numpy()
+    radii = _radii(widest["angle"].to_numpy(), region_of_part[inhabited], len(n_parts))
 
     def with_other_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, matrix in dense_blocks(batches, days):
-            promising = regions.best_plausible(matrix, deviations) > block["fifth_best"].to_numpy()[:, None] + NEAR_MISS
-            parts = [np.flatnonzero(row[region_of_part]) for row in promising]
+            promising = regions.best_possible(matrix, radii) > block["fifth_best"].to_numpy()[:, None] + NEAR_MISS
+            parts = [inhabited[row[region_of_part[inhabited]]] for row in promising]
             yield block.append_column("parts", pa.array(parts, pa.list_(pa.int64())))
 
-    members = materialize(vectors.mapInArrow(with_home, f"{vectors.schema.toDDL()}, home long"), "housed-vectors")
     at_home = members.withColumns({"part": F.col("home"), "fifth_best": F.lit(-math.inf)})
-    near = _search(at_home, members, cell_size, deviations)
+    near = _search(at_home, members, cell_size)
     fifth_best = F.when(F.count("*") == N_PEERS, F.min("similarity")).alias("fifth_best")
     asking = members.join(near.groupBy("symbol").agg(fifth_best), "symbol", "left").fillna({"fifth_best": -math.inf})
     asking = materialize(asking.mapInArrow(with_other_parts, f"{asking.schema.toDDL()}, parts array<long>"), "routes")
     abroad = asking.withColumn("part", F.explode("parts")).where("part != home")
-    found = near.unionByName(_search(abroad, members, cell_size, deviations))
+    found = near.unionByName(_search(abroad, members, cell_size))
     n_compared = found.agg(F.sum("compared")).first()[0] or 0
     log.info("Each of %d symbols met about %d others in %d regions", n_symbols, n_compared / n_symbols, len(n_parts))
     return _ranked(found)
@@ -127,7 +140,14 @@ def _cluster(vectors: DataFrame, days: np.ndarray, n_regions: int) -> tuple[Grou
     return routing, regions
 
 
-def _search(queries: DataFrame, members: DataFrame, cell_size: int, deviations: float) -> DataFrame:
+def _radii(angles: np.ndarray, labels: np.ndarray, n_groups: int) -> np.ndarray:
+    """The widest of the angles between each group's centre and its members."""
+    radii = np.zeros(n_groups)
+    np.maximum.at(radii, labels, angles)
+    return radii
+
+
+def _search(queries: DataFrame, members: DataFrame, cell_size: int) -> DataFrame:
     """Each query's best peers among the members whose `home` is its `part`."""
     demand = Lookup(queries.groupBy("part").agg(F.ceil(F.count("*") / QUERIES_PER_TILE).alias("copies")), ["part"])
     asking = demand.joined_to(queries, "symbol").withColumn("copy", F.pmod(F.xxhash64("symbol", "part"), "copies"))
@@ -140,7 +160,7 @@ def _search(queries: DataFrame, members: DataFrame, cell_size: int, deviations:
         .repartition(shuffle_partitions(members.sparkSession), "part", "copy")
         .groupBy("part", "copy")
     )
-    return materialize(tiles.applyInArrow(lambda tile: _best_in_tile(tile, cell_size, deviations), FOUND), "peers")
+    return materialize(tiles.applyInArrow(lambda tile: _best_in_tile(tile, cell_size), FOUND), "peers")
 
 
 def _cells(matrix: np.ndarray, cell_size: int) -> np.ndarray:
@@ -154,7 +174,7 @@ def _cells(matrix: np.ndarray, cell_size: int) -> np.ndarray:
     return np.unique(labels + len(seeds) * (n_before // (2 * cell_size)), return_inverse=True)[1]
 
 
-def _best_in_tile(tile: pa.Table, cell_size: int, deviations: float) -> pa.Table:
+def _best_in_tile(tile: pa.Table, cell_size: int) -> pa.Table:
     members = tile.filter(tile["fifth_best"].is_null()).sort_by("symbol")
     queries = tile.filter(tile["fifth_best"].is_valid())
     days = np.sort(pc.unique(pc.list_flatten(members["days"])).to_numpy())
@@ -162,22 +182,25 @@ def _best_in_tile(tile: pa.Table, cell_size: int, deviations: float) -> pa.Table
     own_rows = pc.index_in(queries["symbol"], value_set=members["symbol"]).fill_null(-1).to_numpy()
     labels = _cells(offered, cell_size)
     cells = Groups.of(offered, labels, labels.max() + 1)
-    plausible, nearest = cells.best_plausible(asking, deviations), cells.nearest(asking)
+    radii = _radii(cells.angles(offered)[np.arange(len(labels)), labels], labels, len(cells.totals))
+    possible, nearest = cells.best_possible(asking, radii), cells.nearest(asking)
 
     best, peers = np.full((len(asking), N_PEERS), -np.inf), np.zeros((len(asking), N_PEERS), np.int64)
     compared = np.zeros_like(peers)
     # The nearest cell comes first, since it raises the bar for all others.
     for is_first_round in (True, False):
         for cell in range(len(cells.totals)):
-            bar = np.maximum(best[:, -1], queries["fifth_best"].to_numpy()) + NEAR_MISS
-            who = np.flatnonzero(((nearest == cell) == is_first_round) & (plausible[:, cell] > bar))
+            bar = np.maximum(best[:, -1], queries["fifth_best"].to_numpy())
+            who = np.flatnonzero(((nearest == cell) == is_first_round) & (possible[:, cell] > bar + NEAR_MISS))
             rows = np.flatnonzero(labels == cell)
+            compared[who, 0] += len(rows)
             # Rounding makes equal histories tie exactly.
             met = np.where(own_rows[who, None] == rows, -np.inf, np.round(asking[who] @ offered[rows].T, 12))
+            gains = met.max(axis=1) >= best[who, -1]
+            who, met = who[gains], met[gains]
             pool, names = np.hstack([best[who], met]), np.hstack([peers[who], np.broadcast_to(rows, met.shape)])
             top = np.lexsort((names, -pool))[:, :N_PEERS]
             best[who], peers[who] = np.take_along_axis(pool, top, 1), np.take_along_axis(names, top, 1)
-            compared[who, 0] += len(rows)
     found = np.isfinite(best)
     symbols, names = queries["symbol"].take(found.nonzero()[0]), members["symbol"].take(peers[found])
     return pa.table({"symbol": symbols, "peer": names, "similarity": best[found], "compared": compared[found]})

@@ -89,6 +89,17 @@ def test_peers_in_sectors_are_found_without_searching_everything(spark, tmp_path
     assert depth < n_symbols / 5
 
 
+def test_a_twin_is_found_wherever_it_is_housed(spark):
+    rng = np.random.default_rng(5)
+    # Twins share most of their moves, but each leans towards a sector of its own.
+    sectors = rng.standard_normal((4, 120))
+    moves = np.repeat(rng.standard_normal((150, 120)), 2, axis=0) + 0.6 * sectors[np.arange(300) % 4]
+    quotes = [row for n in range(300) for row in history(f"S{n}", moves[n])]
+    best = peers.nearest_peers(frame(spark, "stored_prices", quotes)).where("position = 1")
+    found = dict(rows_of(best, "symbol", "peer"))
+    assert sum(found[f"S{n}"] == f"S{n ^ 1}" for n in range(300)) == 300
+
+
 def test_factors_are_the_leading_singular_vectors(spark, data_dir):
     matrix = return_matrix(data_dir).fillna(0)
     _, singular_values, vectors = np.linalg.svd(matrix, full_matrices=False)
