@@ -183,7 +183,8 @@ def _start_tick_stream(messages: DataFrame, run: StreamRun, args: Arguments) ->
             dropped = FolderTable(spark, args.late_ticks, late.LATE_TICKS) if args.late_ticks else None
             return sliding.start_sliding_means(messages, _output(spark, args, sliding.LIVE_MEANS), run, dropped)
         case "ticker":
-            printer = ticker.to_text_log(args.text_log) if args.text_log else ticker.to_console
+            text_log = ticker.to_text_log(args.text_log) if args.text_log else None
+            printer = ticker.to_console if args.console else text_log
             return ticker.start_ticker(messages, _output(spark, args, ticker.TICKER_LINES), run, printer)
         case "alerts" | "intraday-mart" if not args.warehouse:
             raise QuotemillError(f"The stream {args.job} needs --warehouse for the stored closes.")
@@ -293,7 +294,9 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--start", choices=("latest", "earliest"), default="latest", help="where a new stream begins")
     options.add_argument("--warehouse", help="for alerts and intraday-mart: the table with the stored closes")
     options.add_argument("--late-ticks", help="for sliding-means: folder of a table that keeps the dropped ticks")
-    options.add_argument("--text-log", help="for ticker: folder that takes the lines instead of the console")
+    lines = options.add_mutually_exclusive_group()
+    lines.add_argument("--text-log", help="for ticker: folder that takes the lines (default: CHECKPOINT/ticker-log)")
+    lines.add_argument("--console", action="store_true", help="for ticker: print the lines, all through this process")
 
     add(follow, "input", "output", "checkpoint", "rejects").add_argument("kind", choices=QUOTE_STREAMS)
 

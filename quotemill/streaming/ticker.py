@@ -1,4 +1,4 @@
-"""A ticker line for every live tick, in the order of arrival, on the console or in a text log."""
+"""A ticker line for every live tick, in the order of arrival, in a text log or on the console."""
 
 from collections.abc import Callable
 
@@ -55,9 +55,13 @@ def to_text_log(folder: str) -> Printer:
     return write_text
 
 
-def start_ticker(messages: DataFrame, printed: Table, run: StreamRun, printer: Printer = to_console) -> StreamingQuery:
-    """Print each tick with the mean of its symbol's last ten prices, and append the numbered lines to `printed`."""
+def start_ticker(messages: DataFrame, printed: Table, run: StreamRun, printer: Printer | None = None) -> StreamingQuery:
+    """Print each tick with the mean of its symbol's last ten prices, and append the numbered lines to `printed`.
+
+    Without a `printer`, the executors write the lines to the text log `ticker-log` in the run's checkpoint folder.
+    """
     spark = messages.sparkSession
+    printer = printer or to_text_log(f"{run.checkpoint}/ticker-log")
     line_count = run.state_table(spark, "line-count", LINE_COUNT)
 
     @with_cached_batch

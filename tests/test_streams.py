@@ -255,7 +255,11 @@ def test_the_console_shows_every_tick_in_arrival_order(spark, recording, capsys)
     zoned = (3, at(0), b'{"price": 1234.567, "symbol": "B", "timestamp": "2026-04-01T16:00:00.5\\u002b02:00"}')
     ticks = [message(20, "A", 30, 0), zoned, message(1, "A", 10, 9), (2, at(0), b"junk"), message(11, "A", 11, 5)]
     printed = recording.table("printed", ticker.TICKER_LINES)
-    deliver(recording, frame(spark, "tick_messages", ticks), "message_id div 10", ticker.start_ticker, printed)
+
+    def start(messages, run):
+        return ticker.start_ticker(messages, printed, run, ticker.to_console)
+
+    deliver(recording, frame(spark, "tick_messages", ticks), "message_id div 10", start)
     lines = [
         "[2026-04-01T14:00:09] A: price=10.00 rolling_avg(1 ticks)=10.00",
         "[2026-04-01T16:00:00.5+02:00] B: price=1234.57 rolling_avg(1 ticks)=1234.57",
@@ -266,6 +270,14 @@ def test_the_console_shows_every_tick_in_arrival_order(spark, recording, capsys)
     assert rows_of(printed.read(), "line_number", "line") == list(enumerate(lines, 1))
 
 
+def test_the_ticker_writes_a_text_log_by_default(spark, recording, capsys):
+    ticks = frame(spark, "tick_messages", [message(1, "A", 10, 9)])
+    deliver(recording, ticks, "message_id div 10", ticker.start_ticker, recording.table("printed", ticker.TICKER_LINES))
+    assert capsys.readouterr().out == ""
+    logged = spark.read.text(f"{recording.run.checkpoint}/ticker-log", recursiveFileLookup=True)
+    assert rows_of(logged) == [("[2026-04-01T14:00:09] A: price=10.00 rolling_avg(1 ticks)=10.00",)]
+
+
 def test_the_text_log_has_each_line_once_and_in_order(recording, tmp_path):
     printed, log = recording.table("printed", ticker.TICKER_LINES), ticker.to_text_log(str(tmp_path))
     deliver(recording, recorded(recording), IN_ORDER, lambda m, run: ticker.start_ticker(m, printed, run, log))
