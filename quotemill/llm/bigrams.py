@@ -47,7 +47,7 @@ def count_bigrams(texts: DataFrame, vocabulary: Lookup) -> DataFrame:
         return _counted(texts, _collected(vocabulary))
     pairs = _counted(texts, None).withColumn("spread", F.xxhash64("key", "context", "predicted"))
     pairs = materialize(pairs, "word-pairs")
-    read_as = _symbols_by_word(pairs.select(F.col("predicted").alias("word")).distinct(), vocabulary)
+    read_as = symbols_by_word(pairs.select(F.col("predicted").alias("word")).distinct(), vocabulary)
     context = F.when(F.col("word") == START, START).otherwise(F.coalesce("symbol", F.lit(OTHER)))
     predicted = F.when(F.col("is_predicted"), F.col("symbol")).otherwise(OTHER)
     for side, symbol in {"context": context, "predicted": predicted}.items():
@@ -123,7 +123,8 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("key", "context", "predicted").agg(F.sum("n").alias("n"))
 
 
-def _symbols_by_word(words: DataFrame, vocabulary: Lookup) -> Lookup:
+def symbols_by_word(words: DataFrame, vocabulary: Lookup) -> Lookup:
+    """The `symbol` that each `word` is read as, and whether it `is_predicted`. Words read as OTHER are left out."""
     stems = [F.when(F.length("word") > n, F.concat(F.left("word", F.lit(n)), F.lit(STEM_MARK))) for n in STEM_LETTERS]
     forms = words.select("word", F.posexplode(F.array_compact(F.array("word", *stems))).alias("turn", "symbol"))
     first = F.min(F.struct("turn", "symbol", "is_predicted")).alias("first")

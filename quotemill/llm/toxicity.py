@@ -6,8 +6,9 @@ never seen backs off to that class's continuation counts, and from there to cont
 The models predict the words that toxic texts use far more often, and one symbol for all others.
 Which other word it was is equally likely under both, so it cancels; left in, the chance differences of a text's many
 harmless words would outweigh its few telling ones. Common words still serve as contexts, and a word that is too
-rare to tell by itself is read as its stem if that is telling. Vocabulary and bigrams are tables in Spark that grow
-with the labelled corpus; neither has a ceiling.
+rare to tell by itself is read as its stem if that is telling. Two words that tell only in a row are kept too, the first
+as a context and the second to be predicted. Vocabulary and bigrams are tables in Spark that grow with the labelled
+corpus; neither has a ceiling.
 """
 
 import math
@@ -21,13 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.batches import owners_of, sliced
-from quotemill.llm.bigrams import OTHER, STEM_MARK, count_bigrams, forms_of, with_mean, words_of
+from quotemill.llm.bigrams import OTHER, STEM_MARK, count_bigrams, forms_of, symbols_by_word, with_mean, words_of
 from quotemill.llm.expressions import shingle_hashes
 from quotemill.llm.kneser_ney import DISCOUNT, kneser_ney
 from quotemill.operators.skew import Lookup
 from quotemill.workspace import materialize
 
 CLASSES = ("toxic", "ordinary")
+PAIR = ("first", "second")
 # A telling word multiplies the odds of toxicity by this much at least; a large corpus makes any trifle significant.
 MIN_ODDS_RATIO = 3
 FAMILY_SHINGLE_WORDS = 5
@@ -94,7 +96,7 @@ def fit_toxicity(labelled: DataFrame, discount: float = DISCOUNT) -> ToxicityMod
 
 
 def _choose_words(examples: DataFrame) -> DataFrame:
-    """The vocabulary: every word that is telling by a G-test on the texts that have it, and every common word."""
+    """The vocabulary: every telling word, both words of every telling pair, and every common word."""
 
     def votes_by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, column="text"):
@@ -121,13 +123,65 @@ def _choose_words(examples: DataFrame) -> DataFrame:
     # By chance, a common word follows the classes' shares of the texts, and a rare one their shares of the bytes.
     expected = max(n_toxic / (n_toxic + n_ordinary), share_by_size or 0)
     words = voters.mapInArrow(votes_by_word, "word string, toxic double, ordinary double").groupBy("word").agg(*totals)
-    gain = _surprise(toxic, (toxic + ordinary) * expected) + _surprise(ordinary, (toxic + ordinary) * (1 - expected))
-    gain = F.when(toxic * (1 - expected) > MIN_ODDS_RATIO * ordinary * expected, gain)
     # The bar rises with the corpus, as does the number of words that could pass it by chance.
-    is_telling = F.coalesce(gain > math.log(n_toxic + n_ordinary), F.lit(False))
+    bar = math.log(n_toxic + n_ordinary)
+    is_telling = _is_telling(F.lit(expected), bar)
     # With the root as the bar, a larger corpus gives both more contexts and more examples of each.
     is_common = ~F.col("word").endswith(STEM_MARK) & (toxic + ordinary >= math.sqrt(n_toxic + n_ordinary))
-    return words.where(is_telling | is_common).select(F.col("word").alias("symbol"), is_telling.alias("is_predicted"))
+    share = F.when(is_telling, toxic / (toxic + ordinary)).alias("share")
+    singles = words.where(is_telling | is_common).withColumnRenamed("word", "symbol")
+    singles = Lookup(singles.select("symbol", is_telling.alias("is_predicted"), share), ["symbol"])
+    paired = _words_of_pairs(_telling_pairs(voters, expected, bar), singles, expected, bar)
+    chosen = singles.rows.drop("share").unionByName(paired)
+    return chosen.groupBy("symbol").agg(F.max("is_predicted").alias("is_predicted"))
+
+
+def _is_telling(expected: Column, bar: float) -> Column:
+    """Whether, by a G-test, the votes `toxic` and `ordinary` lie far above the `expected` toxic share."""
+    toxic, ordinary = F.col("toxic"), F.col("ordinary")
+    gain = _surprise(toxic, (toxic + ordinary) * expected) + _surprise(ordinary, (toxic + ordinary) * (1 - expected))
+    gain = F.when(toxic * (1 - expected) > MIN_ODDS_RATIO * ordinary * expected, gain)
+    return F.coalesce(gain > bar, F.lit(False))
+
+
+def _telling_pairs(voters: DataFrame, expected: float, bar: float) -> DataFrame:
+    """Every `first` and `second` word that are telling in a row, with their votes."""
+
+    def votes_by_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, column="text"):
+            words, positions = words_of(batch["text"])
+            owners, in_order = owners_of(positions), positions.flatten().to_numpy().astype(np.int64)
+            in_a_row = owners[1:] == owners[:-1]
+            coded = pa.array(((in_order[:-1] << 32) | in_order[1:])[in_a_row]).dictionary_encode()
+            rows, pairs = _distinct_pairs(owners[1:][in_a_row], coded.indices.to_numpy())
+            votes = np.bincount(pairs, batch["vote"].to_numpy()[rows]).astype(float)
+            sides = map(words.take, np.divmod(coded.dictionary.to_numpy(), 1 << 32))
+            yield pa.record_batch([*sides, votes], [*PAIR, "vote"])
+
+    def votes_of(name: str) -> DataFrame:
+        texts = voters.where(F.col(name) > 0).select("text", F.col(name).alias("vote"))
+        return texts.mapInArrow(votes_by_pair, f"first string, second string, {name} double")
+
+    # Ordinary votes only count against a pair, so one that fails without them need not be shuffled to count them.
+    in_toxic = votes_of("toxic").groupBy(*PAIR).agg(F.round(F.sum("toxic"), 6).alias("toxic"))
+    is_telling = _is_telling(F.lit(expected), bar)
+    possible = Lookup(in_toxic.withColumn("ordinary", F.lit(0.0)).where(is_telling).drop("ordinary"), PAIR)
+    against = possible.joined_to(votes_of("ordinary").withColumn("task", F.spark_partition_id()), "task", "inner")
+    against = against.groupBy(*PAIR).agg(F.round(F.sum("ordinary"), 6).alias("ordinary"))
+    pairs = possible.rows.join(against, list(PAIR), "left").fillna({"ordinary": 0.0})
+    return materialize(pairs.where(is_telling), "telling-pairs")
+
+
+def _words_of_pairs(pairs: DataFrame, singles: Lookup, expected: float, bar: float) -> DataFrame:
+    """Vocabulary rows for the pairs that tell more than their words. Else any neighbour of an insult would be one."""
+    read_as = symbols_by_word(pairs.select(F.explode(F.array(*PAIR)).alias("word")).distinct(), singles)
+    shares = Lookup(singles.joined_to(read_as.rows.select("word", "symbol"), "word").select("word", "share"), ["word"])
+    for side, other in (PAIR, PAIR[::-1]):
+        pairs = shares.joined_to(pairs.withColumn("word", F.col(side)), other)
+        pairs = pairs.withColumnRenamed("share", f"{side}_share")
+    pairs = pairs.where(_is_telling(F.greatest(F.lit(expected), "first_share", "second_share"), bar))
+    firsts = pairs.select(F.col("first").alias("symbol"), F.isnotnull("first_share").alias("is_predicted"))
+    return firsts.union(pairs.select("second", F.lit(True)))
 
 
 def _distinct_pairs(rows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

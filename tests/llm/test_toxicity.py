@@ -62,6 +62,15 @@ def test_context_and_stems_count_but_copies_do_not_make_a_word_toxic(spark, mode
     assert [score >= 0.5 for score in found] == list(phrases.values())
 
 
+def test_two_ordinary_words_can_be_toxic_in_a_row(spark):
+    rows = [(salted(seed, *["go die", "at home"] * 3), 1) for seed in range(60)]
+    rows += [(salted(seed, *["go home", "plants die", "at noon"] * 3), 0) for seed in range(100, 500)]
+    rows = [(f"{text} at home plants die at noon go home", toxic) for text, toxic in rows]
+    phrases = {"go die": True, "go home": False, "plants die": False}
+    found = scores(spark, fit_toxicity(frame(spark, LABELLED, rows)), [salted(999, *[each] * 4) for each in phrases])
+    assert [score >= 0.5 for score in found] == list(phrases.values())
+
+
 def test_odd_texts_are_ordinary_and_long_texts_are_read_to_the_end(spark, model):
     found = scores(spark, model, [*ODD_TEXTS, LONG_TEXT, LONG_TEXT + " you grub" * 20_000])
     assert found[:3] == [0, 0, 0] and all(0 <= score < 0.5 for score in found[:-1]) and 0.5 <= found[-1] <= 1
