@@ -3,6 +3,8 @@
 Long outputs are reported as digests, so that two runs can be compared cheaply.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,10 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many secrets each base rule finds, a digest of their spans, and the spans of all rules."""
+    """Per document: how many secrets each base rule finds, a digest of their spans, and the spans of all rules.
+
+    A base rule's span is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -40,7 +45,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     base = [rule.kind for rule in secret_scan.BASE_RULES]
-    return secret_scan.find_secrets(read(spark, data_dir, "documents").select("doc_id", "text")).select(
+    rules = [replace(rule, whole_match=rule.kind in base) for rule in secret_scan.RULES]
+    return secret_scan.find_secrets(read(spark, data_dir, "documents").select("doc_id", "text"), rules=rules).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base],
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),

@@ -33,6 +33,7 @@ PLACEHOLDER = "[REDACTED]"
 class Rule:
     """A kind of secret: group `group` of each leftmost, non-overlapping match, if it has `min_length` characters.
 
+    With `whole_match`, the span is that of the whole match, such as an assignment with its name, and not the group's.
     The pattern must be valid for both Python and RE2, so it cannot look around or refer back.
     """
 
@@ -40,16 +41,21 @@ class Rule:
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
-        """A digest that changes whenever the rule does."""
-        return hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:16]
+        """A digest that changes whenever the rule does. An unset option is left out, so that ledgers stay valid."""
+        definition = astuple(self) if self.whole_match else (self.kind, self.pattern, self.group, self.min_length)
+        return hashlib.sha256(repr(definition).encode()).hexdigest()[:16]
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         """The start and exclusive end of each secret, in code points."""
-        spans = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return [(start, end) for start, end in spans if end - start >= self.min_length]
+        return [
+            match.span(0 if self.whole_match else self.group)
+            for match in re.finditer(self.pattern, text, re.ASCII)
+            if match.end(self.group) - match.start(self.group) >= self.min_length
+        ]
 
 
 # Assigned passwords and tokens, cloud access keys, and long hexadecimal strings.

@@ -19,7 +19,7 @@ ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([
 
 
 def brute_force(text):
-    spans = [(*m.span(2), "assign") for m in re.finditer(ASSIGNED, text, re.I | re.A) if len(m[2]) >= 12]
+    spans = [(*m.span(), "assign") for m in re.finditer(ASSIGNED, text, re.I | re.A) if len(m[2]) >= 12]
     spans += [(*m.span(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     spans += [(*m.span(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in sorted(spans, key=lambda span: span[0]))
@@ -41,6 +41,13 @@ def test_base_spans_equal_a_plain_search(spark, tmp_path):
     assert rows_of(queries.document_secrets(spark, str(tmp_path))) == expected
 
 
+def test_an_assignment_is_reported_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    texts = [f'😀 Token = "{HEX}"', "password = elevenchars", "passwd:twelve_chars", "token=token: twelve_chars"]
+    docs_of(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows_of(queries.document_secrets(spark, str(tmp_path)), "doc_id", "spans")
+    assert found == list(enumerate(["assign:2:27,hex:11:27", "", "assign:0:19", ""]))
+
+
 @pytest.mark.parametrize("limit", [0, skew.MAX_BROADCAST_BYTES], ids=["shuffled", "broadcast"])
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path, monkeypatch, limit):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
