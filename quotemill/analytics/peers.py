@@ -6,11 +6,14 @@ A symbol first searches its own region and then the others. It stops by a rule o
 unless its centre and radius prove that no member beats the fifth-best peer so far by more than a near miss. So every
 position is within a near miss of an exact search, and on histories that form no clusters nearly all pairs are compared.
 Reported similarities are exact.
+
+No vector is copied to the regions that it searches. Regions and searching symbols are each stored once, as blocks, and
+a task keeps only the five best peers of its symbols while regions pass by.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotemill.operators.blocks import meetings, opened, store_blocks, to_block
 from quotemill.operators.history import returns_of
 from quotemill.operators.parsing import with_computed_once
-from quotemill.operators.skew import Lookup
-from quotemill.operators.vectors import day_axis, dense_blocks, pack_vectors, sum_over_blocks, to_dense
-from quotemill.session import shuffle_partitions
+from quotemill.operators.vectors import BLOCK_CELLS, day_axis, dense_blocks, pack_vectors, sum_over_blocks, to_dense
 from quotemill.sources.datasets import read_table
 from quotemill.workspace import materialize
 
@@ -36,11 +38,13 @@ NEAR_MISS = 0.05
 SYMBOLS_PER_CELL = 100
 MIN_REGIONS = 4
 CLUSTERING_PASSES = 3
-# A crowded region is split into parts by hash, and a part is copied for every so many symbols that search it.
+# A crowded region is split into parts by hash. Parts and blocks of queries are smaller where histories are long.
 SYMBOLS_PER_PART = 10_000
 QUERIES_PER_TILE = 4_000
+# The parts are shared out among this many tasks for each symbol, and each of them reports five peers at most.
+TASKS_PER_QUERY = 4
 
-FOUND = "symbol string, peer string, similarity double, compared long"
+FOUND = "symbol string, peer string, similarity double"
 
 
 @dataclass(frozen=True)
@@ -55,10 +59,13 @@ class Groups:
         membership = (labels == np.arange(n_groups)[:, None]).astype(float)
         return cls(np.column_stack([membership @ matrix, membership.sum(axis=1)]))
 
+    def lengths(self) -> np.ndarray:
+        """The length of each group's sum, and never zero."""
+        return np.maximum(np.linalg.norm(self.totals[:, :-1], axis=1), np.finfo(float).tiny)
+
     def closeness(self, matrix: np.ndarray) -> np.ndarray:
         """For each vector and group: the product with the group's centre, which is its mean at length one."""
-        sums = self.totals[:, :-1]
-        return matrix @ sums.T / np.maximum(np.linalg.norm(sums, axis=1), np.finfo(float).tiny)
+        return matrix @ self.totals[:, :-1].T / self.lengths()
 
     def nearest(self, matrix: np.ndarray) -> np.ndarray:
         """For each vector, the group whose mean has the most similar direction."""
@@ -72,10 +79,6 @@ class Groups:
         """For each unit vector and group: the angle to the centre. Days that no member has may be left out."""
         return np.arccos(np.clip(self.closeness(matrix), -1, 1))
 
-    def best_possible(self, matrix: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        """For each unit vector and group: a similarity that no member within the angle `radii` can exceed."""
-        return np.cos(np.maximum(self.angles(matrix) - radii, 0))
-
 
 def nearest_peers(quotes: DataFrame, cell_size: int = SYMBOLS_PER_CELL) -> DataFrame:
     """Five peers for every symbol with at least 40 returns that are not all zero, the most similar first."""
@@ -87,11 +90,13 @@ def nearest_peers(quotes: DataFrame, cell_size: int = SYMBOLS_PER_CELL) -> DataF
         .select("symbol", "days", "weights", F.xxhash64("symbol").alias("ticket")),
         "unit-vectors",
     )
-    if not (n_symbols := vectors.count()):
+    n_symbols, n_entries = vectors.agg(F.count("*"), F.sum(F.size("days"))).first()
+    if not n_symbols:
         return _ranked(quotes.sparkSession.createDataFrame([], FOUND))
     days = day_axis(vectors)
     routing, regions = _cluster(vectors, days, max(math.isqrt(n_symbols // cell_size), MIN_REGIONS))
-    n_parts = np.maximum(np.ceil(regions.totals[:, -1] / SYMBOLS_PER_PART), 1).astype(np.int64)
+    part_size = min(SYMBOLS_PER_PART, math.ceil(BLOCK_CELLS * n_symbols / n_entries))
+    n_parts = np.maximum(np.ceil(regions.totals[:, -1] / part_size), 1).astype(np.int64)
     first_parts, region_of_part = np.cumsum(n_parts) - n_parts, np.repeat(np.arange(len(n_parts)), n_parts)
 
     def with_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,23 +111,53 @@ def nearest_peers(quotes: DataFrame, cell_size: int = SYMBOLS_PER_CELL) -> DataF
     widest = members.groupBy("home").agg(F.max("angle").alias("angle")).toArrow()
     inhabited = widest["home"].to_numpy()
     radii = _radii(widest["angle"].to_numpy(), region_of_part[inhabited], len(n_parts))
-
-    def with_other_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    centres = regions.totals[:, :-1] / regions.lengths()[:, None]
+    n_compared = quotes.sparkSession.sparkContext.accumulator(0)
+
+    def search_at_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (part,) in opened(batches):
+            residents = part.append_column("fifth_best", pa.repeat(-math.inf, part.num_rows)).sort_by("first_day")
+            for queries in _query_blocks(residents.to_batches()):
+                own_days = _days_of(queries)
+                found, n_met = _best_in_part(queries, to_dense(queries, own_days), part, own_days)
+                n_compared.add(n_met)
+                yield from found.to_batches()
+
+    def with_reason_to_leave(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, matrix in dense_blocks(batches, days):
-            promising = regions.best_possible(matrix, radii) > block["fifth_best"].to_numpy()[:, None] + NEAR_MISS
-            parts = [inhabited[row[region_of_part[inhabited]]] for row in promising]
-            yield block.append_column("parts", pa.array(parts, pa.list_(pa.int64())))
-
-    at_home = members.withColumns({"part": F.col("home"), "fifth_best": F.lit(-math.inf)})
-    near = _search(at_home, members, cell_size)
+            promising = _best_possible(matrix @ centres.T, radii) > block["fifth_best"].to_numpy()[:, None] + NEAR_MISS
+            is_abroad = block["home"].to_numpy()[:, None] != inhabited
+            yield block.filter((promising[:, region_of_part[inhabited]] & is_abroad).any(axis=1))
+
+    def search_abroad(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best_by_block = {}
+        for part, queries in opened(batches):
+            name, home, own_days = queries["symbol"][0].as_py(), part["home"][0].as_py(), _days_of(queries)
+            asking, region = to_dense(queries, own_days), region_of_part[home]
+            possible = _best_possible(asking @ centres[region, np.searchsorted(days, own_days)], radii[region])
+            enters = (possible > queries["fifth_best"].to_numpy() + NEAR_MISS) & (queries["home"].to_numpy() != home)
+            if enters.any():
+                found, n_met = _best_in_part(queries.filter(enters), asking[enters], part, own_days)
+                n_compared.add(n_met)
+                best_by_block[name] = _best_five(pa.concat_tables([best_by_block.get(name, found[:0]), found]))
+        for found in best_by_block.values():
+            yield from found.to_batches()
+
+    members = members.select("symbol", "days", "weights", "home", F.array_min("days").alias("first_day"))
+    # Parts are heavy for their size in bytes, so adaptive execution must not merge their partitions.
+    by_part = members.repartition(len(inhabited), "home").groupBy("home")
+    parts = store_blocks(by_part.applyInArrow(lambda rows: _as_part(rows, cell_size), "part binary"), "parts")
+    near = materialize(parts.mapInArrow(search_at_home, FOUND), "peers")
     fifth_best = F.when(F.count("*") == N_PEERS, F.min("similarity")).alias("fifth_best")
     asking = members.join(near.groupBy("symbol").agg(fifth_best), "symbol", "left").fillna({"fifth_best": -math.inf})
-    asking = materialize(asking.mapInArrow(with_other_parts, f"{asking.schema.toDDL()}, parts array<long>"), "routes")
-    abroad = asking.withColumn("part", F.explode("parts")).where("part != home")
-    found = near.unionByName(_search(abroad, members, cell_size))
-    n_compared = found.agg(F.sum("compared")).first()[0] or 0
-    log.info("Each of %d symbols met about %d others in %d regions", n_symbols, n_compared / n_symbols, len(n_parts))
-    return _ranked(found)
+    leaving = materialize(asking.mapInArrow(with_reason_to_leave, asking.schema), "queries")
+    # Histories that start together have few days between them, which keeps a block's matrices narrow.
+    leaving = leaving.repartitionByRange(math.ceil(n_symbols / QUERIES_PER_TILE), "first_day", "symbol")
+    blocks = store_blocks(leaving.mapInArrow(_as_query_blocks, "queries binary"), "query-blocks")
+    far = materialize(meetings(parts.coalesce(TASKS_PER_QUERY), blocks).mapInArrow(search_abroad, FOUND), "peers")
+    depth = n_compared.value / n_symbols
+    log.info("Each of %d symbols met about %d others in %d regions", n_symbols, depth, len(n_parts))
+    return _ranked(near.unionByName(far))
 
 
 def _ranked(found: DataFrame) -> DataFrame:
@@ -147,20 +182,39 @@ def _radii(angles: np.ndarray, labels: np.ndarray, n_groups: int) -> np.ndarray:
     return radii
 
 
-def _search(queries: DataFrame, members: DataFrame, cell_size: int) -> DataFrame:
-    """Each query's best peers among the members whose `home` is its `part`."""
-    demand = Lookup(queries.groupBy("part").agg(F.ceil(F.count("*") / QUERIES_PER_TILE).alias("copies")), ["part"])
-    asking = demand.joined_to(queries, "symbol").withColumn("copy", F.pmod(F.xxhash64("symbol", "part"), "copies"))
-    offered = demand.joined_to(members.withColumnRenamed("home", "part"), "symbol", "inner")
-    offered = offered.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    columns = ["part", "copy", "symbol", "days", "weights"]
-    tiles = (
-        asking.select(*columns, "fifth_best")
-        .unionByName(offered.select(*columns), allowMissingColumns=True)
-        .repartition(shuffle_partitions(members.sparkSession), "part", "copy")
-        .groupBy("part", "copy")
-    )
-    return materialize(tiles.applyInArrow(lambda tile: _best_in_tile(tile, cell_size), FOUND), "peers")
+def _best_possible(closeness: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """From unit vectors' closeness to centres: a similarity that no member within the angle `radii` can exceed."""
+    return np.cos(np.maximum(np.arccos(np.clip(closeness, -1, 1)) - radii, 0))
+
+
+def _days_of(vectors: pa.Table) -> np.ndarray:
+    return np.sort(pc.unique(pc.list_flatten(vectors["days"])).to_numpy())
+
+
+def _as_part(members: pa.Table, cell_size: int) -> pa.Table:
+    """One block of members by symbol, each with its `cell`, its `angle` to the cell's sum, and that sum's length."""
+    members = members.sort_by("symbol")
+    matrix = to_dense(members, _days_of(members))
+    labels = _cells(matrix, cell_size)
+    cells = Groups.of(matrix, labels, labels.max() + 1)
+    angles = cells.angles(matrix)[np.arange(len(labels)), labels]
+    for name, values in {"cell": labels, "angle": angles, "cell_length": cells.lengths()[labels]}.items():
+        members = members.append_column(name, pa.array(values))
+    return pa.table({"part": [to_block(members)]})
+
+
+def _query_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut batches into even blocks of about QUERIES_PER_TILE rows, or fewer if that gives over BLOCK_CELLS entries."""
+    for batch in filter(len, batches):
+        n_entries = len(batch["days"].flatten())
+        n_blocks = max(round(batch.num_rows / QUERIES_PER_TILE), math.ceil(n_entries / BLOCK_CELLS))
+        height = math.ceil(batch.num_rows / n_blocks)
+        for start in range(0, batch.num_rows, height):
+            yield pa.table(batch.slice(start, height))
+
+
+def _as_query_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"queries": [to_block(queries)]}) for queries in _query_blocks(batches))
 
 
 def _cells(matrix: np.ndarray, cell_size: int) -> np.ndarray:
@@ -174,36 +228,47 @@ def _cells(matrix: np.ndarray, cell_size: int) -> np.ndarray:
     return np.unique(labels + len(seeds) * (n_before // (2 * cell_size)), return_inverse=True)[1]
 
 
-def _best_in_tile(tile: pa.Table, cell_size: int) -> pa.Table:
-    members = tile.filter(tile["fifth_best"].is_null()).sort_by("symbol")
-    queries = tile.filter(tile["fifth_best"].is_valid())
-    days = np.sort(pc.unique(pc.list_flatten(members["days"])).to_numpy())
-    offered, asking = to_dense(members, days), to_dense(queries, days)
-    own_rows = pc.index_in(queries["symbol"], value_set=members["symbol"]).fill_null(-1).to_numpy()
-    labels = _cells(offered, cell_size)
-    cells = Groups.of(offered, labels, labels.max() + 1)
-    radii = _radii(cells.angles(offered)[np.arange(len(labels)), labels], labels, len(cells.totals))
-    possible, nearest = cells.best_possible(asking, radii), cells.nearest(asking)
+def _best_in_part(queries: pa.Table, asking: np.ndarray, part: pa.Table, days: np.ndarray) -> tuple[pa.Table, int]:
+    """Each query's best peers in a part that reach its `fifth_best`, and the number of pairs compared.
+
+    `asking` is the queries' matrix over `days`, which include every day that one of them has.
+    """
+    offered, labels, fifth_best = to_dense(part, days), part["cell"].to_numpy(), queries["fifth_best"].to_numpy()
+    own_rows = pc.index_in(queries["symbol"], value_set=part["symbol"]).fill_null(-1).to_numpy()
+    own_cells = np.where(own_rows < 0, -1, labels[own_rows])
+    lengths = part["cell_length"].to_numpy()[np.unique(labels, return_index=True)[1]]
+    closeness = asking @ Groups.of(offered, labels, len(lengths)).totals[:, :-1].T / lengths
+    possible = _best_possible(closeness, _radii(part["angle"].to_numpy(), labels, len(lengths)))
+    nearest, n_compared = closeness.argmax(axis=1), 0
 
     best, peers = np.full((len(asking), N_PEERS), -np.inf), np.zeros((len(asking), N_PEERS), np.int64)
-    compared = np.zeros_like(peers)
     # The nearest cell comes first, since it raises the bar for all others.
     for is_first_round in (True, False):
-        for cell in range(len(cells.totals)):
-            bar = np.maximum(best[:, -1], queries["fifth_best"].to_numpy())
+        for cell in range(len(lengths)):
+            bar = np.maximum(best[:, -1], fifth_best)
             who = np.flatnonzero(((nearest == cell) == is_first_round) & (possible[:, cell] > bar + NEAR_MISS))
             rows = np.flatnonzero(labels == cell)
-            compared[who, 0] += len(rows)
+            n_compared += len(who) * len(rows)
+            # Copying most of the queries takes longer than multiplying them all.
+            met = (asking @ offered[rows].T)[who] if 2 * len(who) > len(asking) else asking[who] @ offered[rows].T
+            residents = np.flatnonzero(own_cells[who] == cell)
+            met[residents, np.searchsorted(rows, own_rows[who[residents]])] = -np.inf
             # Rounding makes equal histories tie exactly.
-            met = np.where(own_rows[who, None] == rows, -np.inf, np.round(asking[who] @ offered[rows].T, 12))
-            gains = met.max(axis=1) >= best[who, -1]
-            who, met = who[gains], met[gains]
+            gains = np.round(met.max(axis=1), 12) >= bar[who]
+            who, met = who[gains], np.round(met[gains], 12)
             pool, names = np.hstack([best[who], met]), np.hstack([peers[who], np.broadcast_to(rows, met.shape)])
             top = np.lexsort((names, -pool))[:, :N_PEERS]
             best[who], peers[who] = np.take_along_axis(pool, top, 1), np.take_along_axis(names, top, 1)
-    found = np.isfinite(best)
-    symbols, names = queries["symbol"].take(found.nonzero()[0]), members["symbol"].take(peers[found])
-    return pa.table({"symbol": symbols, "peer": names, "similarity": best[found], "compared": compared[found]})
+    found = np.isfinite(best) & (best >= fifth_best[:, None])
+    symbols, names = queries["symbol"].take(found.nonzero()[0]), part["symbol"].take(peers[found])
+    return pa.table({"symbol": symbols, "peer": names, "similarity": best[found]}), n_compared
+
+
+def _best_five(found: pa.Table) -> pa.Table:
+    """The rows that `_ranked` would keep."""
+    found = found.sort_by([("symbol", "ascending"), ("similarity", "descending"), ("peer", "ascending")])
+    owners = found["symbol"].combine_chunks().dictionary_encode().indices.to_numpy()
+    return found.filter(np.arange(len(owners)) - np.searchsorted(owners, owners) < N_PEERS)
 
 
 def similar_symbols_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from quotemill.analytics import correlation, factors, peers
 from quotemill.analytics.crosscheck_sql import CORRELATED_PAIRS_SQL, CORRELATION_CLUSTERS_SQL, RETURNS
 from quotemill.sources.datasets import read_table
+from quotemill.workspace import materialize
 from tests.builders import day, frame, history, write_tables
 from tests.comparing import assert_matches_sql, rows_of, run_sql
 
@@ -100,6 +101,21 @@ def test_a_twin_is_found_wherever_it_is_housed(spark):
     assert sum(found[f"S{n}"] == f"S{n ^ 1}" for n in range(300)) == 300
 
 
+def test_the_rows_stored_per_symbol_do_not_grow_with_the_regions(spark, tmp_path, monkeypatch):
+    noise = np.random.default_rng(6).standard_normal((300, 60))
+    quotes = [row for n in range(300) for row in history(f"S{n}", noise[n], start=n % 30)]
+    data_dir, stored = write_tables(tmp_path, {"stored_prices": quotes}), []
+
+    def recorded(rows, label):
+        stored.append(materialize(rows, label))
+        return stored[-1]
+
+    monkeypatch.setattr(peers, "materialize", recorded)
+    monkeypatch.setattr(peers, "MIN_REGIONS", 20)
+    assert_close_peers(peers.nearest_peers(read_table(spark, data_dir, "stored_prices")), data_dir)
+    assert max(rows.count() for rows in stored) <= 20 * 300
+
+
 def test_factors_are_the_leading_singular_vectors(spark, data_dir):
     matrix = return_matrix(data_dir).fillna(0)
     _, singular_values, vectors = np.linalg.svd(matrix, full_matrices=False)
