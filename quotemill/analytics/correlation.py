@@ -2,9 +2,9 @@
 
 No qualifying pair may be missed, and each pair is measured on the days that its two symbols share. Hashing
 would miss pairs, and no exact index prunes in some sixty dimensions, so the arithmetic is quadratic in a
-quarter's symbols. Spark spreads it over the cluster as tiles of bounded size. In a tile, a matrix product rules
-out nearly all pairs, the rest are measured exactly, and only those that qualify ever become rows. Where near
-misses will do, `analytics.peers` grows more slowly.
+quarter's symbols. Spark spreads it over the cluster as tiles, each a meeting of two stored blocks of bounded size, so
+a symbol is shuffled into its block once and not to every tile. In a tile, a matrix product rules out nearly all pairs,
+the rest are measured exactly, and only those that qualify ever become rows.
 """
 
 import math
@@ -15,14 +15,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.operators.blocks import meetings, opened, store_blocks, to_block
 from quotemill.operators.components import component_roots
 from quotemill.operators.history import returns_of
 from quotemill.operators.skew import salted_join
 from quotemill.operators.vectors import pack_vectors, to_dense
-from quotemill.session import shuffle_partitions
 from quotemill.sources.datasets import read_table
 from quotemill.workspace import materialize
 
@@ -31,7 +31,7 @@ MIN_SHARED_DAYS = 40
 
 MIN_BLOCK_SYMBOLS = 1_000
 MAX_BLOCK_SYMBOLS = 50_000
-TILES_PER_PARTITION = 4
+TILES_PER_CORE = 4
 
 # Inside a task, a block is screened in slabs of rows, and the candidates are measured in portions.
 SLABS_PER_BLOCK = 8
@@ -53,7 +53,7 @@ class Links(NamedTuple):
 def find_pairs(quotes: DataFrame, block_size: int = MIN_BLOCK_SYMBOLS) -> DataFrame:
     """Every quarter's pairs of symbols with a correlation of at least 0.9 over at least 40 shared returns."""
     schema = "quarter date, symbol_a string, symbol_b string, n_days long, correlation double"
-    return _tiles(quotes, block_size).applyInArrow(_pairs_in_tile, schema)
+    return _tiles(quotes, block_size).mapInArrow(_pairs_in_tiles, schema)
 
 
 def find_clusters(quotes: DataFrame, block_size: int = MIN_BLOCK_SYMBOLS) -> DataFrame:
@@ -62,7 +62,7 @@ def find_clusters(quotes: DataFrame, block_size: int = MIN_BLOCK_SYMBOLS) -> Dat
     A tile reports one row per linked symbol and not one per link, so a large clique stays cheap to connect.
     """
     schema = "quarter date, node string, parent string, n_links long"
-    local = materialize(_tiles(quotes, block_size).applyInArrow(_clusters_in_tile, schema), "links")
+    local = materialize(_tiles(quotes, block_size).mapInArrow(_clusters_in_tiles, schema), "links")
     roots = component_roots(local.where(F.col("parent") < F.col("node")), ["quarter"])
     members = materialize(
         local.groupBy("quarter", "node")
@@ -76,53 +76,68 @@ def find_clusters(quotes: DataFrame, block_size: int = MIN_BLOCK_SYMBOLS) -> Dat
     return sized.select("quarter", "symbol", "cluster", "cluster_size", "n_links")
 
 
-def _tiles(quotes: DataFrame, block_size: int) -> GroupedData:
-    """Hash each quarter's symbols into blocks and group them so that any two blocks meet in exactly one tile.
+def _tiles(quotes: DataFrame, block_size: int) -> DataFrame:
+    """Hash each quarter's symbols into blocks, and give one row for any two of them and for each with itself.
 
-    A symbol is shuffled once per block, so blocks grow beyond `block_size` once there are tiles for all tasks.
+    A block is read once per tile, so blocks grow beyond `block_size` once there are tiles for all cores.
     """
     packed = pack_vectors(returns_of(quotes).withColumn("quarter", F.trunc("date", "quarter")), "quarter")
     can_qualify = (F.size("days") >= MIN_SHARED_DAYS) & (F.array_min("weights") < F.array_max("weights"))
     vectors = materialize(packed.where(can_qualify), "quarter-vectors")
-    n_partitions, n_symbols = shuffle_partitions(quotes.sparkSession), F.count("*")
-    enough_blocks = F.lit(math.isqrt(2 * TILES_PER_PARTITION * n_partitions))
+    n_cores, n_symbols = quotes.sparkSession.sparkContext.defaultParallelism, F.count("*")
+    enough_blocks = F.lit(math.isqrt(2 * TILES_PER_CORE * n_cores))
     n_blocks = F.greatest(F.least(F.ceil(n_symbols / block_size), enough_blocks), F.ceil(n_symbols / MAX_BLOCK_SYMBOLS))
     # One row per calendar quarter, so it is safe to broadcast.
     blocks_per_quarter = vectors.groupBy("quarter").agg(n_blocks.alias("n_blocks"))
-    tile = ["quarter", "low_block", "high_block"]
-    return (
+    blocks = store_blocks(
         vectors.join(F.broadcast(blocks_per_quarter), "quarter")
-        .withColumn("block", F.pmod(F.xxhash64("symbol"), "n_blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .select(*tile, "block", "symbol", "days", "weights")
-        # Tiles are heavy for their size in bytes, so adaptive execution must not merge their partitions.
-        .repartition(n_partitions, *tile)
-        .groupBy(*tile)
+        .select("quarter", F.pmod(F.xxhash64("symbol"), "n_blocks").alias("block"), "symbol", "days", "weights")
+        .groupBy("quarter", "block")
+        .applyInArrow(_as_block, "quarter date, block long, rows binary")
+        .withColumn("quarter", F.unix_date("quarter")),
+        "quarter-blocks",
+        "quarter",
     )
+    tiles = blocks.select(F.col("rows").alias("low"), F.col("rows").alias("high"))
+    # With a join for each quarter, no task reads blocks of different quarters, and a large quarter gets all cores.
+    for (quarter,) in blocks.where("block > 0").select("quarter").distinct().collect():
+        own = blocks.where(F.col("quarter") == quarter).select("block", "rows")
+        low, high = own.toDF("low_block", "low"), own.toDF("high_block", "high")
+        tiles = tiles.union(meetings(low, high, F.col("low_block") < F.col("high_block")).select("low", "high"))
+    return tiles
 
 
-def _pairs_in_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tile = pa.Table.from_batches(batches).sort_by("symbol")
-    for first, second, n_days, correlation in _links(tile):
-        columns = {
-            "quarter": tile["quarter"].take(first),
-            "symbol_a": tile["symbol"].take(first),
-            "symbol_b": tile["symbol"].take(second),
-            "n_days": n_days,
-            "correlation": correlation,
-        }
-        yield from pa.table(columns).to_batches()
+def _as_block(rows: pa.Table) -> pa.Table:
+    return pa.table({"quarter": rows["quarter"][:1], "block": rows["block"][:1], "rows": [to_block(rows)]})
 
 
-def _clusters_in_tile(tile: pa.Table) -> pa.Table:
-    tile = tile.sort_by("symbol")
-    roots, n_links = np.arange(tile.num_rows), np.zeros(tile.num_rows, np.int64)
-    for first, second, _, _ in _links(tile):
-        n_links += np.bincount(np.concatenate([first, second]), minlength=tile.num_rows)
-        roots = _united(roots, first, second)
-    columns = {"quarter": tile["quarter"], "node": tile["symbol"], "parent": tile["symbol"].take(roots)}
-    return pa.table({**columns, "n_links": n_links}).filter(n_links > 0)
+def _opened_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each tile's one or two blocks, sorted by symbol."""
+    for low, high in opened(batches):
+        yield (low if low["block"][0] == high["block"][0] else pa.concat_tables([low, high])).sort_by("symbol")
+
+
+def _pairs_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tile in _opened_tiles(batches):
+        for first, second, n_days, correlation in _links(tile):
+            columns = {
+                "quarter": tile["quarter"].take(first),
+                "symbol_a": tile["symbol"].take(first),
+                "symbol_b": tile["symbol"].take(second),
+                "n_days": n_days,
+                "correlation": correlation,
+            }
+            yield from pa.table(columns).to_batches()
+
+
+def _clusters_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tile in _opened_tiles(batches):
+        roots, n_links = np.arange(tile.num_rows), np.zeros(tile.num_rows, np.int64)
+        for first, second, _, _ in _links(tile):
+            n_links += np.bincount(np.concatenate([first, second]), minlength=tile.num_rows)
+            roots = _united(roots, first, second)
+        columns = {"quarter": tile["quarter"], "node": tile["symbol"], "parent": tile["symbol"].take(roots)}
+        yield from pa.table({**columns, "n_links": n_links}).filter(n_links > 0).to_batches()
 
 
 def _united(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -137,10 +152,11 @@ def _united(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndar
 def _links(tile: pa.Table) -> Iterator[Links]:
     """A tile's qualifying pairs in small portions, so that a clique of copies cannot exhaust a task's memory."""
     returns = to_dense(tile, np.sort(pc.unique(pc.list_flatten(tile["days"])).to_numpy()), missing=np.nan)
-    block, low, high = tile["block"].to_numpy(), tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
+    block = tile["block"].to_numpy()
+    low, high = block.min(), block.max()
     low_slabs, high_slabs = (_slabs(returns, np.flatnonzero(block == number)) for number in (low, high))
-    meetings = combinations_with_replacement(low_slabs, 2) if low == high else product(low_slabs, high_slabs)
-    for a, b in meetings:
+    slab_pairs = combinations_with_replacement(low_slabs, 2) if low == high else product(low_slabs, high_slabs)
+    for a, b in slab_pairs:
         candidates = _may_qualify(returns[a], returns[b])
         i, j = np.divmod(np.flatnonzero(np.triu(candidates, 1) if a is b else candidates), len(b))
         for start in range(0, len(i), PAIRS_PER_PORTION):

@@ -57,6 +57,12 @@ def test_no_pair_is_screened_out_whatever_happens_on_the_days_it_does_not_share(
     assert assert_matches_sql(correlation.correlated_pairs(spark, data_dir), CORRELATED_PAIRS_SQL, data_dir) > 1_000
 
 
+def test_symbols_are_not_shuffled_to_their_tiles(spark, linked_dir, capsys):
+    correlation.find_pairs(read_table(spark, linked_dir, "stored_prices"), block_size=7).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan and "Generate" not in plan
+
+
 def assert_close_peers(found, data_dir):
     matrix = return_matrix(data_dir)
     matrix = matrix[(matrix.count(axis=1) >= 40) & (matrix.abs().sum(axis=1) > 0)].fillna(0)
