@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quotemill.operators.blocks import meetings, opened, store_blocks, to_block
 from quotemill.operators.components import component_roots
 from quotemill.operators.history import returns_of
-from quotemill.operators.skew import salted_join
+from quotemill.operators.skew import Lookup, salted_join
 from quotemill.operators.vectors import pack_vectors, to_dense
 from quotemill.sources.datasets import read_table
 from quotemill.workspace import materialize
@@ -61,16 +61,17 @@ def find_clusters(quotes: DataFrame, block_size: int = MIN_BLOCK_SYMBOLS) -> Dat
 
     A tile reports one row per linked symbol and not one per link, so a large clique stays cheap to connect.
     """
-    schema = "quarter date, node string, parent string, n_links long"
-    local = materialize(_tiles(quotes, block_size).mapInArrow(_clusters_in_tiles, schema), "links")
-    roots = component_roots(local.where(F.col("parent") < F.col("node")), ["quarter"])
-    members = materialize(
-        local.groupBy("quarter", "node")
-        .agg(F.sum("n_links").alias("n_links"))
-        .join(roots, ["quarter", "node"], "left")
-        .select("quarter", F.col("node").alias("symbol"), F.coalesce("parent", "node").alias("cluster"), "n_links"),
-        "members",
-    )
+    schema = "quarter date, symbol string, parent string, n_links long"
+    local = _tiles(quotes, block_size).mapInArrow(_clusters_in_tiles, schema)
+    # A symbol only bridges the groups that its tiles put it in, so just those groups' first members are connected.
+    parents = F.sort_array(F.collect_set("parent")).alias("parents")
+    linked = materialize(local.groupBy("quarter", "symbol").agg(F.sum("n_links").alias("n_links"), parents), "links")
+    least, others = F.col("parents")[0], F.slice("parents", 2, F.size("parents"))
+    bridges = linked.select("quarter", F.explode(others).alias("node"), least.alias("parent"))
+    roots = Lookup(component_roots(bridges, ["quarter"]), ["quarter", "node"])
+    members = roots.joined_to(linked.select("quarter", "symbol", least.alias("node"), "n_links"), "symbol")
+    cluster = F.coalesce("parent", "node").alias("cluster")
+    members = materialize(members.select("quarter", "symbol", cluster, "n_links"), "members")
     sizes = members.groupBy("quarter", "cluster").agg(F.count("*").alias("cluster_size"))
     sized = salted_join(members, sizes, ["quarter", "cluster"], spread_by="symbol")
     return sized.select("quarter", "symbol", "cluster", "cluster_size", "n_links")
@@ -136,7 +137,7 @@ def _clusters_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         for first, second, _, _ in _links(tile):
             n_links += np.bincount(np.concatenate([first, second]), minlength=tile.num_rows)
             roots = _united(roots, first, second)
-        columns = {"quarter": tile["quarter"], "node": tile["symbol"], "parent": tile["symbol"].take(roots)}
+        columns = {"quarter": tile["quarter"], "symbol": tile["symbol"], "parent": tile["symbol"].take(roots)}
         yield from pa.table({**columns, "n_links": n_links}).filter(n_links > 0).to_batches()
 
 

@@ -1,6 +1,7 @@
 """The reports that compare symbols with each other, against brute force."""
 
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -63,6 +64,16 @@ def test_symbols_are_not_shuffled_to_their_tiles(spark, linked_dir, capsys):
     assert "FileScan" in plan and "Exchange" not in plan and "Generate" not in plan
 
 
+def test_a_clique_is_connected_through_a_few_of_its_members(spark, monkeypatch):
+    moves = np.random.default_rng(3).standard_normal(50)
+    quotes = frame(spark, "stored_prices", [row for n in range(200) for row in history(f"S{n:03}", moves)])
+    connect = Mock(wraps=correlation.component_roots)
+    monkeypatch.setattr(correlation, "component_roots", connect)
+    found = rows_of(correlation.find_clusters(quotes, block_size=50), "symbol", "cluster", "cluster_size", "n_links")
+    assert found == [(f"S{n:03}", "S000", 200, 199) for n in range(200)]
+    assert connect.call_args.args[0].distinct().count() < 10
+
+
 def assert_close_peers(found, data_dir):
     matrix = return_matrix(data_dir)
     matrix = matrix[(matrix.count(axis=1) >= 40) & (matrix.abs().sum(axis=1) > 0)].fillna(0)
