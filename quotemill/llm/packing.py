@@ -6,6 +6,7 @@ nearly equal, and whenever the fullest still exceeds the capacity, their number
 waste more than the allowed padding are the longest pieces halved, so most documents stay whole.
 """
 
+import bisect
 import heapq
 import math
 
@@ -88,23 +89,36 @@ def sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> D
     return joined.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("boundaries"), padded.alias("ids"))
 
 
-def differencing(lengths: list[int], n_windows: int) -> list[list[int]]:
+def differencing(lengths: list[int], n_windows: int, capacity: float = math.inf) -> list[list[int]] | None:
     """Split the positions of `lengths` into at most `n_windows` lists with nearly equal sums.
 
     Every length starts as a partial partition of its own. The two with the greatest imbalance are merged, the
     fullest window of one with the emptiest of the other, until one is left. Empty windows are not stored.
+    Sums only grow, so the result is None as soon as one exceeds `capacity`.
     """
+    if max(lengths, default=0) > capacity:
+        return None
     members = [[position] for position in range(len(lengths))]
     queue = [(-length, position, [(length, position)]) for position, length in enumerate(lengths)]
     heapq.heapify(queue)
     while len(queue) > 1:
         (_, name, first), (_, _, second) = heapq.heappop(queue), heapq.heappop(queue)
         overlap = max(len(first) + len(second) - n_windows, 0)
-        windows = first[overlap:] + second[overlap:]
-        for (load, window), (other_load, other) in zip(first[:overlap], reversed(second[:overlap])):
+        windows, fewer = (first, second) if len(first) >= len(second) else (second, first)
+        added = fewer[overlap:]
+        for place in range(overlap):
+            (load, window), (other_load, other) = first[place], second[overlap - 1 - place]
             members[window] += members[other]
-            windows.append((load + other_load, window))
-        windows.sort()
+            added.append((load + other_load, window))
+        del windows[:overlap]
+        # Most merges add a single length, which does not call for sorting all windows again.
+        if len(added) == 1:
+            bisect.insort(windows, added[0])
+        else:
+            windows += added
+            windows.sort()
+        if windows[-1][0] > capacity:
+            return None
         lightest = windows[0][0] if len(windows) == n_windows else 0
         heapq.heappush(queue, (lightest - windows[-1][0], name, windows))
     return [members[window] for _, _, windows in queue for _, window in windows]
@@ -114,8 +128,7 @@ def _fitting_windows(lengths: list[int], capacity: int, max_padding: float) -> l
     """The fewest windows for which differencing stays within the capacity, or None if they would be too many."""
     filled = sum(lengths) / capacity
     for n_windows in range(math.ceil(filled), math.ceil(filled * (1 + max_padding)) + 1):
-        windows = differencing(lengths, n_windows)
-        if all(sum(lengths[piece] for piece in window) <= capacity for window in windows):
+        if (windows := differencing(lengths, n_windows, capacity)) is not None:
             return windows
     return None
 

@@ -4,7 +4,9 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from operator import attrgetter
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from quotemill.errors import BadInputError
-from quotemill.llm.batches import as_lists, concatenated, distinct_words, offsets_of, sliced, unpacked
+from quotemill.llm.batches import as_lists, concatenated, distinct_words, sliced, unpacked
 
 DEFAULT_FILE = "word_bpe_49k.json"
 # Token ids travel as binary values: little-endian unsigned 32-bit integers, the form that trainers map into memory.
@@ -22,6 +25,7 @@ ID_TYPE, ID_BYTES = "<u4", 4
 
 # Latin or Cyrillic letters and the marks after them, which neither Unicode composition nor a special token can touch.
 PLAIN_CHUNK = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿА-я]+)(?P<marks>[!-&(-/:;?]*)$"
+OTHER_PLAIN_LETTERS = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿабвгдежзийклмнопрстуфхцчшщъыьэюя"
 PROBE = "The  QUICK, Éclair's\tend.\nДа!? 12x (a) <|endoftext|> "
 WORDS_PER_CALL = 10_000
 # A task remembers the ids of the words that it meets first, which include the common ones.
@@ -60,19 +64,24 @@ class Vocabulary:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
-        merge = tokenizer.model.tokenize
+        merge, id_of, spelling = tokenizer.model.tokenize, attrgetter("id"), _spelling(tokenizer)
         has_added_words = any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
-
-        def ids_of(word: str) -> list[int]:
-            # Normalizing and splitting would leave such a word as it is, and take longer than its merges.
-            if word.isascii() and word.isalpha() and word.islower() and not has_added_words:
-                return [token.id for token in merge(word)]
-            return tokenizer.encode(word, add_special_tokens=False).ids
+        plain_word = f"^[{''.join(map(chr, spelling))}]+$"
+
+        def encode_part(words: pa.Array) -> pa.Array:
+            ids, offsets = [], [0]
+            for word, is_plain in zip(words.to_pylist(), pc.match_substring_regex(words, plain_word).to_pylist()):
+                # Normalizing and splitting would only respell such a word, and take longer than its merges.
+                if is_plain and not has_added_words:
+                    ids += map(id_of, merge(word if word.isascii() else word.translate(spelling)))
+                else:
+                    ids += tokenizer.encode(word, add_special_tokens=False).ids
+                offsets.append(len(ids))
+            return _packed(ids, offsets)
 
         def encode(words: pa.Array) -> pa.Array:
             starts = range(0, max(len(words), 1), WORDS_PER_CALL)
-            parts = (words.slice(start, WORDS_PER_CALL).to_pylist() for start in starts)
-            return pa.concat_arrays([_packed([ids_of(word) for word in part]) for part in parts])
+            return pa.concat_arrays([encode_part(words.slice(start, WORDS_PER_CALL)) for start in starts])
 
         return encode
 
@@ -117,7 +126,16 @@ def _letters_and_marks(chunks: pa.Array) -> pa.ListArray:
     return as_lists(np.arange(0, len(both) + 1, 2), both.take(in_turn))
 
 
-def _packed(ids: list[list[int]]) -> pa.Array:
-    lists = pa.array(ids, pa.list_(pa.uint32()))
-    offsets, numbers = offsets_of(lists) * ID_BYTES, lists.flatten().to_numpy().astype(ID_TYPE)
-    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(numbers)])
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the merges spell each plain lower-case letter. Beyond a to z, only if the tokenizer reads them as bytes."""
+    as_bytes, letters = ByteLevel(add_prefix_space=False, use_regex=False), ascii_lowercase + OTHER_PLAIN_LETTERS
+    spelling = {ord(letter): as_bytes.pre_tokenize_str(letter)[0][0] for letter in letters}
+    merged = [token.id for token in tokenizer.model.tokenize(letters.translate(spelling))]
+    if merged == tokenizer.encode(letters, add_special_tokens=False).ids:
+        return spelling
+    return {ord(letter): letter for letter in ascii_lowercase}
+
+
+def _packed(ids: list[int], offsets: list[int]) -> pa.Array:
+    buffers = [None, pa.py_buffer(np.array(offsets, np.int32) * ID_BYTES), pa.py_buffer(np.array(ids, ID_TYPE))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

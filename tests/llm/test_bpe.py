@@ -2,8 +2,10 @@
 
 import os
 import random
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quotemill.errors import BadInputError
@@ -42,6 +44,16 @@ def test_encoding_inside_tasks_gives_the_same_ids(spark, vocabulary, texts, expe
     assert [np.frombuffer(ids, "<u4").tolist() for _, ids in rows] == expected
 
 
+def test_accented_and_cyrillic_words_go_straight_to_the_merges(vocabulary, tokenizer, monkeypatch):
+    watched = Mock(wraps=tokenizer)
+    monkeypatch.setattr("quotemill.llm.vocabulary.Tokenizer", Mock(from_str=lambda definition: watched))
+    encode, words = vocabulary.word_encoder(), ["plain", "éclair", "straße", "año", "да", "Éclair", "x1"]
+    watched.encode.reset_mock()
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encode(pa.array(words)).to_pylist()]
+    assert found == [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    assert [call.args[0] for call in watched.encode.call_args_list] == ["Éclair", "x1"]
+
+
 def test_the_word_table_has_each_word_once(spark, vocabulary):
     words = bpe.word_table(docs_of(spark, ["The cat, the dog.", "THE cat."]), vocabulary)
     assert rows_of(words, "word", "occurrences") == [(",", 1), (".", 2), ("cat", 2), ("dog", 1), ("the", 3)]

@@ -80,3 +80,21 @@ def test_differencing_equals_the_form_that_stores_every_window():
             partials.append(sorted(map(sum, zip(partials.pop(), reversed(partials.pop())))))
         windows = packing.differencing(lengths, n_windows)
         assert sorted(sum(lengths[piece] for piece in window) for window in windows) == list(filter(None, partials[0]))
+
+
+def test_adding_one_length_does_not_compare_all_windows_again():
+    calls = Counter()
+
+    class Length(int):
+        def __lt__(self, other):
+            calls["less"] += 1
+            return super().__lt__(other)
+
+    assert len(packing.differencing([Length(length) for length in range(1, 1_001)], 1_000)) == 1_000
+    assert calls["less"] < 20_000
+
+
+def test_differencing_gives_up_only_beyond_the_capacity():
+    lengths = [8, 7, 6, 5, 4]
+    assert packing.differencing(lengths, 2, capacity=16) == packing.differencing(lengths, 2)
+    assert packing.differencing(lengths, 2, capacity=15) is None
