@@ -18,6 +18,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from quotemill.workspace import materialize
 
 CLASSES = ("toxic", "ordinary")
 PAIR = ("first", "second")
+PAIR_VOTES = "first string, second string, vote double"
 # A telling word multiplies the odds of toxicity by this much at least; a large corpus makes any trifle significant.
 MIN_ODDS_RATIO = 3
 FAMILY_SHINGLE_WORDS = 5
@@ -147,31 +149,68 @@ def _is_telling(expected: Column, bar: float) -> Column:
 def _telling_pairs(voters: DataFrame, expected: float, bar: float) -> DataFrame:
     """Every `first` and `second` word that are telling in a row, with their votes."""
 
-    def votes_by_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, column="text"):
-            words, positions = words_of(batch["text"])
-            owners, in_order = owners_of(positions), positions.flatten().to_numpy().astype(np.int64)
-            in_a_row = owners[1:] == owners[:-1]
-            coded = pa.array(((in_order[:-1] << 32) | in_order[1:])[in_a_row]).dictionary_encode()
-            rows, pairs = _distinct_pairs(owners[1:][in_a_row], coded.indices.to_numpy())
-            votes = np.bincount(pairs, batch["vote"].to_numpy()[rows]).astype(float)
-            sides = map(words.take, np.divmod(coded.dictionary.to_numpy(), 1 << 32))
-            yield pa.record_batch([*sides, votes], [*PAIR, "vote"])
-
-    def votes_of(name: str) -> DataFrame:
-        texts = voters.where(F.col(name) > 0).select("text", F.col(name).alias("vote"))
-        return texts.mapInArrow(votes_by_pair, f"first string, second string, {name} double")
-
-    # Ordinary votes only count against a pair, so one that fails without them need not be shuffled to count them.
-    in_toxic = votes_of("toxic").groupBy(*PAIR).agg(F.round(F.sum("toxic"), 6).alias("toxic"))
-    is_telling = _is_telling(F.lit(expected), bar)
+    def texts_of(name: str) -> DataFrame:
+        return voters.where(F.col(name) > 0).select("text", F.col(name).alias("vote"))
+
+    # Ordinary votes only count against a pair, so they need not be counted for one that fails without them.
+    total, is_telling = F.round(F.sum("vote"), 6), _is_telling(F.lit(expected), bar)
+    in_toxic = _votes_by_pair(texts_of("toxic")).groupBy(*PAIR).agg(total.alias("toxic"))
     possible = Lookup(in_toxic.withColumn("ordinary", F.lit(0.0)).where(is_telling).drop("ordinary"), PAIR)
-    against = possible.joined_to(votes_of("ordinary").withColumn("task", F.spark_partition_id()), "task", "inner")
-    against = against.groupBy(*PAIR).agg(F.round(F.sum("ordinary"), 6).alias("ordinary"))
-    pairs = possible.rows.join(against, list(PAIR), "left").fillna({"ordinary": 0.0})
+    ordinary = texts_of("ordinary")
+    against = _votes_for(possible, ordinary) if possible.is_small else _votes_by_pair(ordinary)
+    votes = possible.rows.withColumn("vote", F.lit(0.0)).unionByName(against, allowMissingColumns=True)
+    pairs = votes.groupBy(*PAIR).agg(F.max("toxic").alias("toxic"), total.alias("ordinary"))
     return materialize(pairs.where(is_telling), "telling-pairs")
 
 
+def _votes_by_pair(texts: DataFrame) -> DataFrame:
+    """Partial sums of the texts' `vote` for every two words in a row. A text votes once for each pair in it."""
+
+    def slice_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, column="text"):
+            words, positions = words_of(batch["text"])
+            owners, codes = _in_a_row(owners_of(positions), positions.flatten().to_numpy())
+            codes, votes = _summed_votes(owners, codes, batch["vote"].to_numpy())
+            yield pa.record_batch([*map(words.take, np.divmod(codes, 1 << 32)), votes], [*PAIR, "vote"])
+
+    return texts.mapInArrow(slice_sums, PAIR_VOTES)
+
+
+def _votes_for(small: Lookup, texts: DataFrame) -> DataFrame:
+    """As `_votes_by_pair`, for the pairs in `small` alone. A task keeps one sum for each, however much it reads."""
+    wanted = texts.sparkSession.sparkContext.broadcast(small.rows.select(*PAIR).toArrow())
+
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides = [wanted.value[side].combine_chunks().cast(pa.string()) for side in PAIR]
+        known = pa.concat_arrays(sides).unique()
+        first, second = (pc.index_in(side, known).to_numpy().astype(np.int64) for side in sides)
+        order = np.lexsort((second, first))
+        wanted_codes, totals = ((first << 32) | second)[order], np.zeros(len(order))
+        for batch in sliced(batches, column="text"):
+            words, positions = words_of(batch["text"])
+            numbers = pc.index_in(words, known).fill_null(-1).to_numpy()[positions.flatten().to_numpy()]
+            codes, votes = _summed_votes(*_in_a_row(owners_of(positions), numbers), batch["vote"].to_numpy())
+            places = np.searchsorted(wanted_codes, codes)
+            is_wanted = np.append(wanted_codes, -1)[places] == codes
+            totals[order[places[is_wanted]]] += votes[is_wanted]
+        yield pa.record_batch([*sides, totals], [*PAIR, "vote"]).filter(totals > 0)
+
+    return texts.mapInArrow(task_sums, PAIR_VOTES)
+
+
+def _in_a_row(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and a code of every two adjacent words of a text. A word with a negative number is in no pair."""
+    is_pair = (owners[1:] == owners[:-1]) & (numbers[:-1] >= 0) & (numbers[1:] >= 0)
+    return owners[1:][is_pair], (numbers[:-1][is_pair].astype(np.int64) << 32) | numbers[1:][is_pair]
+
+
+def _summed_votes(owners: np.ndarray, codes: np.ndarray, votes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes, and for each the votes of the rows that have it."""
+    coded = pa.array(codes).dictionary_encode()
+    rows, pairs = _distinct_pairs(owners, coded.indices.to_numpy())
+    return coded.dictionary.to_numpy(), np.bincount(pairs, votes[rows]).astype(float)
+
+
 def _words_of_pairs(pairs: DataFrame, singles: Lookup, expected: float, bar: float) -> DataFrame:
     """Vocabulary rows for the pairs that tell more than their words. Else any neighbour of an insult would be one."""
     read_as = symbols_by_word(pairs.select(F.explode(F.array(*PAIR)).alias("word")).distinct(), singles)

@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.llm import queries
+from quotemill.llm import queries, toxicity
 from quotemill.llm.bigrams import ANY
 from quotemill.llm.expressions import is_held_out
 from quotemill.llm.kneser_ney import kneser_ney
 from quotemill.llm.toxicity import fit_toxicity, with_labels
 from quotemill.operators import skew
+from quotemill.session import using_settings
 from tests.builders import frame
 from tests.comparing import rows_of
 from tests.llm.corpus import DOCS, LONG_TEXT, ODD_TEXTS, docs_of, prose, with_clashing_columns
@@ -71,6 +72,22 @@ def test_two_ordinary_words_can_be_toxic_in_a_row(spark):
     assert [score >= 0.5 for score in found] == list(phrases.values())
 
 
+def test_a_task_reports_a_possible_pair_once_however_many_batches_hold_it(spark):
+    pairs = frame(spark, "first string, second string", [("go", "die"), ("die", "go"), ("you", "go")])
+    texts = frame(spark, "text string, vote double", [("Go die, you fool, go die", 0.5), ("go you go", 1.0)] * 10)
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        votes = rows_of(toxicity._votes_for(skew.Lookup(pairs, toxicity.PAIR), texts.coalesce(1)))
+    assert votes == [("go", "die", 5.0), ("you", "go", 10.0)]
+
+
+@pytest.mark.parametrize("limit", [0, skew.MAX_BROADCAST_BYTES], ids=["shuffled", "broadcast"])
+def test_every_ordinary_vote_counts_against_a_pair(spark, monkeypatch, limit):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
+    rows = [("now go die fool", 1.0, 0.0)] * 20 + [("now go home", 0.0, 1.0)] * 200 + [("go die go die", 0.0, 0.5)] * 3
+    voters = frame(spark, "text string, toxic double, ordinary double", rows)
+    assert rows_of(toxicity._telling_pairs(voters, 0.1, 5)) == [("die", "fool", 20, 0), ("go", "die", 20, 1.5)]
+
+
 def test_odd_texts_are_ordinary_and_long_texts_are_read_to_the_end(spark, model):
     found = scores(spark, model, [*ODD_TEXTS, LONG_TEXT, LONG_TEXT + " you grub" * 20_000])
     assert found[:3] == [0, 0, 0] and all(0 <= score < 0.5 for score in found[:-1]) and 0.5 <= found[-1] <= 1
