@@ -177,8 +177,13 @@ def _votes_by_pair(texts: DataFrame) -> DataFrame:
 
 
 def _votes_for(small: Lookup, texts: DataFrame) -> DataFrame:
-    """As `_votes_by_pair`, for the pairs in `small` alone. A task keeps one sum for each, however much it reads."""
-    wanted = texts.sparkSession.sparkContext.broadcast(small.rows.select(*PAIR).toArrow())
+    """As `_votes_by_pair`, for the pairs in `small` alone. A task keeps one sum for each, however much it reads.
+
+    There is one task per core. Nearly every task meets nearly every pair, and the pairs grow with the corpus, so
+    with a task per file the partial sums would grow with its square.
+    """
+    context = texts.sparkSession.sparkContext
+    wanted = context.broadcast(small.rows.select(*PAIR).toArrow())
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = [wanted.value[side].combine_chunks().cast(pa.string()) for side in PAIR]
@@ -195,7 +200,7 @@ def _votes_for(small: Lookup, texts: DataFrame) -> DataFrame:
             totals[order[places[is_wanted]]] += votes[is_wanted]
         yield pa.record_batch([*sides, totals], [*PAIR, "vote"]).filter(totals > 0)
 
-    return texts.mapInArrow(task_sums, PAIR_VOTES)
+    return texts.coalesce(context.defaultParallelism).mapInArrow(task_sums, PAIR_VOTES)
 
 
 def _in_a_row(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

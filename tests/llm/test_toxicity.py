@@ -80,6 +80,14 @@ def test_a_task_reports_a_possible_pair_once_however_many_batches_hold_it(spark)
     assert votes == [("go", "die", 5.0), ("you", "go", 10.0)]
 
 
+def test_more_partitions_of_text_give_no_more_partial_votes(spark):
+    n_cores = spark.sparkContext.defaultParallelism
+    pairs = skew.Lookup(frame(spark, "first string, second string", [("go", "home")]), toxicity.PAIR)
+    texts = spark.range(10 * n_cores, numPartitions=5 * n_cores).selectExpr("'now go home' AS text", "0.5D AS vote")
+    votes = [row.vote for row in toxicity._votes_for(pairs, texts).collect()]
+    assert len(votes) <= n_cores and sum(votes) == 5 * n_cores
+
+
 @pytest.mark.parametrize("limit", [0, skew.MAX_BROADCAST_BYTES], ids=["shuffled", "broadcast"])
 def test_every_ordinary_vote_counts_against_a_pair(spark, monkeypatch, limit):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
