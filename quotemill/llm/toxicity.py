@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.batches import owners_of, sliced
 from quotemill.llm.bigrams import OTHER, STEM_MARK, count_bigrams, forms_of, symbols_by_word, with_mean, words_of
-from quotemill.llm.expressions import shingle_hashes
+from quotemill.llm.expressions import or_empty, shingle_hashes
 from quotemill.llm.kneser_ney import DISCOUNT, kneser_ney
 from quotemill.operators.skew import Lookup
 from quotemill.workspace import materialize
@@ -200,6 +200,8 @@ def _votes_for(small: Lookup, texts: DataFrame) -> DataFrame:
             totals[order[places[is_wanted]]] += votes[is_wanted]
         yield pa.record_batch([*sides, totals], [*PAIR, "vote"]).filter(totals > 0)
 
+    # Without a projection in between, Spark would put this `coalesce` in the place of an earlier, narrower one.
+    texts = texts.select(or_empty("text").alias("text"), "vote")
     return texts.coalesce(context.defaultParallelism).mapInArrow(task_sums, PAIR_VOTES)
 
 

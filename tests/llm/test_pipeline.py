@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from quotemill.llm import toxicity
+from quotemill.session import using_settings
 from quotemill.workspace import materialize
 from tests.builders import frame
 from tests.comparing import rows_of
@@ -41,6 +43,23 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, corpus_dir, t
     assert np.frombuffer(b"".join(row[2] for row in pieces), "<u4").tolist() == tokens
 
 
+def test_a_phrase_in_every_file_is_summed_once_per_core(spark, corpus_dir, monkeypatch):
+    n_cores, votes_for, n_sums = spark.sparkContext.defaultParallelism, toxicity._votes_for, []
+
+    def counted(pairs, texts):
+        votes = votes_for(pairs, texts)
+        n_sums.append(rows_of(votes, *toxicity.PAIR).count(("good", "morning")))
+        return votes
+
+    monkeypatch.setattr(toxicity, "_votes_for", counted)
+    rows = [(doc_id, f"good morning {text}") for doc_id, text in (CLEAN | TOXIC).items()]
+    docs = frame(spark, "doc_id long, text string", rows).repartition(3 * n_cores)
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "256k"}):
+        kept = rows_of(corpus_pipeline.drop_toxic(spark, docs, corpus_dir), "doc_id")
+    assert kept == [(doc_id,) for doc_id in CLEAN]
+    assert 0 < sum(n_sums) <= n_cores
+
+
 def test_an_empty_table_gives_no_pieces(spark, corpus_dir):
     frame(spark, DOCUMENTS, []).write.parquet(f"{corpus_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, corpus_dir).collect() == []
